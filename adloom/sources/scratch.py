@@ -1,0 +1,94 @@
+"""Intermediate results, kept in the shared folder that the cluster names for checkpoints.
+
+They are written as Parquet, so they survive the loss of any executor and give the planner real
+sizes. Every folder gets a fresh random name, and only the code that made a folder removes it.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path that every executor can reach."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="adloom-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_reopen(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage."""
+    return _write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like `materialise`, and count in the same pass the rows that meet `condition`."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, F.count_if(condition).alias("rows")))
+    return stored, observation.get["rows"]
+
+
+class Staging(NamedTuple):
+    """A staging table: its folder and its rows."""
+
+    path: str
+    rows: DataFrame
+
+
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str, keep_on_error: bool = False) -> Iterator[Staging]:
+    """Hold `rows` in a staging table for the length of a `with` block, then drop it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staging")
+    keep = False
+    try:
+        staging = Staging(path, _write_and_reopen(rows, path, partition_by))
+        keep = keep_on_error
+        yield staging
+        keep = False
+    finally:
+        if not keep:
+            file_system, folder = _resolve(spark, path)
+            file_system.delete(folder, True)
+
+
+class Inbox:
+    """A scratch folder that receives prepared slices of a table one at a time."""
+
+    def __init__(self, rows: DataFrame, slice_no: Column):
+        self._spark = rows.sparkSession
+        root = scratch_path(self._spark, "inbox")
+        self.path = f"{root}/delivered"
+        self._waiting = f"{root}/waiting"
+        rows.withColumn("_slice", slice_no).write.parquet(self._waiting, partitionBy="_slice")
+        file_system, folder = _resolve(self._spark, self.path)
+        file_system.mkdirs(folder)
+
+    def deliver(self, slice_no: int) -> None:
+        """Move one slice into `path`. A slice without rows delivers nothing."""
+        file_system, source = _resolve(self._spark, f"{self._waiting}/_slice={slice_no}")
+        _, target = _resolve(self._spark, f"{self.path}/{slice_no}")
+        if file_system.exists(source) and not file_system.rename(source, target):
+            raise OSError(f"Could not deliver slice {slice_no} to {self.path}.")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path, so that HDFS and object stores work like local folders."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
