@@ -7,9 +7,9 @@ prediction sees its own day.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def forecast_spend(metrics: DataFrame, test_from: date) -> Forecast:
         .withColumn("level", _trailing_median(adjusted, 7))
         .withColumn("features", F.array(*(_clipped(value - level) for value in recent)))
         .where("actual_spend >= 0 AND previous_spend > 0")
-    ).withColumn("features", array_to_vector(F.col("features")))
+    )
 
     training = examples.where(is_training & adjusted.isNotNull())
     tested = examples.where(~is_training)
@@ -62,9 +62,9 @@ def forecast_spend(metrics: DataFrame, test_from: date) -> Forecast:
         predicted = F.col("previous_spend").cast("double")
     else:
         model = LinearRegression(regParam=0.001, solver="normal").fit(
-            training.withColumn("label", _clipped(adjusted - level))
+            _as_vectors(training.withColumn("label", _clipped(adjusted - level)))
         )
-        tested, predicted = model.transform(tested), F.exp(level + F.col("prediction") + rhythm)
+        predicted = F.exp(level + _linear_score(model) + rhythm)
     predictions = tested.select(
         "campaign_id",
         "snapshot_day",
@@ -111,15 +111,15 @@ def forecast_purchases(metrics: DataFrame, test_from: date) -> Forecast:
         .withColumn("label", (F.col("day_purchases") > 0).cast("double"))
         .select("campaign_id", "snapshot_day", label, features.alias("features"))
         .where(label.isNotNull())
-    ).withColumn("features", array_to_vector(F.col("features")))
+    )
 
     training, tested = examples.where(is_training), examples.where(~is_training)
     share = training.agg(F.coalesce(F.avg(label), F.lit(0.5))).first()[0]
     if share in (0, 1) or training.isEmpty():
         chance = F.lit(share)
     else:
-        model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(training)
-        tested, chance = model.transform(tested), vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(_as_vectors(training))
+        chance = 1 / (1 + F.exp(-_linear_score(model)))
     predictions = tested.select(
         "campaign_id", "snapshot_day", (label == 1).alias("purchased"), chance.alias("purchase_chance")
     )
@@ -130,6 +130,16 @@ def forecast_purchases(metrics: DataFrame, test_from: date) -> Forecast:
     return Forecast(predictions, *predictions.agg(*errors).first())
 
 
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    return examples.select("label", array_to_vector(F.col("features")).alias("features"))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model as a plain expression, so that scoring stays in generated code."""
+    terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
+
+
 def _trailing(aggregate: Column, snapshots_back: int) -> Column:
     return aggregate.over(campaign_days().rowsBetween(-snapshots_back, -1))
 

@@ -82,6 +82,11 @@ def day_of(instant: Column, zone: str = UTC) -> Column:
     return wall_time(instant, zone).cast("date")
 
 
+def month_of(instant: Column) -> Column:
+    """The first day of the UTC month of `instant`."""
+    return F.trunc(day_of(instant), "month")
+
+
 def hour_start(wall: Column) -> Column:
     """The wall time at which the hour of `wall` begins."""
     return F.timestamp_add("HOUR", F.hour(wall), wall.cast("date").cast("timestamp_ntz"))

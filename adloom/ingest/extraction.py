@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adloom.fields import INSIGHT_FIELDS
 from adloom.functions.binding import let, once
 from adloom.functions.json_text import member_map, members, read_json
+from adloom.ingest.fact_table import FACT_TABLE
 from adloom.ingest.traffic import COMPLETE, page_links, responses_to
 from adloom.operators.chains import walk_chains
 from adloom.operators.joins import lookup
@@ -26,7 +27,6 @@ from adloom.sources.scratch import materialise
 IDENTITY_PATH = "me"
 ACCOUNTS_PATH = "me?fields=adaccounts"
 CAMPAIGNS_SUFFIX = "/campaigns"
-FACT_TABLE = "campaign_metrics"
 
 _RUN_AND_TOKEN = ["run_id", "token_ref"]
 _PAGE_SHAPE = "struct<id:string,data:array<string>,adaccounts:struct<data:array<string>>>"

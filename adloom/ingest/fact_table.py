@@ -1,4 +1,11 @@
-"""The fact table: its layouts, audited loads into it, and its repair."""
+"""The fact table that runs are merged into, and audited loads into it.
+
+Every run delivers the last rows of every campaign again, also of those that ended long ago. Were
+the table partitioned by date, each run would touch all partitions and rewrite all history. It is
+partitioned by `shelf` instead. The `open` shelf holds each campaign's last few days and all new
+rows. The rest is *settled* on a shelf per month, which is rewritten only if a run restates one of
+its rows. A load so writes in proportion to the campaigns, not to their history.
+"""
 
 from typing import NamedTuple
 
@@ -6,19 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
-from adloom.functions.times import day_of
+from adloom.functions.times import day_of, month_of
 from adloom.ingest.records import has_key
 from adloom.operators.joins import lookup
-from adloom.operators.merge import new_rows, require_unique_keys
+from adloom.operators.merge import new_rows
 from adloom.sources.loads import merge_into
-from adloom.sources.scratch import materialise, staged
-from adloom.sources.warehouse import Partitioning, Table
+from adloom.sources.scratch import staged
+from adloom.sources.warehouse import Table, Warehouse, by_value
 
-# For tables that are read by the month in which campaigns began.
-BY_START_MONTH = Partitioning("start_month", "date_start", lambda it: F.trunc(day_of(it), "month"))
-# For the table that runs are merged into. A run restates every campaign, so it touches every start
-# month but only the last few stop days, and all earlier history is left alone.
-BY_STOP_DAY = Partitioning("stop_day", "date_stop", day_of)
+FACT_TABLE = "campaign_metrics"
+SHELF = "shelf"
+OPEN = "open"
+OPEN_DAYS = 3
 
 
 class AuditError(RuntimeError):
@@ -35,18 +41,28 @@ class LoadAudit(NamedTuple):
     rows_after: int
 
 
+def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> Table:
+    """The warehouse's fact table. A missing one is created, empty or as a copy of `history`."""
+    fact = warehouse.table(FACT_TABLE, by_value(SHELF))
+    if history is None:
+        fact.create(FACT_SCHEMA.toNullable().add(SHELF, "string"))
+    elif not fact.exists():
+        fact.replace(_shelved(history))
+    return fact
+
+
 def plan_load(fact: Table, batch: DataFrame) -> LoadAudit:
-    """The counts that merging the staged `batch` must lead to. Creates a missing table."""
-    fact.create(FACT_SCHEMA)
+    """The counts that merging the staged `batch` must lead to."""
     fact.recover()
-    inserts = new_rows(fact.read_partitions_of(batch), batch, FACT_KEY)
-    before, staged_rows, inserted = fact.read().count(), batch.count(), inserts.count()
-    return LoadAudit(before, staged_rows, inserted, staged_rows - inserted, before + inserted)
+    stored = fact.read()
+    counts = [rows.groupBy().count() for rows in (stored, batch, new_rows(stored, batch, FACT_KEY))]
+    before, size, inserted = fact.spark.range(1).select(*(it.scalar() for it in counts)).collect()[0]
+    return LoadAudit(before, size, inserted, size - inserted, before + inserted)
 
 
 def apply_load(fact: Table, batch: DataFrame, plan: LoadAudit) -> None:
     """Merge the staged `batch` and check the result. Doing so again changes nothing."""
-    merge_into(fact, batch, FACT_KEY, protected=[FIRST_LOADED])
+    merge_into(fact, batch.withColumn(SHELF, F.lit(OPEN)), FACT_KEY, [FIRST_LOADED, SHELF])
     found = fact.read().count()
     if found != plan.rows_after:
         raise AuditError(
@@ -60,54 +76,27 @@ def load_batch(fact: Table, batch: DataFrame) -> LoadAudit:
     with staged(batch) as staging:
         plan = plan_load(fact, staging.rows)
         apply_load(fact, staging.rows, plan)
+    settle(fact)
     return plan
 
 
-def repair(metrics: DataFrame, repaired: Table, rejects: Table) -> DataFrame:
-    """Write `metrics` without null and repeated keys, and account for every row by start month.
-
-    A repeated key keeps its last-loaded row under its first load time. The other rows go to
-    `rejects` with a `reason`.
-    """
-    loaded_at = F.col(FIRST_LOADED)
-    # Only keys that repeat take part in the join, so the wide rows rarely need a shuffle for it.
-    repeats = (
-        metrics.where(has_key())
-        .groupBy(*FACT_KEY)
-        .agg(F.min(loaded_at).alias("first_load"), F.max(loaded_at).alias("last_load"))
-        .where("first_load < last_load")
-    )
-    with staged(repeats) as staging:
-        judged = lookup(metrics, staging.rows, FACT_KEY, "left").withColumn(
-            "reason", F.when(~has_key(), "null_key").when(loaded_at < F.col("last_load"), "surplus")
-        )
-        kept = judged.where("reason IS NULL").withColumn(
-            FIRST_LOADED, F.coalesce("first_load", loaded_at)
-        )
-        after = repaired.replace(kept.drop("first_load", "last_load", "reason"))
-        removed = rejects.replace(judged.where("reason IS NOT NULL").drop("first_load", "last_load"))
-    require_unique_keys(after, FACT_KEY)
-    report = materialise(_repair_report(metrics, removed, after))
-    unbalanced = report.where("rows_before <> null_key_rows + surplus_rows + rows_after").first()
-    if unbalanced:
-        raise AuditError(f"The repair lost or doubled rows: {unbalanced.asDict()}.")
-    return report
-
-
-def _repair_report(before: DataFrame, removed: DataFrame, after: DataFrame) -> DataFrame:
-    def fates(rows: DataFrame, fate: str) -> DataFrame:
-        return rows.selectExpr("date_start", FIRST_LOADED, f"{fate} AS fate")
-
-    rows = fates(before, "'before'").union(fates(removed, "reason")).union(fates(after, "'after'"))
-    fate = F.col("fate")
+def settle(fact: Table) -> None:
+    """Move the rows that have aged off the open shelf, once they make up most of it."""
+    fact.recover()
+    is_open = F.col(SHELF) == OPEN
+    reshelved = _shelved(fact.read().where(is_open))
+    staying, leaving = reshelved.agg(F.count_if(is_open), F.count_if(~is_open)).first()
+    if leaving > staying:
+        fact.rewrite(reshelved, lambda stored: stored.where(~is_open).unionByName(reshelved))
+
+
+def _shelved(rows: DataFrame) -> DataFrame:
+    stop = F.col("date_stop")
+    last_days = rows.where(has_key()).groupBy("campaign_id").agg(day_of(F.max(stop)).alias("last"))
+    is_recent = has_key() & (F.datediff("last", day_of(stop)) < OPEN_DAYS)
+    month = F.coalesce(F.substring(month_of(stop).cast("string"), 1, 7), F.lit("undated"))
     return (
-        BY_START_MONTH.add_to(rows)
-        .groupBy(BY_START_MONTH.column)
-        .agg(
-            F.count_if(fate == "before").alias("rows_before"),
-            F.count_if(fate == "null_key").alias("null_key_rows"),
-            F.count_if(fate == "surplus").alias("surplus_rows"),
-            F.count_if(fate == "after").alias("rows_after"),
-            F.max(F.when(fate == "after", F.col(FIRST_LOADED))).alias("last_first_load"),
-        )
+        lookup(rows, last_days, ["campaign_id"], "left")
+        .withColumn(SHELF, F.when(is_recent, OPEN).otherwise(month))
+        .drop("last")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adloom.fields import FACT_KEY, INSIGHT_FIELDS
-from adloom.ingest.fact_table import LoadAudit, apply_load, plan_load
+from adloom.ingest.fact_table import LoadAudit, apply_load, plan_load, settle
 from adloom.ingest.records import has_key, parse_lines, record_age, stamp
 from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key
@@ -61,6 +61,7 @@ def load_pending_runs(
             apply_load(fact, batch, audit)
             after_merge(load.run_id)
             _enter(ledger, figures, "finished")
+    settle(fact)
 
 
 def _pending_loads(ledger: Table, runs: DataFrame, files: DataFrame) -> list[Row]:

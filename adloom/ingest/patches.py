@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.fields import FACT_KEY, MONTHLY_SCHEMA
-from adloom.functions.times import day_of
+from adloom.functions.times import month_of
 from adloom.ingest.records import has_key
 from adloom.operators.conform import coerce
 from adloom.operators.picking import last_per_key
@@ -19,7 +19,7 @@ from adloom.sources.warehouse import Partitioning, Table
 PATCH_ORDER = ("received_at", "patch_id")
 # Monthly partitions for a table whose `date_start` has no zone.
 BY_WALL_MONTH = Partitioning("start_month", "date_start", lambda it: F.trunc(it.cast("date"), "month"))
-_BY_RECEIPT = Partitioning("batch_month", "received_at", lambda it: F.trunc(day_of(it), "month"))
+_BY_RECEIPT = Partitioning("batch_month", "received_at", month_of)
 
 
 @contextmanager

@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from adloom.ingest import records
-from adloom.ingest.extraction import FACT_TABLE, Extraction
-from adloom.ingest.fact_table import BY_STOP_DAY, LoadAudit, load_batch
+from adloom.ingest.extraction import Extraction
+from adloom.ingest.fact_table import LoadAudit, load_batch, open_fact_table
 from adloom.ingest.live import extract_live
 from adloom.sources import landing
 from adloom.sources.api import ApiClient
-from adloom.sources.warehouse import Partitioning, Warehouse
+from adloom.sources.warehouse import Warehouse, by_value
 
-_BY_RUN = Partitioning("run", "run_id", lambda run_id: run_id)
+_BY_RUN = by_value("run_id")
 
 
 def sync(
@@ -55,4 +55,4 @@ def load_newest(warehouse: Warehouse, prefixes: Sequence[str], loaded_at: dateti
         records.rejected_lines(lines).select("file_path", "reason", "line_text")
     )
     batch = records.stamp(records.newest_records(lines), loaded_at)
-    return load_batch(warehouse.table(FACT_TABLE, BY_STOP_DAY), batch)
+    return load_batch(open_fact_table(warehouse), batch)

@@ -6,15 +6,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.ingest import fact_table, records, sync
-from adloom.ingest.extraction import FACT_TABLE, Extraction
-from adloom.ingest.fact_table import BY_START_MONTH, BY_STOP_DAY
+from adloom.ingest import records, sync
+from adloom.ingest.extraction import Extraction
+from adloom.ingest.fact_table import FACT_TABLE, SHELF, load_batch, open_fact_table
 from adloom.ingest.ledger import finished_loads, load_pending_runs
+from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.operators.profile import profile_columns
 from adloom.plans import landing
 from adloom.sources.inputs import input_path, read_for_parsing, read_input
 from adloom.sources.scratch import scratch_path
-from adloom.sources.warehouse import Table, Warehouse
+from adloom.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 _LOAD_TIME = datetime(2024, 5, 2, tzinfo=UTC)
@@ -24,22 +25,14 @@ class _Stopped(Exception):
     """The stop that a recovery drill provokes."""
 
 
-def _open_fact(warehouse: Warehouse, data_dir: str) -> Table:
-    """The warehouse's fact table. A missing one starts as a copy of the one in `data_dir`."""
-    fact = warehouse.table(FACT_TABLE, BY_STOP_DAY)
-    if not fact.exists():
-        fact.replace(read_input(warehouse.spark, data_dir, FACT_TABLE))
-    return fact
-
-
 def refresh_fact_table(
     spark: SparkSession, data_dir: str, database: str | None = None, loaded_at: datetime = _LOAD_TIME
 ) -> DataFrame:
     """Merge the newest landed files into the fact table, keeping each row's first load time."""
-    fact = _open_fact(Warehouse.open(spark, database), data_dir)
+    fact = open_fact_table(Warehouse.open(spark, database), read_input(spark, data_dir, FACT_TABLE))
     batch = records.stamp(landing.clean_newest_batch(spark, data_dir), loaded_at)
-    _LOG.info("Loaded %s: %s", fact.name, fact_table.load_batch(fact, batch))
-    return fact.read().drop(BY_STOP_DAY.column)
+    _LOG.info("Loaded %s: %s", fact.name, load_batch(fact, batch))
+    return fact.read().drop(SHELF)
 
 
 def sync_from_traffic(
@@ -54,7 +47,7 @@ def sync_from_traffic(
     extraction = Extraction.from_log(spark, data_dir).last_run()
     sync.land(warehouse, extraction, extraction.insights(), path)
     _LOG.info("Loaded %s: %s", path, sync.load_newest(warehouse, [path], loaded_at))
-    return warehouse.table(FACT_TABLE).read().drop(BY_STOP_DAY.column)
+    return warehouse.table(FACT_TABLE).read().drop(SHELF)
 
 
 def resume_stopped_load(
@@ -66,7 +59,8 @@ def resume_stopped_load(
     It falls in load number `stop_in_load`, or in the last if there are fewer.
     """
     warehouse = Warehouse.open(spark, database)
-    fact, ledger = _open_fact(warehouse, data_dir), warehouse.table("load_ledger")
+    fact = open_fact_table(warehouse, read_input(spark, data_dir, FACT_TABLE))
+    ledger = warehouse.table("load_ledger")
     runs = read_input(spark, data_dir, "sync_runs")
     files = read_input(spark, data_dir, "landing_files")
     lines = read_for_parsing(spark, data_dir, "landing_lines")
@@ -88,7 +82,7 @@ def repair_and_repartition_fact(
 ) -> DataFrame:
     """Rewrite the fact table by month, without null and repeated keys, and account for each row."""
     warehouse = Warehouse.open(spark, database)
-    return fact_table.repair(
+    return repair(
         read_input(spark, data_dir, FACT_TABLE),
         warehouse.table("repaired_metrics", BY_START_MONTH),
         warehouse.table("repair_rejects"),

@@ -3,9 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adloom.analytics import accounts, actions, campaigns
-from adloom.ingest.fact_table import BY_STOP_DAY
+from adloom.functions.times import day_of
 from adloom.sources.inputs import read_input
 from adloom.sources.roster import roster_sources
 from adloom.sources.warehouse import Warehouse, run_sql
@@ -46,9 +47,12 @@ def warehouse_sql_report(
     cut_off: date = date(2024, 3, 31),
     **parameters: object,
 ) -> DataFrame:
-    """Run a caller's SQL over `campaign_metrics`: by default, lifetime totals at a cut-off day."""
-    views = {"campaign_metrics": BY_STOP_DAY.add_to(_metrics(spark, data_dir))}
-    return run_sql(spark, statement, {"cut_off": cut_off, **parameters}, views)
+    """Run a caller's SQL over `campaign_metrics`: by default, lifetime totals at a cut-off day.
+
+    Besides the table's own columns the statement can use `stop_day`, the UTC date of `date_stop`.
+    """
+    fact = _metrics(spark, data_dir).withColumn("stop_day", day_of(F.col("date_stop")))
+    return run_sql(spark, statement, {"cut_off": cut_off, **parameters}, {"campaign_metrics": fact})
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.fields import INSIGHT_FIELDS, MEASURES
-from adloom.ingest.fact_table import BY_STOP_DAY
+from adloom.ingest.fact_table import open_fact_table
 from adloom.ingest.records import with_files
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.landing import read_insights
@@ -92,7 +92,7 @@ def stream_fact_refresh(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Build a fact table and keep it current by merging the files as they land."""
-    fact = Warehouse.open(spark, database).table("campaign_metrics", BY_STOP_DAY)
+    fact = open_fact_table(Warehouse.open(spark, database))
     files = read_input(spark, data_dir, "landing_files")
     lines = with_files(read_for_parsing(spark, data_dir, "landing_lines"), files)
     replay(lambda stream: deliveries.refresh_fact(stream, fact), chronological(lines, "updated_at"))

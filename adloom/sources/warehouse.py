@@ -28,6 +28,15 @@ class Partitioning:
         """Add the partition column to `rows`."""
         return rows.withColumn(self.column, self.derive(F.col(self.source)))
 
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        """Undo `add_to`."""
+        return rows if self.column == self.source else rows.drop(self.column)
+
+
+def by_value(column: str) -> Partitioning:
+    """One partition for each value of one of the rows' own columns."""
+    return Partitioning(column, column, lambda value: value)
+
 
 def by_hash(source: str, buckets: int = 8) -> Partitioning:
     """Partitions for keys without a time in them: a small batch rewrites only its buckets."""
@@ -51,8 +60,9 @@ class Table:
         return self._details().get("comment")
 
     def schema(self) -> StructType:
-        """The stored columns, without the computed partition column."""
-        return self.spark.table(self.name).drop(*self._partition_columns).schema
+        """The stored columns, without a computed partition column."""
+        stored = self.spark.table(self.name)
+        return (self.partitioning.drop_from(stored) if self.partitioning else stored).schema
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -68,7 +78,7 @@ class Table:
         wanted = F.col(column).isin([value for value in touched if value is not None])
         if None in touched:
             wanted |= F.col(column).isNull()
-        return self.read().where(wanted).drop(column)
+        return self.partitioning.drop_from(self.read().where(wanted))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -147,7 +157,7 @@ class Table:
             else "INTO IDENTIFIER(:name)"
         )
         aligned = self._clustered(self._partitioned(rows.to(self.schema())))
-        self.spark.sql(f"INSERT {target} TABLE {{rows}}", {"name": self.name}, rows=aligned)
+        rows.sparkSession.sql(f"INSERT {target} TABLE {{rows}}", {"name": self.name}, rows=aligned)
 
     @property
     def _partition_columns(self) -> list[str]:

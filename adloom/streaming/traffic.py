@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from adloom.functions.times import day_of
+from adloom.functions.times import month_of
 from adloom.ingest.extraction import CAMPAIGNS_SUFFIX, flatten_insights
 from adloom.ingest.traffic import succeeded
 from adloom.operators.joins import lookup
@@ -14,7 +14,7 @@ from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Partitioning, Table
 from adloom.streaming.sinks import merging_sink
 
-BY_WINDOW_MONTH = Partitioning("month", "window_start", lambda it: F.trunc(day_of(it), "month"))
+BY_WINDOW_MONTH = Partitioning("month", "window_start", month_of)
 # Requests that are numbered in sequence fill one partition after another, so a micro-batch touches
 # few. Scattered numbers still make no more than 256.
 BY_REQUEST_RANGE = Partitioning(

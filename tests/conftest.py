@@ -5,6 +5,8 @@ import pytest
 
 from adloom.session import build_session
 from adloom.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +30,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

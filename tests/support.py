@@ -1,19 +1,30 @@
 """Building small inputs, and comparing results whatever their order."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adloom.sources.inputs import SCHEMAS
+from adloom.sources.scratch import CHECKPOINT_SETTING
+
+# Thresholds at which a few thousand rows are treated as large data would be.
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 def at(text):
@@ -26,14 +37,36 @@ def compact(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+def fact_row(campaign_id, day, **columns):
+    """A row of the fact table that stops `day` days after the start of 2024."""
+    start = at("2024-01-01")
+    stop = start + timedelta(day)
+    key = {"campaign_id": campaign_id, "date_start": start, "date_stop": stop}
+    return {**key, "extraction_timestamp": stop, **columns}
+
+
+def line(campaign_id, day, **members):
+    """The landed line with the key of that `fact_row`."""
+    stop = (at("2024-01-01") + timedelta(day)).isoformat()
+    key = {"campaign_id": campaign_id, "date_start": "2024-01-01", "date_stop": stop}
+    return compact({**key, **members})
+
+
+def schema_of(schema):
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _arrow_table(schema, values):
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = schema_of(schema)
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in values]
     return pa.Table.from_pylist(named, to_arrow_schema(schema)), schema
 
 
 def frame(spark, schema, values):
-    """A DataFrame from tuples, or from dicts that may leave columns out."""
+    """A DataFrame from tuples, or from dicts that may leave columns out.
+
+    `schema` is DDL or the name of an input table.
+    """
     return spark.createDataFrame(*_arrow_table(SCHEMAS.get(str(schema), schema), values))
 
 
@@ -54,8 +87,13 @@ def _sort_key(row):
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
+def in_any_order(tuples):
+    """Tuples in the order in which `rows` returns them."""
+    return sorted(tuples, key=_sort_key)
+
+
 def _tuples(table):
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return in_any_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def rows(result, *columns):
@@ -63,6 +101,30 @@ def rows(result, *columns):
     return _tuples((result.select(*columns) if columns else result).toArrow())
 
 
+def evaluate(spark, function, texts):
+    """The results of a column function for each of `texts`, in their order."""
+    inputs = frame(spark, "text string", [(text,) for text in texts])
+    return inputs.select(function(F.col("text")).alias("result")).toArrow()[0].to_pylist()
+
+
+def files_of(stored):
+    """The files that hold these rows."""
+    return {path for (path,) in rows(stored.select(F.input_file_name()))}
+
+
+def staging_folders(spark):
+    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("adloom-staging-*"))
+
+
+def executed_plan(result):
+    """Run `result` and return the physical plan that adaptive execution ended with."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        result.collect()
+        with redirect_stdout(io.StringIO()) as printed:
+            result.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def run_duckdb(sql, data_dir):
     """Run SQL over the input tables in `data_dir` and return an Arrow table."""
     with duckdb.connect() as connection:
