@@ -155,5 +155,6 @@ def _clipped(difference: Column) -> Column:
 def _weekly_rhythm(training: DataFrame) -> Column:
     """How far log spend on a snapshot's weekday usually lies from the mean of the week before."""
     weekday = F.weekday("snapshot_day")
-    usual = dict(training.groupBy(weekday).agg(F.percentile_approx("surprise", 0.5)).collect())
-    return F.get(F.lit([usual.get(day) or 0.0 for day in range(7)]), weekday)
+    known = training.where("surprise IS NOT NULL")
+    usual = dict(known.groupBy(weekday).agg(F.avg(_clipped(F.col("surprise")))).collect())
+    return F.get(F.lit([usual.get(day, 0.0) for day in range(7)]), weekday)

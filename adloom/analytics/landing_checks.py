@@ -125,11 +125,11 @@ def preview_merge(metrics: DataFrame, batch: DataFrame) -> DataFrame:
     """What merging `batch` would do: a row per key to insert, and one per text field to change."""
     texts = f"array({', '.join(_TEXT_FIELDS)})"
     incoming = materialise(batch.selectExpr(*FACT_KEY, f"{texts} AS new"))
-    # The batch's range of days is pushed into the scan, and only its keys' rows are shuffled wide.
+    # As constants, the batch's first and last day can be pushed into the scan of the table.
     stop = F.unix_micros("date_stop")
-    first, last = (F.timestamp_micros(F.lit(it)) for it in incoming.agg(F.min(stop), F.max(stop)).first())
+    bounds = incoming.agg(F.min(stop), F.max(stop)).first()
     matched = (
-        metrics.where(F.col("date_stop").between(first, last))
+        metrics.where(F.col("date_stop").between(*(F.timestamp_micros(F.lit(it)) for it in bounds)))
         .join(incoming.select(*FACT_KEY), list(FACT_KEY), "left_semi")
         .selectExpr(*FACT_KEY, FIRST_LOADED, f"{texts} AS old")
     )

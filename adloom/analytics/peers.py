@@ -49,10 +49,8 @@ def peer_segments(metrics: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     if not cells:
         return levels.withColumn("segment", F.lit(0))
     points = grid.withColumn("features", array_to_vector(F.col("centre")))
-    models = (
-        KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
+    k_means = KMeans(k=segments, tol=_CELL_WIDTH, weightCol="weight", predictionCol="segment")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     placed = levels.withColumn("features", array_to_vector(F.array(*_LEVELS)))
     return best.transform(placed).drop("features")

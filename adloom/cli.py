@@ -26,6 +26,7 @@ from adloom.session import build_session
 from adloom.sources.api import ApiClient
 from adloom.sources.landing import stream_lines
 from adloom.sources.roster import read_roster_sheet, roster_sources
+from adloom.sources.scratch import scratch_scope
 from adloom.sources.warehouse import Warehouse
 from adloom.streaming.deliveries import refresh_fact
 from adloom.streaming.running import run_available, run_on_schedule
@@ -94,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parser.set_defaults(job=job)
     parser.add_argument("data_dir", help="the folder of the input tables")
-    parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    parser.add_argument("--output", help="a new place for the result; without it, show some rows")
+    parser.add_argument("--output-format", default="parquet", help="any Spark data source")
     readers = {int: int, date: date.fromisoformat, datetime: _instant}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not parameter.empty:
@@ -131,10 +133,17 @@ def _follow(prefix: str, checkpoint: str, every: str | None, database: str) -> N
         run_available(job, checkpoint)
 
 
-def _run(job: Callable[..., DataFrame], data_dir: str, output: str | None, **options: object) -> None:
+def _run(
+    job: Callable[..., DataFrame],
+    data_dir: str,
+    output: str | None,
+    output_format: str,
+    **options: object,
+) -> None:
     """Run one job over a folder of input tables."""
-    result = job(build_session(), data_dir, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    with scratch_scope():
+        result = job(build_session(), data_dir, **options)
+        if output:
+            result.write.save(output, output_format)
+        else:
+            result.show()

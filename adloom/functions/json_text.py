@@ -24,12 +24,21 @@ _UNQUOTED_FRACTION = r"\d[.eE][-+\deE]++\s*+[,\]}]"
 _MARK = "\ufdd0"
 
 
-def read_json(text: Column, shape: str, as_written: bool = True) -> Column:
+def has_fractions(text: Column) -> Column:
+    """Whether a JSON text may hold an unquoted number that is not an integer."""
+    return text.rlike(_UNQUOTED_FRACTION)
+
+
+def read_json(
+    text: Column, shape: str, as_written: bool = True, fractions: Column | None = None
+) -> Column:
     """Parse `text` into `shape`, a struct, map or array type with string leaves.
 
     The result is null unless the text is exactly one JSON value of that kind. A struct member of
-    the wrong kind is null on its own. Pass `as_written=False` to save a scan of the text where
-    the spelling of fractions and nested emoji does not matter.
+    the wrong kind is null on its own.
+
+    Looking for fractions costs as much as parsing. Pass `as_written=False` where spelling does not
+    matter, or pass as `fractions` what `has_fractions` said of a text that contains this one.
     """
     # The parser stops at the end of the first value. The envelope makes it read the whole text.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
@@ -39,17 +48,19 @@ def read_json(text: Column, shape: str, as_written: bool = True) -> Column:
     def unpack(parsed: Column) -> Column:
         values = parsed["values"]
         valid = parsed["closed"] & (F.size(values) == 1) & (parsed["flawed"].isNull() | well_formed)
-        return F.when(valid, _keep_spelling(values[0], text, shape) if as_written else values[0])
+        if not as_written:
+            return F.when(valid, values[0])
+        suspect = has_fractions(text) if fractions is None else fractions
+        return F.when(valid, _keep_spelling(values[0], text, shape, suspect))
 
     return let(F.from_json(envelope, f"values array<{shape}>, {frame}", _STRICT), unpack)
 
 
-def _keep_spelling(value: Column, text: Column, shape: str) -> Column:
+def _keep_spelling(value: Column, text: Column, shape: str, fractions: Column) -> Column:
     """Return `value`, or parse `text` again with care in the rare case that it was respelled."""
     respelled = let(
         value.cast("string"),
-        lambda shown: shown.contains(r"\uD")
-        | (shown.contains(".") & text.rlike(_UNQUOTED_FRACTION)),
+        lambda shown: shown.contains(r"\uD") | (shown.contains(".") & fractions),
     )
     # Numbers pass through the parser as marked strings. Literal backslashes are marked too, which
     # tells them from those of the surrogate escapes that the parser adds.
@@ -70,9 +81,9 @@ def _struct_of(names: Iterable[str]) -> str:
     return "struct<" + ",".join(f"`{name}`:string" for name in dict.fromkeys(names)) + ">"
 
 
-def members(text: Column, names: Iterable[str]) -> Column:
+def members(text: Column, names: Iterable[str], fractions: Column | None = None) -> Column:
     """The named members of a JSON object as a struct; null if `text` is not an object."""
-    return read_json(text, _struct_of(names))
+    return read_json(text, _struct_of(names), fractions=fractions)
 
 
 def member_map(text: Column, as_written: bool = True) -> Column:

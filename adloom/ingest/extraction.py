@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
 from adloom.functions.binding import let, once
-from adloom.functions.json_text import member_map, members, read_json
+from adloom.functions.json_text import has_fractions, member_map, members, read_json
 from adloom.ingest.fact_table import FACT_TABLE
 from adloom.ingest.traffic import COMPLETE, page_links, responses_to
 from adloom.operators.chains import walk_chains
@@ -27,10 +27,11 @@ from adloom.sources.scratch import materialise
 IDENTITY_PATH = "me"
 ACCOUNTS_PATH = "me?fields=adaccounts"
 CAMPAIGNS_SUFFIX = "/campaigns"
+LIST_SHAPE = "struct<data:array<string>>"
 
 _RUN_AND_TOKEN = ["run_id", "token_ref"]
-_PAGE_SHAPE = "struct<id:string,data:array<string>,adaccounts:struct<data:array<string>>>"
-_ENTRY_SHAPE = "struct<id:string,insights:struct<data:array<string>>>"
+_PAGE_SHAPE = f"struct<id:string,data:array<string>,adaccounts:{LIST_SHAPE}>"
+_ENTRY_SHAPE = f"struct<id:string,insights:{LIST_SHAPE}>"
 _COUNTS = ("failed_accounts", "page_count", "campaigns", "insights")
 
 
@@ -47,39 +48,36 @@ def enabled_runs(runs: DataFrame, table: str = FACT_TABLE) -> DataFrame:
 
 def flatten_insights(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per insight of each campaign in `body`: the `keep` columns and the fields as text."""
-    campaigns = read_json(F.col("body"), "struct<data:array<string>>")["data"]
-    insights = read_json(F.col("campaign"), _ENTRY_SHAPE)["insights"]["data"]
-    return read_insight_fields(
-        pages.select(*keep, F.explode(campaigns).alias("campaign")).select(
-            *keep, F.explode(insights).alias("insight")
-        )
+    fractions = F.col("fractions")
+    campaigns = read_json(F.col("body"), LIST_SHAPE, fractions=fractions)["data"]
+    insights = read_json(F.col("campaign"), _ENTRY_SHAPE, fractions=fractions)["insights"]["data"]
+    return (
+        pages.withColumn("fractions", has_fractions(F.col("body")))
+        .select(*keep, fractions, F.explode(campaigns).alias("campaign"))
+        .select(*keep, fractions, F.explode(insights).alias("insight"))
+        .select(*keep, once(members(F.col("insight"), INSIGHT_FIELDS, fractions)).alias("fields"))
+        .select(*keep, "fields.*")
     )
 
 
-def read_insight_fields(insights: DataFrame) -> DataFrame:
-    """Replace the JSON column `insight` by one text column per known field."""
-    fields = once(members(F.col("insight"), INSIGHT_FIELDS))
-    return insights.withColumn("fields", fields).select("*", "fields.*").drop("insight", "fields")
-
-
 def _page_content(body: Column) -> Column:
     """What the counts need from a page: its own id, the ids it lists, and how many insights."""
 
-    def summarise(page: Column) -> Column:
+    def summarise(page: Column, entries: Column) -> Column:
+        insights = F.flatten(F.array_compact(entries["insights"]["data"]))
+        return F.struct(
+            page["id"].alias("id"),
+            entries["id"].alias("listed"),
+            F.array_size(insights).alias("insights"),
+        )
+
+    def read_entries(page: Column) -> Column:
         wrapper = page["adaccounts"]
         data = F.when(wrapper.isNotNull(), wrapper["data"]).otherwise(page["data"])
-        return let(
-            F.transform(data, lambda entry: read_json(entry, _ENTRY_SHAPE, as_written=False)),
-            lambda entries: F.struct(
-                page["id"].alias("id"),
-                entries["id"].alias("listed"),
-                F.array_size(F.flatten(F.array_compact(entries["insights"]["data"]))).alias(
-                    "insights"
-                ),
-            ),
-        )
+        entries = F.transform(data, lambda entry: read_json(entry, _ENTRY_SHAPE, as_written=False))
+        return let(entries, lambda found: summarise(page, found))
 
-    return let(read_json(body, _PAGE_SHAPE, as_written=False), summarise)
+    return let(read_json(body, _PAGE_SHAPE, as_written=False), read_entries)
 
 
 @dataclass

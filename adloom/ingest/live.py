@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
-from adloom.functions.json_text import read_json
+from adloom.functions.binding import once
+from adloom.functions.json_text import members, read_json
 from adloom.ingest.extraction import (
     ACCOUNTS_PATH,
     CAMPAIGNS_SUFFIX,
     IDENTITY_PATH,
+    LIST_SHAPE,
     Extraction,
-    read_insight_fields,
 )
 from adloom.ingest.traffic import succeeded
 from adloom.operators.joins import lookup
@@ -36,11 +37,14 @@ class Traffic(NamedTuple):
 class LiveRun(NamedTuple):
     """What a live run obtained. All of it is stored, so using it makes no further calls."""
 
+    traffic: Traffic
     extraction: Extraction
     insights: DataFrame
 
 
-def extract_live(client: ApiClient, sources: DataFrame, run_id: int, started_at: datetime) -> LiveRun:
+def extract_live(
+    client: ApiClient, sources: DataFrame, run_id: int, started_at: datetime
+) -> LiveRun:
     """Fetch the lifetime insights of all campaigns that `sources` (`bm_id, token_ref`) can see.
 
     Each wave of requests is a DataFrame derived from the answers to the one before. Managers that
@@ -68,8 +72,8 @@ def extract_live(client: ApiClient, sources: DataFrame, run_id: int, started_at:
     traffic = traffic.plus(_fetch(client, campaign_requests))
     extraction = Extraction(run, sources, *traffic)
     overflow = _fetch(client, _overflow_requests(client, extraction.campaign_pages()))
-    extraction.requests, extraction.responses = traffic.plus(overflow)
-    return LiveRun(extraction, extraction.insights().unionByName(_overflow(overflow, sources)))
+    insights = extraction.insights().unionByName(_overflow_insights(overflow, sources))
+    return LiveRun(traffic.plus(overflow), extraction, insights)
 
 
 def _requests(
@@ -101,7 +105,7 @@ def _fetch(client: ApiClient, requests: DataFrame) -> Traffic:
 
 def _overflow_requests(client: ApiClient, campaign_pages: DataFrame) -> DataFrame:
     """Requests for the campaigns whose insights go on behind a cursor of their own."""
-    campaigns = read_json(F.col("body"), "struct<data:array<string>>", as_written=False)["data"]
+    campaigns = read_json(F.col("body"), LIST_SHAPE, as_written=False)["data"]
     cursors = F.transform(campaigns, lambda it: F.get_json_object(it, "$.insights.paging.next"))
     links = campaign_pages.select(
         "run_id", "token_ref", F.explode(F.filter(cursors, lambda url: url != "")).alias("url")
@@ -110,8 +114,12 @@ def _overflow_requests(client: ApiClient, campaign_pages: DataFrame) -> DataFram
     return _requests(client, links, path, data_key="data", url=F.col("url"))
 
 
-def _overflow(traffic: Traffic, sources: DataFrame) -> DataFrame:
+def _overflow_insights(traffic: Traffic, sources: DataFrame) -> DataFrame:
     owners = traffic.requests.join(sources, "token_ref").select("request_id", "run_id", "bm_id")
-    insights = read_json(F.col("body"), "struct<data:array<string>>")["data"]
+    insights = read_json(F.col("body"), LIST_SHAPE)["data"]
     pages = lookup(traffic.responses.where(succeeded()), owners, ["request_id"])
-    return read_insight_fields(pages.select("run_id", "bm_id", F.explode(insights).alias("insight")))
+    return (
+        pages.withColumn("insight", F.explode(insights))
+        .withColumn("fields", once(members(F.col("insight"), INSIGHT_FIELDS)))
+        .select("run_id", "bm_id", "fields.*")
+    )

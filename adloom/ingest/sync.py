@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom.ingest import records
 from adloom.ingest.extraction import Extraction
@@ -11,6 +12,7 @@ from adloom.ingest.fact_table import LoadAudit, load_batch, open_fact_table
 from adloom.ingest.live import extract_live
 from adloom.sources import landing
 from adloom.sources.api import ApiClient
+from adloom.sources.scratch import scratch_scope
 from adloom.sources.warehouse import Warehouse, by_value
 
 _BY_RUN = by_value("run_id")
@@ -29,12 +31,12 @@ def sync(
     The traffic log and the markers of empty sources are kept per run in `warehouse`, so repeating
     a run replaces its traces instead of adding to them.
     """
-    extraction, insights = extract_live(client, sources, run_id, started_at)
-    warehouse.table("api_requests", _BY_RUN).overwrite_partitions(extraction.requests)
-    warehouse.table("api_responses", _BY_RUN).overwrite_partitions(
-        extraction.responses.selectExpr("*", f"bigint({run_id:d}) AS run_id")
-    )
-    land(warehouse, extraction, insights, prefixes[0])
+    with scratch_scope():
+        traffic, extraction, insights = extract_live(client, sources, run_id, started_at)
+        responses = traffic.responses.withColumn("run_id", F.lit(run_id).cast("bigint"))
+        warehouse.table("api_requests", _BY_RUN).overwrite_partitions(traffic.requests)
+        warehouse.table("api_responses", _BY_RUN).overwrite_partitions(responses)
+        land(warehouse, extraction, insights, prefixes[0])
     return load_newest(warehouse, prefixes, started_at)
 
 

@@ -119,24 +119,25 @@ def unwrap_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
     lineage = requests.select(
         "request_id", "data_key", _public_parameters(F.col("params_json")).alias("params")
     )
-    bodies = (
+    fractions, data = F.col("fractions"), F.col("data")
+    body = read_json(F.col("tagged"), "map<string,string>", fractions=fractions)
+    keyed = F.coalesce(F.col("members")[json_text.tag_name(F.col("data_key"))], F.lit("{}"))
+    listed = read_json(data, "array<string>", fractions=fractions)
+    items = F.when(data.startswith("["), listed).otherwise(F.array(data))
+    return (
         lookup(responses.where(succeeded()), lineage, ["request_id"])
         .withColumn("tagged", json_text.tag_strings(F.btrim("body", F.lit(" \t\r\n"))))
-        .withColumn("members", once(read_json(F.col("tagged"), "map<string,string>")))
+        .withColumn("fractions", json_text.has_fractions(F.col("body")))
+        .withColumn("members", once(body))
         .where(F.col("members").isNotNull())
-    )
-    keyed = F.coalesce(F.col("members")[json_text.tag_name(F.col("data_key"))], F.lit("{}"))
-    data = F.col("data")
-    items = F.when(data.startswith("["), json_text.elements(data)).otherwise(F.array(data))
-    return (
-        bodies.withColumn("data", F.when(F.col("data_key") != "", keyed).otherwise(F.col("tagged")))
-        .select("response_id", "request_id", "params", F.posexplode(items).alias("index", "item"))
+        .withColumn("data", F.when(F.col("data_key") != "", keyed).otherwise(F.col("tagged")))
+        .select("*", F.posexplode(items).alias("index", "item"))
         .withColumn("item_json", json_text.untag_json(F.col("item")))
         .select(
             "response_id",
             (F.col("index") + 1).alias("item_no"),
             "request_id",
-            members(F.col("item_json"), ["id"])["id"].alias("item_id"),
+            members(F.col("item_json"), ["id"], fractions)["id"].alias("item_id"),
             "item_json",
             "params",
         )
@@ -145,7 +146,8 @@ def unwrap_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _public_parameters(params_json: Column) -> Column:
     public = F.map_filter(member_map(params_json), lambda name, _: name != TOKEN_PARAMETER)
-    return F.coalesce(F.to_json(F.map_from_entries(F.sort_array(F.map_entries(public)))), F.lit("{}"))
+    by_name = F.map_from_entries(F.sort_array(F.map_entries(public)))
+    return F.coalesce(F.to_json(by_name), F.lit("{}"))
 
 
 def redact_responses(responses: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ def _pick(
     keep: Sequence[str] | None,
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    kept = [name for name in (rows.columns if keep is None else keep) if name not in keys]
+    kept = [f"`{name}`" for name in (rows.columns if keep is None else keep) if name not in keys]
     # Packing before the aggregation lets it move a wide row as one block of bytes.
-    packed = rows.withColumns({"_row": F.struct(*kept), "_order": F.struct(*order)})
+    row = F.expr(f"struct({', '.join(kept)})")
+    packed = rows.withColumns({"_row": row, "_order": F.struct(*order)})
     picked = packed.groupBy(*keys).agg(
         choose("_row", "_order").alias("_row"),
         *(value.alias(name) for name, value in aggregates.items()),

@@ -31,7 +31,10 @@ def time_bounded_paging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_pages_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in any endpoint's responses, each with the parameters that fetched it."""
-    return traffic.unwrap_items(*_traffic(spark, data_dir))
+    return traffic.unwrap_items(
+        read_for_parsing(spark, data_dir, "api_requests"),
+        read_for_parsing(spark, data_dir, "api_responses"),
+    )
 
 
 def api_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_extracted_insights(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Flatten each run's campaign pages and land them as JSON Lines, by run and manager."""
+    """Flatten each run's campaign pages and land them as JSON Lines, in a folder per run."""
     path = path or scratch_path(spark, "landing")
     landing.land_insights(Extraction.from_log(spark, data_dir).insights(), path)
     return landing.read_insights(spark, path, "run_id bigint, bm_id string")

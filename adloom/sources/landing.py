@@ -1,8 +1,8 @@
 """The landing zone: JSON Lines files under one or more prefixes.
 
-A *delivery* is what one run landed for one manager. This library writes it as the folder
-`<prefix>/run_id=<run>/bm_id=<manager>/`, so that many tasks can share a large one. Feeds that
-write it as the single file `<prefix>/<run>/<manager>.jsonl` are read as well.
+A *delivery* is what one run landed. This library writes it as the folder `<prefix>/run_id=<run>/`,
+or on request as one folder `bm_id=<manager>/` for each manager below that. Feeds that deliver a
+single file `<prefix>/<run>/<manager>.jsonl` per manager are read as well.
 """
 
 import re
@@ -18,18 +18,20 @@ from adloom.fields import INSIGHT_SCHEMA
 
 JSON_LINES_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
-_MANAGER_FOLDER = r"^(.*/bm_id=([^/]*))/[^/]*\z"
+_DELIVERY_FOLDER = r"^(.*/(?:run_id=[^/]*|bm_id=([^/]*)))/[^/]*\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _LISTING_SCHEMA = "prefix string, bm_id string, delivery string, path string, updated_at timestamp"
 
 
-def land_insights(insights: DataFrame, prefix: str) -> None:
-    """Write rows that have `run_id` and `bm_id`. Landing a delivery again replaces only it."""
-    (
-        insights.hint("rebalance", "run_id", "bm_id")
-        .write.partitionBy("run_id", "bm_id")
-        .options(partitionOverwriteMode="dynamic", **JSON_LINES_OPTIONS)
-        .json(prefix, mode="overwrite")
-    )
+def land_insights(insights: DataFrame, prefix: str, per_manager: bool = False) -> None:
+    """Write rows that have `run_id` and `bm_id`. Landing a delivery again replaces only it.
+
+    Folders per manager let one manager be landed again alone, at the price of many small files.
+    """
+    folders = ["run_id", "bm_id"] if per_manager else ["run_id"]
+    rows = insights.hint("rebalance", *folders) if per_manager else insights
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **JSON_LINES_OPTIONS)
+    writer.partitionBy(*folders).json(prefix, mode="overwrite")
 
 
 def read_insights(spark: SparkSession, prefix: str, other_columns: str) -> DataFrame:
@@ -39,12 +41,15 @@ def read_insights(spark: SparkSession, prefix: str, other_columns: str) -> DataF
 
 
 def list_files(spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
-    """List the non-empty files under `prefixes` without opening them; a prefix may be absent."""
+    """List the non-empty files under `prefixes` without opening them; a prefix may be absent.
+
+    `bm_id` is empty for a delivery that holds all managers.
+    """
     listings = [spark.range(0).to(StructType.fromDDL(_LISTING_SCHEMA))]
-    in_folder = F.col("path").rlike(_MANAGER_FOLDER)
-    folder_name = F.regexp_extract("path", _MANAGER_FOLDER, 2)
+    in_folder = F.col("path").rlike(_DELIVERY_FOLDER)
+    folder_name = F.regexp_extract("path", _DELIVERY_FOLDER, 2)
     manager = F.when(in_folder, F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))))
-    delivery = F.when(in_folder, F.regexp_extract("path", _MANAGER_FOLDER, 1))
+    delivery = F.when(in_folder, F.regexp_extract("path", _DELIVERY_FOLDER, 1))
     file_stem = F.regexp_extract("path", r"([^/]*?)(?:\.jsonl?)?(?:\.gz)?\z", 1)
     for prefix in prefixes:
         try:
@@ -68,8 +73,8 @@ def list_files(spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
 def read_lines(listing: DataFrame) -> DataFrame:
     """The lines of the listed files. No other file is opened."""
     # Spark plans a scan from a list of paths, so this list is no larger than the scan's own index.
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in listing.select("path").collect()]
-    return _describe_lines(listing.sparkSession.read.text(paths))
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in listing.select("path").collect()]
+    return number_lines(_with_file_columns(listing.sparkSession.read.text(paths)))
 
 
 def stream_lines(spark: SparkSession, prefix: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -86,10 +91,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", line_no).drop("split_start")
 
 
-def _describe_lines(text: DataFrame) -> DataFrame:
-    return number_lines(_with_file_columns(text))
-
-
 def _with_file_columns(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",

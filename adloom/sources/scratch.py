@@ -7,7 +7,8 @@ sizes. Every folder gets a fresh random name, and only the code that made a fold
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
@@ -32,9 +35,20 @@ def _write_and_reopen(rows: DataFrame, path: str, partition_by: tuple[str, ...]
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a `with` block what `materialise` wrote inside it."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage."""
-    return _write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"))
+    """Compute `rows` now and cut their lineage. Outside a `scratch_scope` the files stay."""
+    path = scratch_path(rows.sparkSession, "rows")
+    if removals := _SCOPE.get():
+        removals.callback(_remove, rows.sparkSession, path)
+    return _write_and_reopen(rows, path)
 
 
 def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -64,8 +78,7 @@ def staged(rows: DataFrame, *partition_by: str, keep_on_error: bool = False) ->
         keep = False
     finally:
         if not keep:
-            file_system, folder = _resolve(spark, path)
-            file_system.delete(folder, True)
+            _remove(spark, path)
 
 
 class Inbox:
@@ -88,6 +101,11 @@ class Inbox:
             raise OSError(f"Could not deliver slice {slice_no} to {self.path}.")
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, folder = _resolve(spark, own_path)
+    file_system.delete(folder, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path, so that HDFS and object stores work like local folders."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -13,7 +13,18 @@ from pyspark.sql.types import StructType
 from adloom.sources.scratch import scratch_path, staged
 
 # The table property that names the staged rows of a rewrite while they are being swapped in.
-_UNFINISHED_REWRITE = "adloom.unfinished_rewrite"
+_UNFINISHED = "adloom.unfinished_rewrite"
+# Up to this many partitions, a file per task and partition is large enough to spare a shuffle.
+_FEW_PARTITIONS = 4
+
+# SQL, because `DataFrameWriter.insertInto` takes its overwrite mode only from the session.
+_APPEND, _REPLACE_ALL, _REPLACE_PARTITIONS = "append", "all", "partitions"
+_OVERWRITE = "INSERT OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = '{}')"
+_INSERTS = {
+    _APPEND: "INSERT INTO IDENTIFIER(:name)",
+    _REPLACE_ALL: _OVERWRITE.format("static"),
+    _REPLACE_PARTITIONS: _OVERWRITE.format("dynamic"),
+}
 
 
 @dataclass(frozen=True)
@@ -71,14 +82,7 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that `rows` fall into."""
-        if not self.partitioning:
-            return self.read()
-        column = self.partitioning.column
-        touched = [row[0] for row in self._partitioned(rows).select(column).distinct().collect()]
-        wanted = F.col(column).isin([value for value in touched if value is not None])
-        if None in touched:
-            wanted |= F.col(column).isNull()
-        return self.partitioning.drop_from(self.read().where(wanted))
+        return self._read_partitions(self._partitions_of(rows))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -104,60 +108,79 @@ class Table:
         """Add `rows`, creating the table from them if it is missing. Absent columns are null."""
         self.create(rows.schema)
         self.recover()
-        self._insert(rows)
+        self._insert(rows, _APPEND)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, creating the table if it is missing."""
         self.create(rows.schema)
         self.recover()
-        self._insert(rows, overwrite="dynamic")
+        self._insert(rows, _REPLACE_PARTITIONS)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and keep the schema. The old rows stay if computing the new fails."""
         self.recover()
-        self._stage_and_swap(rows, overwrite="static")
+        self._stage_and_swap(rows, _REPLACE_ALL)
 
     def rewrite(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` falls into by `combine(their stored rows)`.
 
-        Other partitions are neither read nor written.
+        Other partitions are neither read nor written. `combine` must keep its rows within those
+        partitions, and leave none of them empty.
         """
         self.recover()
-        self._stage_and_swap(combine(self.read_partitions_of(batch)), overwrite="dynamic")
+        touched = self._partitions_of(batch)
+        if touched:
+            combined = combine(self._read_partitions(touched))
+            self._stage_and_swap(combined, _REPLACE_PARTITIONS, len(touched) > _FEW_PARTITIONS)
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it replaced files, if there is one."""
         details = self._details()
         if details.get("partition_columns", []) != self._partition_columns:
             raise ValueError(f"{self.name} is not partitioned by {self._partition_columns}.")
-        unfinished = details.get("table_properties", {}).get(_UNFINISHED_REWRITE)
+        unfinished = details.get("table_properties", {}).get(_UNFINISHED)
         if unfinished:
-            overwrite, path = unfinished.split(":", 1)
-            self._swap(self.spark.read.parquet(path), overwrite)
+            mode, path = unfinished.split(":", 1)
+            self._swap(self.spark.read.parquet(path), mode)
 
-    def _stage_and_swap(self, rows: DataFrame, overwrite: str) -> None:
+    def _stage_and_swap(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
         # Replacing Parquet files is not atomic. The new rows are staged and noted in the catalog
         # first, so that no moment exists at which a crash leaves them nowhere.
         with staged(rows, keep_on_error=True) as staging:
             self._run(
-                f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_UNFINISHED_REWRITE}' = :note)",
-                note=f"{overwrite}:{staging.path}",
+                f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_UNFINISHED}' = :note)",
+                note=f"{mode}:{staging.path}",
             )
-            self._swap(staging.rows, overwrite)
-
-    def _swap(self, rows: DataFrame, overwrite: str) -> None:
-        self._insert(rows, overwrite)
-        self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_UNFINISHED_REWRITE}')")
-
-    def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        # `DataFrameWriter.insertInto` ignores this option and follows the session's setting.
-        target = (
-            f"OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = '{overwrite}')"
-            if overwrite
-            else "INTO IDENTIFIER(:name)"
+            self._swap(staging.rows, mode, cluster)
+
+    def _swap(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
+        self._insert(rows, mode, cluster)
+        self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_UNFINISHED}')")
+
+    def _insert(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
+        aligned = self._partitioned(rows.to(self.schema()))
+        # The rows' own session runs the statement: in a stream, that is not the table's.
+        rows.sparkSession.sql(
+            _INSERTS[mode] + " TABLE {rows}",
+            {"name": self.name},
+            rows=self._clustered(aligned) if cluster else aligned,
         )
-        aligned = self._clustered(self._partitioned(rows.to(self.schema())))
-        rows.sparkSession.sql(f"INSERT {target} TABLE {{rows}}", {"name": self.name}, rows=aligned)
+
+    def _partitions_of(self, rows: DataFrame) -> list[Any]:
+        """One value per partition. A table without partitions counts as a single one."""
+        if not self.partitioning:
+            return [None]
+        values = self._partitioned(rows).select(self.partitioning.column).distinct()
+        return [row[0] for row in values.collect()]
+
+    def _read_partitions(self, values: list[Any]) -> DataFrame:
+        if not self.partitioning:
+            return self.read()
+        column = F.col(self.partitioning.column)
+        wanted = column.isin([value for value in values if value is not None])
+        if None in values:
+            wanted |= column.isNull()
+        return self.partitioning.drop_from(self.read().where(wanted))
 
     @property
     def _partition_columns(self) -> list[str]:

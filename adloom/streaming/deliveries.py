@@ -11,12 +11,15 @@ from adloom.fields import MEASURES
 from adloom.functions.numbers import if_positive, measure_totals, read_amount, read_measure
 from adloom.ingest.entities import current_versions
 from adloom.ingest.fact_table import load_batch
-from adloom.ingest.records import newest_records, read_records, record_age, stamp, with_files
+from adloom.ingest.records import newest_records, read_records, record_age, stamp
+from adloom.operators.joins import lookup_in_stream
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.sources.landing import number_lines
 from adloom.sources.warehouse import Table
 from adloom.streaming.sinks import merging_sink
 
+_LINE = ("file_id", "line_no")
+
 
 def refresh_fact(lines: DataFrame, fact: Table) -> DataStreamWriter:
     """Merge every micro-batch into the fact table. Files must arrive oldest first.
@@ -38,7 +41,7 @@ def keep_account_totals(lines: DataFrame, files: DataFrame, totals: Table) -> Da
     the state up costs no more than reading a batch, and a campaign that moves to another account
     leaves the old one without any retraction.
     """
-    records = with_files(read_records(lines, [*ACCOUNT, *MEASURES]), files)
+    records = _with_files(read_records(lines, [*ACCOUNT, *MEASURES]), files)
     current = first_per_key(
         records.withColumns({name: read_measure(name) for name in MEASURES}),
         ["campaign_id"],
@@ -79,13 +82,17 @@ def keep_budget_alerts(
     """Keep one alert per campaign and threshold, from the oldest record that reached it."""
     key = ["campaign_id", "threshold_pct"]
     reaching = (
-        read_records(lines, ["spend"])
+        lookup_in_stream(read_records(lines, ["spend"]), budgets, ["campaign_id"], _LINE)
         .withColumn("spend", read_measure("spend"))
-        .join(budgets, "campaign_id")
         .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
         .where("spend * 100 >= lifetime_budget * threshold_pct")
     )
     oldest = last_per_key(
-        with_files(reaching, files), key, record_age(), ["lifetime_budget", "spend", "updated_at"]
+        _with_files(reaching, files), key, record_age(), ["lifetime_budget", "spend", "updated_at"]
     )
     return merging_sink(oldest.withColumnRenamed("updated_at", "reached_at"), alerts, key)
+
+
+def _with_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    listed = files.select("file_id", "file_path", "updated_at")
+    return lookup_in_stream(records, listed, ["file_id"], _LINE)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from adloom.functions.times import month_of
 from adloom.ingest.extraction import CAMPAIGNS_SUFFIX, flatten_insights
 from adloom.ingest.traffic import succeeded
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, lookup_in_stream
 from adloom.sources.landing import JSON_LINES_OPTIONS
 from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Partitioning, Table
@@ -35,11 +35,11 @@ def land_campaign_pages(responses: DataFrame, requests: DataFrame, prefix: str)
     The state remembers a page by a 32-byte digest, not by its body. The file sink logs what each
     micro-batch wrote, so a restart neither loses nor doubles lines.
     """
-    campaign_requests = requests.where(F.col("path_id").endswith(CAMPAIGNS_SUFFIX))
+    asked = requests.where(F.col("path_id").endswith(CAMPAIGNS_SUFFIX))
+    good = responses.where(succeeded() & F.col("body").isNotNull())
     page = F.concat_ws(" ", "request_id", F.sha2("url", 256), "body")
     pages = (
-        responses.where(succeeded() & F.col("body").isNotNull())
-        .join(campaign_requests.select("request_id", "run_id"), "request_id")
+        lookup_in_stream(good, asked.select("request_id", "run_id"), ["request_id"], ["response_id"])
         .select("run_id", "request_id", "body", F.unhex(F.sha2(page, 256)).alias("digest"))
         .dropDuplicates(["digest"])
     )

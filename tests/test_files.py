@@ -31,9 +31,9 @@ def test_only_the_newest_deliveries_are_read(spark, tmp_path, per, expected):
     deliver(tmp_path / "old/2024-01-02 07:00:00+07:00/m1.jsonl", 200, line("superseded", 0))
     deliver(tmp_path / "old/2024-01-01 07:00:00+07:00/m1.jsonl", 300, line("late", 0))
     deliver(tmp_path / "old/[1] 50%/m2.jsonl", 100, line("other", 0))
-    deliver(tmp_path / "new/run_id=1/bm_id=m1/part-0.json", 100, line("superseded", 0))
-    deliver(tmp_path / "new/run_id=2/bm_id=m1/part-0.json", 90, line("part 1", 0))
-    deliver(tmp_path / "new/run_id=2/bm_id=m1/part-1.json", 110, line("part 2", 0))
+    deliver(tmp_path / "new/run_id=1/part-0.json", 100, line("superseded", 0))
+    deliver(tmp_path / "new/run_id=2/part-0.json", 90, line("part 1", 0))
+    deliver(tmp_path / "new/run_id=2/part-1.json", 110, line("part 2", 0))
     listing = landing.list_files(spark, [str(tmp_path / it) for it in ("old", "new", "absent")])
     lines = landing.read_lines(records.newest_deliveries(listing, per))
     assert [name for (name,) in rows(records.newest_records(lines), "campaign_id")] == expected
@@ -50,8 +50,9 @@ def test_the_last_line_of_a_split_file_wins(spark, tmp_path):
 def test_landing_again_replaces_only_that_delivery(spark, tmp_path):
     schema = "run_id bigint, bm_id string, campaign_name string, spend string"
     first = [(1, "007", "Tết 🔥", None), (1, "a+b/c ", "old", "1")]
-    landing.land_insights(frame(spark, schema, first), str(tmp_path))
-    landing.land_insights(frame(spark, schema, [(1, "a+b/c ", "new", "2")]), str(tmp_path))
+    landing.land_insights(frame(spark, schema, first), str(tmp_path), per_manager=True)
+    again = [(1, "a+b/c ", "new", "2")]
+    landing.land_insights(frame(spark, schema, again), str(tmp_path), per_manager=True)
     landed = landing.read_insights(spark, str(tmp_path), "run_id bigint, bm_id string")
     assert rows(landed, "bm_id", "campaign_name") == [("007", "Tết 🔥"), ("a+b/c ", "new")]
     assert rows(landing.list_files(spark, [str(tmp_path)]), "bm_id") == [("007",), ("a+b/c ",)]
