@@ -117,15 +117,14 @@ def unusual_days(metrics: DataFrame, min_days: int = 10, deviations: int = 5) ->
     """Days whose spend lies more than `deviations` median deviations from the campaign's median."""
     history, median = F.col("history"), F.col("median")
     distance = F.col("spend") - median
+    distances = F.transform(history["spend"], lambda spend: F.abs(spend - median))
     return (
         one_day_increments(metrics, "spend")
         .groupBy("campaign_id")
         .agg(F.collect_list(F.struct("snapshot_day", "spend")).alias("history"))
         .where(F.size(history) >= min_days)
         .withColumn("median", once(array_median(history["spend"])))
-        .withColumn(
-            "typical", once(array_median(F.transform(history["spend"], lambda it: F.abs(it - median))))
-        )
+        .withColumn("typical", once(array_median(distances)))
         .where("typical > 0")
         .select("campaign_id", median, "typical", F.inline(history))
         .where(F.abs(distance) > F.col("typical") * deviations)

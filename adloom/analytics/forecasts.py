@@ -121,7 +121,10 @@ def forecast_purchases(metrics: DataFrame, test_from: date) -> Forecast:
         model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(_as_vectors(training))
         chance = 1 / (1 + F.exp(-_linear_score(model)))
     predictions = tested.select(
-        "campaign_id", "snapshot_day", (label == 1).alias("purchased"), chance.alias("purchase_chance")
+        "campaign_id",
+        "snapshot_day",
+        (label == 1).alias("purchased"),
+        chance.alias("purchase_chance"),
     )
     errors = [
         F.avg((guess - F.col("purchased").cast("double")) ** 2)

@@ -83,8 +83,8 @@ def freshness(
         )
     )
     age_micros = F.unix_micros(F.lit(as_of)) - F.unix_micros("last_data_at")
-    age = F.col("age_minutes")
-    state = F.when(age.isNull(), "never").when(age > stale_after_minutes, "stale").otherwise("fresh")
+    is_stale = F.col("age_minutes") > stale_after_minutes
+    state = F.when(is_stale, "stale").when(~is_stale, "fresh").otherwise("never")
     return (
         sources.select("bm_id")
         .join(arrivals, "bm_id", "left")

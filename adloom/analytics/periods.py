@@ -116,8 +116,8 @@ def archive_by_hour(responses: DataFrame, path: str, zone: str = LOCAL_OFFSET) -
     filed = responses.withColumns(
         {name: F.split(hour, "/")[index] for index, name in enumerate(HOUR_FOLDERS)}
     )
-    writer = filed.hint("rebalance", *HOUR_FOLDERS).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(HOUR_FOLDERS))
+    writer = filed.hint("rebalance", *HOUR_FOLDERS).write.partitionBy(*HOUR_FOLDERS)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return responses.sparkSession.read.schema(filed.schema).parquet(path)
 
 

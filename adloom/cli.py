@@ -109,7 +109,9 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _sync(api: str, roster: str, parallel_requests: int, prefixes: list[str], database: str) -> None:
+def _sync(
+    api: str, roster: str, parallel_requests: int, prefixes: list[str], database: str
+) -> None:
     """Extract from the API into the first landing prefix, then load the newest deliveries."""
     spark, now = build_session(), datetime.now(UTC)
     client = ApiClient(api.rstrip("/"), parallel_requests=parallel_requests)
@@ -126,7 +128,8 @@ def _load(prefixes: list[str], database: str) -> None:
 def _follow(prefix: str, checkpoint: str, every: str | None, database: str) -> None:
     """Merge every file that lands into the fact table, as a stream."""
     spark = build_session()
-    job = refresh_fact(stream_lines(spark, prefix), open_fact_table(Warehouse.open(spark, database)))
+    fact = open_fact_table(Warehouse.open(spark, database))
+    job = refresh_fact(stream_lines(spark, prefix), fact)
     if every:
         run_on_schedule(job, checkpoint, every).awaitTermination()
     else:

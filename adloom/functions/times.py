@@ -98,7 +98,7 @@ def epoch_seconds(instant: Column) -> Column:
 
 
 def format_wall_time(wall: Column, layout: str = SQL_FORMAT) -> Column:
-    """Write a wall time. `layout` knows yyyy, MM, dd, HH, mm, ss and SSSSSS; the rest is literal."""
+    """Write a wall time. In `layout`, all but yyyy, MM, dd, HH, mm, ss and SSSSSS is literal."""
     template = re.sub(
         "|".join([*_LAYOUT_PARTS, "."]),
         lambda part: f"${{{part[0]}}}" if part[0] in _LAYOUT_PARTS else "\\" + part[0],

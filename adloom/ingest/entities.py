@@ -67,7 +67,8 @@ def load_dimension(
         )
         dimension.create(batch.schema)
         dimension.rewrite(
-            batch, lambda stored: last_per_key(stored.unionByName(batch), ["id"], ["version"])
+            dimension.partitions_of(batch),
+            lambda stored: last_per_key(stored.unionByName(batch), ["id"], ["version"]),
         )
 
 
@@ -108,7 +109,8 @@ def copy_lineage(campaign_payloads: DataFrame) -> DataFrame:
     """Each campaign's parent, the original it descends from, and the size of that family."""
     current = materialise(current_versions(campaign_payloads, ["source_campaign_id"]))
     known = current.selectExpr("id AS source_campaign_id", "id AS parent")
-    nodes = lookup(current, known, ["source_campaign_id"], "left").selectExpr("id AS node", "parent")
+    linked = lookup(current, known, ["source_campaign_id"], "left")
+    nodes = linked.selectExpr("id AS node", "parent")
     roots = trace_roots(nodes)
     families = roots.where("root IS NOT NULL").groupBy("root").count()
     return lookup(nodes.join(roots, "node"), families, ["root"], "left").selectExpr(

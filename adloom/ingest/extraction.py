@@ -166,7 +166,7 @@ class Extraction:
         `status` is `no_identity`, `no_accounts`, `no_campaigns` or `delivered`.
         """
         # The schedule bounds this list, not the data: 16 bytes for every half hour.
-        schedule = self._active_runs().agg(F.collect_list(F.struct("run_id", "started_at"))).scalar()
+        schedule = self._active_runs().agg(F.collect_list(F.struct("*"))).scalar()
         expected = self.sources.withColumn("schedule", schedule).select(
             "bm_id", "token_ref", F.inline("schedule")
         )

@@ -2,9 +2,11 @@
 
 Every run delivers the last rows of every campaign again, also of those that ended long ago. Were
 the table partitioned by date, each run would touch all partitions and rewrite all history. It is
-partitioned by `shelf` instead. The `open` shelf holds each campaign's last few days and all new
-rows. The rest is *settled* on a shelf per month, which is rewritten only if a run restates one of
-its rows. A load so writes in proportion to the campaigns, not to their history.
+partitioned by `shelf` instead. The `open` shelf holds each campaign's last `OPEN_DAYS` days and
+all new rows. Older rows are *settled* on the shelf of their month.
+
+So the open shelf alone tells which months a batch could match, and mostly that is none. A load
+reads and writes in proportion to the campaigns, not to their history.
 """
 
 from typing import NamedTuple
@@ -16,8 +18,7 @@ from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
 from adloom.functions.times import day_of, month_of
 from adloom.ingest.records import has_key
 from adloom.operators.joins import lookup
-from adloom.operators.merge import new_rows
-from adloom.sources.loads import merge_into
+from adloom.operators.merge import merge_rows, new_rows
 from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Table, Warehouse, by_value
 
@@ -41,34 +42,40 @@ class LoadAudit(NamedTuple):
     rows_after: int
 
 
+class LoadPlan(NamedTuple):
+    """The shelves that a load rewrites, and the counts that it must lead to."""
+
+    shelves: list[str]
+    audit: LoadAudit
+
+
 def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> Table:
     """The warehouse's fact table. A missing one is created, empty or as a copy of `history`."""
     fact = warehouse.table(FACT_TABLE, by_value(SHELF))
     if history is None:
         fact.create(FACT_SCHEMA.toNullable().add(SHELF, "string"))
     elif not fact.exists():
-        fact.replace(_shelved(history))
+        fact.replace(_shelved(history, history))
     return fact
 
 
-def plan_load(fact: Table, batch: DataFrame) -> LoadAudit:
-    """The counts that merging the staged `batch` must lead to."""
-    fact.recover()
-    stored = fact.read()
-    counts = [rows.groupBy().count() for rows in (stored, batch, new_rows(stored, batch, FACT_KEY))]
-    before, size, inserted = fact.spark.range(1).select(*(it.scalar() for it in counts)).collect()[0]
-    return LoadAudit(before, size, inserted, size - inserted, before + inserted)
+def plan_load(fact: Table, batch: DataFrame) -> LoadPlan:
+    """Work out from the keys alone what merging the staged `batch` will do."""
+    shelves = sorted({OPEN, *fact.partitions_of(_shelved(batch, _open_rows(fact)))})
+    inserts = new_rows(fact.read_partitions(shelves), batch, FACT_KEY)
+    counts = [rows.groupBy().count().scalar() for rows in (fact.read(), batch, inserts)]
+    [(before, size, inserted)] = fact.spark.range(1, numPartitions=1).select(*counts).collect()
+    return LoadPlan(shelves, LoadAudit(before, size, inserted, size - inserted, before + inserted))
 
 
-def apply_load(fact: Table, batch: DataFrame, plan: LoadAudit) -> None:
+def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
     """Merge the staged `batch` and check the result. Doing so again changes nothing."""
-    merge_into(fact, batch.withColumn(SHELF, F.lit(OPEN)), FACT_KEY, [FIRST_LOADED, SHELF])
+    if plan.audit.staged_rows:
+        rows, kept = batch.withColumn(SHELF, F.lit(OPEN)), [FIRST_LOADED, SHELF]
+        fact.rewrite(plan.shelves, lambda stored: merge_rows(stored, rows, FACT_KEY, kept))
     found = fact.read().count()
-    if found != plan.rows_after:
-        raise AuditError(
-            f"{fact.name} holds {found} rows after inserting {plan.inserted_rows}"
-            f" into {plan.rows_before}."
-        )
+    if found != plan.audit.rows_after:
+        raise AuditError(f"{fact.name} holds {found} rows after a load with {plan.audit}.")
 
 
 def load_batch(fact: Table, batch: DataFrame) -> LoadAudit:
@@ -77,26 +84,31 @@ def load_batch(fact: Table, batch: DataFrame) -> LoadAudit:
         plan = plan_load(fact, staging.rows)
         apply_load(fact, staging.rows, plan)
     settle(fact)
-    return plan
+    return plan.audit
 
 
 def settle(fact: Table) -> None:
     """Move the rows that have aged off the open shelf, once they make up most of it."""
+    is_open, open_rows = F.col(SHELF) == OPEN, _open_rows(fact)
+    reshelved = _shelved(open_rows, open_rows)
+    sizes = dict(reshelved.groupBy(SHELF).count().collect())
+    if 0 < 2 * sizes.get(OPEN, 0) < sum(sizes.values()):
+        fact.rewrite(list(sizes), lambda stored: stored.where(~is_open).unionByName(reshelved))
+
+
+def _open_rows(fact: Table) -> DataFrame:
     fact.recover()
-    is_open = F.col(SHELF) == OPEN
-    reshelved = _shelved(fact.read().where(is_open))
-    staying, leaving = reshelved.agg(F.count_if(is_open), F.count_if(~is_open)).first()
-    if leaving > staying:
-        fact.rewrite(reshelved, lambda stored: stored.where(~is_open).unionByName(reshelved))
+    return fact.read_partitions([OPEN])
 
 
-def _shelved(rows: DataFrame) -> DataFrame:
+def _shelved(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Give `rows` their shelf, by the last day that their campaign has among the `known` rows."""
     stop = F.col("date_stop")
-    last_days = rows.where(has_key()).groupBy("campaign_id").agg(day_of(F.max(stop)).alias("last"))
-    is_recent = has_key() & (F.datediff("last", day_of(stop)) < OPEN_DAYS)
-    month = F.coalesce(F.substring(month_of(stop).cast("string"), 1, 7), F.lit("undated"))
-    return (
-        lookup(rows, last_days, ["campaign_id"], "left")
-        .withColumn(SHELF, F.when(is_recent, OPEN).otherwise(month))
-        .drop("last")
+    last_days = known.where(has_key()).groupBy("campaign_id").agg(day_of(F.max(stop)).alias("last"))
+    month = F.substring(month_of(stop).cast("string"), 1, 7)
+    shelf = (
+        F.when(~has_key(), "keyless")
+        .when(F.datediff("last", day_of(stop)) >= OPEN_DAYS, month)
+        .otherwise(OPEN)
     )
+    return lookup(rows, last_days, ["campaign_id"], "left").withColumn(SHELF, shelf).drop("last")

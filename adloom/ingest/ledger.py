@@ -54,13 +54,15 @@ def load_pending_runs(
         for load in pending:
             records = staging.rows.where((F.col("run_id") == load.run_id) & has_key())
             batch = stamp(records, F.timestamp_micros(F.lit(load.started_micros)))
-            audit = LoadAudit(*load.audit) if load.audit else plan_load(fact, batch)
-            figures = (load.run_id, load.file_count, rejected.get(load.run_id, 0), *audit)
-            if not load.audit:
-                _enter(ledger, figures, "started")
-            apply_load(fact, batch, audit)
+            plan = plan_load(fact, batch)
+            run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
+            if load.audit:
+                plan = plan._replace(audit=LoadAudit(*load.audit))
+            else:
+                _enter(ledger, *run, *plan.audit, "started")
+            apply_load(fact, batch, plan)
             after_merge(load.run_id)
-            _enter(ledger, figures, "finished")
+            _enter(ledger, *run, *plan.audit, "finished")
     settle(fact)
 
 
@@ -89,6 +91,6 @@ def _newest_per_run(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _enter(ledger: Table, figures: tuple[int, ...], state: str) -> None:
-    entry = ledger.spark.range(1, numPartitions=1).select(*map(F.lit, (*figures, state)))
+def _enter(ledger: Table, *values: int | str) -> None:
+    entry = ledger.spark.range(1, numPartitions=1).select(*map(F.lit, values))
     ledger.append(entry.toDF(*_LEDGER_SCHEMA.names))

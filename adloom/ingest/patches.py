@@ -18,7 +18,9 @@ from adloom.sources.warehouse import Partitioning, Table
 
 PATCH_ORDER = ("received_at", "patch_id")
 # Monthly partitions for a table whose `date_start` has no zone.
-BY_WALL_MONTH = Partitioning("start_month", "date_start", lambda it: F.trunc(it.cast("date"), "month"))
+BY_WALL_MONTH = Partitioning(
+    "start_month", "date_start", lambda it: F.trunc(it.cast("date"), "month")
+)
 _BY_RECEIPT = Partitioning("batch_month", "received_at", month_of)
 
 

@@ -104,8 +104,9 @@ def quarantine(lines: DataFrame, files: DataFrame) -> DataFrame:
     # Finding the stray file ids first keeps the text of the good lines out of every shuffle.
     strays = materialise(lines.select("file_id").distinct().join(paths, "file_id", "left_anti"))
     unlisted = lookup(lines.where(F.trim("line_text") != ""), strays, ["file_id"])
+    unlisted = unlisted.withColumn("reason", F.lit("unlisted_file"))
     return (
         lookup(rejected_lines(lines), paths, ["file_id"])
-        .unionByName(unlisted.withColumn("reason", F.lit("unlisted_file")), allowMissingColumns=True)
+        .unionByName(unlisted, allowMissingColumns=True)
         .select("file_id", "line_no", "file_path", "reason", "line_text")
     )

@@ -37,7 +37,8 @@ def repair(metrics: DataFrame, repaired: Table, rejects: Table) -> DataFrame:
             FIRST_LOADED, F.coalesce("first_load", loaded_at)
         )
         after = repaired.replace(kept.drop("first_load", "last_load", "reason"))
-        removed = rejects.replace(judged.where("reason IS NOT NULL").drop("first_load", "last_load"))
+        removed = judged.where("reason IS NOT NULL").drop("first_load", "last_load")
+        removed = rejects.replace(removed)
     require_unique_keys(after, FACT_KEY)
     report = materialise(_repair_report(metrics, removed, after))
     unbalanced = report.where("rows_before <> null_key_rows + surplus_rows + rows_after").first()

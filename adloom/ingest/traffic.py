@@ -40,7 +40,7 @@ def page_links(requests: DataFrame, responses: DataFrame, **digests: Column) ->
     body = read_json(F.col("body"), "map<string,string>", as_written=False)
     nested_next = F.transform_values(
         "members",
-        lambda _, member: F.when(member.startswith("{"), F.get_json_object(member, "$.paging.next")),
+        lambda _, value: F.when(value.startswith("{"), F.get_json_object(value, "$.paging.next")),
     )
     attempts = responses.withColumn("members", once(F.when(succeeded(), body))).select(
         "request_id",
@@ -173,8 +173,8 @@ def summarise_errors(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("attempts"), F.max(F.struct(*_ATTEMPT_ORDER)).alias("last"))
     )
     kinds = materialise(kinds)
-    endings = last_per_key(
-        kinds.withColumn("has_page", ~F.col("failed")), ["request_id", "url"], ["last"], ["has_page"]
+    endings = last_per_key(kinds, ["request_id", "url"], ["last"], ["failed"]).selectExpr(
+        "request_id", "url", "NOT failed AS has_page"
     )
     origins = requests.select(
         "request_id", "run_id", "token_ref", F.substring_index("path_id", "/", -1).alias("endpoint")

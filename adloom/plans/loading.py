@@ -26,7 +26,10 @@ class _Stopped(Exception):
 
 
 def refresh_fact_table(
-    spark: SparkSession, data_dir: str, database: str | None = None, loaded_at: datetime = _LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    loaded_at: datetime = _LOAD_TIME,
 ) -> DataFrame:
     """Merge the newest landed files into the fact table, keeping each row's first load time."""
     fact = open_fact_table(Warehouse.open(spark, database), read_input(spark, data_dir, FACT_TABLE))
@@ -89,7 +92,9 @@ def repair_and_repartition_fact(
     )
 
 
-def fact_table_profile(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def fact_table_profile(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """The fact table's columns with their types, nulls and cardinalities. Logs its description."""
     table = Warehouse.open(spark, database).table(FACT_TABLE)
     if database is None:

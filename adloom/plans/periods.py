@@ -12,12 +12,16 @@ from adloom.sources.inputs import read_input
 from adloom.sources.scratch import scratch_path
 
 
-def localise_campaign_times(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def localise_campaign_times(
+    spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Campaign times in the warehouse's local time instead of each account's own offset."""
     return periods.localise_versions(read_input(spark, data_dir, "campaign_payloads"), zone)
 
 
-def standardise_mixed_times(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def standardise_mixed_times(
+    spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """The corrections' edit times, typed in many spellings, in one local format."""
     edits = read_input(spark, data_dir, "metric_patches").select("patch_id", "edited_at")
     return periods.standardise(edits, "edited_at", "edited_local", zone)

@@ -55,7 +55,9 @@ def warehouse_sql_report(
     return run_sql(spark, statement, {"cut_off": cut_off, **parameters}, {"campaign_metrics": fact})
 
 
-def campaign_scorecard(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def campaign_scorecard(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Store the main dashboard feed: each campaign's current totals, ratios and status."""
     payloads = read_input(spark, data_dir, "campaign_payloads")
     rows = campaigns.scorecard(_metrics(spark, data_dir), payloads)

@@ -41,7 +41,9 @@ def stream_api_health_windows(
     """Keep the API's volume, throttling, timeouts and latency per half hour."""
     health = Warehouse.open(spark, database).table("api_health", traffic.BY_WINDOW_MONTH)
     responses = read_input(spark, data_dir, "api_responses").drop("url", "body")
-    replay(lambda stream: traffic.keep_api_health(stream, health), scattered(responses, "response_id"))
+    replay(
+        lambda stream: traffic.keep_api_health(stream, health), scattered(responses, "response_id")
+    )
     return health.read().drop(traffic.BY_WINDOW_MONTH.column)
 
 
@@ -80,7 +82,8 @@ def stream_budget_alerts(
     """Raise one alert when a campaign has spent 80% of its lifetime budget, and one at 100%."""
     alerts = Warehouse.open(spark, database).table("budget_alerts", by_hash("campaign_id"))
     files = read_input(spark, data_dir, "landing_files")
-    budgets = materialise(deliveries.lifetime_budgets(read_input(spark, data_dir, "campaign_payloads")))
+    payloads = read_input(spark, data_dir, "campaign_payloads")
+    budgets = materialise(deliveries.lifetime_budgets(payloads))
     replay(
         lambda lines: deliveries.keep_budget_alerts(lines, files, budgets, alerts),
         scattered(read_for_parsing(spark, data_dir, "landing_lines"), "file_id", "line_no"),

@@ -70,17 +70,10 @@ def upsert(
 def merge_into(
     table: Table, rows: DataFrame, keys: Sequence[str], protected: Sequence[str] = ()
 ) -> None:
-    """Merge staged `rows` that have the table's types and unique keys already.
-
-    Only the partitions that gain or hold one of the keys are rewritten. If the keys do not imply
-    the partition, a scan of the table's key columns finds out which those are.
-    """
-    touched = rows
-    source = table.partitioning and table.partitioning.source
-    if source and source not in keys:
-        if source not in protected:
-            raise ValueError(f"{source} partitions {table.name}, so it must be a key or protected.")
-        table.recover()
-        matches = table.read().join(rows.select(*keys), list(keys), "left_semi")
-        touched = rows.select(source).union(matches.select(source))
-    table.rewrite(touched, lambda stored: merge_rows(stored, rows, keys, protected))
+    """Merge staged `rows` that have the table's types and unique keys already."""
+    if table.partitioning and table.partitioning.source not in keys:
+        raise ValueError(
+            f"{table.partitioning.source} partitions {table.name}, so it must be one of the keys."
+        )
+    partitions = table.partitions_of(rows)
+    table.rewrite(partitions, lambda stored: merge_rows(stored, rows, keys, protected))

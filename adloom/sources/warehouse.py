@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -80,9 +80,22 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that `rows` fall into."""
-        return self._read_partitions(self._partitions_of(rows))
+    def partitions_of(self, rows: DataFrame) -> list[Any]:
+        """The partitions that `rows` fall into. A table without partitions counts as one."""
+        if not self.partitioning:
+            return [None]
+        values = self._partitioned(rows).select(self.partitioning.column).distinct()
+        return [row[0] for row in values.collect()]
+
+    def read_partitions(self, partitions: Sequence[Any]) -> DataFrame:
+        """The rows of only these partitions, without a computed partition column."""
+        if not self.partitioning:
+            return self.read()
+        column = F.col(self.partitioning.column)
+        wanted = column.isin([value for value in partitions if value is not None])
+        if None in partitions:
+            wanted |= column.isNull()
+        return self.partitioning.drop_from(self.read().where(wanted))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -121,17 +134,15 @@ class Table:
         self.recover()
         self._stage_and_swap(rows, _REPLACE_ALL)
 
-    def rewrite(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `batch` falls into by `combine(their stored rows)`.
+    def rewrite(self, partitions: Sequence[Any], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace `partitions` by `combine(their rows)`. No other partition is read or written.
 
-        Other partitions are neither read nor written. `combine` must keep its rows within those
-        partitions, and leave none of them empty.
+        `combine` must keep its rows within those partitions, and empty none of them.
         """
         self.recover()
-        touched = self._partitions_of(batch)
-        if touched:
-            combined = combine(self._read_partitions(touched))
-            self._stage_and_swap(combined, _REPLACE_PARTITIONS, len(touched) > _FEW_PARTITIONS)
+        if partitions:
+            combined = combine(self.read_partitions(partitions))
+            self._stage_and_swap(combined, _REPLACE_PARTITIONS, len(partitions) > _FEW_PARTITIONS)
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it replaced files, if there is one."""
@@ -166,22 +177,6 @@ class Table:
             rows=self._clustered(aligned) if cluster else aligned,
         )
 
-    def _partitions_of(self, rows: DataFrame) -> list[Any]:
-        """One value per partition. A table without partitions counts as a single one."""
-        if not self.partitioning:
-            return [None]
-        values = self._partitioned(rows).select(self.partitioning.column).distinct()
-        return [row[0] for row in values.collect()]
-
-    def _read_partitions(self, values: list[Any]) -> DataFrame:
-        if not self.partitioning:
-            return self.read()
-        column = F.col(self.partitioning.column)
-        wanted = column.isin([value for value in values if value is not None])
-        if None in values:
-            wanted |= column.isNull()
-        return self.partitioning.drop_from(self.read().where(wanted))
-
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partitioning.column] if self.partitioning else []

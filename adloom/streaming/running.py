@@ -25,7 +25,8 @@ def run_on_schedule(
 
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
     """Process all input that has arrived since the checkpoint, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def scattered(rows: DataFrame, *identity: str) -> tuple[DataFrame, Column]:

@@ -35,11 +35,12 @@ def land_campaign_pages(responses: DataFrame, requests: DataFrame, prefix: str)
     The state remembers a page by a 32-byte digest, not by its body. The file sink logs what each
     micro-batch wrote, so a restart neither loses nor doubles lines.
     """
-    asked = requests.where(F.col("path_id").endswith(CAMPAIGNS_SUFFIX))
+    for_campaigns = F.col("path_id").endswith(CAMPAIGNS_SUFFIX)
+    asked = requests.where(for_campaigns).select("request_id", "run_id")
     good = responses.where(succeeded() & F.col("body").isNotNull())
     page = F.concat_ws(" ", "request_id", F.sha2("url", 256), "body")
     pages = (
-        lookup_in_stream(good, asked.select("request_id", "run_id"), ["request_id"], ["response_id"])
+        lookup_in_stream(good, asked, ["request_id"], ["response_id"])
         .select("run_id", "request_id", "body", F.unhex(F.sha2(page, 256)).alias("digest"))
         .dropDuplicates(["digest"])
     )
@@ -92,15 +93,16 @@ def keep_request_outcomes(
         with staged(events) as staging:
             asked = staging.rows.where("requested_at IS NOT NULL").select(*_REQUEST)
             replied = staging.rows.where("requested_at IS NULL").select(*_REPLY)
+            partitions = outcomes.partitions_of(staging.rows)
 
             def combine(stored: DataFrame) -> DataFrame:
                 known = stored.select(*_REQUEST).union(asked).distinct()
                 candidates = replied.union(stored.select("request_id", "answered_at"))
-                candidates = candidates.union(early_replies.read_partitions_of(asked))
+                candidates = candidates.union(early_replies.read_partitions(partitions))
                 return _first_answers(known, candidates, timeout_seconds)
 
-            outcomes.rewrite(staging.rows, combine)
-            settled = outcomes.read_partitions_of(replied)
+            outcomes.rewrite(partitions, combine)
+            settled = outcomes.read_partitions(partitions)
             early_replies.append(replied.distinct().join(settled, "request_id", "left_anti"))
 
     events = requests.select(*_REQUEST).unionByName(replies, allowMissingColumns=True)

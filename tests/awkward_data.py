@@ -218,7 +218,9 @@ def _traffic(chance):
         asked_at = START + timedelta(minutes=47 * request_id)
         data_key = key or chance.choice(["data", "data", "", None])
         parameters = chance.choice([parameters] * 6 + ["[]"])
-        requests.append((request_id, run_id, token, path, urls[0], data_key, key, parameters, asked_at))
+        requests.append(
+            (request_id, run_id, token, path, urls[0], data_key, key, parameters, asked_at)
+        )
         length = 1 if path == "me" else chance.randrange(1, 5)
         for page_no in range(length):
             ending = chance.choice([None] * 16 + ["", urls[0], "https://api.invalid/lost"])
@@ -227,7 +229,9 @@ def _traffic(chance):
             bad = chance.choice(
                 [(None, None), (429, '{"error":{"code":4}}'), (200, chance.choice(NOT_OBJECTS))]
             )
-            tries = chance.choice([[good], [good], [bad, bad, good], [good, good]] * 4 + [[good, bad]])
+            tries = chance.choice(
+                [[good], [good], [bad, bad, good], [good, good]] * 4 + [[good, bad]]
+            )
             fetched_at = asked_at + timedelta(seconds=chance.choice([-1, 0, 0.0015, 300, 301]))
             for status, body in tries:
                 attempt = (request_id, urls[page_no], fetched_at, status, page_no, body)

@@ -96,7 +96,7 @@ def test_tokens_come_from_the_environment(monkeypatch):
 
 
 def small_api(url, timeout):
-    """Two listed pages of accounts, one of which fails, and a campaign with overflowing insights."""
+    """Two pages of accounts, one of which fails, and a campaign with overflowing insights."""
 
     def insight(campaign, day):
         return {"campaign_id": campaign, "date_start": "2024-01-01", "date_stop": f"2024-01-0{day}"}
@@ -109,13 +109,16 @@ def small_api(url, timeout):
     if query.get("after") == ["insights"]:
         return page(data=[insight("a", 2)])
     if query.get("after") == ["campaigns"]:
-        return page(data=[{"id": "idle"}, {"insights": {"data": [insight("b", 1), insight(None, 1)]}}])
+        return page(
+            data=[{"id": "idle"}, {"insights": {"data": [insight("b", 1), insight(None, 1)]}}]
+        )
     if query.get("fields") == ["adaccounts"]:
         return Reply(200, f'{{"adaccounts":{page("after=accounts", data=[{"id": "act_1"}]).body}}}')
     if path.endswith("/campaigns"):
         assert query["limit"] == ["300"] and query["fields"][0].count(",") == 95
         more = {"next": f"{BASE}/a/insights?access_token=fake-token&after=insights"}
-        return page("after=campaigns", data=[{"insights": {"data": [insight("a", 1)], "paging": more}}])
+        campaign = {"insights": {"data": [insight("a", 1)], "paging": more}}
+        return page("after=campaigns", data=[campaign])
     return page(id="user")
 
 
@@ -125,14 +128,17 @@ def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path):
     sources = frame(spark, "bm_id string, token_ref string", [("m1", "good"), ("m2", "revoked")])
     prefixes = [str(tmp_path / "new"), str(tmp_path / "never_written")]
 
-    assert sync(warehouse, client, sources, prefixes, 1, at("2024-02-01")) == LoadAudit(0, 3, 3, 0, 3)
+    audit = sync(warehouse, client, sources, prefixes, 1, at("2024-02-01"))
 
+    assert audit == LoadAudit(0, 3, 3, 0, 3)
     assert rows(open_fact_table(warehouse).read(), "campaign_id", "date_stop") == [
         ("a", at("2024-01-01")),
         ("a", at("2024-01-02")),
         ("b", at("2024-01-01")),
     ]
-    assert rows(warehouse.table("source_status").read(), "bm_id", "reason") == [("m2", "no_identity")]
+    assert rows(warehouse.table("source_status").read(), "bm_id", "reason") == [
+        ("m2", "no_identity")
+    ]
     assert rows(warehouse.table("rejected_lines").read(), "reason") == [("no_campaign",)]
     for log in ("api_requests", "api_responses"):
         assert "fake-" not in str(rows(warehouse.table(log).read()))

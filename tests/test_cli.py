@@ -33,4 +33,7 @@ def test_landed_files_are_loaded_and_then_followed(warehouse, tmp_path):
     assert rows(open_fact_table(warehouse).read(), "campaign_id", "spend") == [("a", "1")]
     deliver("2024-01-01 07:30:00", line("a", 0, spend="2"), line("b", 0), line("a", 0, spend="3"))
     cli.main(["follow", *where, "--checkpoint", str(tmp_path / "checkpoint")])
-    assert rows(open_fact_table(warehouse).read(), "campaign_id", "spend") == [("a", "3"), ("b", None)]
+    assert rows(open_fact_table(warehouse).read(), "campaign_id", "spend") == [
+        ("a", "3"),
+        ("b", None),
+    ]

@@ -40,11 +40,15 @@ def test_settled_history_is_rewritten_only_when_it_is_restated(spark, warehouse)
 def test_aged_rows_leave_the_open_shelf(spark, warehouse):
     fact = open_fact_table(warehouse)
     load_batch(fact, history(spark))
-    assert rows(fact.read().groupBy("shelf").count()) == [("2024-01", 31), ("2024-02", 6), ("open", 3)]
+    assert rows(fact.read().groupBy("shelf").count()) == [
+        ("2024-01", 31),
+        ("2024-02", 6),
+        ("open", 3),
+    ]
 
 
 def test_a_load_that_loses_rows_is_reported(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(fact_table, "merge_into", lambda *_: None)
+    monkeypatch.setattr(fact_table, "merge_rows", lambda stored, *_: stored)
     with pytest.raises(AuditError):
         load_batch(open_fact_table(warehouse), history(spark))
 
@@ -63,7 +67,9 @@ def crash_among_the_files(table, *_):
 
 
 @pytest.mark.parametrize("moment", ["before the merge", "inside the merge", "after the merge"])
-def test_a_stopped_load_resumes_with_the_same_table_and_ledger(spark, warehouse, monkeypatch, moment):
+def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
+    spark, warehouse, monkeypatch, moment
+):
     second = LATER + timedelta(hours=1)
     runs = [(8, LATER, None), (7, second, None)]
     files = [(1, "p/", 8, "m", "p/1", LATER), (2, "p/", 7, "m", "p/2", second)]
@@ -74,7 +80,9 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(spark, warehouse,
         reopened = Warehouse(session, warehouse.database)
         tables = open_fact_table(reopened), reopened.table("ledger")
         inputs = {"sync_runs": runs, "landing_files": files, "landing_lines": lines}
-        ledger.load_pending_runs(*tables, *(frame(session, *it) for it in inputs.items()), **options)
+        ledger.load_pending_runs(
+            *tables, *(frame(session, *it) for it in inputs.items()), **options
+        )
         return tables
 
     stored = fact_row("a", 0, spend="1")
@@ -88,7 +96,10 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(spark, warehouse,
         load(spark, after_merge=crash)
     fact, entries = load(spark.newSession())
 
-    assert rows(ledger.finished_loads(entries)) == [(7, 1, 0, 2, 1, 0, 1, 2), (8, 1, 1, 1, 2, 1, 1, 2)]
+    assert rows(ledger.finished_loads(entries)) == [
+        (7, 1, 0, 2, 1, 0, 1, 2),
+        (8, 1, 1, 1, 2, 1, 1, 2),
+    ]
     assert rows(fact.read(), "campaign_id", "spend", "extraction_timestamp") == [
         ("a", "2", stored["extraction_timestamp"]),
         ("b", "4", LATER),
@@ -102,7 +113,9 @@ def test_repair_keeps_the_last_row_under_the_first_time_and_is_final(spark, ware
     broken = [first, fact_row("a", 0, spend="2", extraction_timestamp=LATER), fact_row(None, 0)]
     repaired, rejects = warehouse.table("repaired", BY_START_MONTH), warehouse.table("rejects")
     repair(frame(spark, "campaign_metrics", broken), repaired, rejects)
-    assert rows(repaired.read(), "spend", "extraction_timestamp") == [("2", first["extraction_timestamp"])]
+    assert rows(repaired.read(), "spend", "extraction_timestamp") == [
+        ("2", first["extraction_timestamp"])
+    ]
     assert rows(rejects.read(), "spend", "reason") == [(None, "null_key"), ("1", "surplus")]
     again = repair(repaired.read(), warehouse.table("again", BY_START_MONTH), rejects)
     assert rows(again, "rows_before", "rows_after") == [(1, 1)]

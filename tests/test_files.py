@@ -25,7 +25,10 @@ def deliver(path, updated_at, *lines):
 
 @pytest.mark.parametrize(
     ("per", "expected"),
-    [(("prefix", "bm_id"), ["late", "other", "part 1", "part 2"]), (("prefix",), ["late", "part 1", "part 2"])],
+    [
+        (("prefix", "bm_id"), ["late", "other", "part 1", "part 2"]),
+        (("prefix",), ["late", "part 1", "part 2"]),
+    ],
 )
 def test_only_the_newest_deliveries_are_read(spark, tmp_path, per, expected):
     deliver(tmp_path / "old/2024-01-02 07:00:00+07:00/m1.jsonl", 200, line("superseded", 0))
@@ -72,7 +75,9 @@ def test_csv_keeps_every_text(spark, values):
 
 
 def test_a_roster_sheet_gives_each_managers_last_token(spark, tmp_path):
-    (tmp_path / "roster.csv").write_bytes(b"Managers\r\nID,Token\r\nm1,old\r\n,x\r\nm1,new,note\r\nm2\r\n")
+    (tmp_path / "roster.csv").write_bytes(
+        b"Managers\r\nID,Token\r\nm1,old\r\n,x\r\nm1,new,note\r\nm2\r\n"
+    )
     sheet = read_roster_sheet(spark, str(tmp_path / "roster.csv"))
     assert rows(roster_sources(sheet, header_rows=2)) == [("m1", "new"), ("m2", "")]
 

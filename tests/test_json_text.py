@@ -9,8 +9,9 @@ from tests.support import compact, evaluate
 
 # Control characters are left out because their escapes may differ in the case of hex digits.
 TEXTS = st.text(st.sampled_from('a "\\/:,[]{}é🔥\nu0D8.1'), max_size=8)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS,
+    st.none() | st.booleans() | NUMBERS | TEXTS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3),
     max_leaves=6,
 )
@@ -22,7 +23,14 @@ def member_a(text):
 
 
 def test_numbers_keep_their_spelling(spark):
-    numbers = ["12.50", "17937310.5", "0.0000001", "1e3", "-2.0E-2", "123456789012345678901234567890"]
+    numbers = [
+        "12.50",
+        "17937310.5",
+        "0.0000001",
+        "1e3",
+        "-2.0E-2",
+        "123456789012345678901234567890",
+    ]
     assert evaluate(spark, member_a, [f'{{"a": {it} }}' for it in numbers]) == numbers
 
 
@@ -38,24 +46,40 @@ def test_a_literal_backslash_is_not_taken_for_an_escape(spark):
 def test_only_exactly_one_object_is_read(spark):
     # Deliberately corrupted texts, made up for this test.
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}}', '{"a":1,']
-    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,"b":[}', '[{"a":1}]', "1", "null", "", None]
+    broken += [
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":01}',
+        '{"a":1,"b":[}',
+        '[{"a":1}]',
+        "1",
+        "null",
+        "",
+        None,
+    ]
     found = evaluate(spark, lambda text: json_text.members(text, ["a"]), [*broken, " {} "])
     assert found == [None] * len(broken) + [{"a": None}]
 
 
 def test_a_member_of_the_wrong_kind_is_null_on_its_own(spark):
     texts = ['{"a":"[1]","b":2}', '{"a":{"b":1},"b":2}', '{"a":[1],"b":2}']
-    found = evaluate(spark, lambda it: json_text.read_json(it, "struct<a:array<string>,b:string>"), texts)
+    found = evaluate(
+        spark, lambda it: json_text.read_json(it, "struct<a:array<string>,b:string>"), texts
+    )
     assert found == [{"a": None, "b": "2"}, {"a": None, "b": "2"}, {"a": ["1"], "b": "2"}]
 
 
 def test_names_are_case_sensitive_and_count_once(spark):
-    found = evaluate(spark, lambda it: F.map_keys(json_text.member_map(it)), ['{"a":1,"A":2,"a":3}'])
+    found = evaluate(
+        spark, lambda it: F.map_keys(json_text.member_map(it)), ['{"a":1,"A":2,"a":3}']
+    )
     assert found == [["a", "A"]]
 
 
 def test_stray_elements_do_not_spoil_a_list(spark):
-    found = evaluate(spark, lambda it: json_text.object_elements(it, ["a"])["a"], ['[1,{"a":2},[]]'])
+    found = evaluate(
+        spark, lambda it: json_text.object_elements(it, ["a"])["a"], ['[1,{"a":2},[]]']
+    )
     assert found == [[None, "2", None]]
 
 

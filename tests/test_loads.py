@@ -94,7 +94,7 @@ def test_upsert_rewrites_only_the_batchs_partitions(spark, warehouse):
 
 def test_upsert_refuses_what_could_strand_rows_in_another_partition(spark, warehouse):
     batch = frame(spark, PAIRS, [(1, "a")])
-    with pytest.raises(ValueError, match="key or protected"):
+    with pytest.raises(ValueError, match="one of the keys"):
         upsert(warehouse.table("pairs", by_value("v")), batch, ["k"])
     with pytest.raises(ValueError, match="partitioned by"):
         upsert(warehouse.table("pairs"), batch, ["k"])

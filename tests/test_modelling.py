@@ -27,13 +27,17 @@ def test_the_profile_counts_exactly_and_estimates_closely(spark, data_dir):
     assert len(profile) == table.num_columns
     for name, number, data_type, size, nulls, estimate in profile:
         column = table.column(number - 1)
-        assert (name, size, nulls) == (table.column_names[number - 1], len(column), column.null_count)
+        assert (name, size, nulls) == (
+            table.column_names[number - 1], len(column), column.null_count
+        )
         assert str(column.type).startswith(data_type)
         assert estimate == pytest.approx(len(column.drop_null().unique()), rel=0.05)
 
 
 def test_an_empty_table_has_a_profile(spark):
-    assert rows(profile_columns(frame(spark, "`a b` string", []))) == [("a b", 1, "string", 0, 0, 0)]
+    assert rows(profile_columns(frame(spark, "`a b` string", []))) == [
+        ("a b", 1, "string", 0, 0, 0)
+    ]
 
 
 def test_active_counts_are_close(spark, data_dir):
@@ -65,8 +69,8 @@ def test_heavy_accounts_are_all_found(spark, data_dir):
 
 
 def test_a_heavy_account_stands_out_among_more_than_the_sketch_holds(spark):
-    account = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END"
-    record = f"struct(id AS campaign_id, day AS date_start, day AS date_stop, {account} AS account_id)"
+    account = "IF(id % 100 = 0, 'heavy', IF(id % 250 = 1, 'light', string(id))) AS account_id"
+    record = f"struct(id AS campaign_id, day AS date_start, day AS date_stop, {account})"
     lines = spark.range(60_000).selectExpr(
         "0L AS file_id", "'2024-01-01' AS day", f"to_json({record}) AS line_text"
     )

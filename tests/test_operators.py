@@ -27,10 +27,12 @@ def test_picking_keeps_the_chosen_rows_nulls(spark):
 
 
 def test_lookup_splits_a_hot_key_between_two_aggregations_on_it(spark):
-    data = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "sha1(string(id)) AS v")
+    data = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k", "sha1(string(id)) AS v"
+    )
     with settings(spark, SPLIT_SMALL_SKEW):
-        result = lookup(data, data.groupBy("k").count(), ["k"]).groupBy("k", "count").agg(F.max("v"))
-        assert "skew=true" in executed_plan(result)
+        joined = lookup(data, data.groupBy("k").count(), ["k"])
+        assert "skew=true" in executed_plan(joined.groupBy("k", "count").agg(F.max("v")))
 
 
 CELLS = st.none() | st.integers(0, 3)

@@ -49,7 +49,9 @@ def test_a_campaign_counts_once_under_its_newest_account(spark, warehouse):
 
 def test_a_late_older_record_corrects_its_alert(spark, warehouse):
     lines = [(n, 1, line("c", 0, spend=spend)) for n, spend in enumerate(["100", "80", "79.99"])]
-    budgets = frame(spark, "campaign_id string, lifetime_budget decimal(18,6)", [("c", Decimal(100))])
+    budgets = frame(
+        spark, "campaign_id string, lifetime_budget decimal(18,6)", [("c", Decimal(100))]
+    )
     alerts, files = warehouse.table("alerts"), frame(spark, "landing_files", FILES)
     replay(
         lambda stream: deliveries.keep_budget_alerts(stream, files, budgets, alerts),
@@ -84,7 +86,9 @@ def test_responses_may_come_before_or_after_their_request(spark, warehouse):
 
 def test_a_page_lands_once_with_all_fields(spark, tmp_path):
     body = compact({"data": [{"insights": {"data": [{"spend": "1"}, {"spend": "1"}]}}]})
-    requests = frame(spark, "api_requests", [{"request_id": 1, "run_id": 5, "path_id": "a/campaigns"}])
+    requests = frame(
+        spark, "api_requests", [{"request_id": 1, "run_id": 5, "path_id": "a/campaigns"}]
+    )
     responses = [(slice_no, 1, "u", NOON, 200, 1, body) for slice_no in (0, 0, 2)]
     replay(
         lambda stream: traffic.land_campaign_pages(stream, requests, str(tmp_path)),

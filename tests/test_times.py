@@ -15,7 +15,15 @@ def test_iso_text_is_utc_unless_it_has_an_offset(spark):
 
 
 def test_what_is_not_iso_text_is_null(spark):
-    texts = ["2024-02-30", "2024-6-2", "2024-06-02Z", "2024-06-02T10:06", "2024-06-02\n", "2024", None]
+    texts = [
+        "2024-02-30",
+        "2024-6-2",
+        "2024-06-02Z",
+        "2024-06-02T10:06",
+        "2024-06-02\n",
+        "2024",
+        None,
+    ]
     assert evaluate(spark, times.read_instant, texts) == [None] * len(texts)
 
 
@@ -24,7 +32,9 @@ def test_local_time_follows_the_zones_history(spark):
         moved = times.wall_time(times.read_instant(text), times.LOCAL_ZONE)
         return times.format_wall_time(moved, times.ISO_FORMAT)
 
-    assert evaluate(spark, local, ["2024-06-02T10:06:55.179Z", "1970-01-01", "2024-03-09 19:30:00"]) == [
+    assert evaluate(
+        spark, local, ["2024-06-02T10:06:55.179Z", "1970-01-01", "2024-03-09 19:30:00"]
+    ) == [
         "2024-06-02T17:06:55.179000",
         "1970-01-01T08:00:00.000000",
         "2024-03-10T02:30:00.000000",
