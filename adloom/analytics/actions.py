@@ -35,11 +35,13 @@ def action_totals(metrics: DataFrame) -> DataFrame:
     per_type = ["campaign_id", "snapshot_day", "action_type", "account_currency", "spend"]
     return (
         snapshots(metrics, "account_currency", "spend", "actions", "action_values")
-        .select("*", F.inline(F.concat(entries("actions"), entries("action_values"))))
+        .withColumn("entries", once(F.concat(entries("actions"), entries("action_values"))))
+        .select("*", F.inline("entries"))
+        .where("action_type IS NOT NULL")
         .withColumn("value", read_amount(F.col("value")))
-        .dropna(subset=["action_type", "value"])
         .groupBy(*per_type)
         .agg(total("actions").alias("action_total"), total("action_values").alias("action_value"))
+        .dropna("all", subset=["action_total", "action_value"])
         .withColumn("cost_per_action", _per("spend", "action_total"))
         .drop("spend")
     )

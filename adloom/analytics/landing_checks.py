@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.fields import FACT_KEY, FIRST_LOADED, INSIGHT_FIELDS, MEASURES, TIME_FIELDS
+from adloom.functions.binding import once
 from adloom.functions.json_text import kind_of, member_map, tag_strings, untag_string
 from adloom.functions.numbers import TOTAL, read_measure
 from adloom.ingest import records
@@ -43,7 +44,8 @@ def member_kinds(files: DataFrame, lines: DataFrame) -> DataFrame:
     tagged = member_map(F.col("tagged"), as_written=False)
     per_file = (
         lines.select("file_id", tag_strings(F.col("line_text")).alias("tagged"))
-        .select("file_id", F.explode(tagged).alias("name", "value"))
+        .withColumn("members", once(tagged))
+        .select("file_id", F.explode("members").alias("name", "value"))
         .groupBy("file_id", "name", kind_of(F.col("value")).alias("value_kind"))
         .count()
     )
@@ -128,10 +130,9 @@ def preview_merge(metrics: DataFrame, batch: DataFrame) -> DataFrame:
     # As constants, the batch's first and last day can be pushed into the scan of the table.
     stop = F.unix_micros("date_stop")
     bounds = incoming.agg(F.min(stop), F.max(stop)).first()
-    matched = (
-        metrics.where(F.col("date_stop").between(*(F.timestamp_micros(F.lit(it)) for it in bounds)))
-        .join(incoming.select(*FACT_KEY), list(FACT_KEY), "left_semi")
-        .selectExpr(*FACT_KEY, FIRST_LOADED, f"{texts} AS old")
+    in_range = F.col("date_stop").between(*(F.timestamp_micros(F.lit(it)) for it in bounds))
+    matched = lookup(metrics.where(in_range), incoming, FACT_KEY, "left_semi").selectExpr(
+        *FACT_KEY, FIRST_LOADED, f"{texts} AS old"
     )
     stored = last_per_key(matched, FACT_KEY, [FIRST_LOADED], ["old"])
     fields = F.arrays_zip(F.split(F.lit(" ".join(_TEXT_FIELDS)), " ").alias("name"), "old", "new")

@@ -1,6 +1,6 @@
 """Table jobs about time: local calendars, text formats, epoch keys and shifted periods."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,15 +142,17 @@ def summarise_hours(archive: DataFrame, zone: str = LOCAL_OFFSET) -> DataFrame:
     )
 
 
-def look_back(rows: DataFrame, column: str, as_of: datetime, zone: str = LOCAL_OFFSET) -> DataFrame:
-    """The rows whose `column` lies in `as_of`'s hour or the 24 hours before, with those bounds.
+def on_day(rows: DataFrame, column: str, day: date, zone: str = LOCAL_OFFSET) -> DataFrame:
+    """The rows whose instant `column` falls on `day` in `zone`."""
+    start = F.lit(day).cast("timestamp_ntz")
+    return rows.where(_within(column, start, shift(start, days=1, forward=True), zone))
 
-    The bounds fold into constants, so the filter is pushed into the scan.
-    """
+
+def look_back(rows: DataFrame, column: str, as_of: datetime, zone: str = LOCAL_OFFSET) -> DataFrame:
+    """The rows whose `column` lies in `as_of`'s hour or the 24 hours before, with those bounds."""
     hour = times.hour_start(wall_time(F.lit(as_of), zone))
     start, end = shift(hour, days=1), shift(hour, hours=1, forward=True)
-    within = (F.col(column) >= instant_at(start, zone)) & (F.col(column) < instant_at(end, zone))
-    return rows.where(within).withColumns(
+    return rows.where(_within(column, start, end, zone)).withColumns(
         {
             "period_start": format_wall_time(start, times.DAY_FIRST_FORMAT),
             "period_end": format_wall_time(_just_before(end), times.DAY_FIRST_FORMAT),
@@ -209,6 +211,11 @@ def activity_by_hours(
     )
 
 
+def _within(column: str, start: Column, end: Column, zone: str) -> Column:
+    """Converting the constant bounds, not the column, lets the filter be pushed into the scan."""
+    return (F.col(column) >= instant_at(start, zone)) & (F.col(column) < instant_at(end, zone))
+
+
 def _just_before(wall: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(-1), wall)
 

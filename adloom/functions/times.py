@@ -23,7 +23,7 @@ DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm:ss"
 HOUR_KEY_FORMAT = "yyyy/MM/dd/HH"
 
 # Spellings for `read_wall_time`.
-DATE_TEXT = r"\d{4}-\d\d-\d\d"
+DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
 SQL_TIME_TEXT = rf"{DATE_TEXT} \d\d:\d\d:\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 ISO_LOCAL_TEXT = rf"{DATE_TEXT}(?:{_TIME})?"

@@ -86,7 +86,7 @@ def setting_history(campaign_payloads: DataFrame) -> DataFrame:
     )
     key = ["campaign_id"]
     starts = (
-        with_neighbours(in_blocks(fetches, key, "version"), key, "version", "settings")
+        with_neighbours(in_blocks(materialise(fetches), key, "version"), key, "version", "settings")
         .where(~F.col("settings").eqNullSafe(F.col("previous")))
         .select(
             *fetches.columns,

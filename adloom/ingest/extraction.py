@@ -142,10 +142,12 @@ class Extraction:
     def account_bridge(self) -> DataFrame:
         """Which manager saw which ad account, how often and when."""
         seen = self._per_manager(lookup(self.token_accounts(), self.runs, ["run_id"]))
-        bridge = seen.groupBy("bm_id", "ad_account_id").agg(
-            F.count("*").alias("run_count"),
-            F.min("started_at").alias("first_seen"),
-            F.max("started_at").alias("last_seen"),
+        bridge = materialise(
+            seen.groupBy("bm_id", "ad_account_id").agg(
+                F.count("*").alias("run_count"),
+                F.min("started_at").alias("first_seen"),
+                F.max("started_at").alias("last_seen"),
+            )
         )
         managers = bridge.groupBy("ad_account_id").agg(F.count("*").alias("manager_count"))
         return lookup(bridge, managers, ["ad_account_id"])
@@ -207,14 +209,17 @@ class Extraction:
         )
 
     def campaign_pages(self) -> DataFrame:
-        """`(run_id, token_ref, body)` for the campaign pages of the accounts that did not fail."""
+        """`(run_id, token_ref, bm_id, body)` for the pages of the accounts that did not fail."""
         pages = lookup(self.pages, self._campaign_calls(), [*_RUN_AND_TOKEN, "path_id"])
-        bodies = pages.join(self.responses.select("response_id", "body"), "response_id")
-        return bodies.select(*_RUN_AND_TOKEN, "body")
+        return (
+            self._per_manager(pages)
+            .join(self.responses.select("response_id", "body"), "response_id")
+            .select(*_RUN_AND_TOKEN, "bm_id", "body")
+        )
 
     def insights(self) -> DataFrame:
         """`run_id`, `bm_id` and the insight fields. A shared account is there for each manager."""
-        return flatten_insights(self._per_manager(self.campaign_pages()), ["run_id", "bm_id"])
+        return flatten_insights(self.campaign_pages(), ["run_id", "bm_id"])
 
     def _only(self, requests: DataFrame) -> "Extraction":
         return Extraction(self.runs, self.sources, requests, responses_to(requests, self.responses))

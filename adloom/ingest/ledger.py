@@ -57,7 +57,7 @@ def load_pending_runs(
             plan = plan_load(fact, batch)
             run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
             if load.audit:
-                plan = plan._replace(audit=LoadAudit(*load.audit))
+                plan = plan._replace(audit=_resumed(LoadAudit(*load.audit), plan.audit))
             else:
                 _enter(ledger, *run, *plan.audit, "started")
             apply_load(fact, batch, plan)
@@ -66,6 +66,15 @@ def load_pending_runs(
     settle(fact)
 
 
+def _resumed(started: LoadAudit, now: LoadAudit) -> LoadAudit:
+    """The counts of a load that was started before. Late files may have added keys since."""
+    if now.staged_rows == started.staged_rows:
+        return started
+    inserted = now.rows_after - started.rows_before
+    matched = now.staged_rows - inserted
+    return LoadAudit(started.rows_before, now.staged_rows, inserted, matched, now.rows_after)
+
+
 def _pending_loads(ledger: Table, runs: DataFrame, files: DataFrame) -> list[Row]:
     """The unfinished loads in order, one small row each, with the `audit` of a started one."""
     started = (

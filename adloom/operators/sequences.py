@@ -15,9 +15,12 @@ from adloom.sources.scratch import materialise
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the column `block`, which ascends along `keys` and then `order`."""
+    """Add the column `block`, which ascends along `keys` and then `order`.
+
+    `rows` are read twice, since Spark samples them first to find the boundaries.
+    """
     ranged = rows.repartitionByRange(*keys, order)
-    # Range boundaries come from a sample, so the numbering must be stored before it is used twice.
+    # Another sample could move the boundaries, so the numbering is stored before it is used.
     return materialise(ranged.withColumn("block", F.spark_partition_id()))
 
 

@@ -11,6 +11,7 @@ from adloom.operators.merge import merge_rows
 from adloom.operators.picking import last_per_key
 from adloom.sources.inputs import read_input
 from adloom.sources.loads import append_batch, truncate_and_load
+from adloom.sources.scratch import materialise
 from adloom.sources.warehouse import Warehouse
 
 _TYPED_SCHEMA = (
@@ -58,9 +59,9 @@ def upsert_into_new_monthly_table(
 
 
 def corrected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table with each key's last correction of its totals applied; nothing is stored."""
+    """The fact table with each key's last correction of its totals applied; no table changes."""
     metrics = read_input(spark, data_dir, "campaign_metrics")
     typed = coerce(read_input(spark, data_dir, "metric_patches"), metrics.schema).where(has_key())
     last = last_per_key(typed, FACT_KEY, patches.PATCH_ORDER, [*MEASURES, "received_at"])
-    batch = last.withColumnRenamed("received_at", FIRST_LOADED)
+    batch = materialise(last.withColumnRenamed("received_at", FIRST_LOADED))
     return merge_rows(metrics, batch, FACT_KEY, protected=[FIRST_LOADED])

@@ -11,7 +11,7 @@ import os
 import re
 import sys
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -117,8 +117,7 @@ class ApiClient:
             if visited and self.pause_every_pages and len(visited) % self.pause_every_pages == 0:
                 self.sleep(self.pause_seconds)
             visited.add(url)
-            address = _with_parameters(url, {**parameters, TOKEN_PARAMETER: token})
-            page = yield from self._attempts(request["request_id"], url, address)
+            page = yield from self._attempts(request["request_id"], url, parameters, token)
             url, parameters = _next_url(page, request["paging_key"]), {}
             until = re.search(r"until=([0-9]+)", url or "")
             if until and 0 < bound <= int(until[1]):
@@ -129,14 +128,20 @@ class ApiClient:
         origin = urlsplit(self.base_url)
         return url.startswith(f"{origin.scheme}://{origin.netloc}/")
 
-    def _attempts(self, request_id: int, url: str, address: str) -> Iterator[dict[str, Any]]:
+    def _attempts(
+        self, request_id: int, url: str, parameters: dict[str, Any], token: str
+    ) -> Generator[dict[str, Any], None, dict[str, Any] | None]:
         """Yield the attempts at one URL and return its page, or None if there is none."""
+        address = _with_parameters(url, {**parameters, TOKEN_PARAMETER: token})
         for attempt_no in range(self.max_attempts):
             if attempt_no:
                 self.sleep(self.backoff_seconds * 2 ** (attempt_no - 1))
             began = time.monotonic()
             status, body = self.transport(address, self.timeout_seconds)
             fetched_at = datetime.now(UTC)
+            if body and status != 200:
+                # An error message may quote the token outside any URL.
+                body = body.replace(token, "REDACTED")
             yield {
                 "response_id": _hash64(request_id, url, attempt_no, fetched_at),
                 "request_id": request_id,

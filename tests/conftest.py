@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from adloom.session import build_session
+from adloom.sources import scratch
 from adloom.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
@@ -12,15 +13,13 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -47,3 +46,16 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.open(spark)
+
+
+@pytest.fixture
+def leftovers(monkeypatch):
+    """A function that lists the staging and intermediate folders that the test has left behind."""
+    made, scratch_path = [], scratch.scratch_path
+
+    def recording(*arguments):
+        made.append(scratch_path(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(scratch, "scratch_path", recording)
+    return lambda: [path for path in made if Path(path.removeprefix("file:")).exists()]

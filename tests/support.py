@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adloom.sources.inputs import SCHEMAS
-from adloom.sources.scratch import CHECKPOINT_SETTING
 
 # Thresholds at which a few thousand rows are treated as large data would be.
 SPLIT_SMALL_SKEW = {
@@ -112,10 +111,6 @@ def files_of(stored):
     return {path for (path,) in rows(stored.select(F.input_file_name()))}
 
 
-def staging_folders(spark):
-    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("adloom-staging-*"))
-
-
 def executed_plan(result):
     """Run `result` and return the physical plan that adaptive execution ended with."""
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

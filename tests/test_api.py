@@ -54,6 +54,11 @@ def test_cursors_are_followed_with_the_token_and_logged_without_it():
     assert "fake-token" not in str(attempts)
 
 
+def test_a_token_quoted_in_an_error_is_not_logged():
+    attempts, _, _ = follow([Reply(400, '{"error":{"message":"Malformed token fake-token"}}')])
+    assert "fake-token" not in str(attempts)
+
+
 def test_passing_failures_are_retried_with_growing_pauses():
     attempts, _, pauses = follow([Reply(None, None), Reply(429, "{}"), Reply(200, '{"da'), page()])
     assert [it["status_code"] for it in attempts] == [None, 429, 200, 200]
@@ -122,7 +127,7 @@ def small_api(url, timeout):
     return page(id="user")
 
 
-def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path):
+def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path, leftovers):
     tokens = {"good": "fake-token", "revoked": "fake-revoked"}
     client = ApiClient(BASE, tokens.get, small_api, parallel_requests=2)
     sources = frame(spark, "bm_id string, token_ref string", [("m1", "good"), ("m2", "revoked")])
@@ -131,6 +136,7 @@ def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path):
     audit = sync(warehouse, client, sources, prefixes, 1, at("2024-02-01"))
 
     assert audit == LoadAudit(0, 3, 3, 0, 3)
+    assert not leftovers()
     assert rows(open_fact_table(warehouse).read(), "campaign_id", "date_stop") == [
         ("a", at("2024-01-01")),
         ("a", at("2024-01-02")),

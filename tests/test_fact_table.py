@@ -6,7 +6,7 @@ from adloom.ingest import fact_table, ledger
 from adloom.ingest.fact_table import AuditError, LoadAudit, load_batch, open_fact_table
 from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.sources.warehouse import Table, Warehouse
-from tests.support import at, fact_row, files_of, frame, line, rows, staging_folders
+from tests.support import at, fact_row, files_of, frame, line, rows
 
 LATER = at("2024-06-01")
 
@@ -68,7 +68,7 @@ def crash_among_the_files(table, *_):
 
 @pytest.mark.parametrize("moment", ["before the merge", "inside the merge", "after the merge"])
 def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
-    spark, warehouse, monkeypatch, moment
+    spark, warehouse, monkeypatch, leftovers, moment
 ):
     second = LATER + timedelta(hours=1)
     runs = [(8, LATER, None), (7, second, None)]
@@ -87,7 +87,6 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
 
     stored = fact_row("a", 0, spend="1")
     open_fact_table(warehouse, frame(spark, "campaign_metrics", [stored]))
-    before = staging_folders(spark)
     with monkeypatch.context() as patch, pytest.raises(Crash):
         if moment == "before the merge":
             patch.setattr(ledger, "apply_load", crash)
@@ -105,7 +104,18 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
         ("b", "4", LATER),
     ]
     # The rows that a broken swap was recovered from belong to the earlier attempt, and are kept.
-    assert len(staging_folders(spark) - before) == (moment == "inside the merge")
+    assert len(leftovers()) == (moment == "inside the merge")
+
+
+def test_a_file_that_lands_during_a_stop_joins_the_resumed_load(spark, warehouse):
+    fact, entries = open_fact_table(warehouse), warehouse.table("ledger")
+    runs = frame(spark, "sync_runs", [(1, LATER, None)])
+    files = frame(spark, "landing_files", [(n, "p/", 1, "m", f"p/{n}", LATER) for n in (1, 2)])
+    lines = frame(spark, "landing_lines", [(1, 1, line("a", 0)), (2, 1, line("b", 0))])
+    with pytest.raises(Crash):
+        ledger.load_pending_runs(fact, entries, runs, files.where("file_id = 1"), lines, crash)
+    ledger.load_pending_runs(fact, entries, runs, files, lines)
+    assert rows(ledger.finished_loads(entries)) == [(1, 2, 0, 0, 2, 2, 0, 2)]
 
 
 def test_repair_keeps_the_last_row_under_the_first_time_and_is_final(spark, warehouse):

@@ -82,8 +82,9 @@ def test_a_roster_sheet_gives_each_managers_last_token(spark, tmp_path):
     assert rows(roster_sources(sheet, header_rows=2)) == [("m1", "new"), ("m2", "")]
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch_path(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
+def test_scratch_space_lies_in_the_sessions_checkpoint_folder():
+    cluster = Mock(conf={CHECKPOINT_SETTING: "hdfs://shared/folder/"})
+    assert scratch_path(cluster, "x").startswith("hdfs://shared/folder/adloom-x-")
 
 
 def test_a_cluster_gets_no_machine_local_scratch_space():

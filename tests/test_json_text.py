@@ -43,6 +43,11 @@ def test_a_literal_backslash_is_not_taken_for_an_escape(spark):
     assert evaluate(spark, member_a, [r'{"a":"\\uD83D\\uDD25"}']) == [r"\uD83D\uDD25"]
 
 
+def test_a_very_long_text_is_read_to_its_end(spark):
+    nested = compact(['\\"' * 200_000, *[1.25] * 100_000])
+    assert evaluate(spark, member_a, [f'{{"a":{nested}}}']) == [nested]
+
+
 def test_only_exactly_one_object_is_read(spark):
     # Deliberately corrupted texts, made up for this test.
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}}', '{"a":1,']

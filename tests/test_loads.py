@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from adloom.operators.merge import DuplicateKeyError
 from adloom.sources.loads import TableExistsError, append_batch, truncate_and_load, upsert
 from adloom.sources.warehouse import Table, by_value, run_sql
-from tests.support import at, files_of, frame, rows, schema_of, settings, staging_folders
+from tests.support import at, files_of, frame, rows, schema_of, settings
 
 PAIRS = "k bigint, v string"
 
@@ -73,14 +73,14 @@ def test_upsert_coerces_keys_and_values(spark, warehouse):
     ]
 
 
-def test_upsert_refuses_repeated_keys_but_inserts_every_null_key(spark, warehouse):
-    table, before = warehouse.table("pairs"), staging_folders(spark)
+def test_upsert_refuses_repeated_keys_but_inserts_every_null_key(spark, warehouse, leftovers):
+    table = warehouse.table("pairs")
     for _ in range(2):
         upsert(table, frame(spark, PAIRS, [(None, "a"), (None, "a"), (1, "b")]), ["k"])
     with pytest.raises(DuplicateKeyError):
         upsert(table, frame(spark, PAIRS, [(1, "c"), (1, "d")]), ["k"])
     assert rows(table.read()) == [(None, "a")] * 4 + [(1, "b")]
-    assert staging_folders(spark) == before
+    assert not leftovers()
 
 
 def test_upsert_rewrites_only_the_batchs_partitions(spark, warehouse):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators.chains import walk_chains
 from adloom.operators.graphs import connected_components, trace_roots
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, lookup_in_stream
 from adloom.operators.merge import merge_rows
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
@@ -35,6 +35,15 @@ def test_lookup_splits_a_hot_key_between_two_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(joined.groupBy("k", "count").agg(F.max("v")))
 
 
+def test_a_table_too_large_to_broadcast_gets_a_hot_key_spread_over_tasks(spark):
+    hot = spark.range(600).selectExpr("id", "IF(id < 590, 0, id) AS k")
+    table = spark.range(595).selectExpr("id AS k", "-id AS v")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_in_stream(hot, table, ["k"], ["id"], max_broadcast_rows=10)
+        assert rows(joined) == rows(hot.join(table, "k"))
+        assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 200
+
+
 CELLS = st.none() | st.integers(0, 3)
 
 

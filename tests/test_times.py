@@ -1,7 +1,8 @@
-from datetime import datetime
+from datetime import date, datetime
 
+from adloom.analytics import periods
 from adloom.functions import times
-from tests.support import at, evaluate
+from tests.support import at, evaluate, frame, rows
 
 
 def wall(text):
@@ -74,3 +75,20 @@ def test_both_bounds_of_support_hours_are_strict(spark):
     texts = [f"2024-06-02 {time}:00" for time in ("07:59", "08:00", "21:59", "22:00")]
     found = evaluate(spark, lambda text: times.is_off_hours(times.read_wall_time(text)), texts)
     assert found == [True, False, False, True]
+
+
+def test_a_local_day_runs_from_midnight_to_the_last_microsecond(spark):
+    edges = ["01T16:59:59.999999", "01T17:00:00", "02T16:59:59.999999", "02T17:00:00"]
+    instants = [(at(f"2024-06-{edge}"),) for edge in edges]
+    found = periods.on_day(frame(spark, "t timestamp", instants), "t", date(2024, 6, 2))
+    assert rows(found) == instants[1:3]
+
+
+def test_archiving_an_hour_again_replaces_only_that_hour(spark, tmp_path):
+    def archive(*responses):
+        batch = frame(spark, "response_id bigint, fetched_at timestamp", responses)
+        return periods.archive_by_hour(batch, str(tmp_path))
+
+    archive((1, at("2024-06-01T16:59:59")), (2, at("2024-06-01T17:00:00")))
+    assert rows(archive((3, at("2024-06-01T17:59:59"))), "response_id") == [(1,), (3,)]
+    assert (tmp_path / "year=2024/month=06/day=02/hour=00").is_dir()
