@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from adloom.analytics.campaigns import cost_per_mille
 from adloom.analytics.snapshots import increments, one_day_increments
+from adloom.functions.sketches import distinct_sketch, merge_group
 from adloom.ingest.records import read_records
 from adloom.operators.joins import lookup
 
-# 2^15 registers per sketch: a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# Ranks are right to within one part in this many.
+_QUANTILE_ACCURACY = 1000
 _CPM_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -21,10 +22,6 @@ def active_counts(metrics: DataFrame, days: int = 28) -> DataFrame:
     Each day is sketched once. Its sketch, not its rows, then goes to the windows that contain it.
     """
 
-    def sketch(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(name)
-
     def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(name))
 
@@ -33,7 +30,10 @@ def active_counts(metrics: DataFrame, days: int = 28) -> DataFrame:
         increments(metrics, "account_id", "spend")
         .where("spend > 0")
         .groupBy(F.col("snapshot_day").alias("day"))
-        .agg(F.count("*").alias("active"), sketch("campaign_id"), sketch("account_id"))
+        .agg(
+            F.count("*").alias("active"),
+            *(distinct_sketch(name).alias(name) for name in ("campaign_id", "account_id")),
+        )
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add(day, F.col("offset")).alias("snapshot_day"))
         .agg(
@@ -48,7 +48,7 @@ def active_counts(metrics: DataFrame, days: int = 28) -> DataFrame:
 def cpm_percentiles(metrics: DataFrame) -> DataFrame:
     """Percentiles of the daily cost per thousand impressions, by currency and objective."""
     group = ["account_currency", "objective"]
-    quantiles = F.percentile_approx("cpm", list(_CPM_QUANTILES.values()))
+    quantiles = F.percentile_approx("cpm", list(_CPM_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         one_day_increments(metrics, *group, "spend", "impressions")
         .where("spend > 0 AND impressions > 0")
@@ -68,13 +68,19 @@ def heavy_accounts(lines: DataFrame, files: DataFrame, share: float = 0.01) -> D
     the two limits honours both.
     """
     candidates = math.ceil(2 / share)
+    tracked = 20 * candidates
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
     records = read_records(lines, ["account_id"]).where("account_id IS NOT NULL")
     return (
         lookup(records, files.select("file_id"), ["file_id"])
-        .selectExpr(
-            f"approx_top_k(account_id, {candidates}, {50 * candidates}) AS top",
-            "count(*) AS total_records",
+        .groupBy(merge_group())
+        .agg(
+            F.expr(f"approx_top_k_accumulate(account_id, {tracked}) AS sketch"),
+            F.count("*").alias("records"),
         )
+        # A constant key, because a global aggregation would have to combine no sketches, and fails.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("records").alias("total_records"))
         .select(F.inline("top").alias("account_id", "records_estimate"), "total_records")
         .where(F.col("records_estimate") >= F.col("total_records") * (0.75 * share))
     )

@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("--api", required=True, help="the API's base URL, with its version")
     syncing.add_argument("--roster", required=True, help="a CSV file of manager id and token name")
     syncing.add_argument("--parallel-requests", type=int, default=ApiClient.parallel_requests)
+    syncing.add_argument("--conf", help="the run's settings as JSON")
     loading_newest, following = command("load", _load), command("follow", _follow)
     for loader in (syncing, loading_newest):
         loader.add_argument("--landing", required=True, nargs="+", dest="prefixes")
@@ -110,14 +111,19 @@ def _instant(text: str) -> datetime:
 
 
 def _sync(
-    api: str, roster: str, parallel_requests: int, prefixes: list[str], database: str
+    api: str,
+    roster: str,
+    parallel_requests: int,
+    conf: str | None,
+    prefixes: list[str],
+    database: str,
 ) -> None:
     """Extract from the API into the first landing prefix, then load the newest deliveries."""
     spark, now = build_session(), datetime.now(UTC)
     client = ApiClient(api.rstrip("/"), parallel_requests=parallel_requests)
     sources = roster_sources(read_roster_sheet(spark, roster))
     run_id = int(f"{now:%Y%m%d%H%M%S}")
-    print(sync(Warehouse.open(spark, database), client, sources, prefixes, run_id, now))
+    print(sync(Warehouse.open(spark, database), client, sources, prefixes, run_id, now, conf))
 
 
 def _load(prefixes: list[str], database: str) -> None:

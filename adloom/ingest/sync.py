@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.ingest import records
-from adloom.ingest.extraction import Extraction
+from adloom.ingest.extraction import Extraction, enabled_runs
 from adloom.ingest.fact_table import LoadAudit, load_batch, open_fact_table
 from adloom.ingest.live import extract_live
 from adloom.sources import landing
@@ -25,18 +25,26 @@ def sync(
     prefixes: Sequence[str],
     run_id: int,
     started_at: datetime,
+    conf: str | None = None,
 ) -> LoadAudit:
     """Extract into the first of `prefixes`, then load the newest deliveries of all of them.
 
     The traffic log and the markers of empty sources are kept per run in `warehouse`, so repeating
-    a run replaces its traces instead of adding to them.
+    a run replaces its traces instead of adding to them. The run's JSON settings, `conf`, can turn
+    the extraction off; see `enabled_runs`.
     """
-    with scratch_scope():
-        traffic, extraction, insights = extract_live(client, sources, run_id, started_at)
-        responses = traffic.responses.withColumn("run_id", F.lit(run_id).cast("bigint"))
-        warehouse.table("api_requests", _BY_RUN).overwrite_partitions(traffic.requests)
-        warehouse.table("api_responses", _BY_RUN).overwrite_partitions(responses)
-        land(warehouse, extraction, insights, prefixes[0])
+    run = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(started_at).alias("started_at"),
+        F.lit(conf).cast("string").alias("conf"),
+    )
+    if not enabled_runs(run).isEmpty():
+        with scratch_scope():
+            traffic, extraction, insights = extract_live(client, sources, run_id, started_at)
+            responses = traffic.responses.withColumn("run_id", F.lit(run_id).cast("bigint"))
+            warehouse.table("api_requests", _BY_RUN).overwrite_partitions(traffic.requests)
+            warehouse.table("api_responses", _BY_RUN).overwrite_partitions(responses)
+            land(warehouse, extraction, insights, prefixes[0])
     return load_newest(warehouse, prefixes, started_at)
 
 

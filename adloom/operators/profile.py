@@ -3,29 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 2^13 registers per sketch: a standard error of about 1.2%.
-_SKETCH_BITS = 13
+from adloom.functions.sketches import distinct_sketch, merge_group
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: position, type, exact row and null counts, and estimated cardinality."""
-    figures = []
-    for name in rows.columns:
-        column = "`" + name.replace("`", "``") + "`"
-        # Sketching hashes works for every type, and counts the empty text that a sketch skips.
-        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-        sketch = f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"
-        figures.append(f"struct(count({column}) AS filled, {sketch} AS sketch)")
+    figures = [
+        F.count("*").alias("size"),
+        F.array(*map(F.count, rows.columns)).alias("filled"),
+        F.array(*map(distinct_sketch, rows.columns)).alias("sketches"),
+    ]
+    # The aggregate over no rows adds nothing, but gives an empty table its profile.
+    parts = rows.groupBy(merge_group()).agg(*figures).drop("merge_group")
+    parts = parts.union(rows.limit(0).agg(*figures))
     names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))
     return (
-        rows.selectExpr("count(*) AS table_rows", f"array({', '.join(figures)}) AS figures")
-        .select("table_rows", F.posexplode("figures").alias("index", "figure"))
-        .select(
+        parts.select("size", "filled", F.posexplode("sketches").alias("index", "sketch"))
+        .groupBy(
             F.get(names, "index").alias("column_name"),
             (F.col("index") + 1).alias("column_no"),
             F.get(types, "index").alias("data_type"),
-            "table_rows",
-            (F.col("table_rows") - F.col("figure.filled")).alias("null_rows"),
-            F.hll_sketch_estimate("figure.sketch").alias("distinct_estimate"),
+        )
+        .agg(
+            F.sum("size").alias("table_rows"),
+            F.sum(F.col("size") - F.get("filled", "index")).alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )

@@ -32,7 +32,7 @@ _CHAINS = f"""{_ATTEMPTS},
         SELECT links.*, seen, len(seen) AS step FROM walk JOIN links USING (request_id, url)
     )"""
 
-_REACHED = f"""{_CHAINS}, {SOURCES},
+REACHED = f"""{_CHAINS}, {SOURCES},
     runs AS (
         SELECT run_id, started_at
         FROM (SELECT *, {json_of_kind("conf", "OBJECT")} AS doc FROM sync_runs)
@@ -158,14 +158,14 @@ FROM api_responses r
 """
 
 ACCOUNT_BRIDGE = f"""
-WITH RECURSIVE {_REACHED}
+WITH RECURSIVE {REACHED}
 SELECT bm_id, ad_account_id, count(*) AS run_count, min(started_at) AS first_seen,
     max(started_at) AS last_seen, count(*) OVER (PARTITION BY ad_account_id) AS manager_count
 FROM reached GROUP BY bm_id, ad_account_id
 """
 
 SOURCE_STATUSES = f"""
-WITH RECURSIVE {_REACHED},
+WITH RECURSIVE {REACHED},
     expected AS (
         SELECT bm_id, unnest((SELECT list(DISTINCT run_id) FROM api_requests)) AS run_id
         FROM sources
@@ -188,7 +188,7 @@ FROM ({SOURCE_STATUSES}) WHERE campaigns = 0
 
 _PER_ACCOUNT = "run_id, bm_id, ad_account_id"
 RECEIVED_COUNTS = f"""
-WITH RECURSIVE {_REACHED}
+WITH RECURSIVE {REACHED}
 SELECT {_PER_ACCOUNT}, count(*) FILTER (p.n IS NULL) AS failed_accounts,
     coalesce(sum(p.n), 0)::BIGINT AS page_count, coalesce(sum(c.n), 0)::BIGINT AS campaigns,
     coalesce(sum(i.n), 0)::BIGINT AS insights
@@ -203,7 +203,7 @@ GROUP BY GROUPING SETS (({_PER_ACCOUNT}), (run_id, bm_id))
 """
 
 EXTRACTED_INSIGHTS = f"""
-WITH RECURSIVE {_REACHED}
+WITH RECURSIVE {REACHED}
 SELECT run_id, bm_id, {members("insight", INSIGHT_FIELDS)} FROM insights
 """
 

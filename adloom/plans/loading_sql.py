@@ -1,7 +1,8 @@
 """The results of the fact table's loads and repair, in DuckDB's SQL."""
 
 from adloom.fields import FACT_KEY, INSIGHT_FIELDS
-from adloom.plans.shared_sql import HAS_KEY, KEY, NEWEST_BATCH, records, utc
+from adloom.plans.extraction_sql import LAST_RUN, REACHED
+from adloom.plans.shared_sql import HAS_KEY, KEY, NEWEST_BATCH, records, typed_members, utc
 
 _MERGED_FIELDS = ", ".join(
     name if name in FACT_KEY else f"if(b.campaign_id IS NULL, t.{name}, b.{name}) AS {name}"
@@ -14,6 +15,12 @@ SELECT {_MERGED_FIELDS},
 FROM campaign_metrics t FULL JOIN batch b USING ({KEY})
 """
 
+LAST_RUN_RECORDS = f"""
+WITH RECURSIVE {REACHED}
+FROM (SELECT {typed_members("insight", INSIGHT_FIELDS)} FROM insights WHERE run_id = {LAST_RUN})
+WHERE {HAS_KEY}
+"""
+
 LOAD_LEDGER = f"""
 WITH {records()},
     staged AS (

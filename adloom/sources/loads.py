@@ -33,8 +33,7 @@ def append_batch(table: Table, batch: DataFrame, if_exists: str = "append") -> b
     elif if_exists == "fail":
         raise TableExistsError(f"{table.name} exists already.")
     elif if_exists == "replace":
-        with staged(rows) as staging:
-            table.replace(staging.rows)
+        table.replace(rows)
     elif unknown := sorted(set(rows.columns) - set(table.schema().names)):
         raise ValueError(f"{table.name} has no columns {unknown}.")
     else:

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -111,10 +112,16 @@ class Table:
         self.spark.catalog.createTable(self.name, path, "parquet", description=description)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table, schema included, and return them as read back."""
-        self._clustered(self._partitioned(rows)).write.saveAsTable(
-            self.name, "parquet", "overwrite", self._partition_columns or None
-        )
+        """Make `rows` the table, schema included, and return them as read back.
+
+        An existing table stays until all of `rows` are computed, so they may derive from it.
+        """
+        with ExitStack() as stack:
+            if self.exists():
+                rows = stack.enter_context(staged(rows)).rows
+            self._clustered(self._partitioned(rows)).write.saveAsTable(
+                self.name, "parquet", "overwrite", self._partition_columns or None
+            )
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -140,9 +147,13 @@ class Table:
         `combine` must keep its rows within those partitions, and empty none of them.
         """
         self.recover()
-        if partitions:
-            combined = combine(self.read_partitions(partitions))
-            self._stage_and_swap(combined, _REPLACE_PARTITIONS, len(partitions) > _FEW_PARTITIONS)
+        if not partitions:
+            return
+        stored, cluster = self.read_partitions(partitions), len(partitions) > _FEW_PARTITIONS
+        if stored.isEmpty():
+            self._insert(combine(stored.limit(0)), _APPEND, cluster)
+        else:
+            self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, cluster)
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it replaced files, if there is one."""

@@ -5,18 +5,22 @@ The host, the tokens and the responses are made up for these tests.
 
 import io
 import sys
+from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
 
+from adloom.fields import FACT_KEY, FIRST_LOADED
 from adloom.ingest.fact_table import LoadAudit, open_fact_table
 from adloom.ingest.sync import sync
+from adloom.plans import loading, loading_sql
 from adloom.sources import api
 from adloom.sources.api import ApiClient, Reply
 from tests import support
-from tests.support import at, compact, frame, rows
+from tests.awkward_data import awkward_tables
+from tests.support import at, compact, frame, rows, run_duckdb, write_inputs
 
 for module in (sys.modules[__name__], support):
     cloudpickle.register_pickle_by_value(module)
@@ -148,3 +152,21 @@ def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path, leftovers):
     assert rows(warehouse.table("rejected_lines").read(), "reason") == [("no_campaign",)]
     for log in ("api_requests", "api_responses"):
         assert "fake-" not in str(rows(warehouse.table(log).read()))
+
+
+def test_a_run_that_is_turned_off_makes_no_calls(spark, warehouse, tmp_path):
+    client = ApiClient(BASE, lambda _: "fake-token", small_api)
+    sources = frame(spark, "bm_id string, token_ref string", [("m1", "good")])
+    off = '{"campaign_metrics": {"run": false}}'
+    audit = sync(warehouse, client, sources, [str(tmp_path)], 1, at("2024-02-01"), off)
+    assert audit.rows_after == 0 and not warehouse.table("api_requests").exists()
+
+
+def test_a_recorded_run_ends_as_one_of_its_records_per_key(spark, tmp_path):
+    tables = awkward_tables()
+    data_dir = write_inputs(tmp_path, {**tables, "sync_runs": tables["sync_runs"][:1]})
+    delivered = run_duckdb(loading_sql.LAST_RUN_RECORDS, data_dir).to_pylist()
+    loaded = loading.sync_from_traffic(spark, data_dir).drop(FIRST_LOADED).toArrow().to_pylist()
+    key = itemgetter(*FACT_KEY)
+    assert loaded and sorted(map(key, loaded)) == sorted(set(map(key, delivered)))
+    assert all(row in delivered for row in loaded)

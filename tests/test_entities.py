@@ -18,6 +18,7 @@ def payloads(spark, *values):
 
 def test_a_dimension_keeps_the_newest_version_whatever_the_order_of_batches(spark, warehouse):
     dimension, rejects = warehouse.table("campaigns"), warehouse.table("rejects")
+    # The cut-off payload is made up for this test.
     newer = [(1, None, NOON, '{"id":7,"owner":"x","note":[1]}'), (2, "m", NOON, '{"name":"n"}')]
     older = [(3, "m", NOON - timedelta(1), '{"id":"7","name":"old"}'), (4, "m", NOON, '{"id":')]
     for batch in (newer, older):

@@ -73,6 +73,7 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
     second = LATER + timedelta(hours=1)
     runs = [(8, LATER, None), (7, second, None)]
     files = [(1, "p/", 8, "m", "p/1", LATER), (2, "p/", 7, "m", "p/2", second)]
+    # The cut-off line is made up for this test.
     lines = [(1, 1, line("a", 0, spend="2")), (1, 2, line("b", 0, spend="3")), (1, 3, "{")]
     lines += [(2, 1, line("b", 0, spend="4"))]
 

@@ -6,10 +6,10 @@ from statistics import fmean
 
 import pytest
 
-from adloom.analytics import estimates, forecasts
+from adloom.analytics import estimates, forecasts, peers
 from adloom.operators.profile import profile_columns
 from adloom.plans import loading, modelling, modelling_sql
-from tests.support import assert_matches_sql, fact_row, frame, rows, run_duckdb
+from tests.support import assert_matches_sql, fact_row, frame, rows, run_duckdb, settings
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -74,10 +74,25 @@ def test_a_heavy_account_stands_out_among_more_than_the_sketch_holds(spark):
     lines = spark.range(60_000).selectExpr(
         "0L AS file_id", "'2024-01-01' AS day", f"to_json({record}) AS line_text"
     )
-    found = rows(estimates.heavy_accounts(lines, spark.range(1).toDF("file_id")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows(estimates.heavy_accounts(lines, spark.range(1).toDF("file_id")))
     assert found == [("heavy", pytest.approx(600, abs=100), 60_000)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.approx_active_campaigns,
+        modelling.approx_heavy_accounts,
+        modelling.forecast_next_day_spend,
+        modelling.predict_purchase_days,
+        modelling.segment_campaigns,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, job):
+    assert rows(job(spark, empty_dir)) == []
+
+
 def test_spend_forecast_beats_repeating_yesterday(spark, sample_dir):
     result = modelling.forecast_next_day_spend(spark, sample_dir)
     assert_matches_sql(result.drop("predicted_spend"), modelling_sql.SPEND_TEST_DAYS, sample_dir)
@@ -132,3 +147,21 @@ def test_five_segments_explain_most_of_the_spread(spark, sample_dir):
     within = levels - levels.groupby(table.segment).transform("mean")
     assert set(table.segment) == set(range(5))
     assert (within**2).values.sum() < 0.15 * ((levels - levels.mean()) ** 2).values.sum()
+
+
+def test_segments_ignore_the_currencys_unit_and_unusable_campaigns(spark):
+    def campaign(name, currency, spend, clicks):
+        figures = {"spend": str(spend), "impressions": "10000", "clicks": str(clicks)}
+        return fact_row(name, 0, account_currency=currency, **figures)
+
+    metrics = [
+        campaign(f"{kind} {currency} {wobble}", currency, unit * 3**kind, 4**kind * (10 + wobble))
+        for kind in range(5)
+        for currency, unit in (("USD", 1), ("VND", 25_000))
+        for wobble in range(2)
+    ]
+    unusable = [(None, 1, 1), ("USD", "nan", 1), ("USD", -1, 1), ("USD", 1, 0)]
+    metrics += [campaign(f"x{n}", *figures) for n, figures in enumerate(unusable)]
+    found = rows(peers.peer_segments(frame(spark, "campaign_metrics", metrics)))
+    assert len(found) == 20
+    assert len({(row[0][0], row[-1]) for row in found}) == len({row[-1] for row in found}) == 5

@@ -24,7 +24,7 @@ def first_commit_is_lost(monkeypatch):
     def run(job, checkpoint):
         run_available(job, checkpoint)
         if not lost:
-            lost.extend(Path(checkpoint, "commits").iterdir())
+            lost.extend(Path(checkpoint.removeprefix("file:"), "commits").iterdir())
             for commit in lost:
                 commit.unlink()
 
