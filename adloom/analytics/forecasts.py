@@ -7,16 +7,15 @@ prediction sees its own day.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.analytics.snapshots import campaign_days, days_covered, increment, snapshots
 from adloom.functions.actions import action_entries, action_total
 from adloom.functions.numbers import TOTAL, array_median, if_positive
-from adloom.sources.scratch import materialise
+from adloom.scratch import materialise
 
 # How far, in log spend, one freak day may pull a feature or a training target from the level.
 _CLIP = 0.5
@@ -61,10 +60,8 @@ def forecast_spend(metrics: DataFrame, test_from: date) -> Forecast:
     if training.isEmpty():
         predicted = F.col("previous_spend").cast("double")
     else:
-        model = LinearRegression(regParam=0.001, solver="normal").fit(
-            _as_vectors(training.withColumn("label", _clipped(adjusted - level)))
-        )
-        predicted = F.exp(level + _linear_score(model) + rhythm)
+        correction = _fit(training.withColumn("label", _clipped(adjusted - level)), "gaussian")
+        predicted = F.exp(level + correction + rhythm)
     predictions = tested.select(
         "campaign_id",
         "snapshot_day",
@@ -118,8 +115,7 @@ def forecast_purchases(metrics: DataFrame, test_from: date) -> Forecast:
     if share in (0, 1) or training.isEmpty():
         chance = F.lit(share)
     else:
-        model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(_as_vectors(training))
-        chance = 1 / (1 + F.exp(-_linear_score(model)))
+        chance = 1 / (1 + F.exp(-_fit(training, "binomial")))
     predictions = tested.select(
         "campaign_id",
         "snapshot_day",
@@ -133,12 +129,10 @@ def forecast_purchases(metrics: DataFrame, test_from: date) -> Forecast:
     return Forecast(predictions, *predictions.agg(*errors).first())
 
 
-def _as_vectors(examples: DataFrame) -> DataFrame:
-    return examples.select("label", array_to_vector(F.col("features")).alias("features"))
-
-
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted model as a plain expression, so that scoring stays in generated code."""
+def _fit(training: DataFrame, family: str) -> Column:
+    """Fit `label` to the array `features`, and return the linear predictor as an expression."""
+    vectors = training.select("label", array_to_vector(F.col("features")).alias("features"))
+    model = GeneralizedLinearRegression(family=family, regParam=0.001, tol=0.001).fit(vectors)
     terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))
 

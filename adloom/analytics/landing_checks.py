@@ -13,7 +13,7 @@ from adloom.ingest import records
 from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
-from adloom.sources.scratch import materialise
+from adloom.scratch import materialise
 
 _TEXT_FIELDS = [name for name in INSIGHT_FIELDS if name not in {*FACT_KEY, *TIME_FIELDS}]
 

@@ -9,7 +9,7 @@ from adloom.analytics.snapshots import latest_snapshots, one_day_increments
 from adloom.fields import MEASURES
 from adloom.functions.numbers import ratio
 from adloom.operators.joins import lookup
-from adloom.sources.scratch import materialise, materialise_counting
+from adloom.scratch import materialise, materialise_counting
 
 _LEVELS = ("price_level", "click_level")
 # Campaigns whose price and click rate agree to within about 1% train as one weighted point.

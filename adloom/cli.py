@@ -22,11 +22,11 @@ from adloom.plans import (
     reporting,
     streams,
 )
+from adloom.scratch import scratch_scope
 from adloom.session import build_session
 from adloom.sources.api import ApiClient
 from adloom.sources.landing import stream_lines
 from adloom.sources.roster import read_roster_sheet, roster_sources
-from adloom.sources.scratch import scratch_scope
 from adloom.sources.warehouse import Warehouse
 from adloom.streaming.deliveries import refresh_fact
 from adloom.streaming.running import run_available, run_on_schedule

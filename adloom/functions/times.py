@@ -5,8 +5,6 @@ two, and `date_format` and `date_trunc` on either, go through the session's zone
 that fall into its daylight-saving gaps. Nothing here uses them.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +13,10 @@ UTC = "UTC"
 LOCAL_ZONE = "Asia/Ho_Chi_Minh"
 LOCAL_OFFSET = "+07:00"
 
-# Text layouts for `format_wall_time`.
+# Patterns for `format_wall_time`.
 SQL_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ISO_FORMAT = "yyyy-MM-ddTHH:mm:ss.SSSSSS"
-API_FORMAT = "yyyy-MM-ddTHH:mm:ssZ"
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+API_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm:ss"
 HOUR_KEY_FORMAT = "yyyy/MM/dd/HH"
 
@@ -30,7 +28,6 @@ ISO_LOCAL_TEXT = rf"{DATE_TEXT}(?:{_TIME})?"
 _ISO_OFFSET_TEXT = rf"{DATE_TEXT}{_TIME}(?:Z|[+-]\d\d:?\d\d)"
 _DAY_FIRST_TEXT = r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d?:\d\d?)"
 
-_LAYOUT_PARTS = ("yyyy", "MM", "dd", "HH", "mm", "ss", "SSSSSS")
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -40,13 +37,8 @@ def _spelled(text: Column, spelling: str) -> Column:
 
 def read_instant(text: Column) -> Column:
     """Read an ISO date or time as an instant. Without an offset it is UTC."""
-    bare = F.trim(text)
-    return (
-        F.when(_spelled(text, DATE_TEXT), F.concat(bare, F.lit("T00:00:00Z")))
-        .when(_spelled(text, ISO_LOCAL_TEXT), F.concat(bare, F.lit("Z")))
-        .when(_spelled(text, _ISO_OFFSET_TEXT), bare)
-        .try_cast("timestamp")
-    )
+    with_offset = F.when(_spelled(text, _ISO_OFFSET_TEXT), F.trim(text).try_cast("timestamp"))
+    return F.coalesce(instant_at(read_wall_time(text)), with_offset)
 
 
 def read_wall_time(text: Column, spelling: str = ISO_LOCAL_TEXT) -> Column:
@@ -97,18 +89,11 @@ def epoch_seconds(instant: Column) -> Column:
     return F.call_function("div", F.unix_micros(instant), F.lit(1_000_000))
 
 
-def format_wall_time(wall: Column, layout: str = SQL_FORMAT) -> Column:
-    """Write a wall time. In `layout`, all but yyyy, MM, dd, HH, mm, ss and SSSSSS is literal."""
-    template = re.sub(
-        "|".join([*_LAYOUT_PARTS, "."]),
-        lambda part: f"${{{part[0]}}}" if part[0] in _LAYOUT_PARTS else "\\" + part[0],
-        layout,
-    )
-    return F.regexp_replace(
-        F.concat(wall.cast("string"), F.lit("000000")),
-        r"^(?<yyyy>[-+]?\d+)-(?<MM>..)-(?<dd>..) (?<HH>..):(?<mm>..):(?<ss>..)\.?(?<SSSSSS>.{6}).*",
-        template,
-    )
+def format_wall_time(wall: Column, pattern: str = SQL_FORMAT) -> Column:
+    """Write a wall time with one of Spark's datetime patterns."""
+    # Unlike `date_format`, the CSV writer takes a wall time as it is.
+    options = {"timestampNTZFormat": pattern, "sep": "\t"}
+    return F.when(wall.isNotNull(), F.to_csv(F.struct(wall), options))
 
 
 def month_bounds(wall: Column) -> tuple[Column, Column]:

@@ -15,7 +15,7 @@ from adloom.operators.graphs import connected_components, trace_roots
 from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
-from adloom.sources.scratch import materialise, staged
+from adloom.scratch import materialise, staged
 from adloom.sources.warehouse import Table
 
 VERSION_ORDER = ("fetched_at", "payload_id")

@@ -7,6 +7,7 @@ than once the last request counts, and only a complete chain of pages is used.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,9 @@ from adloom.ingest.traffic import COMPLETE, page_links, responses_to
 from adloom.operators.chains import walk_chains
 from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
+from adloom.scratch import materialise
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.roster import roster_sources
-from adloom.sources.scratch import materialise
 
 IDENTITY_PATH = "me"
 ACCOUNTS_PATH = "me?fields=adaccounts"
@@ -35,6 +36,14 @@ _ENTRY_SHAPE = f"struct<id:string,insights:{LIST_SHAPE}>"
 _COUNTS = ("failed_accounts", "page_count", "campaigns", "insights")
 
 
+def one_run(
+    spark: SparkSession, run_id: int, started_at: datetime, conf: str | None = None
+) -> DataFrame:
+    """A table of runs that holds just this one."""
+    run = spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id")
+    return run.withColumns({"started_at": F.lit(started_at), "conf": F.lit(conf).cast("string")})
+
+
 def enabled_runs(runs: DataFrame, table: str = FACT_TABLE) -> DataFrame:
     """The runs whose settings either do not mention `table` or give it `"run": true`."""
     settings = F.col("settings")
@@ -94,9 +103,11 @@ class Extraction:
         cls, spark: SparkSession, data_dir: str, roster: DataFrame | None = None
     ) -> "Extraction":
         """The enabled runs on record in `data_dir`, for its roster or for another."""
+        if roster is None:
+            roster = read_input(spark, data_dir, "roster_rows")
         return cls(
             enabled_runs(read_input(spark, data_dir, "sync_runs")),
-            roster_sources(roster or read_input(spark, data_dir, "roster_rows")),
+            roster_sources(roster),
             read_input(spark, data_dir, "api_requests"),
             read_for_parsing(spark, data_dir, "api_responses"),
         )
@@ -211,11 +222,10 @@ class Extraction:
     def campaign_pages(self) -> DataFrame:
         """`(run_id, token_ref, bm_id, body)` for the pages of the accounts that did not fail."""
         pages = lookup(self.pages, self._campaign_calls(), [*_RUN_AND_TOKEN, "path_id"])
-        return (
-            self._per_manager(pages)
-            .join(self.responses.select("response_id", "body"), "response_id")
-            .select(*_RUN_AND_TOKEN, "bm_id", "body")
-        )
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        bodies = self.responses.select("response_id", "body").hint("merge")
+        owned = self._per_manager(pages).select(*_RUN_AND_TOKEN, "bm_id", "response_id")
+        return owned.join(bodies, "response_id").drop("response_id")
 
     def insights(self) -> DataFrame:
         """`run_id`, `bm_id` and the insight fields. A shared account is there for each manager."""

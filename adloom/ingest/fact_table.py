@@ -19,7 +19,7 @@ from adloom.functions.times import day_of, month_of
 from adloom.ingest.records import has_key
 from adloom.operators.joins import lookup
 from adloom.operators.merge import merge_rows, new_rows
-from adloom.sources.scratch import staged
+from adloom.scratch import staged
 from adloom.sources.warehouse import Table, Warehouse, by_value
 
 FACT_TABLE = "campaign_metrics"

@@ -16,7 +16,7 @@ from adloom.ingest.fact_table import LoadAudit, apply_load, plan_load, settle
 from adloom.ingest.records import has_key, parse_lines, record_age, stamp
 from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key
-from adloom.sources.scratch import staged
+from adloom.scratch import staged
 from adloom.sources.warehouse import Table
 
 _FIGURES = ("run_id", "file_count", "rejected_lines", *LoadAudit._fields)

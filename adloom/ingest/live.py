@@ -16,11 +16,12 @@ from adloom.ingest.extraction import (
     IDENTITY_PATH,
     LIST_SHAPE,
     Extraction,
+    one_run,
 )
 from adloom.ingest.traffic import succeeded
 from adloom.operators.joins import lookup
+from adloom.scratch import materialise
 from adloom.sources.api import ApiClient
-from adloom.sources.scratch import materialise
 
 
 class Traffic(NamedTuple):
@@ -50,9 +51,7 @@ def extract_live(
     Each wave of requests is a DataFrame derived from the answers to the one before. Managers that
     share a token share its calls.
     """
-    run = sources.sparkSession.range(1).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), F.lit(started_at).alias("started_at")
-    )
+    run = one_run(sources.sparkSession, run_id, started_at)
     tokens = sources.select(F.lit(run_id).cast("bigint").alias("run_id"), "token_ref").distinct()
     traffic = _fetch(
         client,
@@ -115,7 +114,7 @@ def _overflow_requests(client: ApiClient, campaign_pages: DataFrame) -> DataFram
 
 
 def _overflow_insights(traffic: Traffic, sources: DataFrame) -> DataFrame:
-    owners = traffic.requests.join(sources, "token_ref").select("request_id", "run_id", "bm_id")
+    owners = traffic.requests.join(sources, "token_ref").hint("merge")
     insights = read_json(F.col("body"), LIST_SHAPE)["data"]
     pages = lookup(traffic.responses.where(succeeded()), owners, ["request_id"])
     return (

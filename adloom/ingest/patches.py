@@ -12,8 +12,8 @@ from adloom.functions.times import month_of
 from adloom.ingest.records import has_key
 from adloom.operators.conform import coerce
 from adloom.operators.picking import last_per_key
+from adloom.scratch import staged
 from adloom.sources.loads import merge_into
-from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Partitioning, Table
 
 PATCH_ORDER = ("received_at", "patch_id")

@@ -17,7 +17,7 @@ from adloom.functions.json_text import members
 from adloom.functions.times import read_instant
 from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key
-from adloom.sources.scratch import materialise
+from adloom.scratch import materialise
 
 
 def file_age() -> list[Column]:

@@ -9,7 +9,7 @@ from adloom.ingest.fact_table import AuditError
 from adloom.ingest.records import has_key
 from adloom.operators.joins import lookup
 from adloom.operators.merge import require_unique_keys
-from adloom.sources.scratch import materialise, staged
+from adloom.scratch import materialise, staged
 from adloom.sources.warehouse import Partitioning, Table
 
 BY_START_MONTH = Partitioning("start_month", "date_start", month_of)

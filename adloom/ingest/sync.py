@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.ingest import records
-from adloom.ingest.extraction import Extraction, enabled_runs
+from adloom.ingest.extraction import Extraction, enabled_runs, one_run
 from adloom.ingest.fact_table import LoadAudit, load_batch, open_fact_table
 from adloom.ingest.live import extract_live
+from adloom.scratch import scratch_scope
 from adloom.sources import landing
 from adloom.sources.api import ApiClient
-from adloom.sources.scratch import scratch_scope
 from adloom.sources.warehouse import Warehouse, by_value
 
 _BY_RUN = by_value("run_id")
@@ -33,12 +33,7 @@ def sync(
     a run replaces its traces instead of adding to them. The run's JSON settings, `conf`, can turn
     the extraction off; see `enabled_runs`.
     """
-    run = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(started_at).alias("started_at"),
-        F.lit(conf).cast("string").alias("conf"),
-    )
-    if not enabled_runs(run).isEmpty():
+    if not enabled_runs(one_run(warehouse.spark, run_id, started_at, conf)).isEmpty():
         with scratch_scope():
             traffic, extraction, insights = extract_live(client, sources, run_id, started_at)
             responses = traffic.responses.withColumn("run_id", F.lit(run_id).cast("bigint"))

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions import json_text
-from adloom.functions.binding import once
+from adloom.functions.binding import let, once
 from adloom.functions.json_text import member_map, members, read_json
 from adloom.functions.numbers import if_positive, read_count
 from adloom.functions.tokens import TOKEN_PARAMETER, count_tokens, redact_tokens
 from adloom.operators.chains import MISSING, walk_chains
 from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
-from adloom.sources.scratch import materialise
+from adloom.scratch import materialise
 
 COMPLETE = "complete"
 _ATTEMPT_ORDER = ("fetched_at", "response_id")
@@ -37,22 +37,17 @@ def page_links(requests: DataFrame, responses: DataFrame, **digests: Column) ->
     Bodies are reduced to their paging links and to the caller's `digests` where they are read,
     so no body is shuffled. All other columns of `requests` are carried along.
     """
-    body = read_json(F.col("body"), "map<string,string>", as_written=False)
-    nested_next = F.transform_values(
-        "members",
-        lambda _, value: F.when(value.startswith("{"), F.get_json_object(value, "$.paging.next")),
-    )
-    attempts = responses.withColumn("members", once(F.when(succeeded(), body))).select(
+    paging = F.when(succeeded(), _paging_links(F.col("body")))
+    attempts = responses.withColumn("paging", once(paging)).select(
         "request_id",
         F.col("url").alias("node"),
         *_ATTEMPT_ORDER,
         F.when(F.col("status_code").isNull(), "timeout")
         .when(~succeeded(), "http_error")
-        .when(F.col("members").isNull(), "bad_body")
+        .when(F.col("paging").isNull(), "bad_body")
         .otherwise(COMPLETE)
         .alias("outcome"),
-        F.get_json_object(F.col("members")["paging"], "$.next").alias("own_next"),
-        nested_next.alias("nested_next"),
+        "paging.*",
         *(digest.alias(name) for name, digest in digests.items()),
     )
     decided = last_per_key(attempts, ["request_id", "node"], _ATTEMPT_ORDER, attempts=F.count("*"))
@@ -68,6 +63,23 @@ def page_links(requests: DataFrame, responses: DataFrame, **digests: Column) ->
     )
 
 
+def _paging_links(body: Column) -> Column:
+    """The body's own `paging.next`, and that of each member; null if the body is no object.
+
+    Which of them counts depends on the request, which is joined only later.
+    """
+
+    def next_inside(_: Column, member: Column) -> Column:
+        return F.when(member.startswith("{"), F.get_json_object(member, "$.paging.next"))
+
+    def links(found: Column) -> Column:
+        own = F.get_json_object(found["paging"], "$.next").alias("own_next")
+        nested = F.transform_values(found, next_inside).alias("nested_next")
+        return F.when(found.isNotNull(), F.struct(own, nested))
+
+    return let(read_json(body, "map<string,string>", as_written=False), links)
+
+
 def chain_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For every request: how many pages and attempts its chain has, and why it stopped."""
     starts = requests.select("request_id", "first_url", "paging_key")

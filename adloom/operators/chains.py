@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.binding import let, once
 from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
-from adloom.sources.scratch import materialise, materialise_counting
+from adloom.scratch import materialise, materialise_counting
 
 LOOP = "loop"
 MISSING = "missing"
@@ -43,6 +43,7 @@ def _chain_outcome(last_link: Column, next_has_link: Column) -> Column:
 
 
 def _walk_in_rows(links: DataFrame, key: str) -> DataFrame:
+    """Gather each chain's links into an array, and grow a path of positions in it."""
     gathered = F.col("gathered")
     successors = let(
         gathered["node"],

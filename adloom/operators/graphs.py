@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import lookup
-from adloom.sources.scratch import materialise_counting
+from adloom.scratch import materialise_counting
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:

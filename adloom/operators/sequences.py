@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import lookup
-from adloom.sources.scratch import materialise
+from adloom.scratch import materialise
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -9,9 +9,9 @@ from adloom.ingest.records import has_key
 from adloom.operators.conform import coerce, normalise
 from adloom.operators.merge import merge_rows
 from adloom.operators.picking import last_per_key
+from adloom.scratch import materialise
 from adloom.sources.inputs import read_input
 from adloom.sources.loads import append_batch, truncate_and_load
-from adloom.sources.scratch import materialise
 from adloom.sources.warehouse import Warehouse
 
 _TYPED_SCHEMA = (

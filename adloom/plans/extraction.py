@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.ingest import traffic
 from adloom.ingest.extraction import Extraction
+from adloom.scratch import scratch_path
 from adloom.sources import landing
 from adloom.sources.csv_files import write_csv
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.roster import read_roster_export
-from adloom.sources.scratch import scratch_path
 from adloom.sources.warehouse import Warehouse
 
 

@@ -13,8 +13,8 @@ from adloom.ingest.ledger import finished_loads, load_pending_runs
 from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.operators.profile import profile_columns
 from adloom.plans import landing
+from adloom.scratch import scratch_path
 from adloom.sources.inputs import input_path, read_for_parsing, read_input
-from adloom.sources.scratch import scratch_path
 from adloom.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)

@@ -52,7 +52,7 @@ def predict_purchase_days(
     spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM
 ) -> DataFrame:
     """Each campaign's chance of a purchase on the next day. Logs the error beside a naive one's."""
-    metrics = read_input(spark, data_dir, "campaign_metrics")
+    metrics = read_for_parsing(spark, data_dir, "campaign_metrics")
     return _reported("Next-day purchase", forecasts.forecast_purchases(metrics, test_from))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.analytics import periods
 from adloom.fields import FACT_KEY, FIRST_LOADED
 from adloom.functions.times import LOCAL_OFFSET, LOCAL_ZONE
+from adloom.scratch import scratch_path
 from adloom.sources.csv_files import read_csv, write_csv
 from adloom.sources.inputs import read_input
-from adloom.sources.scratch import scratch_path
 
 
 def localise_campaign_times(

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.fields import INSIGHT_FIELDS, MEASURES
 from adloom.ingest.fact_table import open_fact_table
 from adloom.ingest.records import with_files
+from adloom.scratch import materialise, scratch_path
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.landing import read_insights
-from adloom.sources.scratch import materialise, scratch_path
 from adloom.sources.warehouse import Warehouse, by_hash
 from adloom.streaming import deliveries, traffic
 from adloom.streaming.running import chronological, replay, scattered

@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
 
     `bm_id` is empty for a delivery that holds all managers.
     """
-    listings = [spark.range(0).to(StructType.fromDDL(_LISTING_SCHEMA))]
+    listings = [spark.range(0).to(StructType.fromDDL(_LISTING_SCHEMA)).limit(0)]
     in_folder = F.col("path").rlike(_DELIVERY_FOLDER)
     folder_name = F.regexp_extract("path", _DELIVERY_FOLDER, 2)
     manager = F.when(in_folder, F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))))

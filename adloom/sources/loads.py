@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from adloom.operators.conform import coerce, conform, normalise
 from adloom.operators.merge import merge_rows, require_unique_keys
-from adloom.sources.scratch import staged
+from adloom.scratch import staged
 from adloom.sources.warehouse import Table
 
 LOAD_MODES = ("append", "replace", "fail")

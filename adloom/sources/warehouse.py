@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.sources.scratch import scratch_path, staged
+from adloom.scratch import scratch_path, staged
 
 # The table property that names the staged rows of a rewrite while they are being swapped in.
 _UNFINISHED = "adloom.unfinished_rewrite"

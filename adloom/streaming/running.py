@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adloom.sources.scratch import Inbox, scratch_path
+from adloom.scratch import Inbox, scratch_path
 
 REFRESH_INTERVAL = "30 minutes"
 REPLAY_SLICES = 3

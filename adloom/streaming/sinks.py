@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from adloom.scratch import staged
 from adloom.sources.loads import merge_into
-from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Table
 
 

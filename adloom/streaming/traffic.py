@@ -9,8 +9,8 @@ from adloom.functions.times import month_of
 from adloom.ingest.extraction import CAMPAIGNS_SUFFIX, flatten_insights
 from adloom.ingest.traffic import succeeded
 from adloom.operators.joins import lookup, lookup_in_stream
+from adloom.scratch import staged
 from adloom.sources.landing import JSON_LINES_OPTIONS
-from adloom.sources.scratch import staged
 from adloom.sources.warehouse import Partitioning, Table
 from adloom.streaming.sinks import merging_sink
 
@@ -21,6 +21,7 @@ BY_REQUEST_RANGE = Partitioning(
     "request_range", "request_id", lambda it: F.shiftright(it, 22).bitwiseAND(255)
 )
 
+_COPY_SALTS = 1024
 _REQUEST = ("request_id", "token_ref", "requested_at")
 _REPLY = ("request_id", "fetched_at")
 _OUTCOME_SCHEMA = (
@@ -38,10 +39,14 @@ def land_campaign_pages(responses: DataFrame, requests: DataFrame, prefix: str)
     for_campaigns = F.col("path_id").endswith(CAMPAIGNS_SUFFIX)
     asked = requests.where(for_campaigns).select("request_id", "run_id")
     good = responses.where(succeeded() & F.col("body").isNotNull())
-    page = F.concat_ws(" ", "request_id", F.sha2("url", 256), "body")
+    digest = F.unhex(F.sha2(F.concat_ws(" ", "request_id", F.sha2("url", 256), "body"), 256))
+    salt = F.pmod(F.hash("response_id"), F.lit(_COPY_SALTS))
     pages = (
         lookup_in_stream(good, asked, ["request_id"], ["response_id"])
-        .select("run_id", "request_id", "body", F.unhex(F.sha2(page, 256)).alias("digest"))
+        .select("run_id", "request_id", "body", digest.alias("digest"), salt.alias("salt"))
+        # A stream does not drop duplicates before its shuffle. The salted step thins out a page
+        # that repeats endlessly, which would otherwise arrive whole in one task.
+        .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])
     )
     return (

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from adloom import scratch
 from adloom.session import build_session
-from adloom.sources import scratch
 from adloom.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs

@@ -10,10 +10,10 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from adloom.ingest import records
+from adloom.scratch import CHECKPOINT_SETTING, scratch_path
 from adloom.sources import landing
 from adloom.sources.csv_files import read_csv, write_csv
 from adloom.sources.roster import read_roster_sheet, roster_sources
-from adloom.sources.scratch import CHECKPOINT_SETTING, scratch_path
 from tests.support import frame, in_any_order, line, rows, settings
 
 

@@ -139,6 +139,19 @@ def test_without_training_days_predictions_are_naive(spark):
     assert set(rows(purchases.predictions, "purchase_chance")) == {(0.5,)}
 
 
+@pytest.mark.parametrize("test_from", [date(2024, 1, 4), date(2024, 1, 15)])
+def test_perfectly_regular_campaigns_are_predicted_from_little_history(spark, test_from):
+    def snapshot(campaign, day, purchases):
+        actions = f'[{{"action_type":"purchase","value":{purchases}}}]'
+        return fact_row(campaign, day, spend=str(10 * day), actions=actions)
+
+    history = [snapshot("always", day, day) for day in range(20)]
+    history += [snapshot("never", day, 0) for day in range(20)]
+    metrics = frame(spark, "campaign_metrics", history)
+    assert forecasts.forecast_spend(metrics, test_from).model_error == pytest.approx(0, abs=1e-9)
+    assert forecasts.forecast_purchases(metrics, test_from).model_error < 0.01
+
+
 def test_five_segments_explain_most_of_the_spread(spark, sample_dir):
     result = modelling.segment_campaigns(spark, sample_dir)
     assert_matches_sql(result.drop("segment"), modelling_sql.PEER_LEVELS, sample_dir, 1.1e-6)
