@@ -19,13 +19,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flawed",
 }
 _STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?\d[-+.\deE]*+)'
-_UNQUOTED_FRACTION = r"\d[.eE][-+\deE]++\s*+[,\]}]"
+# A short fraction between 0.001 and ten million, without a final zero, is written back as it was.
+_STABLE_FRACTION = r"[^\d]\d{1,7}\.(?!000)\d{0,5}[1-9]"
+_UNQUOTED_FRACTION = rf"\d[.eE][-+\deE]++(?=\s*+[,\]}}])(?<!{_STABLE_FRACTION})"
 # A Unicode noncharacter: reserved for private bookkeeping, so it is never part of real text.
 _MARK = "\ufdd0"
 
 
 def has_fractions(text: Column) -> Column:
-    """Whether a JSON text may hold an unquoted number that is not an integer."""
+    """Whether a JSON text may hold an unquoted fraction that the parser would respell."""
     return text.rlike(_UNQUOTED_FRACTION)
 
 

@@ -114,12 +114,8 @@ class Extraction:
 
     def without_campaigns(self) -> "Extraction":
         """Only the identity and account calls, whose bodies are a sliver of the traffic."""
-        return self._only(self.requests.where(F.col("path_id").isin(IDENTITY_PATH, ACCOUNTS_PATH)))
-
-    def last_run(self) -> "Extraction":
-        """Only the last of the runs that made requests."""
-        last = self._active_runs().agg(F.max_by("run_id", F.struct("started_at", "run_id")))
-        return self._only(self.requests.where(F.col("run_id") == last.first()[0]))
+        requests = self.requests.where(F.col("path_id").isin(IDENTITY_PATH, ACCOUNTS_PATH))
+        return Extraction(self.runs, self.sources, requests, responses_to(requests, self.responses))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -178,8 +174,9 @@ class Extraction:
 
         `status` is `no_identity`, `no_accounts`, `no_campaigns` or `delivered`.
         """
+        active = self.runs.join(self.requests.select("run_id").distinct(), "run_id", "left_semi")
         # The schedule bounds this list, not the data: 16 bytes for every half hour.
-        schedule = self._active_runs().agg(F.collect_list(F.struct("*"))).scalar()
+        schedule = active.agg(F.collect_list(F.struct("run_id", "started_at"))).scalar()
         expected = self.sources.withColumn("schedule", schedule).select(
             "bm_id", "token_ref", F.inline("schedule")
         )
@@ -231,12 +228,6 @@ class Extraction:
         """`run_id`, `bm_id` and the insight fields. A shared account is there for each manager."""
         return flatten_insights(self.campaign_pages(), ["run_id", "bm_id"])
 
-    def _only(self, requests: DataFrame) -> "Extraction":
-        return Extraction(self.runs, self.sources, requests, responses_to(requests, self.responses))
-
-    def _active_runs(self) -> DataFrame:
-        return self.runs.join(self.requests.select("run_id").distinct(), "run_id", "left_semi")
-
     def _campaign_calls(self) -> DataFrame:
         path = F.concat("ad_account_id", F.lit(CAMPAIGNS_SUFFIX))
         return self.token_accounts().withColumn("path_id", path)

@@ -3,10 +3,11 @@
 Every run delivers the last rows of every campaign again, also of those that ended long ago. Were
 the table partitioned by date, each run would touch all partitions and rewrite all history. It is
 partitioned by `shelf` instead. The `open` shelf holds each campaign's last `OPEN_DAYS` days and
-all new rows. Older rows are *settled* on the shelf of their month.
+whatever was loaded lately. Other rows are *settled* on the shelf of the week they stop in.
 
-So the open shelf alone tells which months a batch could match, and mostly that is none. A load
-reads and writes in proportion to the campaigns, not to their history.
+So the open shelf alone tells which weeks a batch could match, and mostly that is none. Apart
+from the file footers that its audit counts, a load reads and writes in proportion to the
+campaigns, not to their history.
 """
 
 from typing import NamedTuple
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
-from adloom.functions.times import day_of, month_of
+from adloom.functions.times import day_of
 from adloom.ingest.records import has_key
 from adloom.operators.joins import lookup
-from adloom.operators.merge import merge_rows, new_rows
+from adloom.operators.merge import merge_rows
 from adloom.scratch import staged
 from adloom.sources.warehouse import Table, Warehouse, by_value
 
@@ -43,9 +44,10 @@ class LoadAudit(NamedTuple):
 
 
 class LoadPlan(NamedTuple):
-    """The shelves that a load rewrites, and the counts that it must lead to."""
+    """What a load rewrites, what it keeps of a matched row, and the counts it must lead to."""
 
     shelves: list[str]
+    protected: list[str]
     audit: LoadAudit
 
 
@@ -61,18 +63,34 @@ def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> T
 
 def plan_load(fact: Table, batch: DataFrame) -> LoadPlan:
     """Work out from the keys alone what merging the staged `batch` will do."""
-    shelves = sorted({OPEN, *fact.partitions_of(_shelved(batch, _open_rows(fact)))})
-    inserts = new_rows(fact.read_partitions(shelves), batch, FACT_KEY)
-    counts = [rows.groupBy().count().scalar() for rows in (fact.read(), batch, inserts)]
-    [(before, size, inserted)] = fact.spark.range(1, numPartitions=1).select(*counts).collect()
-    return LoadPlan(shelves, LoadAudit(before, size, inserted, size - inserted, before + inserted))
+    batch_sizes = dict(_shelved(batch, _open_rows(fact)).groupBy(SHELF).count().collect())
+    matches = (
+        fact.read_partitions([OPEN, *batch_sizes])
+        .select(SHELF, *FACT_KEY)
+        .distinct()
+        .join(batch.select(*FACT_KEY, F.lit(True).alias("hit")), list(FACT_KEY), "left")
+        .groupBy(SHELF)
+        .agg(F.count("*").alias("stored"), F.count("hit").alias("matched"))
+        .where("matched > 0")
+        .collect()
+    )
+    # Restated rows move to the open shelf, as the next run will restate them again. They stay if
+    # that would empty a shelf, which a rewrite cannot do.
+    would_empty = any(it.matched == it.stored and it.shelf != OPEN for it in matches)
+    before, size = fact.read().count(), sum(batch_sizes.values())
+    matched = sum(it.matched for it in matches)
+    return LoadPlan(
+        sorted({OPEN, *(it.shelf for it in matches)}),
+        [FIRST_LOADED, SHELF] if would_empty else [FIRST_LOADED],
+        LoadAudit(before, size, size - matched, matched, before + size - matched),
+    )
 
 
 def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
     """Merge the staged `batch` and check the result. Doing so again changes nothing."""
     if plan.audit.staged_rows:
-        rows, kept = batch.withColumn(SHELF, F.lit(OPEN)), [FIRST_LOADED, SHELF]
-        fact.rewrite(plan.shelves, lambda stored: merge_rows(stored, rows, FACT_KEY, kept))
+        rows = batch.withColumn(SHELF, F.lit(OPEN))
+        fact.rewrite(plan.shelves, lambda old: merge_rows(old, rows, FACT_KEY, plan.protected))
     found = fact.read().count()
     if found != plan.audit.rows_after:
         raise AuditError(f"{fact.name} holds {found} rows after a load with {plan.audit}.")
@@ -105,10 +123,10 @@ def _shelved(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Give `rows` their shelf, by the last day that their campaign has among the `known` rows."""
     stop = F.col("date_stop")
     last_days = known.where(has_key()).groupBy("campaign_id").agg(day_of(F.max(stop)).alias("last"))
-    month = F.substring(month_of(stop).cast("string"), 1, 7)
+    monday = F.trunc(day_of(stop), "week").cast("string")
     shelf = (
         F.when(~has_key(), "keyless")
-        .when(F.datediff("last", day_of(stop)) >= OPEN_DAYS, month)
+        .when(F.datediff("last", day_of(stop)) >= OPEN_DAYS, monday)
         .otherwise(OPEN)
     )
     return lookup(rows, last_days, ["campaign_id"], "left").withColumn(SHELF, shelf).drop("last")

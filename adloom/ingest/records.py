@@ -74,10 +74,11 @@ def with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(rows, files.select("file_id", "file_path", "updated_at"), ["file_id"])
 
 
-def newest_records(lines: DataFrame) -> DataFrame:
-    """The insight fields of the newest record per key, from lines that carry their file."""
+def newest_records(lines: DataFrame, age: Sequence[Column] | None = None) -> DataFrame:
+    """The insight fields of each key's record of least `age`, by default `record_age`."""
     records = read_records(lines, INSIGHT_FIELDS)
-    return first_per_key(records, FACT_KEY, record_age(), INSIGHT_FIELDS).select(*INSIGHT_FIELDS)
+    newest = first_per_key(records, FACT_KEY, age or record_age(), INSIGHT_FIELDS)
+    return newest.selectExpr(*INSIGHT_FIELDS)
 
 
 def stamp(records: DataFrame, loaded_at: datetime | Column) -> DataFrame:

@@ -18,11 +18,6 @@ def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"The batch has several rows for the key {example.asDict()}.")
 
 
-def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `batch` that a merge would insert."""
-    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def merge_rows(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], protected: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,6 +36,6 @@ def merge_rows(
     updates = [name for name in batch.columns if name not in {*keys, *protected}]
     untouched = target.join(batch.select(*keys), keys, "left_anti")
     updated = target.drop(*updates).join(batch.drop(*set(protected) - set(keys)), keys)
-    inserted = new_rows(target, batch, keys)
+    inserted = batch.join(target.select(*keys).distinct(), keys, "left_anti")
     merged = untouched.unionByName(updated).unionByName(inserted, allowMissingColumns=True)
     return merged.to(target.schema.toNullable())

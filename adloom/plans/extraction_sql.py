@@ -206,7 +206,3 @@ EXTRACTED_INSIGHTS = f"""
 WITH RECURSIVE {REACHED}
 SELECT run_id, bm_id, {members("insight", INSIGHT_FIELDS)} FROM insights
 """
-
-LAST_RUN = """(
-    SELECT last(run_id ORDER BY started_at, run_id) FROM runs SEMI JOIN api_requests USING (run_id)
-)"""

@@ -5,7 +5,9 @@ from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adloom.fields import INSIGHT_FIELDS
 from adloom.ingest import records, sync
 from adloom.ingest.extraction import Extraction
 from adloom.ingest.fact_table import FACT_TABLE, SHELF, load_batch, open_fact_table
@@ -18,7 +20,6 @@ from adloom.sources.inputs import input_path, read_for_parsing, read_input
 from adloom.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
-_LOAD_TIME = datetime(2024, 5, 2, tzinfo=UTC)
 
 
 class _Stopped(Exception):
@@ -26,31 +27,27 @@ class _Stopped(Exception):
 
 
 def refresh_fact_table(
-    spark: SparkSession,
-    data_dir: str,
-    database: str | None = None,
-    loaded_at: datetime = _LOAD_TIME,
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Merge the newest landed files into the fact table, keeping each row's first load time."""
+    """Merge the newest landed files into the fact table, keeping each row's first load time.
+
+    New rows are stamped with the time at which the last file landed.
+    """
     fact = open_fact_table(Warehouse.open(spark, database), read_input(spark, data_dir, FACT_TABLE))
-    batch = records.stamp(landing.clean_newest_batch(spark, data_dir), loaded_at)
+    landed_at = read_input(spark, data_dir, "landing_files").agg(F.max("updated_at")).scalar()
+    batch = records.stamp(landing.clean_newest_batch(spark, data_dir), landed_at)
     _LOG.info("Loaded %s: %s", fact.name, load_batch(fact, batch))
     return fact.read().drop(SHELF)
 
 
-def sync_from_traffic(
-    spark: SparkSession,
-    data_dir: str,
-    database: str | None = None,
-    path: str | None = None,
-    loaded_at: datetime = _LOAD_TIME,
+def rebuild_from_traffic(
+    spark: SparkSession, data_dir: str, database: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """Redo the last recorded run without calling the API: land it, scan the files and load them."""
+    """Build a fact table from the traffic log alone: land every run, scan the files, load them."""
     warehouse, path = Warehouse.open(spark, database), path or scratch_path(spark, "landing")
-    extraction = Extraction.from_log(spark, data_dir).last_run()
-    sync.land(warehouse, extraction, extraction.insights(), path)
-    _LOG.info("Loaded %s: %s", path, sync.load_newest(warehouse, [path], loaded_at))
-    return warehouse.table(FACT_TABLE).read().drop(SHELF)
+    audit = sync.rebuild(warehouse, Extraction.from_log(spark, data_dir), path, datetime.now(UTC))
+    _LOG.info("Loaded %s: %s", path, audit)
+    return warehouse.table(FACT_TABLE).read().select(*INSIGHT_FIELDS)
 
 
 def resume_stopped_load(
@@ -59,7 +56,7 @@ def resume_stopped_load(
     """A recovery drill: load run after run, stop inside one load, restart, and show the ledger.
 
     The stop comes at the worst moment, when the table has changed but the ledger does not say so.
-    It falls in load number `stop_in_load`, or in the last if there are fewer.
+    It falls in load number `stop_in_load`, or in the last if there are fewer; 0 leaves it out.
     """
     warehouse = Warehouse.open(spark, database)
     fact = open_fact_table(warehouse, read_input(spark, data_dir, FACT_TABLE))
@@ -68,10 +65,10 @@ def resume_stopped_load(
     files = read_input(spark, data_dir, "landing_files")
     lines = read_for_parsing(spark, data_dir, "landing_lines")
     loads = runs.join(files.select("run_id").distinct(), "run_id").orderBy("started_at", "run_id")
-    until_stop = loads.head(stop_in_load)
+    stopped_runs = [load.run_id for load in loads.head(stop_in_load)[-1:]]
 
     def stop_once(run_id: int) -> None:
-        if run_id == until_stop[-1].run_id:
+        if run_id in stopped_runs:
             raise _Stopped
 
     with suppress(_Stopped):

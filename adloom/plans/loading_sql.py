@@ -1,8 +1,16 @@
 """The results of the fact table's loads and repair, in DuckDB's SQL."""
 
 from adloom.fields import FACT_KEY, INSIGHT_FIELDS
-from adloom.plans.extraction_sql import LAST_RUN, REACHED
-from adloom.plans.shared_sql import HAS_KEY, KEY, NEWEST_BATCH, records, typed_members, utc
+from adloom.plans.extraction_sql import REACHED
+from adloom.plans.shared_sql import (
+    ALL_FIELDS,
+    HAS_KEY,
+    KEY,
+    NEWEST_BATCH,
+    records,
+    typed_members,
+    utc,
+)
 
 _MERGED_FIELDS = ", ".join(
     name if name in FACT_KEY else f"if(b.campaign_id IS NULL, t.{name}, b.{name}) AS {name}"
@@ -11,14 +19,17 @@ _MERGED_FIELDS = ", ".join(
 REFRESHED_FACT = f"""
 WITH {NEWEST_BATCH}
 SELECT {_MERGED_FIELDS},
-    coalesce(extraction_timestamp, TIMESTAMPTZ '2024-05-02 00:00:00+00') AS extraction_timestamp
+    coalesce(extraction_timestamp, (SELECT max(updated_at) FROM landing_files))
+        AS extraction_timestamp
 FROM campaign_metrics t FULL JOIN batch b USING ({KEY})
 """
 
-LAST_RUN_RECORDS = f"""
+LAST_DELIVERED_RECORDS = f"""
 WITH RECURSIVE {REACHED}
-FROM (SELECT {typed_members("insight", INSIGHT_FIELDS)} FROM insights WHERE run_id = {LAST_RUN})
-WHERE {HAS_KEY}
+SELECT {ALL_FIELDS}
+FROM (SELECT run_id, {typed_members("insight", INSIGHT_FIELDS)} FROM insights)
+JOIN runs USING (run_id)
+WHERE {HAS_KEY} QUALIFY started_at = max(started_at) OVER (PARTITION BY {KEY})
 """
 
 LOAD_LEDGER = f"""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", line_no).drop("split_start")
 
 
+def run_of_file() -> Column:
+    """The run in whose folder a line's `file_path` lies; null for the files of other feeds."""
+    return F.regexp_extract("file_path", r".*/run_id=(-?\d+)/", 1).try_cast("bigint")
+
+
 def _with_file_columns(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",

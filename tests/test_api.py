@@ -12,15 +12,14 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import cloudpickle
 
-from adloom.fields import FACT_KEY, FIRST_LOADED
+from adloom.fields import FACT_KEY
 from adloom.ingest.fact_table import LoadAudit, open_fact_table
 from adloom.ingest.sync import sync
 from adloom.plans import loading, loading_sql
 from adloom.sources import api
 from adloom.sources.api import ApiClient, Reply
 from tests import support
-from tests.awkward_data import awkward_tables
-from tests.support import at, compact, frame, rows, run_duckdb, write_inputs
+from tests.support import at, compact, frame, rows, run_duckdb
 
 for module in (sys.modules[__name__], support):
     cloudpickle.register_pickle_by_value(module)
@@ -162,11 +161,9 @@ def test_a_run_that_is_turned_off_makes_no_calls(spark, warehouse, tmp_path):
     assert audit.rows_after == 0 and not warehouse.table("api_requests").exists()
 
 
-def test_a_recorded_run_ends_as_one_of_its_records_per_key(spark, tmp_path):
-    tables = awkward_tables()
-    data_dir = write_inputs(tmp_path, {**tables, "sync_runs": tables["sync_runs"][:1]})
-    delivered = run_duckdb(loading_sql.LAST_RUN_RECORDS, data_dir).to_pylist()
-    loaded = loading.sync_from_traffic(spark, data_dir).drop(FIRST_LOADED).toArrow().to_pylist()
+def test_a_rebuilt_table_has_each_keys_record_from_its_last_run(spark, awkward_dir):
+    delivered = run_duckdb(loading_sql.LAST_DELIVERED_RECORDS, awkward_dir).to_pylist()
+    loaded = loading.rebuild_from_traffic(spark, awkward_dir).toArrow().to_pylist()
     key = itemgetter(*FACT_KEY)
     assert loaded and sorted(map(key, loaded)) == sorted(set(map(key, delivered)))
     assert all(row in delivered for row in loaded)

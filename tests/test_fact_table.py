@@ -1,3 +1,4 @@
+import random
 from datetime import timedelta
 
 import pytest
@@ -6,7 +7,7 @@ from adloom.ingest import fact_table, ledger
 from adloom.ingest.fact_table import AuditError, LoadAudit, load_batch, open_fact_table
 from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.sources.warehouse import Table, Warehouse
-from tests.support import at, fact_row, files_of, frame, line, rows
+from tests.support import at, fact_row, files_of, frame, in_any_order, line, rows
 
 LATER = at("2024-06-01")
 
@@ -27,24 +28,51 @@ def test_the_first_load_creates_and_the_next_keeps_first_load_times(spark, wareh
     ]
 
 
-def test_settled_history_is_rewritten_only_when_it_is_restated(spark, warehouse):
+def load(fact, *batch):
+    return load_batch(fact, frame(fact.spark, "campaign_metrics", batch))
+
+
+def test_settled_history_is_rewritten_only_when_it_is_first_restated(spark, warehouse):
+    def settled_files():
+        return files_of(fact.read().where("shelf <> 'open'"))
+
     fact = open_fact_table(warehouse, history(spark))
-    settled = files_of(fact.read().where("shelf <> 'open'"))
-    load_batch(fact, frame(spark, "campaign_metrics", [fact_row("c", 39), fact_row("c", 40)]))
-    assert files_of(fact.read().where("shelf <> 'open'")) == settled
-    load_batch(fact, frame(spark, "campaign_metrics", [fact_row("c", 2, spend="9")]))
-    assert rows(fact.read().where("spend = '9'"), "shelf") == [("2024-01",)]
-    assert files_of(fact.read().where("shelf = '2024-02'")) < settled
+    at_first = settled_files()
+    old_day_with_new_key = fact_row("c", 9, date_start=at("2024-01-02"))
+    load(fact, fact_row("c", 39), fact_row("c", 40), old_day_with_new_key)
+    assert settled_files() == at_first
+    load(fact, fact_row("c", 2, spend="8"))
+    restated = settled_files()
+    assert len(at_first - restated) == 1
+    assert load(fact, fact_row("c", 2, spend="9")) == LoadAudit(42, 1, 0, 1, 42)
+    assert settled_files() == restated
+
+
+def test_restating_a_whole_shelf_doubles_nothing(spark, warehouse):
+    stored = frame(spark, "campaign_metrics", [fact_row("c", 0), fact_row("c", 20)])
+    fact = open_fact_table(warehouse, stored)
+    load(fact, fact_row("c", 0, spend="9"))
+    assert rows(fact.read(), "spend") == [(None,), ("9",)]
 
 
 def test_aged_rows_leave_the_open_shelf(spark, warehouse):
     fact = open_fact_table(warehouse)
     load_batch(fact, history(spark))
-    assert rows(fact.read().groupBy("shelf").count()) == [
-        ("2024-01", 31),
-        ("2024-02", 6),
-        ("open", 3),
-    ]
+    whole_weeks = [(f"2024-01-{monday:02}", 7) for monday in range(1, 30, 7)]
+    sizes = rows(fact.read().groupBy("shelf").count())
+    assert sizes == [*whole_weeks, ("2024-02-05", 2), ("open", 3)]
+
+
+def test_any_series_of_loads_ends_like_updates_of_a_dict(spark, warehouse):
+    chance, fact, expected = random.Random(3), open_fact_table(warehouse), {}
+    for load_no, size in enumerate([60, 5, 30, 1, 60]):
+        keys = {(chance.choice("ab"), chance.randrange(20 + 4 * load_no)) for _ in range(size)}
+        audit = load(fact, *(fact_row(*key, spend=str(load_no)) for key in keys))
+        assert audit.inserted_rows == len(keys - expected.keys())
+        expected.update(dict.fromkeys(keys, str(load_no)))
+    assert rows(fact.read(), "campaign_id", "date_stop", "spend") == in_any_order(
+        (key[0], fact_row(*key)["date_stop"], spend) for key, spend in expected.items()
+    )
 
 
 def test_a_load_that_loses_rows_is_reported(spark, warehouse, monkeypatch):
@@ -77,7 +105,7 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
     lines = [(1, 1, line("a", 0, spend="2")), (1, 2, line("b", 0, spend="3")), (1, 3, "{")]
     lines += [(2, 1, line("b", 0, spend="4"))]
 
-    def load(session, **options):
+    def start(session, **options):
         reopened = Warehouse(session, warehouse.database)
         tables = open_fact_table(reopened), reopened.table("ledger")
         inputs = {"sync_runs": runs, "landing_files": files, "landing_lines": lines}
@@ -93,8 +121,8 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
             patch.setattr(ledger, "apply_load", crash)
         if moment == "inside the merge":
             patch.setattr(Table, "_swap", crash_among_the_files)
-        load(spark, after_merge=crash)
-    fact, entries = load(spark.newSession())
+        start(spark, after_merge=crash)
+    fact, entries = start(spark.newSession())
 
     assert rows(ledger.finished_loads(entries)) == [
         (7, 1, 0, 2, 1, 0, 1, 2),

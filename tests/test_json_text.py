@@ -34,6 +34,14 @@ def test_numbers_keep_their_spelling(spark):
     assert evaluate(spark, member_a, [f'{{"a": {it} }}' for it in numbers]) == numbers
 
 
+def test_fractions_of_every_size_keep_their_spelling(spark):
+    whole = "string(pmod(xxhash64(id), bigint(pow(10, id % 10))))"
+    decimals = "lpad(string(pmod(hash(id), int(pow(10, id % 7)))), int(id % 9 + 1), '0')"
+    numbers = spark.range(100_000).selectExpr(f"concat({whole}, '.', {decimals}) AS number")
+    read = member_a(F.format_string('{"a":%s}', "number"))
+    assert numbers.where(~read.eqNullSafe(F.col("number"))).isEmpty()
+
+
 def test_nested_values_are_compact_and_unescaped(spark):
     texts = [r'{"a": {"z" : [1.50, "\u00e9\/"], "y": null}}', r'{"a":["\ud83d\udd25","1.50"]}']
     assert evaluate(spark, member_a, texts) == ['{"z":[1.50,"é/"],"y":null}', '["🔥","1.50"]']

@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
+from adloom.operators.joins import lookup_in_stream
 from adloom.streaming import deliveries, running, traffic
 from adloom.streaming.running import replay
 from tests.support import at, compact, frame, line, rows
@@ -47,7 +49,10 @@ def test_a_campaign_counts_once_under_its_newest_account(spark, warehouse):
     assert rows(totals.read(), "account_id", "campaigns", "spend") == [("joined", 1, 7)]
 
 
-def test_a_late_older_record_corrects_its_alert(spark, warehouse):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_a_late_older_record_corrects_its_alert(spark, warehouse, monkeypatch, max_broadcast_rows):
+    join = partial(lookup_in_stream, max_broadcast_rows=max_broadcast_rows)
+    monkeypatch.setattr(deliveries, "lookup_in_stream", join)
     lines = [(n, 1, line("c", 0, spend=spend)) for n, spend in enumerate(["100", "80", "79.99"])]
     budgets = frame(
         spark, "campaign_id string, lifetime_budget decimal(18,6)", [("c", Decimal(100))]
