@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from adloom.analytics.accounts import ACCOUNT
 from adloom.analytics.snapshots import latest_snapshots, snapshots
 from adloom.functions.actions import action_entries, action_total, values_of_type
-from adloom.functions.binding import let, once
-from adloom.functions.json_text import elements
+from adloom.functions.binding import once
 from adloom.functions.numbers import TOTAL, amount_total, if_positive, ratio, read_amount
 
 # The stages of the funnel, and the action type that counts each.
@@ -73,17 +72,14 @@ def funnel(metrics: DataFrame) -> DataFrame:
 def retention_curves(metrics: DataFrame) -> DataFrame:
     """Per account and point of a video: the share still watching, weighted by plays."""
     plays = action_total(action_entries(F.col("video_play_actions")), "video_view")
-    curves = values_of_type(action_entries(F.col("video_play_curve_actions")), "video_view")
+    curves = action_entries(F.col("video_play_curve_actions"), "array<string>")
+    curve = F.get(values_of_type(curves, "video_view"), 0)
     watching = F.col("watching").cast("double")
     return (
         latest_snapshots(metrics, "account_id", "video_play_actions", "video_play_curve_actions")
         .withColumn("plays", once(plays))
         .where("plays > 0")
-        .select(
-            "account_id",
-            "plays",
-            F.posexplode(let(F.get(curves, 0), elements)).alias("point_no", "watching"),
-        )
+        .select("account_id", "plays", F.posexplode(curve).alias("point_no", "watching"))
         .withColumn("watching", read_amount(F.col("watching")))
         .where("watching IS NOT NULL")
         .groupBy("account_id", "point_no")

@@ -10,9 +10,9 @@ from adloom.functions.numbers import read_amount
 _LIST_TOTAL = "decimal(27,6)"
 
 
-def action_entries(text: Column) -> Column:
-    """The `action_type` and `value` of each entry, as text; null if `text` is not a JSON array."""
-    return object_elements(text, ("action_type", "value"))
+def action_entries(text: Column, value_shape: str = "string") -> Column:
+    """The `action_type` and `value` of each entry; null if `text` is not a JSON array."""
+    return object_elements(text, f"struct<action_type:string,value:{value_shape}>")
 
 
 def values_of_type(entries: Column, action_type: str) -> Column:

@@ -22,7 +22,8 @@ _STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?\d[-+.\deE]*+)'
 # A short fraction between 0.001 and ten million, without a final zero, is written back as it was.
 _STABLE_FRACTION = r"[^\d]\d{1,7}\.(?!000)\d{0,5}[1-9]"
 _UNQUOTED_FRACTION = rf"\d[.eE][-+\deE]++(?=\s*+[,\]}}])(?<!{_STABLE_FRACTION})"
-# A Unicode noncharacter: reserved for private bookkeeping, so it is never part of real text.
+# Unicode noncharacters: reserved for private bookkeeping, so they are never part of real text.
+_SHIELD = "\ufdd1"
 _MARK = "\ufdd0"
 
 
@@ -105,11 +106,25 @@ def elements(text: Column) -> Column:
     return read_json(text, "array<string>")
 
 
-def object_elements(text: Column, names: Iterable[str]) -> Column:
-    """The named members of each element of a JSON array; an element that is no object is null."""
+def shield_strings(text: Column) -> Column:
+    """Mark the strings of a JSON text that, read as text, could be mistaken for objects.
+
+    Do this before reading a text level by level, and `unshield` the objects of the last level.
+    """
+    return F.when(text.contains('"{'), _replace(text, '"{', '"' + _SHIELD + "{")).otherwise(text)
+
+
+def unshield(value: Column) -> Column:
+    """The original JSON of a value read from a shielded text, if it is an object."""
+    return F.when(value.startswith("{"), _replace(value, _SHIELD, ""))
+
+
+def object_elements(text: Column, shape: str) -> Column:
+    """Each element of a JSON array as the struct `shape`; an element that is no object is null."""
+    # One stray element spoils the typed parse of a list. Only then is it read element by element.
     return F.coalesce(
-        read_json(text, f"array<{_struct_of(names)}>"),
-        F.transform(elements(text), lambda element: members(element, names)),
+        read_json(text, f"array<{shape}>"),
+        F.transform(elements(shield_strings(text)), lambda it: read_json(unshield(it), shape)),
     )
 
 

@@ -5,17 +5,25 @@ ad accounts that it can see, and pages through each account's campaigns. If a ca
 than once the last request counts, and only a complete chain of pages is used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
 from adloom.functions.binding import let, once
-from adloom.functions.json_text import has_fractions, member_map, members, read_json
+from adloom.functions.json_text import (
+    has_fractions,
+    member_map,
+    members,
+    read_json,
+    shield_strings,
+    unshield,
+)
 from adloom.ingest.fact_table import FACT_TABLE
 from adloom.ingest.traffic import COMPLETE, page_links, responses_to
 from adloom.operators.chains import walk_chains
@@ -31,7 +39,6 @@ CAMPAIGNS_SUFFIX = "/campaigns"
 LIST_SHAPE = "struct<data:array<string>>"
 
 _RUN_AND_TOKEN = ["run_id", "token_ref"]
-_PAGE_SHAPE = f"struct<id:string,data:array<string>,adaccounts:{LIST_SHAPE}>"
 _ENTRY_SHAPE = f"struct<id:string,insights:{LIST_SHAPE}>"
 _COUNTS = ("failed_accounts", "page_count", "campaigns", "insights")
 
@@ -46,24 +53,20 @@ def one_run(
 
 def enabled_runs(runs: DataFrame, table: str = FACT_TABLE) -> DataFrame:
     """The runs whose settings either do not mention `table` or give it `"run": true`."""
-    settings = F.col("settings")
-    mentioned = F.coalesce(F.map_contains_key(settings, table), F.lit(False))
-    return (
-        runs.withColumn("settings", once(member_map(F.col("conf"), as_written=False)))
-        .where(~mentioned | (F.get_json_object(settings[table], "$.run") == "true"))
-        .select("run_id", "started_at")
-    )
+    conf = F.col("conf")
+    mentioned = F.map_contains_key(member_map(conf, as_written=False), table).eqNullSafe(True)
+    flag = read_json(conf, f"struct<`{table}`:struct<run:string>>", as_written=False)[table]["run"]
+    return runs.where(~mentioned | (flag == "true")).select("run_id", "started_at")
 
 
 def flatten_insights(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per insight of each campaign in `body`: the `keep` columns and the fields as text."""
-    fractions = F.col("fractions")
-    campaigns = read_json(F.col("body"), LIST_SHAPE, fractions=fractions)["data"]
-    insights = read_json(F.col("campaign"), _ENTRY_SHAPE, fractions=fractions)["insights"]["data"]
+    body, fractions = F.col("body"), F.col("fractions")
+    insights = _read_page(body, lambda _, entries: _insights_of(entries), fractions=fractions)
     return (
-        pages.withColumn("fractions", has_fractions(F.col("body")))
-        .select(*keep, fractions, F.explode(campaigns).alias("campaign"))
+        pages.withColumns({"fractions": has_fractions(body), "body": shield_strings(body)})
         .select(*keep, fractions, F.explode(insights).alias("insight"))
+        .withColumn("insight", unshield(F.col("insight")))
         .select(*keep, once(members(F.col("insight"), INSIGHT_FIELDS, fractions)).alias("fields"))
         .select(*keep, "fields.*")
     )
@@ -72,21 +75,37 @@ def flatten_insights(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _page_content(body: Column) -> Column:
     """What the counts need from a page: its own id, the ids it lists, and how many insights."""
 
-    def summarise(page: Column, entries: Column) -> Column:
-        insights = F.flatten(F.array_compact(entries["insights"]["data"]))
-        return F.struct(
-            page["id"].alias("id"),
-            entries["id"].alias("listed"),
-            F.array_size(insights).alias("insights"),
-        )
+    def summarise(page_id: Column, entries: Column) -> Column:
+        insights = F.array_size(_insights_of(entries)).alias("insights")
+        return F.struct(page_id.alias("id"), entries["id"].alias("listed"), insights)
+
+    return _read_page(body, summarise, as_written=False)
+
+
+def _read_page(body: Column, use: Callable[[Column, Column], Column], **options: Any) -> Column:
+    """Apply `use` to a page's id and to the entries of its `data`, wrapped or not."""
 
-    def read_entries(page: Column) -> Column:
+    def read(text: Column, entry: str) -> Column:
+        data = f"data:array<{entry}>"
+        return read_json(text, f"struct<id:string,{data},adaccounts:struct<{data}>>", **options)
+
+    def data_of(page: Column) -> Column:
         wrapper = page["adaccounts"]
-        data = F.when(wrapper.isNotNull(), wrapper["data"]).otherwise(page["data"])
-        entries = F.transform(data, lambda entry: read_json(entry, _ENTRY_SHAPE, as_written=False))
-        return let(entries, lambda found: summarise(page, found))
+        return F.when(wrapper.isNotNull(), wrapper["data"]).otherwise(page["data"])
+
+    # One stray element spoils the typed parse of a list. Only then is it read element by element.
+    one_by_one = F.transform(
+        let(read(shield_strings(body), "string"), data_of),
+        lambda entry: read_json(entry, _ENTRY_SHAPE, **options),
+    )
+    return let(
+        read(body, _ENTRY_SHAPE),
+        lambda page: let(F.coalesce(data_of(page), one_by_one), lambda it: use(page["id"], it)),
+    )
+
 
-    return let(read_json(body, _PAGE_SHAPE, as_written=False), read_entries)
+def _insights_of(entries: Column) -> Column:
+    return F.flatten(F.array_compact(entries["insights"]["data"]))
 
 
 @dataclass

@@ -69,15 +69,19 @@ def _paging_links(body: Column) -> Column:
     Which of them counts depends on the request, which is joined only later.
     """
 
-    def next_inside(_: Column, member: Column) -> Column:
-        return F.when(member.startswith("{"), F.get_json_object(member, "$.paging.next"))
+    def link(member: Column, *path: str) -> Column:
+        may_have_it = member.startswith("{") & member.contains(f'"{path[0]}"')
+        url = F.get_json_object(json_text.unshield(member), ".".join(["$", *path]))
+        return F.when(may_have_it, url)
 
     def links(found: Column) -> Column:
-        own = F.get_json_object(found["paging"], "$.next").alias("own_next")
-        nested = F.transform_values(found, next_inside).alias("nested_next")
-        return F.when(found.isNotNull(), F.struct(own, nested))
+        own = link(found["paging"], "next")
+        nested = F.transform_values(found, lambda _, member: link(member, "paging", "next"))
+        both = F.struct(own.alias("own_next"), nested.alias("nested_next"))
+        return F.when(found.isNotNull(), both)
 
-    return let(read_json(body, "map<string,string>", as_written=False), links)
+    shielded = json_text.shield_strings(body)
+    return let(read_json(shielded, "map<string,string>", as_written=False), links)
 
 
 def chain_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ TIMES += ["2024-03-10", " 2024-03-10 ", "2024-03-10T00:00:00Z", "2024-03-10T07:0
 TIMES += ["2024-03-10 02:30:00", "2024-11-03T05:30:00.5Z", "2024-11-03T01:30:00.123456-05:00"]
 TIMES += ["1970-01-01 00:00:00", "2024-01-31"]
 NAMES = [None, "", "nan", " padded ", 'say "hi", \\ok', "two\nlines", "a\r\nb", "Tết 🔥", "null"]
+NAMES += ['{"looks":"{like json}"}']
 NOT_OBJECTS = ["[]", '[{"id":"1"}]', "12", '"text"', "null", "<html>", '{"id":"1"', '{"id":"1"} x']
 NOT_OBJECTS += ['{"id":"1"}{"id":"2"}', "{'id':'1'}"]
 ACTION_LISTS = [
     None,
     "[]",
     "nan",
+    compact(['{"action_type":"purchase","value":"1"}', {"action_type": "{x}", "value": "1"}]),
     '{"action_type":"purchase","value":"1"}',
     '[{"action_type":"purchase","value":"2"},{"action_type":"purch',
     '[{"action_type":"purchase","value":"2"},{"action_type":"purchase","value":3}]',
@@ -33,7 +35,7 @@ CURVES = [
     None,
     '[{"action_type":"video_view","value":[100,"50.5",null,"x",10]}]',
     '[{"action_type":"other","value":[1]},{"action_type":"video_view","value":[90,12.25]}]',
-    '[{"action_type":"video_view","value":"7"},{"action_type":"video_view","value":[1,2]}]',
+    '[{"action_type":"video_view","value":"[7]"},{"action_type":"video_view","value":[1,2]}]',
 ]
 MANAGERS = ["m1", "m2", "m3", "m4", "m5", "m1 "]
 ACCOUNTS = [None, "", "a1", "a2", "a3"]
@@ -202,6 +204,7 @@ def _page(chance, path, page_no, next_url):
         return {"adaccounts": page, "id": "u1"} if page_no == 0 else page
     campaigns = [{"id": 1, "insights": {"data": [_insight(chance), _insight(chance), None]}}]
     campaigns += [{"id": "2"}, {"insights": []}, None, 'a "quoted" text', [1], 3]
+    campaigns += [compact(campaigns[0]), {"insights": {"data": [compact(_insight(chance))]}}]
     data = chance.choice([campaigns] * 5 + [[], None, {"id": "lone"}, "[1]"])
     return {"data": data, "paging": {"next": next_url}}
 

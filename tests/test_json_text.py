@@ -91,7 +91,7 @@ def test_names_are_case_sensitive_and_count_once(spark):
 
 def test_stray_elements_do_not_spoil_a_list(spark):
     found = evaluate(
-        spark, lambda it: json_text.object_elements(it, ["a"])["a"], ['[1,{"a":2},[]]']
+        spark, lambda it: json_text.object_elements(it, "struct<a:string>")["a"], ['[1,{"a":2},[]]']
     )
     assert found == [[None, "2", None]]
 
