@@ -138,7 +138,7 @@ class Extraction:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The pages of the complete calls, summarised. Bodies are parsed once, on first use."""
+        """The pages of the complete calls, summarised. They are worked out on first use."""
         calls = last_per_key(
             lookup(self.requests, self.runs.select("run_id"), ["run_id"], "left_semi"),
             [*_RUN_AND_TOKEN, "path_id"],
