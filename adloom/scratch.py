@@ -6,9 +6,10 @@ sizes. Every folder gets a fresh random name, and only the code that made a fold
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,17 +37,25 @@ def _write_and_reopen(rows: DataFrame, path: str, partition_by: tuple[str, ...]
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove at the end of a `with` block what `materialise` wrote inside it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end of a `with` block what `materialise` wrote inside it.
+
+    The block gets a function that materialises a result so that it outlives the block.
+    """
+    outer = _SCOPE.get()
     with ExitStack() as removals:
         removals.callback(_SCOPE.reset, _SCOPE.set(removals))
-        yield
+        yield partial(_materialise_in, outer)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. Outside a `scratch_scope` the files stay."""
+    return _materialise_in(_SCOPE.get(), rows)
+
+
+def _materialise_in(removals: ExitStack | None, rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
-    if removals := _SCOPE.get():
+    if removals:
         removals.callback(_remove, rows.sparkSession, path)
     return _write_and_reopen(rows, path)
 
