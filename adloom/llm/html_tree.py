@@ -36,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     " social sponsor sponsored subscribe widget".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes that say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+_HUGE_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # As in browsers, deeper elements become siblings. No text is lost.
 _MAX_DEPTH = 100
@@ -70,8 +73,8 @@ class Node:
 def parse_page(html: str) -> Node:
     """The page's tree. Any text parses: unclosed tags close, and stray end tags are ignored."""
     builder = _TreeBuilder()
-    # The standard parser raises on marked sections that it does not know; browsers skip them.
-    builder.feed(html.replace("<![", "<!-["))
+    # Unlike browsers, the standard parser raises on unknown marked sections and on huge numbers.
+    builder.feed(_HUGE_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     builder.close()
     builder.end_block()
     builder.root.finish()
@@ -161,4 +164,4 @@ def _describe(attributes: dict[str, str | None]) -> tuple[list[str], bool]:
     """The words in an element's class, id and role, and whether it is hidden."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    return [word.lower() for word in _NAME_WORD.findall(names)], hidden
+    return [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))], hidden

@@ -134,8 +134,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     text = F.when(F.isnull("starts"), F.col("row.text")).otherwise(let(words, what_is_left))
     named = documents.select("doc_id", text_of().alias("text"), F.struct("*").alias("row"))
     joined = _one_text_per_id(named.dropna(subset="doc_id")).join(cuts, "doc_id", "left")
-    rewritten = joined.select(F.inline(F.array(F.col("row").withField("text", text))))
-    return with_text(rewritten, F.col("text")).union(documents.where("doc_id IS NULL"))
+    return with_text(joined, text).union(documents.where("doc_id IS NULL"))
 
 
 def _one_text_per_id(texts: DataFrame) -> DataFrame:

@@ -95,8 +95,7 @@ def sanitise(documents: DataFrame, **settings) -> DataFrame:
     """The documents with every span of `find_personal_data` replaced. A null text stays null."""
     found = find_personal_data(documents, **settings)
     text = replace_spans(F.col("row.text"), F.col("spans"), lambda span: span["replacement"])
-    rewritten = found.select(F.inline(F.array(F.col("row").withField("text", text))))
-    return with_text(rewritten, F.col("text"))
+    return with_text(found, text)
 
 
 def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:

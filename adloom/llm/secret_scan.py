@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.binding import let
+from adloom.functions.binding import once
 from adloom.llm.runtime import FromFile
 from adloom.llm.spans import replace_spans
 from adloom.llm.texts import over_texts, text_of, with_text
@@ -51,7 +51,7 @@ def secret_spans(
 ) -> Column:
     """The text's spans, by start and then kind: `SHAPED_KINDS` first, `RANDOM_KIND` last.
 
-    A random string is a run of `min_length` or more base64 characters that no other span covers and
+    A random string is a run of `min_length` or more base64 characters, not covered by other spans,
     with fewer than `max_chars_per_token` under the `.tiktoken` vocabulary at `ranks_path`.
     """
     encoding = FromFile(ranks_path, rank_encoding)
@@ -76,16 +76,13 @@ def find_secrets(documents: DataFrame, ranks_path: str, **limits) -> DataFrame:
     Null and empty texts have none. Every row is scanned alone and whole, repeated or not, in time
     linear in its length. Nothing is shuffled, and no rows give none.
     """
-    return documents.withColumn("spans", secret_spans(text_of(), ranks_path, **limits))
+    return documents.withColumn("spans", once(secret_spans(text_of(), ranks_path, **limits)))
 
 
 def redact_secrets(documents: DataFrame, ranks_path: str, **limits) -> DataFrame:
     """All documents, with every secret replaced by `REDACTED`. A null text stays null."""
-    redacted = let(
-        secret_spans(text_of(), ranks_path, **limits),
-        lambda spans: replace_spans(F.col("text"), spans, lambda span: F.lit(REDACTED)),
-    )
-    return with_text(documents, redacted)
+    found = find_secrets(documents.select("text", F.struct("*").alias("row")), ranks_path, **limits)
+    return with_text(found, replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit(REDACTED)))
 
 
 def _spans(

@@ -42,10 +42,10 @@ def rows_with_keys(documents: DataFrame, key: Column, chosen: DataFrame) -> Data
     return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").join(chosen, "row_key")
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace the documents' text, and keep their `n_chars` true if they have that column."""
-    rewritten = documents.withColumn("text", text)
-    if "n_chars" not in documents.columns:
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The documents in the struct `row` with a new text, and a true `n_chars` if they have one."""
+    rewritten = rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+    if "n_chars" not in rewritten.columns:
         return rewritten
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -16,7 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import count, groupby
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -152,12 +152,15 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 
 def _landmarks(node: Node) -> list[Node]:
-    """The children to align. A long run of like siblings is one repeated slot: its ends suffice."""
-    kept = []
-    for _, alike in groupby([] if _is_furniture(node) else node.children, lambda n: n.label):
-        run = list(alike)
-        ends = 2 if run[0].tag in PROSE else 8
-        kept += run if len(run) <= 2 * ends else run[:ends] + run[-ends:]
+    """The children to align. Many siblings of one label are one repeated slot: its ends suffice."""
+    if _is_furniture(node):
+        return []
+    total, seen, kept = Counter(child.label for child in node.children), Counter(), []
+    for child in node.children:
+        ends = 2 if child.tag in PROSE else 8
+        seen[child.label] += 1
+        if not ends < seen[child.label] <= total[child.label] - ends:
+            kept.append(child)
     return kept
 
 
