@@ -52,7 +52,7 @@ class Node:
         self.children: list[Node] = []
         self.text = ""
         self.chars = self.link_chars = self.checksum = 0
-        self.has_title = tag == "h1"
+        self.has_title, self.is_page_form = tag == "h1", False
 
     def finish(self) -> None:
         """Drop empty blocks, and total the text, links and checksum of all that lies below."""
@@ -78,6 +78,10 @@ def parse_page(html: str) -> Node:
     builder.close()
     builder.end_block()
     builder.root.finish()
+    node = builder.root
+    while len(node.children) == 1:
+        (node,) = node.children
+        node.is_page_form = node.tag == "form"
     return builder.root
 
 

@@ -135,7 +135,7 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
     """Each source's `target`: its weight times one common level, up to its cap.
 
     Sources reach their caps in the order of cap per weight. Capping the first k leaves the others
-    a level that rises with k while caps bind and falls afterwards, so the greatest is the right one.
+    a level that rises with k while caps bind and falls afterwards, so the greatest is right.
     """
     sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
     total_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()

@@ -229,10 +229,11 @@ def _disclosing(
 
 def _term_spans(terms: DataFrame, recurring: DataFrame, risky: DataFrame) -> DataFrame:
     """Every occurrence of a term in a text that holds an entity which the term discloses."""
+    # A term discloses few entities, while a frequent entity may have any number of such terms.
+    suspects = lookup(terms, risky, ["term"])
     safe_for_all = F.bool_and(F.col("general").isNotNull())
-    verdicts = (
-        lookup(recurring.select("text_id", "entity").distinct(), risky, ["entity"])
-        .groupBy("text_id", "term")
+    return (
+        suspects.join(recurring, ["text_id", "entity"], "left_semi")
+        .groupBy("text_id", "kind", "start", "end")
         .agg(F.when(safe_for_all, F.min("general")).otherwise(REMOVED).alias("replacement"))
     )
-    return terms.join(verdicts, ["text_id", "term"])

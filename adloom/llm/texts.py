@@ -44,7 +44,7 @@ def rows_with_keys(documents: DataFrame, key: Column, chosen: DataFrame) -> Data
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """The documents in the struct `row` with a new text, and a true `n_chars` if they have one."""
-    rewritten = rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+    rewritten = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     if "n_chars" not in rewritten.columns:
         return rewritten
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))

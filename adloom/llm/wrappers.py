@@ -35,6 +35,7 @@ _MENU_LINK_SHARE = 0.7
 # The share of its parent's prose from which a node holds the article, with a title and without.
 _TITLED_SHARE = 0.25
 _DOMINANT_SHARE = 0.6
+_FRAME_TAGS = ("article", "div", "form", "main")
 _CACHED_HOSTS = 256
 
 
@@ -214,10 +215,11 @@ def _main_text(tree: Node, wrapper: list[dict]) -> str:
 def _is_furniture(node: Node) -> bool:
     """Whether the markup or the links show that a node is no part of an article.
 
-    A marked node that holds a title and a body is a frame around the page, like a page-wide form.
+    A marked node with a body is only a frame if it holds the title too, or is a page-wide form.
     """
     if node.is_furniture:
-        return not (node.has_title and node.tag in ("div", "form", "main") and _has_body(node))
+        may_be_frame = node.is_page_form or (node.has_title and node.tag in _FRAME_TAGS)
+        return not (may_be_frame and _has_body(node))
     is_menu = node.link_chars > _MENU_LINK_SHARE * node.chars
     return is_menu and node.tag not in PROSE and node.tag != "body" and not _has_body(node)
 

@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  WORDS",
-    "no break or\x1cother\x85space",
-    "É é İ ß ΟΔΟΣ é ́x 😀😀 漢字 ﻿mark",
+    "no\u00a0break\u2003or\x1cother\x85space",
+    "É é İ ß ΟΔΟΣ e\u0301 \u0301x 😀😀 漢字 \ufeffmark",
     "it's  they'll\r\n<|endoftext|> a<|startoftext|>b <s> ▁ x▁ y",
     "nul\x00byte " * 3,
     "a " * 300,
@@ -47,8 +47,9 @@ def text(seed, count):
 
 def table(spark, rows, schema=SCHEMA):
     """A table in three partitions, with extra columns whose names the operators use too."""
-    extras = ", ".join(f"{name} string" for name in CLASHING_NAMES)
-    padded = [(*row, *CLASHING_NAMES) for row in rows]
+    names = [name for name in CLASHING_NAMES if name not in schema.split()]
+    extras = ", ".join(f"{name} string" for name in names)
+    padded = [(*row, *names) for row in rows]
     return spark.createDataFrame(spark.sparkContext.parallelize(padded, 3), f"{schema}, {extras}")
 
 

@@ -25,7 +25,7 @@ def plain_targets(sizes):
 
 def test_sources_reach_targets_that_agree_with_resharing_by_hand(spark, run_job):
     rng = random.Random(0)
-    shares = {"B": 1, "a": 60, "é": 2, "😀": 20, "￿": 4, "": 9, None: 3}
+    shares = {"B": 1, "a": 60, "é": 2, "😀": 20, "\uffff": 4, "": 9, None: 3}
     texts = [*ODD_TEXTS, *(text(n, rng.randint(1, 60)) for n in range(400)), text(0, 30_000)]
     rows = [(n, one, *rng.choices(list(shares), shares.values())) for n, one in enumerate(texts)]
     rows += [rows[20], rows[20], (None, "no id", "a"), (999, None, "wordless")]
@@ -39,7 +39,8 @@ def test_sources_reach_targets_that_agree_with_resharing_by_hand(spark, run_job)
         (n, len(words_of(one))) for n, one, _ in rows
     )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size <= 3 * row.size
         assert row.copies - row.target // max(row.source_size, 1) in (0, 1)
         taken[row.source] += row.taken

@@ -36,7 +36,8 @@ def assert_packed(found, rows, limit):
 
 @pytest.fixture(scope="module")
 def odd_rows():
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(text(n, n % 25) for n in range(300)), text(0, 9000)]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64]
+    texts += [*(text(n, n % 25) for n in range(300)), text(0, 9000)]
     rows = [(n, one, None) for n, one in enumerate(texts)]
     return [*rows, *[rows[30]] * 40, (None, "no id", None), (30, "same id", None)]
 

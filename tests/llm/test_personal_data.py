@@ -13,14 +13,15 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, text
 CARD = "4111 1111-1111 1111"
 
 
-def passes_luhn(digits):
-    return sum(sum(divmod(int(d) << at % 2, 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+def is_card(digits):
+    luhn = sum(sum(divmod(int(d) << at % 2, 10)) for at, d in enumerate(digits[::-1]))
+    return 16 <= len(digits) <= 19 and luhn % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: is_card(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 8 <= len(digits) <= 15),
 }
 
@@ -94,7 +95,8 @@ def test_copies_of_one_text_are_no_evidence(spark, letters):
 def test_callers_can_protect_entities_of_their_own(spark):
     texts = ["has Fevrosis, +1 202 555 0100", None, "x1.2.3.4@example.org!"]
     found = sanitise(documents(spark, texts), also_protected={"illness": "(?i)fevrosis"})
-    assert [row.text for row in sorted(found.collect())] == ["has [ILLNESS], [PHONE]", None, "[EMAIL]!"]
+    expected = ["has [ILLNESS], [PHONE]", None, "[EMAIL]!"]
+    assert [row.text for row in sorted(found.collect())] == expected
 
 
 def test_empty_table(spark):

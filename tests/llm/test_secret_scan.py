@@ -34,7 +34,7 @@ def random_key(seed, size=24):
 
 def test_known_shapes_agree_with_plain_searches(spark, run_job):
     rng = random.Random(0)
-    parts = [*" \"':=😀\n", "token", "API_key", "paſſwd", "toKen", "AKIA", "0" * 8, "abcdef12"]
+    parts = [*" \"':=😀\n", "token", "API_key", "paſſwd", "to\u212aen", "AKIA", "0" * 8, "abcdef12"]
     noise = ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(500)]
     texts = [*ODD_TEXTS, *noise, "token=token = abcdefgh", "f" * 500_000, "token" + " " * 500_000]
     found = by_id(run_job(jobs.secret_report, documents(spark, texts)))
@@ -76,7 +76,8 @@ def test_sample_has_no_false_alarms(spark, sample_dir, sample_texts):
 
 def test_redaction_keeps_every_row_and_leaves_no_secret(spark):
     leaky = (None, f'😀 token = "{"ab12" * 8}" and {random_key(3)}', 0)
-    corpus = table(spark, [leaky, leaky, (1, None, 5), (2, "fine", 4)], "doc_id long, text string, n_chars long")
+    rows = [leaky, leaky, (1, None, 5), (2, "fine", 4)]
+    corpus = table(spark, rows, "doc_id long, text string, n_chars long")
     redacted = redact_secrets(corpus, RANKS)
     assert redacted.dtypes == corpus.dtypes
     assert [row[:3] for row in redacted.collect()] == [

@@ -32,7 +32,7 @@ def whole_text_encoder(path):
 
 def awkward_texts():
     rng = random.Random(0)
-    parts = [*"  \t\n\x0b\x0c\r\x1c\x85 ́▁'sΣİ1.😀", "the", "'ll", "<|endoftext|>", "</s>"]
+    parts = [*"  \t\n\x0b\x0c\r\x1c\x85\u00a0\u0301▁'sΣİ1.😀", "the", "'ll", "<|endoftext|>", "</s>"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(500)]
 
 
@@ -48,11 +48,12 @@ def test_counts_equal_those_of_whole_texts(spark, name):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_ids_stay_right_when_the_memory_overflows(spark, name):
-    encode, encoder = whole_text_encoder(vocabulary_path(name)), shared_encoder(vocabulary_path(name))
-    encoder.get().memory_bytes, encoder.get().batch_bytes = 2000, 64
+    path = vocabulary_path(name)
+    encode, encoder = whole_text_encoder(path), shared_encoder(path).get()
+    encoder.memory_bytes, encoder.batch_bytes = 2000, 64
     texts = pa.array(awkward_texts())
     for run in slices_by_bytes(texts, 1000):
-        assert encoder.get().ids(texts[run]).to_pylist() == list(map(encode, texts[run].to_pylist()))
+        assert encoder.ids(texts[run]).to_pylist() == list(map(encode, texts[run].to_pylist()))
 
 
 def test_a_tokenizer_that_joins_across_spaces_gets_whole_texts(spark, tmp_path):
@@ -65,7 +66,8 @@ def test_a_tokenizer_that_joins_across_spaces_gets_whole_texts(spark, tmp_path):
 
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["éé", "a", "", "x" * 20, "bb", "cc", "dd"])
-    assert [(run.start, run.stop) for run in slices_by_bytes(texts, 5)] == [(0, 3), (3, 4), (4, 6), (6, 7)]
+    runs = [(run.start, run.stop) for run in slices_by_bytes(texts, 5)]
+    assert runs == [(0, 3), (3, 4), (4, 6), (6, 7)]
 
 
 def test_an_oversized_vocabulary_is_not_broadcast(spark):

@@ -68,7 +68,8 @@ def test_only_the_wrapper_removes_unmarked_template_also_from_new_pages(spark):
     seen = table(spark, [(n, "http://A.example:80/", page("opaque", n)) for n in range(5)], SCHEMA)
     new = [(f"http://{host}.example/", page("opaque", 9)) for host in "ab"]
     article = "\n\n".join(article_blocks(9))
-    assert texts_of(spark, new, induce_wrappers(seen)) == [article, f"{article}\n\nTell your friends"]
+    found = texts_of(spark, new, induce_wrappers(seen))
+    assert found == [article, f"{article}\n\nTell your friends"]
 
 
 def test_a_much_copied_article_is_not_taken_for_template(spark):
@@ -83,10 +84,12 @@ def test_markup_is_read_as_a_browser_would(spark):
         "": "",
         "just  text": "just text",
         "<nav>only a menu</nav>": "",
-        "<p>a&amp;b &lt;p&gt; &#x1F600;\n\t c<b>d</b>e<br>f<p><b>g<br><p>h": "a&b <p> 😀 cde f\n\ng\n\nh",
+        "<p>a&amp;b &lt;p&gt; &#x1F600;\n\t c": "a&b <p> 😀 c",
+        "<p>c<b>d</b>e<br>f<p><b>g<br><p>h": "cde f\n\ng\n\nh",
         "<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c --><p>x</i></div>": "x",
         "<p>a<span hidden><span>b</span>c</span> <button>d</button>e": "a e",
-        "<article><header><h1>T</h1></header><ul><li>a<li>b</ul>c<p><a href=x>d</a>": "T\n\na\n\nb\n\nc\n\nd",
+        "<article><header><h1>T</h1></header><ul><li>a<li>b</ul>c": "T\n\na\n\nb\n\nc",
+        "<p>some text<p><a href=x>a link</a>": "some text\n\na link",
         "<p>a<![odd]]>b < c &#" + "9" * 5000 + ";": "ab < c �",
         "<div>" * 5000 + "<p>deep<p>down": "deep\n\ndown",
         "<p>w</p>" * 50_000: "\n\n".join("w" * 50_000),
@@ -130,7 +133,8 @@ def test_tree_matching_finds_the_best_of_all_mappings(first, second):
 
 def test_repeated_rows_and_empty_table(spark):
     row = (None, "http://a.example/", "<p>same</p>")
-    assert [r.text for r in extract_main_text(table(spark, [row] * 4, SCHEMA)).collect()] == ["same"] * 4
+    found = extract_main_text(table(spark, [row] * 4, SCHEMA)).collect()
+    assert [one.text for one in found] == ["same"] * 4
     assert extract_main_text(table(spark, [], SCHEMA)).count() == 0
 
 
