@@ -6,6 +6,7 @@ data quietly: it accepts garbage after the value, respells `12.50` as `12.5` and
 `1.79373105E7`, and escapes emoji inside nested values. `read_json` closes those gaps.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -21,14 +22,16 @@ _STRICT = {
 _STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?\d[-+.\deE]*+)'
 # A short fraction between 0.001 and ten million, without a final zero, is written back as it was.
 _STABLE_FRACTION = r"[^\d]\d{1,7}\.(?!000)\d{0,5}[1-9]"
-_UNQUOTED_FRACTION = rf"\d[.eE][-+\deE]++(?=\s*+[,\]}}])(?<!{_STABLE_FRACTION})"
+_UNQUOTED_FRACTION = rf"\d(?:[.eE][-+\deE]++|(?<=-0))(?=\s*+[,\]}}])(?<!{_STABLE_FRACTION})"
+# A member name that no input can know.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 # Unicode noncharacters: reserved for private bookkeeping, so they are never part of real text.
 _SHIELD = "\ufdd1"
 _MARK = "\ufdd0"
 
 
 def has_fractions(text: Column) -> Column:
-    """Whether a JSON text may hold an unquoted fraction that the parser would respell."""
+    """Whether a JSON text may hold an unquoted fraction, or `-0`, that would be respelled."""
     return text.rlike(_UNQUOTED_FRACTION)
 
 
@@ -43,27 +46,29 @@ def read_json(
     Looking for fractions costs as much as parsing. Pass `as_written=False` where spelling does not
     matter, or pass as `fractions` what `has_fractions` said of a text that contains this one.
     """
-    # The parser stops at the end of the first value. The envelope makes it read the whole text.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = "closed boolean, flawed string"
-    well_formed = F.from_json(envelope, frame, _STRICT)["flawed"].isNull()
+    # The parser stops at the end of the first value. The envelope makes it read the whole text. A
+    # text that closes the list itself must add a member, or guess a name, to reach the end.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    well_formed = F.from_json(envelope, "other string, flawed string", _STRICT)["flawed"].isNull()
 
     def unpack(parsed: Column) -> Column:
-        values = parsed["values"]
-        valid = parsed["closed"] & (F.size(values) == 1) & (parsed["flawed"].isNull() | well_formed)
+        values = parsed[_SEAL]["values"]
+        sealed = F.map_keys(parsed[_SEAL]) == F.lit(["values", _SEAL])
+        valid = sealed & (F.size(values) == 1) & (parsed["flawed"].isNull() | well_formed)
         if not as_written:
             return F.when(valid, values[0])
         suspect = has_fractions(text) if fractions is None else fractions
         return F.when(valid, _keep_spelling(values[0], text, shape, suspect))
 
-    return let(F.from_json(envelope, f"values array<{shape}>, {frame}", _STRICT), unpack)
+    frame = f"{_SEAL} map<string,array<{shape}>>, flawed string"
+    return let(F.from_json(envelope, frame, _STRICT), unpack)
 
 
 def _keep_spelling(value: Column, text: Column, shape: str, fractions: Column) -> Column:
     """Return `value`, or parse `text` again with care in the rare case that it was respelled."""
     respelled = let(
         value.cast("string"),
-        lambda shown: shown.contains(r"\uD") | (shown.contains(".") & fractions),
+        lambda shown: shown.contains(r"\uD") | (shown.rlike(r"\.|\b0\b") & fractions),
     )
     # Numbers pass through the parser as marked strings. Literal backslashes are marked too, which
     # tells them from those of the surrogate escapes that the parser adds.

@@ -28,6 +28,7 @@ def test_numbers_keep_their_spelling(spark):
         "17937310.5",
         "0.0000001",
         "1e3",
+        "-0",
         "-2.0E-2",
         "123456789012345678901234567890",
     ]
@@ -65,6 +66,10 @@ def test_only_exactly_one_object_is_read(spark):
         '{"a":01}',
         '{"a":1,"b":[}',
         '[{"a":1}]',
+        '{"a":1}],"x":[1',
+        '{"a":1}],"closed":true} junk',
+        '{"a":1}],"values":[{"a":2}',
+        '{"a":1}]},"x":{"values":[1',
         "1",
         "null",
         "",
@@ -74,6 +79,29 @@ def test_only_exactly_one_object_is_read(spark):
     assert found == [None] * len(broken) + [{"a": None}]
 
 
+def _is_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@FEW_LARGE_BATCHES
+@given(st.lists(VALUES, min_size=10, max_size=20), st.randoms(use_true_random=True))
+def test_mutated_lines_are_objects_exactly_when_python_says_so(spark, values, chance):
+    # Deliberately corrupted texts, made up for this test.
+    splices = [*'{}[]",: \\1', "", '],"x":[', "]}}", '],"values":[', "null", ',"b":2']
+    texts = []
+    for text in [compact({"a": value, "b": value}) for value in values] * 40:
+        for _ in range(chance.randrange(3)):
+            at = chance.choice([len(text), chance.randrange(len(text) + 1)])
+            text = text[:at] + chance.choice(splices) + text[at + chance.randrange(2) :]
+        texts.append(text)
+    for shape in ("struct<a:string>", "struct<a:array<string>>", "map<string,string>"):
+        found = evaluate(spark, lambda it: json_text.read_json(it, shape).isNotNull(), texts)
+        assert [it for it, valid in zip(texts, found) if valid != _is_object(it)] == []
+
+
 def test_a_member_of_the_wrong_kind_is_null_on_its_own(spark):
     texts = ['{"a":"[1]","b":2}', '{"a":{"b":1},"b":2}', '{"a":[1],"b":2}']
     found = evaluate(
