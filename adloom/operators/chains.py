@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.binding import let, once
 from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
-from adloom.scratch import materialise, materialise_counting
+from adloom.scratch import Passes, materialise
 
 LOOP = "loop"
 MISSING = "missing"
@@ -98,7 +98,7 @@ def _rank_by_doubling(links: DataFrame, key: str) -> DataFrame:
         F.col("next_node").alias("jump"),
         F.when(F.col("is_first"), F.lit(1).cast("bigint")).alias("step"),
     )
-    stride, progress = 1, True
+    stride, progress, passes = 1, True, Passes()
     while progress:
         arrivals = (
             nodes.where(is_visited)
@@ -107,7 +107,7 @@ def _rank_by_doubling(links: DataFrame, key: str) -> DataFrame:
         )
         onward = nodes.select(key, F.col("node").alias("jump"), F.col("jump").alias("far"))
         joined = lookup(nodes.join(arrivals, [key, "node"], "left"), onward, [key, "jump"], "left")
-        nodes, progress = materialise_counting(
+        nodes, progress = passes.store(
             joined.select(
                 key,
                 "node",

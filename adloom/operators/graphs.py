@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import lookup
-from adloom.scratch import materialise_counting
+from adloom.scratch import Passes, scratch_scope
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -14,8 +14,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     leads into one gets a null root and depth. Every pass replaces a node's known ancestor by that
     ancestor's, which doubles the distance covered.
     """
-    unrooted = ~F.col("rooted")
-    pointers, open_count = materialise_counting(
+    unrooted, passes = ~F.col("rooted"), Passes()
+    pointers, open_count = passes.store(
         nodes.select(
             "node",
             F.coalesce("parent", "node").alias("ancestor"),
@@ -28,13 +28,10 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         above = pointers.select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("above")
         )
-        jumped, still_open = materialise_counting(
-            lookup(pointers.where(unrooted), above, ["ancestor"]).selectExpr(
-                "node", "above.ancestor", "depth + above.depth AS depth", "above.rooted"
-            ),
-            unrooted,
+        jumped = lookup(pointers.where(unrooted), above, ["ancestor"]).selectExpr(
+            "node", "above.ancestor", "depth + above.depth AS depth", "above.rooted"
         )
-        pointers = pointers.where("rooted").unionByName(jumped)
+        pointers, still_open = passes.store(pointers.where("rooted").unionByName(jumped), unrooted)
         # Depths have no gaps, so after a pass that roots nothing only cycles are left.
         open_count = still_open if still_open < open_count else 0
     return pointers.select(
@@ -51,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the resulting trees. Two passes at least halve the nodes that still have an edge.
     """
     is_link = F.col("a") != F.col("b")
-    edges, links = materialise_counting(edges.distinct(), is_link)
+    edge_passes, label_passes = Passes(), Passes()
+    edges, links = edge_passes.store(edges.distinct(), is_link)
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = labels.withColumn("component", F.col("node"))
     while links:
@@ -61,10 +59,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min(F.when(F.col("low") < F.col("node"), F.col("low"))).alias("parent"))
         )
-        roots = trace_roots(hooks)
-        labels = _contract(labels, "component", roots)
-        contracted = _contract(_contract(edges, "a", roots), "b", roots)
-        edges, links = materialise_counting(contracted.distinct(), is_link)
+        with scratch_scope():
+            roots = trace_roots(hooks)
+            labels, _ = label_passes.store(_contract(labels, "component", roots), F.lit(True))
+            contracted = _contract(_contract(edges, "a", roots), "b", roots)
+            edges, links = edge_passes.store(contracted.distinct(), is_link)
     return labels
 
 

@@ -62,11 +62,34 @@ def _materialise_in(removals: ExitStack | None, rows: DataFrame) -> DataFrame:
 
 def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Like `materialise`, and count in the same pass the rows that meet `condition`."""
+    return _counting(materialise, rows, condition)
+
+
+def _counting(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, condition: Column
+) -> tuple[DataFrame, int]:
     observation = Observation()
-    stored = materialise(rows.observe(observation, F.count_if(condition).alias("rows")))
+    stored = store(rows.observe(observation, F.count_if(condition).alias("rows")))
     return stored, observation.get["rows"]
 
 
+class Passes:
+    """The state of an iteration. Storing a pass removes the files of the one before."""
+
+    def __init__(self) -> None:
+        self._last = ExitStack()
+        if removals := _SCOPE.get():
+            removals.callback(lambda: self._last.close())
+
+    def store(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Like `materialise_counting`. `rows` may derive from the last pass."""
+        with ExitStack() as removals:
+            stored = _counting(partial(_materialise_in, removals), rows, condition)
+            self._last.close()
+            self._last = removals.pop_all()
+        return stored
+
+
 class Staging(NamedTuple):
     """A staging table: its folder and its rows."""
 
@@ -99,23 +122,23 @@ class Inbox:
         self.path = f"{root}/delivered"
         self._waiting = f"{root}/waiting"
         rows.withColumn("_slice", slice_no).write.parquet(self._waiting, partitionBy="_slice")
-        file_system, folder = _resolve(self._spark, self.path)
+        file_system, folder = hadoop_path(self._spark, self.path)
         file_system.mkdirs(folder)
 
     def deliver(self, slice_no: int) -> None:
         """Move one slice into `path`. A slice without rows delivers nothing."""
-        file_system, source = _resolve(self._spark, f"{self._waiting}/_slice={slice_no}")
-        _, target = _resolve(self._spark, f"{self.path}/{slice_no}")
+        file_system, source = hadoop_path(self._spark, f"{self._waiting}/_slice={slice_no}")
+        _, target = hadoop_path(self._spark, f"{self.path}/{slice_no}")
         if file_system.exists(source) and not file_system.rename(source, target):
             raise OSError(f"Could not deliver slice {slice_no} to {self.path}.")
 
 
 def _remove(spark: SparkSession, own_path: str) -> None:
-    file_system, folder = _resolve(spark, own_path)
+    file_system, folder = hadoop_path(spark, own_path)
     file_system.delete(folder, True)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path, so that HDFS and object stores work like local folders."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
