@@ -6,7 +6,7 @@ than once the last request counts, and only a complete chain of pages is used.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -136,6 +136,16 @@ class Extraction:
         requests = self.requests.where(F.col("path_id").isin(IDENTITY_PATH, ACCOUNTS_PATH))
         return Extraction(self.runs, self.sources, requests, responses_to(requests, self.responses))
 
+    def of_runs(self, first: int, last: int) -> "Extraction":
+        """Only the runs with ids from `first` through `last`."""
+        return replace(self, runs=self.runs.where(F.col("run_id").between(first, last)))
+
+    def with_pages(self, pages: DataFrame) -> "Extraction":
+        """The same traffic, for a caller who has worked out its `pages` already."""
+        known = replace(self)
+        known.pages = pages
+        return known
+
     @cached_property
     def pages(self) -> DataFrame:
         """The pages of the complete calls, summarised. They are worked out on first use."""
@@ -236,11 +246,11 @@ class Extraction:
         )
 
     def campaign_pages(self) -> DataFrame:
-        """`(run_id, token_ref, bm_id, body)` for the pages of the accounts that did not fail."""
+        """`(run_id, token_ref, path_id, bm_id, body)`: the pages of accounts that did not fail."""
         pages = lookup(self.pages, self._campaign_calls(), [*_RUN_AND_TOKEN, "path_id"])
         # Bodies compress so well that Spark would take them for small enough to broadcast.
         bodies = self.responses.select("response_id", "body").hint("merge")
-        owned = self._per_manager(pages).select(*_RUN_AND_TOKEN, "bm_id", "response_id")
+        owned = self._per_manager(pages).select(*_RUN_AND_TOKEN, "path_id", "bm_id", "response_id")
         return owned.join(bodies, "response_id").drop("response_id")
 
     def insights(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
 from adloom.functions.binding import once
-from adloom.functions.json_text import members, read_json
+from adloom.functions.json_text import members, read_json, shield_strings, unshield
 from adloom.ingest.extraction import (
     ACCOUNTS_PATH,
     CAMPAIGNS_SUFFIX,
@@ -18,11 +18,13 @@ from adloom.ingest.extraction import (
     Extraction,
     one_run,
 )
-from adloom.ingest.traffic import succeeded
 from adloom.operators.joins import lookup
 from adloom.scratch import materialise
 from adloom.sources.api import ApiClient
 
+_RUN_AND_TOKEN = ["run_id", "token_ref"]
+_CALL = [*_RUN_AND_TOKEN, "path_id"]
+
 
 class Traffic(NamedTuple):
     """Requests and their attempts, in the layout of the traffic log."""
@@ -49,7 +51,8 @@ def extract_live(
     """Fetch the lifetime insights of all campaigns that `sources` (`bm_id, token_ref`) can see.
 
     Each wave of requests is a DataFrame derived from the answers to the one before. Managers that
-    share a token share its calls.
+    share a token share its calls. An account counts only if all its pages arrived, including those
+    on which a campaign's insights go on behind a cursor of their own.
     """
     run = one_run(sources.sparkSession, run_id, started_at)
     tokens = sources.select(F.lit(run_id).cast("bigint").alias("run_id"), "token_ref").distinct()
@@ -59,20 +62,31 @@ def extract_live(
             _requests(client, tokens, F.lit(ACCOUNTS_PATH), "adaccounts", "adaccounts")
         ),
     )
-    accounts = Extraction(run, sources, *traffic).token_accounts()
+    discovery = Extraction(run, sources, *traffic)
     campaign_requests = _requests(
         client,
-        accounts,
+        discovery.token_accounts(),
         F.concat("ad_account_id", F.lit(CAMPAIGNS_SUFFIX)),
         data_key="data",
         fields="insights.date_preset(maximum){" + ",".join(INSIGHT_FIELDS) + "}",
         limit=client.page_size,
     )
-    traffic = traffic.plus(_fetch(client, campaign_requests))
-    extraction = Extraction(run, sources, *traffic)
-    overflow = _fetch(client, _overflow_requests(client, extraction.campaign_pages()))
-    insights = extraction.insights().unionByName(_overflow_insights(overflow, sources))
-    return LiveRun(traffic.plus(overflow), extraction, insights)
+    campaigns = _fetch(client, campaign_requests)
+    traffic = traffic.plus(campaigns)
+    pages = discovery.pages.unionByName(Extraction(run, sources, *campaigns).pages)
+    extraction = Extraction(run, sources, *traffic).with_pages(pages)
+    cursors = materialise(_insight_cursors(extraction.campaign_pages()))
+    if cursors.isEmpty():
+        return LiveRun(traffic, extraction, extraction.insights())
+
+    links = cursors.drop("path_id").distinct()
+    overflow = _fetch(client, _requests(client, links, F.col("inner"), "data", url=F.col("url")))
+    inner_pages = Extraction(run, sources, *overflow).pages.withColumnRenamed("path_id", "inner")
+    continued = lookup(cursors, inner_pages, [*_RUN_AND_TOKEN, "inner"], "left")
+    extraction = extraction.with_pages(materialise(_with_overflow(pages, continued)))
+    usable = lookup(continued, extraction.pages, _CALL, "left_semi")
+    more = _overflow_insights(lookup(usable, sources, ["token_ref"]), overflow.responses)
+    return LiveRun(traffic.plus(overflow), extraction, extraction.insights().unionByName(more))
 
 
 def _requests(
@@ -102,23 +116,38 @@ def _fetch(client: ApiClient, requests: DataFrame) -> Traffic:
     return Traffic(requests, materialise(client.fetch(requests)))
 
 
-def _overflow_requests(client: ApiClient, campaign_pages: DataFrame) -> DataFrame:
-    """Requests for the campaigns whose insights go on behind a cursor of their own."""
+def _insight_cursors(campaign_pages: DataFrame) -> DataFrame:
+    """For each call, the `url`s at which its campaigns' insights go on, and their `inner` paths."""
     campaigns = read_json(F.col("body"), LIST_SHAPE, as_written=False)["data"]
     cursors = F.transform(campaigns, lambda it: F.get_json_object(it, "$.insights.paging.next"))
-    links = campaign_pages.select(
-        "run_id", "token_ref", F.explode(F.filter(cursors, lambda url: url != "")).alias("url")
-    ).distinct()
-    path = F.concat(F.sha1("url"), F.lit("/insights"))
-    return _requests(client, links, path, data_key="data", url=F.col("url"))
+    return (
+        campaign_pages.where(F.col("body").contains('"next"'))
+        .select(*_CALL, F.explode(F.filter(cursors, lambda url: url != "")).alias("url"))
+        .distinct()
+        .withColumn("inner", F.concat(F.sha1("url"), F.lit("/insights")))
+    )
+
+
+def _with_overflow(pages: DataFrame, continued: DataFrame) -> DataFrame:
+    """Drop the calls with a broken inner chain, and count the others' further insights."""
+    by_call = continued.groupBy(*_CALL).agg(
+        F.bool_or(F.isnull("response_id")).alias("broken"),
+        F.sum(F.array_size("listed")).alias("further"),
+    )
+    further = F.zeroifnull(F.when(F.col("step") == 1, F.col("further")))
+    return (
+        lookup(pages, by_call, _CALL, "left")
+        .where("broken IS NOT TRUE")
+        .withColumn("insights", F.zeroifnull("insights") + further)
+        .select(*pages.columns)
+    )
 
 
-def _overflow_insights(traffic: Traffic, sources: DataFrame) -> DataFrame:
-    owners = traffic.requests.join(sources, "token_ref").hint("merge")
-    insights = read_json(F.col("body"), LIST_SHAPE)["data"]
-    pages = lookup(traffic.responses.where(succeeded()), owners, ["request_id"])
+def _overflow_insights(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    bodies = responses.select("response_id", shield_strings(F.col("body")).alias("body"))
     return (
-        pages.withColumn("insight", F.explode(insights))
-        .withColumn("fields", once(members(F.col("insight"), INSIGHT_FIELDS)))
+        pages.join(bodies.hint("merge"), "response_id")
+        .withColumn("insight", F.explode(read_json(F.col("body"), LIST_SHAPE)["data"]))
+        .withColumn("fields", once(members(unshield(F.col("insight")), INSIGHT_FIELDS)))
         .select("run_id", "bm_id", "fields.*")
     )

@@ -11,19 +11,20 @@ import os
 import re
 import sys
 import time
+from collections import Counter
 from collections.abc import Callable, Generator, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http import client
 from itertools import islice
 from typing import Any, NamedTuple
-from urllib.error import HTTPError
 from urllib.parse import parse_qsl, quote, urlencode, urlsplit
-from urllib.request import urlopen
+from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,10 @@ from adloom.sources.inputs import RESPONSE_SCHEMA
 # Ship this module with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The status of an attempt that the client itself refused to make. Its body names the reason.
+NOT_SENT = 0
+
+_BOUND = re.compile(" *[0-9]{1,18} *")
 # A page can weigh megabytes, so few are held before they are handed to Spark.
 _ATTEMPTS_PER_BATCH = 64
 
@@ -44,17 +49,44 @@ class Reply(NamedTuple):
     body: str | None
 
 
-def http_get(url: str, timeout: float) -> Reply:
-    """The default transport."""
-    try:
+class HttpTransport:
+    """The default transport. A task keeps one connection open for all its pages.
+
+    It follows no redirect, which could take a token elsewhere. HTTPS honours the proxy settings.
+    """
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple[str, str], client.HTTPConnection] = {}
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def __call__(self, url: str, timeout: float) -> Reply:
+        parts = urlsplit(url)
+        origin = parts.scheme, parts.netloc
+        kept = self._connections.pop(origin, None)
+        connection = kept or _connect(*origin, timeout)
         try:
-            response = urlopen(url, timeout=timeout)
-        except HTTPError as error_response:
-            response = error_response
-        with response:
-            return Reply(response.status, response.read().decode("utf-8", "replace"))
-    except (OSError, HTTPException):
-        return Reply(None, None)
+            connection.request("GET", parts._replace(scheme="", netloc="", fragment="").geturl())
+            response = connection.getresponse()
+            reply = Reply(response.status, response.read().decode("utf-8", "replace"))
+        except (OSError, client.HTTPException) as error:
+            connection.close()
+            # A server may close an idle connection at any time. That is no failed attempt.
+            was_stale = kept and isinstance(error, ConnectionError)
+            return self(url, timeout) if was_stale else Reply(None, None)
+        self._connections[origin] = connection
+        return reply
+
+
+def _connect(scheme: str, host: str, timeout: float) -> client.HTTPConnection:
+    if scheme != "https":
+        return client.HTTPConnection(host, timeout=timeout)
+    proxy = None if proxy_bypass(host) else getproxies().get("https")
+    connection = client.HTTPSConnection(urlsplit(proxy).netloc if proxy else host, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(host)
+    return connection
 
 
 def token_from_environment(token_ref: str) -> str | None:
@@ -72,8 +104,9 @@ class ApiClient:
 
     base_url: str
     resolve_token: Callable[[str], str | None] = token_from_environment
-    transport: Callable[[str, float], Reply] = http_get
+    transport: Callable[[str, float], Reply] = field(default_factory=HttpTransport)
     parallel_requests: int = 100
+    lanes_per_token: int = 4
     page_size: int = 300
     timeout_seconds: float = 300
     max_attempts: int = 4
@@ -85,6 +118,9 @@ class ApiClient:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Page through `requests` and return every attempt.
 
+        A token's requests run in at most `lanes_per_token` tasks, each of which pauses after every
+        few pages of that token. So the load on a token is bounded, however large the cluster.
+
         A failure ends its own request and no other. Spark repeats the calls whenever it computes
         the result again, so store it before using it twice.
         """
@@ -92,35 +128,52 @@ class ApiClient:
         arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pages_by_token = Counter()
             attempts = (
                 attempt
                 for batch in batches
                 for request in batch.to_pylist()
-                for attempt in self.follow(request)
+                for attempt in self.follow(request, pages_by_token)
             )
             while some := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
+        lane = F.pmod(F.xxhash64("request_id"), F.lit(self.lanes_per_token))
         return (
             requests.select("request_id", "token_ref", "first_url", "paging_key", "params_json")
-            .repartition(self.parallel_requests, "request_id")
+            .repartition(self.parallel_requests, "token_ref", lane)
             .mapInArrow(fetch_partition, schema)
         )
 
-    def follow(self, request: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        """The attempts of one request, until its cursors end, fail or pass its `until`."""
-        token = self.resolve_token(request["token_ref"])
-        parameters = json.loads(request["params_json"])
-        bound = int(parameters.get("until") or 0)
-        url, visited = request["first_url"], set()
-        while token and url and url not in visited and self._is_own(url):
-            if visited and self.pause_every_pages and len(visited) % self.pause_every_pages == 0:
+    def follow(
+        self, request: dict[str, Any], pages_by_token: Counter | None = None
+    ) -> Iterator[dict[str, Any]]:
+        """The attempts of one request, until its cursors end, fail or pass its `until`.
+
+        A page that cannot even be asked for gives one attempt with the status `NOT_SENT`.
+        """
+        pages = Counter() if pages_by_token is None else pages_by_token
+        request_id, url, visited = request["request_id"], request["first_url"], set()
+        if not (token := self.resolve_token(request["token_ref"])):
+            yield _not_sent(request_id, url, "unknown_token")
+            return
+        parameters = _as_object(request["params_json"])
+        if parameters is None or not _BOUND.fullmatch(bound := str(parameters.get("until") or 0)):
+            yield _not_sent(request_id, url, "bad_parameters")
+            return
+        while url and url not in visited:
+            if not self._is_own(url):
+                yield _not_sent(request_id, url, "foreign_link")
+                return
+            if 0 < self.pause_every_pages <= pages[token]:
                 self.sleep(self.pause_seconds)
+                pages[token] = 0
+            pages[token] += 1
             visited.add(url)
-            page = yield from self._attempts(request["request_id"], url, parameters, token)
+            page = yield from self._attempts(request_id, url, parameters, token)
             url, parameters = _next_url(page, request["paging_key"]), {}
             until = re.search(r"until=([0-9]+)", url or "")
-            if until and 0 < bound <= int(until[1]):
+            if until and _BOUND.fullmatch(until[1]) and 0 < int(bound) <= int(until[1]):
                 return
 
     def _is_own(self, url: str) -> bool:
@@ -138,19 +191,11 @@ class ApiClient:
                 self.sleep(self.backoff_seconds * 2 ** (attempt_no - 1))
             began = time.monotonic()
             status, body = self.transport(address, self.timeout_seconds)
-            fetched_at = datetime.now(UTC)
             if body and status != 200:
                 # An error message may quote the token outside any URL.
                 body = body.replace(token, "REDACTED")
-            yield {
-                "response_id": _hash64(request_id, url, attempt_no, fetched_at),
-                "request_id": request_id,
-                "url": re.sub(TOKEN_PATTERN, REDACTED, url),
-                "fetched_at": fetched_at,
-                "status_code": status,
-                "latency_ms": int((time.monotonic() - began) * 1000),
-                "body": body and re.sub(TOKEN_PATTERN, REDACTED, body),
-            }
+            latency_ms = int((time.monotonic() - began) * 1000)
+            yield _attempt(request_id, url, Reply(status, body), attempt_no, latency_ms)
             if status == 200 and (page := _as_object(body)) is not None:
                 return page
             if status not in (None, 200, 429) and status < 500:
@@ -158,6 +203,25 @@ class ApiClient:
         return None
 
 
+def _attempt(
+    request_id: int, url: str, reply: Reply, attempt_no: int = 0, latency_ms: int = 0
+) -> dict[str, Any]:
+    fetched_at = datetime.now(UTC)
+    return {
+        "response_id": _hash64(request_id, url, attempt_no, fetched_at),
+        "request_id": request_id,
+        "url": re.sub(TOKEN_PATTERN, REDACTED, url),
+        "fetched_at": fetched_at,
+        "status_code": reply.status,
+        "latency_ms": latency_ms,
+        "body": reply.body and re.sub(TOKEN_PATTERN, REDACTED, reply.body),
+    }
+
+
+def _not_sent(request_id: int, url: str, code: str) -> dict[str, Any]:
+    return _attempt(request_id, url, Reply(NOT_SENT, json.dumps({"error": {"code": code}})))
+
+
 def _with_parameters(url: str, parameters: dict[str, Any]) -> str:
     parts = urlsplit(url)
     kept = [pair for pair in parse_qsl(parts.query, True) if pair[0] not in parameters]

@@ -3,17 +3,19 @@
 The host, the tokens and the responses are made up for these tests.
 """
 
-import io
+import json
 import sys
 from operator import itemgetter
-from urllib.error import HTTPError
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from adloom.fields import FACT_KEY
 from adloom.ingest.fact_table import LoadAudit, open_fact_table
+from adloom.ingest.live import extract_live
 from adloom.ingest.sync import sync
 from adloom.plans import loading, loading_sql
 from adloom.sources import api
@@ -81,21 +83,56 @@ def test_paging_stops_at_the_time_bound():
     assert len(follow([page("until=100"), page("until=200"), page()], {"until": 200})[0]) == 2
 
 
+def error_codes(attempts):
+    unsent = [it for it in attempts if it["status_code"] == api.NOT_SENT]
+    return [json.loads(it["body"])["error"]["code"] for it in unsent]
+
+
 def test_loops_foreign_hosts_and_unknown_tokens_are_not_followed():
     foreign = Reply(200, compact({"paging": {"next": "https://api.invalid.elsewhere.invalid/x"}}))
     assert len(follow([page("after=1")] * 9)[0]) == 2
-    assert len(follow([foreign, page()])[0]) == 1
-    assert follow([page()], token=None)[0] == []
+    attempts, asked, _ = follow([foreign, page()])
+    assert (error_codes(attempts), len(asked)) == (["foreign_link"], 1)
+    attempts, asked, _ = follow([page()], token=None)
+    assert (error_codes(attempts), asked) == (["unknown_token"], [])
+
+
+def requests_with(spark, parameters):
+    shared = {"token_ref": "t", "first_url": f"{BASE}/x"}
+    listed = [shared | {"request_id": n, "params_json": it} for n, it in enumerate(parameters)]
+    return frame(spark, "api_requests", listed)
+
+
+def test_a_bad_request_becomes_an_error_row_and_spares_the_others(spark):
+    client = ApiClient(BASE, lambda _: "fake-token", lambda *_: page(), parallel_requests=1)
+    found = client.fetch(requests_with(spark, ["{", "[]", '{"until":"soon"}', "{}"])).collect()
+    assert error_codes(found) == ["bad_parameters"] * 3
+    assert [it.request_id for it in found if it.status_code == 200] == [3]
 
 
-def test_http_errors_and_timeouts_become_replies(monkeypatch):
-    failures = [HTTPError(BASE, 429, "Too many", {}, io.BytesIO(b"slow down")), TimeoutError()]
+def test_a_token_is_paced_across_its_requests_in_a_few_lanes(spark):
+    pauses = spark.sparkContext.accumulator(0)
+    options = {"parallel_requests": 8, "lanes_per_token": 2, "sleep": lambda _: pauses.add(1)}
+    client = ApiClient(BASE, lambda _: "fake-token", lambda *_: page(), **options)
+    found = client.fetch(requests_with(spark, ["{}"] * 60))
+    lanes = rows(found.groupBy(F.spark_partition_id()).count())
+    assert len(lanes) <= 2
+    assert pauses.value == sum((pages - 1) // 5 for _, pages in lanes) >= 10
 
-    def fail(url, timeout):
-        raise failures.pop(0)
 
-    monkeypatch.setattr(api, "urlopen", fail)
-    assert [api.http_get(BASE, 1), api.http_get(BASE, 1)] == [(429, "slow down"), (None, None)]
+def test_one_connection_serves_all_pages_until_it_breaks(monkeypatch):
+    def response(status, body):
+        return Mock(status=status, read=lambda: body)
+
+    outcomes = [response(200, b"{}"), response(429, b"slow down"), ConnectionResetError()]
+    outcomes += [response(200, b"[]"), TimeoutError()]
+    connection = Mock(getresponse=Mock(side_effect=outcomes))
+    monkeypatch.setattr(api.client, "HTTPSConnection", connect := Mock(return_value=connection))
+    transport = api.HttpTransport()
+    replies = [transport(f"{BASE}/x?a=1", 1) for _ in range(4)]
+    assert replies == [(200, "{}"), (429, "slow down"), (200, "[]"), (None, None)]
+    assert connect.call_count == 2
+    connection.request.assert_called_with("GET", "/v1/x?a=1")
 
 
 def test_tokens_come_from_the_environment(monkeypatch):
@@ -153,6 +190,25 @@ def test_a_sync_extracts_lands_and_loads(spark, warehouse, tmp_path, leftovers):
         assert "fake-" not in str(rows(warehouse.table(log).read()))
 
 
+@pytest.mark.parametrize(
+    ("last_page", "counts", "status"),
+    [(Reply(403, "{}"), (1, 0), "no_campaigns"), (page(data=[{}]), (0, 5), "delivered")],
+)
+def test_an_account_counts_only_if_its_inner_chains_end(spark, last_page, counts, status):
+    def longer_api(url, timeout):
+        if "after=insights" in url:
+            return page("after=last", data=[{"campaign_id": "a"}])
+        return last_page if "after=last" in url else small_api(url, timeout)
+
+    client = ApiClient(BASE, lambda _: "fake-token", longer_api, parallel_requests=2)
+    sources = frame(spark, "bm_id string, token_ref string", [("m1", "good")])
+    _, extraction, insights = extract_live(client, sources, 1, at("2024-02-01"))
+    of_account = extraction.counts().where("ad_account_id = 'act_2'")
+    assert rows(of_account, "failed_accounts", "insights") == [counts]
+    assert insights.count() == counts[1]
+    assert rows(extraction.source_statuses(), "status") == [(status,)]
+
+
 def test_a_run_that_is_turned_off_makes_no_calls(spark, warehouse, tmp_path):
     client = ApiClient(BASE, lambda _: "fake-token", small_api)
     sources = frame(spark, "bm_id string, token_ref string", [("m1", "good")])
