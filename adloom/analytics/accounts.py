@@ -7,12 +7,34 @@ from adloom.analytics.campaigns import click_rate, cost_per_mille
 from adloom.analytics.snapshots import increments, latest_snapshots
 from adloom.fields import MEASURES
 from adloom.functions.numbers import amount_total, if_positive, measure_totals, ratio
-from adloom.ingest.entities import versions
+from adloom.ingest.entities import dimension_of, versions
+from adloom.ingest.fact_table import read_facts
 from adloom.operators.joins import lookup
+from adloom.sources.warehouse import Warehouse
 
 ACCOUNT = ("account_id", "account_currency")
 
 
+def account_overview(warehouse: Warehouse) -> DataFrame:
+    """Each account's name, campaigns and lifetime totals, from the warehouse's tables alone."""
+    statuses = dimension_of(warehouse, "campaign").read().selectExpr("id AS campaign_id", "status")
+    names = dimension_of(warehouse, "account").read().selectExpr("id", "name AS account_name")
+    figures = ["campaigns", "active_campaigns", "latest_day", *MEASURES]
+    return (
+        latest_snapshots(read_facts(warehouse), *ACCOUNT, *MEASURES)
+        .join(statuses, "campaign_id", "left")
+        .groupBy(*ACCOUNT)
+        .agg(
+            F.count("*").alias("campaigns"),
+            F.count_if(F.col("status") == "ACTIVE").alias("active_campaigns"),
+            F.max("snapshot_day").alias("latest_day"),
+            *measure_totals(),
+        )
+        .join(names, F.col("id") == F.concat(F.lit("act_"), "account_id"), "left")
+        .select(*ACCOUNT, "account_name", *figures, click_rate(), cost_per_mille())
+    )
+
+
 def rolling_week(metrics: DataFrame) -> DataFrame:
     """Each account's spend per day, with its totals over that day and the six days before."""
     week = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("snapshot_day")).rangeBetween(-6, 0)

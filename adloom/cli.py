@@ -8,8 +8,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from adloom.ingest.fact_table import open_fact_table
-from adloom.ingest.sync import load_newest, sync
+from adloom.ingest.deliveries import load_newest
+from adloom.ingest.sync import sync
 from adloom.plans import (
     corrections,
     entities,
@@ -85,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="such as '30 minutes'; without it, catch up and stop")
     for loader in (syncing, loading_newest, following):
         loader.add_argument("--database", required=True)
+        loader.add_argument("--table-format", default=Warehouse.format, help="for new tables")
+    querying = command("sql", _sql)
+    querying.add_argument("statement")
+    querying.add_argument("--database", required=True)
 
     names = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -117,31 +121,41 @@ def _sync(
     conf: str | None,
     prefixes: list[str],
     database: str,
+    table_format: str,
 ) -> None:
     """Extract from the API into the first landing prefix, then load the newest deliveries."""
     spark, now = build_session(), datetime.now(UTC)
     client = ApiClient(api.rstrip("/"), parallel_requests=parallel_requests)
     sources = roster_sources(read_roster_sheet(spark, roster))
     run_id = int(f"{now:%Y%m%d%H%M%S}")
-    print(sync(Warehouse.open(spark, database), client, sources, prefixes, run_id, now, conf))
+    warehouse = Warehouse.open(spark, database, format=table_format)
+    print(sync(warehouse, client, sources, prefixes, run_id, now, conf))
 
 
-def _load(prefixes: list[str], database: str) -> None:
+def _load(prefixes: list[str], database: str, table_format: str) -> None:
     """Merge each manager's newest landed delivery into the fact table."""
-    print(load_newest(Warehouse.open(build_session(), database), prefixes, datetime.now(UTC)))
+    warehouse = Warehouse.open(build_session(), database, format=table_format)
+    print(load_newest(warehouse, prefixes, datetime.now(UTC)))
 
 
-def _follow(prefix: str, checkpoint: str, every: str | None, database: str) -> None:
+def _follow(
+    prefix: str, checkpoint: str, every: str | None, database: str, table_format: str
+) -> None:
     """Merge every file that lands into the fact table, as a stream."""
     spark = build_session()
-    fact = open_fact_table(Warehouse.open(spark, database))
-    job = refresh_fact(stream_lines(spark, prefix), fact)
+    warehouse = Warehouse.open(spark, database, format=table_format)
+    job = refresh_fact(stream_lines(spark, prefix), warehouse)
     if every:
         run_on_schedule(job, checkpoint, every).awaitTermination()
     else:
         run_available(job, checkpoint)
 
 
+def _sql(statement: str, database: str) -> None:
+    """Run a statement over the loaded tables, and show its first rows."""
+    Warehouse(build_session(), database).sql(statement).show()
+
+
 def _run(
     job: Callable[..., DataFrame],
     data_dir: str,

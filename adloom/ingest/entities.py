@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.fields import ACCOUNT_FIELDS, CAMPAIGN_FIELDS
 from adloom.functions.binding import once
 from adloom.functions.json_text import member_map, members
 from adloom.operators.graphs import connected_components, trace_roots
@@ -16,9 +17,12 @@ from adloom.operators.joins import lookup
 from adloom.operators.picking import last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
 from adloom.scratch import materialise, staged
-from adloom.sources.warehouse import Table
+from adloom.sources.versioned import VERSION, VersionedTable
+from adloom.sources.warehouse import Table, Warehouse
 
 VERSION_ORDER = ("fetched_at", "payload_id")
+ENTITY_FIELDS = {"account": ACCOUNT_FIELDS, "campaign": CAMPAIGN_FIELDS}
+FETCH_COLUMNS = ("bm_id", "fetched_at")
 SETTINGS = ("name", "status", "daily_budget", "lifetime_budget")
 
 
@@ -38,7 +42,7 @@ def current_versions(payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def load_dimension(
-    dimension: Table,
+    dimension: VersionedTable,
     rejects: Table,
     payloads: DataFrame,
     fields: Sequence[str],
@@ -63,13 +67,26 @@ def load_dimension(
             *(F.expr(f"members['{name}'] AS {name}") for name in fields if name not in overrides),
             *(value.alias(name) for name, value in overrides.items()),
             F.map_filter(found, lambda name, _: ~name.isin(*fields)).alias("extras"),
-            F.struct(*VERSION_ORDER).alias("version"),
+            F.struct(*VERSION_ORDER).alias(VERSION),
         )
         dimension.create(batch.schema)
-        dimension.rewrite(
-            dimension.partitions_of(batch),
-            lambda stored: last_per_key(stored.unionByName(batch), ["id"], ["version"]),
-        )
+        dimension.put(batch)
+
+
+def dimension_of(warehouse: Warehouse, entity: str) -> VersionedTable:
+    """The warehouse's dimension of the `entity`, which is `account` or `campaign`."""
+    return VersionedTable(warehouse, f"{entity}_dimension", ["id"])
+
+
+def load_entities(warehouse: Warehouse, entity: str, payloads: DataFrame) -> None:
+    """Load payloads into `dimension_of` the entity, with the manager and time of their fetch."""
+    load_dimension(
+        dimension_of(warehouse, entity),
+        warehouse.table(f"rejected_{entity}_payloads"),
+        payloads,
+        ENTITY_FIELDS[entity],
+        {name: F.col(name) for name in FETCH_COLUMNS},
+    )
 
 
 def with_extra_keys(dimension: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ the table partitioned by date, each run would touch all partitions and rewrite a
 partitioned by `shelf` instead. The `open` shelf holds each campaign's last `OPEN_DAYS` days and
 whatever was loaded lately. Other rows are *settled* on the shelf of the week they stop in.
 
-So the open shelf alone tells which weeks a batch could match, and mostly that is none. Apart
-from the file footers that its audit counts, a load reads and writes in proportion to the
-campaigns, not to their history.
+So the open shelf alone tells which weeks a batch could match, and mostly that is none. A merge
+reads, writes and checks in proportion to the campaigns, not to their history.
+
+A row that came from a landed line also keeps that line's `source_age`, and an older line never
+replaces it. So files may be loaded in any order, or twice.
 """
 
 from typing import NamedTuple
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
 from adloom.functions.times import day_of
-from adloom.ingest.records import has_key
+from adloom.ingest.records import SOURCE_AGE, has_key
 from adloom.operators.joins import lookup
 from adloom.operators.merge import merge_rows
 from adloom.scratch import staged
@@ -27,6 +29,8 @@ FACT_TABLE = "campaign_metrics"
 SHELF = "shelf"
 OPEN = "open"
 OPEN_DAYS = 3
+# The repeats of one key compress so well that a single file split can hold millions.
+_HOT_KEY_ROWS = 10_000
 
 
 class AuditError(RuntimeError):
@@ -44,73 +48,115 @@ class LoadAudit(NamedTuple):
 
 
 class LoadPlan(NamedTuple):
-    """What a load rewrites, what it keeps of a matched row, and the counts it must lead to."""
+    """The shelves that a load rewrites, how many rows they hold, and what the batch does there."""
 
     shelves: list[str]
-    protected: list[str]
-    audit: LoadAudit
+    shelved_rows: int
+    staged_rows: int
+    matched_rows: int
+    has_hot_key: bool
+
+    def audit(self, rows_before: int) -> LoadAudit:
+        """The load's counts for a table, or a part of one, that held `rows_before`."""
+        inserted = self.staged_rows - self.matched_rows
+        return LoadAudit(
+            rows_before, self.staged_rows, inserted, self.matched_rows, rows_before + inserted
+        )
 
 
 def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> Table:
     """The warehouse's fact table. A missing one is created, empty or as a copy of `history`."""
     fact = warehouse.table(FACT_TABLE, by_value(SHELF))
     if history is None:
-        fact.create(FACT_SCHEMA.toNullable().add(SHELF, "string"))
+        fact.create(FACT_SCHEMA.toNullable().add(SOURCE_AGE, "string").add(SHELF, "string"))
     elif not fact.exists():
-        fact.replace(_shelved(history, history))
+        fact.replace(_shelved(history.withColumn(SOURCE_AGE, F.lit(None).cast("string")), history))
     return fact
 
 
+def read_facts(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's fact rows, without the columns that only loads need."""
+    return warehouse.table(FACT_TABLE).read().drop(SHELF, SOURCE_AGE)
+
+
 def plan_load(fact: Table, batch: DataFrame) -> LoadPlan:
     """Work out from the keys alone what merging the staged `batch` will do."""
     batch_sizes = dict(_shelved(batch, _open_rows(fact)).groupBy(SHELF).count().collect())
-    matches = (
+    touched = (
         fact.read_partitions([OPEN, *batch_sizes])
-        .select(SHELF, *FACT_KEY)
-        .distinct()
+        .groupBy(SHELF, *FACT_KEY)
+        .count()
         .join(batch.select(*FACT_KEY, F.lit(True).alias("hit")), list(FACT_KEY), "left")
         .groupBy(SHELF)
-        .agg(F.count("*").alias("stored"), F.count("hit").alias("matched"))
-        .where("matched > 0")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.max("count").alias("hottest"),
+            F.count("hit").alias("matched"),
+        )
+        .where((F.col("matched") > 0) | (F.col(SHELF) == OPEN))
         .collect()
     )
-    # Restated rows move to the open shelf, as the next run will restate them again. They stay if
-    # that would empty a shelf, which a rewrite cannot do.
-    would_empty = any(it.matched == it.stored and it.shelf != OPEN for it in matches)
-    before, size = fact.read().count(), sum(batch_sizes.values())
-    matched = sum(it.matched for it in matches)
     return LoadPlan(
-        sorted({OPEN, *(it.shelf for it in matches)}),
-        [FIRST_LOADED, SHELF] if would_empty else [FIRST_LOADED],
-        LoadAudit(before, size, size - matched, matched, before + size - matched),
+        sorted({OPEN, *(it.shelf for it in touched)}),
+        sum(it.rows for it in touched),
+        sum(batch_sizes.values()),
+        sum(it.matched for it in touched),
+        any(it.hottest > _HOT_KEY_ROWS for it in touched),
     )
 
 
 def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
-    """Merge the staged `batch` and check the result. Doing so again changes nothing."""
-    if plan.audit.staged_rows:
-        rows = batch.withColumn(SHELF, F.lit(OPEN))
-        fact.rewrite(plan.shelves, lambda old: merge_rows(old, rows, FACT_KEY, plan.protected))
-    found = fact.read().count()
-    if found != plan.audit.rows_after:
-        raise AuditError(f"{fact.name} holds {found} rows after a load with {plan.audit}.")
+    """Merge the staged `batch`, and check the rows of the shelves that this rewrote.
+
+    Restated rows move to the open shelf, as the next run will restate them again.
+    """
+    if not plan.staged_rows:
+        return
+    rows = batch.withColumn(SHELF, F.lit(OPEN)).to(fact.schema())
+
+    def merge(stored: DataFrame) -> DataFrame:
+        if plan.has_hot_key:
+            stored = stored.repartition(int(fact.spark.conf.get("spark.sql.shuffle.partitions")))
+        return merge_rows(
+            stored, rows, FACT_KEY, [FIRST_LOADED], lambda new: new[SOURCE_AGE] > F.col(SOURCE_AGE)
+        )
+
+    fact.rewrite(plan.shelves, merge)
+    found = fact.read_partitions(plan.shelves).count()
+    if found != plan.audit(plan.shelved_rows).rows_after:
+        raise AuditError(f"{fact.name} holds {found} rows on the shelves of {plan}.")
+
+
+def merge_batch(fact: Table, batch: DataFrame) -> LoadPlan:
+    """Merge staged fact rows with unique keys. Matched rows keep their first load time."""
+    plan = plan_load(fact, batch)
+    apply_load(fact, batch, plan)
+    settle(fact, plan.matched_rows)
+    return plan
 
 
 def load_batch(fact: Table, batch: DataFrame) -> LoadAudit:
-    """Stage fact rows with unique keys and merge them. Matched rows keep their first load time."""
+    """Stage and merge `batch`. The table's size is taken once, from its files' footers."""
+    rows_before = count_rows(fact)
     with staged(batch) as staging:
-        plan = plan_load(fact, staging.rows)
-        apply_load(fact, staging.rows, plan)
-    settle(fact)
-    return plan.audit
+        return merge_batch(fact, staging.rows).audit(rows_before)
+
+
+def count_rows(fact: Table) -> int:
+    """The table's size, once an interrupted rewrite is finished."""
+    fact.recover()
+    return fact.read().count()
+
 
+def settle(fact: Table, restated: int = 0) -> None:
+    """Move the rows that have aged off the open shelf, once they make up most of it.
 
-def settle(fact: Table) -> None:
-    """Move the rows that have aged off the open shelf, once they make up most of it."""
+    Rows that the last load `restated` would only come back, so that many do not count as aged.
+    """
     is_open, open_rows = F.col(SHELF) == OPEN, _open_rows(fact)
     reshelved = _shelved(open_rows, open_rows)
     sizes = dict(reshelved.groupBy(SHELF).count().collect())
-    if 0 < 2 * sizes.get(OPEN, 0) < sum(sizes.values()):
+    if 0 < 2 * sizes.get(OPEN, 0) < sum(sizes.values()) - restated:
         fact.rewrite(list(sizes), lambda stored: stored.where(~is_open).unionByName(reshelved))
 
 

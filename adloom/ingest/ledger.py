@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adloom.fields import FACT_KEY, INSIGHT_FIELDS
-from adloom.ingest.fact_table import LoadAudit, apply_load, plan_load, settle
+from adloom.ingest.fact_table import LoadAudit, apply_load, count_rows, plan_load, settle
 from adloom.ingest.records import has_key, parse_lines, record_age, stamp
 from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key
@@ -51,19 +51,22 @@ def load_pending_runs(
     with staged(_newest_per_run(backlog, lines), "run_id") as staging:
         rejects = staging.rows.where(~has_key()).groupBy("run_id").sum("line_count")
         rejected = dict(rejects.collect())
+        size = count_rows(fact)
         for load in pending:
             records = staging.rows.where((F.col("run_id") == load.run_id) & has_key())
             batch = stamp(records, F.timestamp_micros(F.lit(load.started_micros)))
             plan = plan_load(fact, batch)
             run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
+            audit = plan.audit(size)
             if load.audit:
-                plan = plan._replace(audit=_resumed(LoadAudit(*load.audit), plan.audit))
+                audit = _resumed(LoadAudit(*load.audit), audit)
             else:
-                _enter(ledger, *run, *plan.audit, "started")
+                _enter(ledger, *run, *audit, "started")
             apply_load(fact, batch, plan)
             after_merge(load.run_id)
-            _enter(ledger, *run, *plan.audit, "finished")
-    settle(fact)
+            _enter(ledger, *run, *audit, "finished")
+            size = audit.rows_after
+    settle(fact, plan.matched_rows)
 
 
 def _resumed(started: LoadAudit, now: LoadAudit) -> LoadAudit:

@@ -19,6 +19,8 @@ from adloom.operators.joins import lookup
 from adloom.operators.picking import first_per_key
 from adloom.scratch import materialise
 
+SOURCE_AGE = "source_age"
+
 
 def file_age() -> list[Column]:
     """An order in which the newest file comes first."""
@@ -30,6 +32,15 @@ def record_age() -> list[Column]:
     return [*file_age(), -F.col("line_no")]
 
 
+def source_age() -> Column:
+    """`record_age` as one text, which sorts in the same order and can be stored with a row."""
+    time_left = F.lit(2**62) - F.unix_micros("updated_at")
+    lines_left = F.expr(f"1{'0' * 34}BD - line_no")
+    return F.concat_ws(
+        "\0", F.lpad(time_left, 20, "0"), "file_path", F.lpad(lines_left, 36, "0")
+    ).alias(SOURCE_AGE)
+
+
 def has_key() -> Column:
     """Whether no part of a row's fact key is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEY))
@@ -40,13 +51,6 @@ def newest_files(files: DataFrame, per: Sequence[str] = ("prefix", "bm_id")) ->
     return first_per_key(files, per, file_age(), older_files=F.count("*") - 1)
 
 
-def newest_deliveries(listing: DataFrame, per: Sequence[str] = ("prefix", "bm_id")) -> DataFrame:
-    """From a listing of the landing zone, all files of each group's newest delivery."""
-    order = [-F.unix_micros("updated_at"), "delivery"]
-    newest = first_per_key(listing, per, order, ["delivery"])
-    return lookup(listing, newest.select("delivery"), ["delivery"], "left_semi")
-
-
 def parse_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add the key, `fields` and `is_object` to the non-blank lines. Time fields become instants."""
     names = list(dict.fromkeys([*FACT_KEY, *fields]))
@@ -74,29 +78,34 @@ def with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(rows, files.select("file_id", "file_path", "updated_at"), ["file_id"])
 
 
-def newest_records(lines: DataFrame, age: Sequence[Column] | None = None) -> DataFrame:
-    """The insight fields of each key's record of least `age`, by default `record_age`."""
+def newest_records(lines: DataFrame) -> DataFrame:
+    """The insight fields of each key's newest record."""
     records = read_records(lines, INSIGHT_FIELDS)
-    newest = first_per_key(records, FACT_KEY, age or record_age(), INSIGHT_FIELDS)
+    newest = first_per_key(records, FACT_KEY, record_age(), INSIGHT_FIELDS)
     return newest.selectExpr(*INSIGHT_FIELDS)
 
 
 def stamp(records: DataFrame, loaded_at: datetime | Column) -> DataFrame:
-    """Turn records into rows of the fact table."""
-    return records.withColumn(FIRST_LOADED, F.lit(loaded_at)).to(FACT_SCHEMA)
+    """Turn records into rows of the fact table, which keep their `source_age` if they have one."""
+    schema = FACT_SCHEMA.toNullable().add(SOURCE_AGE, "string")
+    return records.withColumn(FIRST_LOADED, F.lit(loaded_at)).to(schema)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor records, each with the first `reason` that applies."""
-    reason = (
+def reject_reason() -> Column:
+    """Why a line, parsed with its `data_status`, is no record: the first reason that applies."""
+    return (
         F.when(~F.col("is_object"), "malformed")
         .when(F.col("data_status") == "EMPTY", "empty_marker")
         .when(F.col("campaign_id").isNull(), "no_campaign")
         .when(F.col("date_start").isNull(), "bad_date_start")
         .otherwise("bad_date_stop")
     )
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor records, each with its `reason`."""
     rejects = parse_lines(lines, ["data_status"]).where(~has_key())
-    return rejects.select(*lines.columns, reason.alias("reason"))
+    return rejects.select(*lines.columns, reject_reason().alias("reason"))
 
 
 def quarantine(lines: DataFrame, files: DataFrame) -> DataFrame:

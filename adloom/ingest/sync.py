@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.ingest import records
+from adloom.ingest.deliveries import load_newest
 from adloom.ingest.extraction import Extraction, enabled_runs, one_run
-from adloom.ingest.fact_table import LoadAudit, load_batch, open_fact_table
+from adloom.ingest.fact_table import LoadAudit
+from adloom.ingest.line_loads import load_lines
 from adloom.ingest.live import extract_live
 from adloom.operators.joins import lookup
 from adloom.scratch import scratch_scope
@@ -44,38 +45,25 @@ def sync(
     return load_newest(warehouse, prefixes, started_at)
 
 
-def load_newest(warehouse: Warehouse, prefixes: Sequence[str], loaded_at: datetime) -> LoadAudit:
-    """Merge each manager's newest delivery under each prefix into the fact table."""
-    listing = landing.list_files(warehouse.spark, prefixes)
-    lines = landing.read_lines(records.newest_deliveries(listing))
-    return _load(warehouse, lines, records.record_age(), loaded_at)
-
-
 def rebuild(
     warehouse: Warehouse, extraction: Extraction, prefix: str, loaded_at: datetime
 ) -> LoadAudit:
     """Land all runs of a traffic log again and load them, without calling the API."""
     _land(warehouse, extraction, extraction.insights(), prefix)
-    lines = landing.read_lines(landing.list_files(warehouse.spark, [prefix]))
+    lines = landing.read_lines(warehouse.spark, [prefix])
+    lines = lines.withColumn("run_id", landing.run_of_file())
     # The files were all written just now, so the runs' times say which line is newer. Within a run
     # its text decides, which unlike its place in the files is the same every time.
-    lines = lines.withColumns({"run_id": landing.run_of_file(), "digest": F.xxhash64("line_text")})
-    age = [-F.unix_micros("started_at"), F.col("digest")]
-    return _load(warehouse, lookup(lines, extraction.runs, ["run_id"]), age, loaded_at)
+    as_first_landed = {
+        "updated_at": F.col("started_at"),
+        "file_path": F.substring_index("file_path", "/part-", 1),
+        "line_no": F.xxhash64("line_text"),
+    }
+    dated = lookup(lines, extraction.runs, ["run_id"]).withColumns(as_first_landed)
+    return load_lines(warehouse, dated, loaded_at)
 
 
 def _land(warehouse: Warehouse, extraction: Extraction, insights: DataFrame, prefix: str) -> None:
     """Land `insights` under `prefix`, and record which sources of `extraction` had none to give."""
     landing.land_insights(insights, prefix)
     warehouse.table("source_status", _BY_RUN).overwrite_partitions(extraction.empty_markers())
-
-
-def _load(
-    warehouse: Warehouse, lines: DataFrame, age: Sequence[Column], loaded_at: datetime
-) -> LoadAudit:
-    """Merge the records among `lines`. The other lines replace the table `rejected_lines`."""
-    warehouse.table("rejected_lines").replace(
-        records.rejected_lines(lines).select("file_path", "reason", "line_text")
-    )
-    batch = records.stamp(records.newest_records(lines, age), loaded_at)
-    return load_batch(open_fact_table(warehouse), batch)

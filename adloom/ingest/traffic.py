@@ -104,25 +104,29 @@ def chain_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def pages_until_bound(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The pages of the requests with an `until` parameter, up to the one that links beyond it."""
-    bound = if_positive(read_count(F.col("params.until")))
-    bounded = (
-        requests.withColumn("params", once(members(F.col("params_json"), ["until"])))
-        .select("request_id", "first_url", "paging_key", bound.alias("bound"))
-        .where(F.col("bound").isNotNull())
-    )
+def with_bounds(requests: DataFrame) -> DataFrame:
+    """Add `bound`: the request's `until` parameter, if that is a count above zero."""
+    parsed = requests.withColumn("params", once(members(F.col("params_json"), ["until"])))
+    return parsed.withColumn("bound", if_positive(read_count(F.col("params.until")))).drop("params")
+
+
+def walk_to_bounds(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The chains of requests `with_bounds`. Each stops at the page that links beyond its bound."""
+    starts = requests.select("request_id", "first_url", "paging_key", "bound")
     digits = F.regexp_extract("next_node", r"until=(\d+)", 1)
     links = (
-        page_links(bounded, responses_to(bounded, responses))
+        page_links(starts, responses_to(starts, responses))
         .withColumn("next_until", F.when(F.length(digits) <= 18, digits.try_cast("bigint")))
         .withColumn("hit_bound", F.coalesce(F.col("next_until") >= F.col("bound"), F.lit(False)))
         .withColumn("next_node", F.when(~F.col("hit_bound"), F.col("next_node")))
     )
-    return (
-        walk_chains(links, "request_id")
-        .where(F.col("outcome") == COMPLETE)
-        .selectExpr("request_id", "int(step) AS page_no", "response_id", "next_until", "hit_bound")
+    return walk_chains(links, "request_id").where(F.col("outcome") == COMPLETE)
+
+
+def pages_until_bound(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The pages of the requests with an `until` parameter, up to the one that links beyond it."""
+    return walk_to_bounds(with_bounds(requests).where("bound IS NOT NULL"), responses).selectExpr(
+        "request_id", "int(step) AS page_no", "response_id", "next_until", "hit_bound"
     )
 
 

@@ -12,28 +12,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Null matches null. Adaptive execution broadcasts `table` if it turns out small, and otherwise
     splits each hot key of `rows` over as many tasks as its size needs. It refuses to split a
     plain equi-join that shares its shuffle with an aggregation on the same keys, before or after.
-    A null-safe join is planned on derived keys, shares no shuffle, and so is always split.
+    A null-safe join is planned on derived keys, shares no shuffle, and so can be split.
+
+    A key is split along the tasks that produced its rows. So no task of the join gets more of it
+    than one task before the join already had; to go below that, repartition `rows` first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def lookup_in_stream(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    max_broadcast_rows: int = 200_000,
-    salts: int = 32,
-) -> DataFrame:
-    """Join a stream to a narrow static `table`, where adaptive execution is not there to help.
-
-    The table is counted, and broadcast if it is small. Otherwise it is repeated for each of
-    `salts` parts, over which the rows of every key are spread by their `identity` columns.
-    """
-    if table.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")

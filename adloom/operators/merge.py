@@ -1,8 +1,8 @@
 """The rows that SQL's `MERGE` would leave, computed with joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,23 +19,34 @@ def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def merge_rows(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], protected: Sequence[str] = ()
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    protected: Sequence[str] = (),
+    unless: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Update the rows of `target` that `batch` matches, and insert the rest of `batch`.
 
     An update takes every column that the batch supplies, nulls included, except the `protected`
     ones. An insert takes those too, and is null in the columns that the batch lacks. A key with a
-    null never matches. A key repeated in the target is updated in each of its rows.
+    null never matches. A key repeated in the target is updated in each of its rows. `unless` gets
+    the batch's row as a struct, sees the target's columns, and is true where these are to stay.
 
-    A full outer join could neither be broadcast nor split at a hot key. These three joins can,
-    and the one that carries the bulk of the target needs only the batch's keys.
+    A full outer join could neither be broadcast nor split at a hot key. A left join can, and the
+    inserts need only the target's keys, so its other columns are read once.
     """
     if not keys:
         raise ValueError("A merge needs at least one key column.")
     keys = list(keys)
     updates = [name for name in batch.columns if name not in {*keys, *protected}]
-    untouched = target.join(batch.select(*keys), keys, "left_anti")
-    updated = target.drop(*updates).join(batch.drop(*set(protected) - set(keys)), keys)
+    packed = F.expr(f"struct({', '.join(f'`{name}`' for name in updates or keys)}) AS _update")
+    matched = target.join(batch.select(*keys, packed), keys, "left")
+    applies = F.isnotnull("_update")
+    if unless:
+        applies &= ~unless(F.col("_update")).eqNullSafe(True)
+    choices = {name: f"if(_applies, _update.`{name}`, `{name}`) AS `{name}`" for name in updates}
+    kept = matched.withColumn("_applies", applies).selectExpr(
+        *(choices.get(name, f"`{name}`") for name in target.columns)
+    )
     inserted = batch.join(target.select(*keys).distinct(), keys, "left_anti")
-    merged = untouched.unionByName(updated).unionByName(inserted, allowMissingColumns=True)
-    return merged.to(target.schema.toNullable())
+    return kept.unionByName(inserted, allowMissingColumns=True).to(target.schema.toNullable())

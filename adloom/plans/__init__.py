@@ -2,7 +2,8 @@
 
 A job reads the input tables in `data_dir` and hands them to the rest of the library. A job that
 stores something takes a `database` or a `path`; without one it writes to a new place in the
-session's checkpoint folder. Its result is then read back from what it stored.
+session's checkpoint folder. Its result is then read back from what it stored. A job that reports
+on the fact table takes `source`, a database that loads have filled, to read that table from.
 
 Beside each module of jobs, a `_sql` module states the same results in DuckDB's SQL, which the
 tests compare the jobs with.

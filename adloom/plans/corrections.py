@@ -5,13 +5,11 @@ from pyspark.sql.types import StructType
 
 from adloom.fields import FACT_KEY, FIRST_LOADED, MEASURES
 from adloom.ingest import patches
-from adloom.ingest.records import has_key
-from adloom.operators.conform import coerce, normalise
-from adloom.operators.merge import merge_rows
+from adloom.ingest.repair import BY_START_MONTH
+from adloom.operators.conform import normalise
 from adloom.operators.picking import last_per_key
-from adloom.scratch import materialise
 from adloom.sources.inputs import read_input
-from adloom.sources.loads import append_batch, truncate_and_load
+from adloom.sources.loads import append_batch, truncate_and_load, upsert
 from adloom.sources.warehouse import Warehouse
 
 _TYPED_SCHEMA = (
@@ -58,10 +56,18 @@ def upsert_into_new_monthly_table(
     )
 
 
-def corrected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table with each key's last correction of its totals applied; no table changes."""
-    metrics = read_input(spark, data_dir, "campaign_metrics")
-    typed = coerce(read_input(spark, data_dir, "metric_patches"), metrics.schema).where(has_key())
-    last = last_per_key(typed, FACT_KEY, patches.PATCH_ORDER, [*MEASURES, "received_at"])
-    batch = materialise(last.withColumnRenamed("received_at", FIRST_LOADED))
-    return merge_rows(metrics, batch, FACT_KEY, protected=[FIRST_LOADED])
+def corrected_metrics(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Upsert each key's last correction, whole, into a monthly copy of the fact table.
+
+    Columns that corrections lack keep their values, and so does a row's first load time; a new key
+    takes the time at which its correction was received. Corrections without a key are set aside.
+    """
+    warehouse = Warehouse.open(spark, database)
+    table = warehouse.table("corrected_metrics", BY_START_MONTH)
+    if not table.exists():
+        table.replace(read_input(spark, data_dir, "campaign_metrics"))
+    received = read_input(spark, data_dir, "metric_patches")
+    usable = patches.screen(received, table.schema(), warehouse.table("rejected_corrections"))
+    last = last_per_key(usable, FACT_KEY, patches.PATCH_ORDER)
+    upsert(table, last.withColumnRenamed("received_at", FIRST_LOADED), FACT_KEY, [FIRST_LOADED])
+    return BY_START_MONTH.drop_from(table.read())

@@ -57,7 +57,7 @@ FROM typed WHERE {HAS_KEY} GROUP BY {KEY}
 
 
 def _corrected(name: str) -> str:
-    if name in MEASURES:
+    if name in (*MEASURES, "account_id", "campaign_name", "frequency", "actions"):
         return f"if(p.patch_id IS NULL, t.{name}, p.{name}) AS {name}"
     return name if name in FACT_KEY else f"t.{name}"
 
@@ -65,7 +65,11 @@ def _corrected(name: str) -> str:
 CORRECTED_METRICS = f"""
 WITH {_TYPED},
     last_patches AS (
-        SELECT * FROM typed WHERE {HAS_KEY}
+        SELECT * REPLACE (
+            if(isnan(frequency), NULL, replace(frequency::VARCHAR, 'inf', 'Infinity')) AS frequency,
+            to_json(actions)::VARCHAR AS actions
+        )
+        FROM typed WHERE {HAS_KEY}
         QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY received_at DESC, patch_id DESC) = 1
     )
 SELECT {", ".join(map(_corrected, INSIGHT_FIELDS))},

@@ -6,21 +6,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.fields import ACCOUNT_FIELDS, CAMPAIGN_FIELDS
 from adloom.ingest import entities
 from adloom.sources.inputs import read_input
-from adloom.sources.warehouse import Warehouse, by_hash
+from adloom.sources.warehouse import Warehouse
 
 
-def _load_dimension(
-    warehouse: Warehouse, entity: str, fields: Sequence[str], batches: Sequence[DataFrame]
-) -> DataFrame:
-    dimension = warehouse.table(f"{entity}_dimension", by_hash("id"))
-    rejects = warehouse.table(f"rejected_{entity}_payloads")
-    overrides = {name: F.col(name) for name in ("bm_id", "fetched_at")}
+def _load_dimension(warehouse: Warehouse, entity: str, batches: Sequence[DataFrame]) -> DataFrame:
     for batch in batches:
-        entities.load_dimension(dimension, rejects, batch, fields, overrides)
-    return entities.with_extra_keys(dimension.read()).select(*fields, *overrides, "extra_keys")
+        entities.load_entities(warehouse, entity, batch)
+    return entities.with_extra_keys(entities.dimension_of(warehouse, entity).read()).select(
+        *entities.ENTITY_FIELDS[entity], *entities.FETCH_COLUMNS, "extra_keys"
+    )
 
 
 def campaign_dimension_load(
@@ -33,7 +29,7 @@ def campaign_dimension_load(
     payloads = read_input(spark, data_dir, "campaign_payloads")
     is_history = F.col("fetched_at") < split_at
     batches = [payloads.where(is_history), payloads.where(~is_history)]
-    return _load_dimension(Warehouse.open(spark, database), "campaign", CAMPAIGN_FIELDS, batches)
+    return _load_dimension(Warehouse.open(spark, database), "campaign", batches)
 
 
 def account_dimension_load(
@@ -41,7 +37,7 @@ def account_dimension_load(
 ) -> DataFrame:
     """Keep a table of each ad account's current fields."""
     payloads = read_input(spark, data_dir, "account_payloads")
-    return _load_dimension(Warehouse.open(spark, database), "account", ACCOUNT_FIELDS, [payloads])
+    return _load_dimension(Warehouse.open(spark, database), "account", [payloads])
 
 
 def campaign_setting_history(

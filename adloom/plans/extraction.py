@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.ingest import traffic
+from adloom.ingest import series, traffic
 from adloom.ingest.extraction import Extraction
 from adloom.scratch import scratch_path
 from adloom.sources import landing
@@ -29,6 +29,13 @@ def time_bounded_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.pages_until_bound(*_traffic(spark, data_dir))
 
 
+def daily_series_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Store the paged daily series with one value per object, metric and period end."""
+    table = Warehouse.open(spark, database).table("daily_series", series.BY_END_MONTH)
+    series.load_series(table, series.series_points(*_traffic(spark, data_dir)))
+    return series.BY_END_MONTH.drop_from(table.read())
+
+
 def unwrap_pages_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in any endpoint's responses, each with the parameters that fetched it."""
     return traffic.unwrap_items(
@@ -63,9 +70,12 @@ def discover_ad_accounts(
     return Warehouse.open(spark, database).table("manager_accounts").replace(bridge)
 
 
-def source_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each manager's token worked in each run, and what it reached."""
-    return Extraction.from_log(spark, data_dir).source_statuses()
+def source_validity(
+    spark: SparkSession, data_dir: str, first_run: int = -(2**63), last_run: int = 2**63 - 1
+) -> DataFrame:
+    """Whether each manager's token worked in each run of a range, and what it reached."""
+    extraction = Extraction.from_log(spark, data_dir)
+    return extraction.of_runs(first_run, last_run).source_statuses()
 
 
 def empty_source_markers(

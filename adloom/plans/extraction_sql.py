@@ -1,7 +1,7 @@
 """The results of the extraction jobs, in DuckDB's SQL."""
 
 from adloom.fields import INSIGHT_FIELDS
-from adloom.plans.shared_sql import SOURCES, count, elements, json_of_kind, members
+from adloom.plans.shared_sql import SOURCES, amount, count, elements, instant, json_of_kind, members
 
 _ATTEMPTS = f"""
     attempts AS (
@@ -88,20 +88,47 @@ FROM api_requests LEFT JOIN visits USING (request_id)
 GROUP BY request_id
 """
 
-PAGES_UNTIL_BOUND = rf"""
-WITH RECURSIVE {_CHAINS},
+_BOUNDED_PAGES = rf"""{_CHAINS},
     bounded AS (
         SELECT *, {json_of_kind("params_json", "OBJECT")} ->> '$.until' AS until_text,
-            {count("until_text")} AS bound,
+            nullif({count("until_text")}, 0) AS bound,
             regexp_extract(next_url, 'until=(\d+)', 1) AS digits,
             CASE WHEN len(digits) <= 18 THEN try_cast(digits AS BIGINT) END AS next_until,
             coalesce(next_until >= bound, false) AS hit_bound
         FROM visits
-    )
+    ),
+    pages AS (
+        SELECT * FROM bounded
+        QUALIFY step <= min(step) FILTER (is_page AND (hit_bound OR next_url IS NULL))
+            OVER (PARTITION BY request_id)
+    )"""
+
+PAGES_UNTIL_BOUND = f"""
+WITH RECURSIVE {_BOUNDED_PAGES}
 SELECT request_id, step::INTEGER AS page_no, response_id, next_until, hit_bound
-FROM bounded WHERE bound > 0
-QUALIFY step <= min(step) FILTER (is_page AND (hit_bound OR next_url IS NULL))
-    OVER (PARTITION BY request_id)
+FROM pages WHERE bound > 0
+"""
+
+DAILY_SERIES = f"""
+WITH RECURSIVE {_BOUNDED_PAGES},
+    entries AS (
+        SELECT request_id, split_part(path_id, '/', 1) AS object_id, step,
+            unnest(listed) AS entry, generate_subscripts(listed, 1) AS entry_no
+        FROM (SELECT *, {elements("doc -> '$.data'")} AS listed FROM pages)
+        WHERE regexp_full_match(path_id, '[0-9]+/insights')
+    ),
+    points AS (
+        SELECT *, unnest(listed) AS point, generate_subscripts(listed, 1) AS value_no
+        FROM (SELECT *, {elements("entry -> '$.values'")} AS listed FROM entries)
+    )
+SELECT object_id, entry ->> '$.name' AS metric, entry ->> '$.period' AS period,
+    {instant("(point ->> '$.end_time')")} AS end_time, request_id,
+    point ->> '$.value' AS value_text, {amount("value_text")} AS metric_value
+FROM points WHERE metric IS NOT NULL AND period IS NOT NULL AND end_time IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY object_id, metric, period, end_time
+    ORDER BY request_id DESC, step DESC, entry_no DESC, value_no DESC
+) = 1
 """
 
 UNWRAPPED_ITEMS = f"""

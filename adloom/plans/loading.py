@@ -4,20 +4,22 @@ import logging
 from contextlib import suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.analytics.accounts import account_overview
 from adloom.fields import INSIGHT_FIELDS
 from adloom.ingest import records, sync
+from adloom.ingest.entities import ENTITY_FIELDS, load_entities
 from adloom.ingest.extraction import Extraction
-from adloom.ingest.fact_table import FACT_TABLE, SHELF, load_batch, open_fact_table
+from adloom.ingest.fact_table import FACT_TABLE, open_fact_table, read_facts
 from adloom.ingest.ledger import finished_loads, load_pending_runs
+from adloom.ingest.line_loads import load_lines
 from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.operators.profile import profile_columns
-from adloom.plans import landing
 from adloom.scratch import scratch_path
 from adloom.sources.inputs import input_path, read_for_parsing, read_input
-from adloom.sources.warehouse import Warehouse
+from adloom.sources.warehouse import Warehouse, by_value
 
 _LOG = logging.getLogger(__name__)
 
@@ -31,13 +33,41 @@ def refresh_fact_table(
 ) -> DataFrame:
     """Merge the newest landed files into the fact table, keeping each row's first load time.
 
-    New rows are stamped with the time at which the last file landed.
+    New rows are stamped with the time at which the last file landed. Bad lines are set aside.
     """
-    fact = open_fact_table(Warehouse.open(spark, database), read_input(spark, data_dir, FACT_TABLE))
+    warehouse = Warehouse.open(spark, database)
+    open_fact_table(warehouse, read_input(spark, data_dir, FACT_TABLE))
     landed_at = read_input(spark, data_dir, "landing_files").agg(F.max("updated_at")).scalar()
-    batch = records.stamp(landing.clean_newest_batch(spark, data_dir), landed_at)
-    _LOG.info("Loaded %s: %s", fact.name, load_batch(fact, batch))
-    return fact.read().drop(SHELF)
+    _load_newest_files(warehouse, data_dir, landed_at)
+    return read_facts(warehouse)
+
+
+def report_on_loaded_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    loaded_at: datetime = datetime(2024, 5, 2, tzinfo=UTC),
+) -> DataFrame:
+    """Fill a warehouse, and report its account totals before and after the newest files load."""
+    warehouse = Warehouse.open(spark, database)
+    open_fact_table(warehouse, read_input(spark, data_dir, FACT_TABLE))
+    for entity in ENTITY_FIELDS:
+        load_entities(warehouse, entity, read_input(spark, data_dir, f"{entity}_payloads"))
+    reports = warehouse.table("account_reports", by_value("stage"))
+
+    def report(stage: str) -> None:
+        reports.overwrite_partitions(account_overview(warehouse).withColumn("stage", F.lit(stage)))
+
+    report("before")
+    _load_newest_files(warehouse, data_dir, loaded_at)
+    report("after")
+    return reports.read().selectExpr("stage", "* EXCEPT (stage)")
+
+
+def _load_newest_files(warehouse: Warehouse, data_dir: str, loaded_at: datetime | Column) -> None:
+    files = records.newest_files(read_input(warehouse.spark, data_dir, "landing_files"))
+    lines = records.with_files(read_for_parsing(warehouse.spark, data_dir, "landing_lines"), files)
+    _LOG.info("Loaded %s: %s", warehouse.database, load_lines(warehouse, lines, loaded_at))
 
 
 def rebuild_from_traffic(
@@ -47,7 +77,7 @@ def rebuild_from_traffic(
     warehouse, path = Warehouse.open(spark, database), path or scratch_path(spark, "landing")
     audit = sync.rebuild(warehouse, Extraction.from_log(spark, data_dir), path, datetime.now(UTC))
     _LOG.info("Loaded %s: %s", path, audit)
-    return warehouse.table(FACT_TABLE).read().select(*INSIGHT_FIELDS)
+    return read_facts(warehouse).select(*INSIGHT_FIELDS)
 
 
 def resume_stopped_load(
@@ -93,8 +123,9 @@ def fact_table_profile(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """The fact table's columns with their types, nulls and cardinalities. Logs its description."""
-    table = Warehouse.open(spark, database).table(FACT_TABLE)
+    warehouse = Warehouse.open(spark, database)
+    table = warehouse.table(FACT_TABLE)
     if database is None:
         table.attach(input_path(data_dir, FACT_TABLE))
     _LOG.info("%s: %s", table.name, table.description() or "no description")
-    return profile_columns(table.read())
+    return profile_columns(read_facts(warehouse))

@@ -6,10 +6,14 @@ from adloom.plans.shared_sql import (
     ALL_FIELDS,
     HAS_KEY,
     KEY,
+    LATEST,
     NEWEST_BATCH,
+    TOTALS,
+    ratio,
     records,
     typed_members,
     utc,
+    versions,
 )
 
 _MERGED_FIELDS = ", ".join(
@@ -24,6 +28,34 @@ SELECT {_MERGED_FIELDS},
 FROM campaign_metrics t FULL JOIN batch b USING ({KEY})
 """
 
+
+def _account_overview(stage: str, facts: str) -> str:
+    return f"""(
+    WITH {LATEST.replace("campaign_metrics", facts)}
+    SELECT '{stage}' AS stage, account_id, account_currency,
+        (SELECT name FROM accounts WHERE id = 'act_' || account_id) AS account_name,
+        count(*) AS campaigns, count(*) FILTER (status = 'ACTIVE') AS active_campaigns,
+        max(snapshot_day) AS latest_day, {TOTALS}
+    FROM latest LEFT JOIN statuses ON id = campaign_id
+    GROUP BY account_id, account_currency)"""
+
+
+ACCOUNTS_AROUND_LOAD = f"""
+WITH {NEWEST_BATCH},
+    accounts AS (WITH {versions("account_payloads", "name")} SELECT id, name FROM current_versions),
+    statuses AS (
+        WITH {versions("campaign_payloads", "status")} SELECT id, status FROM current_versions
+    ),
+    loaded AS (
+        SELECT {_MERGED_FIELDS},
+            coalesce(extraction_timestamp, '2024-05-02 00:00:00Z') AS extraction_timestamp
+        FROM campaign_metrics t FULL JOIN batch b USING ({KEY})
+    )
+SELECT *, {ratio("clicks", "impressions", 100)} AS ctr, {ratio("spend", "impressions", 1000)} AS cpm
+FROM ({_account_overview("before", "campaign_metrics")}
+    UNION ALL {_account_overview("after", "loaded")})
+"""
+
 LAST_DELIVERED_RECORDS = f"""
 WITH RECURSIVE {REACHED}
 SELECT {ALL_FIELDS}

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.analytics import estimates, forecasts, peers
-from adloom.sources.inputs import read_for_parsing, read_input
+from adloom.plans.facts import read_metrics
+from adloom.sources.inputs import for_parsing, read_for_parsing, read_input
 
 _LOG = logging.getLogger(__name__)
 _TEST_FROM = date(2024, 4, 8)
@@ -22,14 +23,18 @@ def _reported(subject: str, forecast: forecasts.Forecast) -> DataFrame:
     return forecast.predictions
 
 
-def approx_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_campaigns(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """For every day, about how many campaigns and accounts spent in the trailing 28 days."""
-    return estimates.active_counts(read_input(spark, data_dir, "campaign_metrics"))
+    return estimates.active_counts(read_metrics(spark, data_dir, source))
 
 
-def approx_cpm_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cpm_benchmarks(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """Percentiles of daily CPM by currency and objective, for buyers to compare with."""
-    return estimates.cpm_percentiles(read_input(spark, data_dir, "campaign_metrics"))
+    return estimates.cpm_percentiles(read_metrics(spark, data_dir, source))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,26 +46,30 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_day_spend(
-    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM, source: str | None = None
 ) -> DataFrame:
     """Forecast each campaign's spend one day ahead. Logs the error beside a naive forecast's."""
-    metrics = read_input(spark, data_dir, "campaign_metrics")
+    metrics = read_metrics(spark, data_dir, source)
     return _reported("Next-day spend", forecasts.forecast_spend(metrics, test_from))
 
 
 def predict_purchase_days(
-    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM, source: str | None = None
 ) -> DataFrame:
     """Each campaign's chance of a purchase on the next day. Logs the error beside a naive one's."""
-    metrics = read_for_parsing(spark, data_dir, "campaign_metrics")
+    metrics = for_parsing(read_metrics(spark, data_dir, source))
     return _reported("Next-day purchase", forecasts.forecast_purchases(metrics, test_from))
 
 
-def segment_campaigns(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def segment_campaigns(
+    spark: SparkSession, data_dir: str, segments: int = 5, source: str | None = None
+) -> DataFrame:
     """Peer groups of campaigns with a similar price and click rate, across currencies."""
-    return peers.peer_segments(read_input(spark, data_dir, "campaign_metrics"), segments)
+    return peers.peer_segments(read_metrics(spark, data_dir, source), segments)
 
 
-def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_response_curves(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """How each account's impressions respond to spend; below 1, returns are diminishing."""
-    return peers.response_curves(read_input(spark, data_dir, "campaign_metrics"))
+    return peers.response_curves(read_metrics(spark, data_dir, source))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.analytics import periods
 from adloom.fields import FACT_KEY, FIRST_LOADED
 from adloom.functions.times import LOCAL_OFFSET, LOCAL_ZONE
+from adloom.plans.facts import read_metrics
 from adloom.scratch import scratch_path
 from adloom.sources.csv_files import read_csv, write_csv
 from adloom.sources.inputs import read_input
@@ -37,17 +38,20 @@ def export_formatted_fact(
     data_dir: str,
     path: str | None = None,
     exported_at: datetime = datetime(2024, 5, 2, tzinfo=UTC),
+    source: str | None = None,
 ) -> DataFrame:
     """Export the fact table as CSV, with times as text that other systems read."""
     path = path or scratch_path(spark, "export")
-    rows = periods.format_for_export(read_input(spark, data_dir, "campaign_metrics"), exported_at)
+    rows = periods.format_for_export(read_metrics(spark, data_dir, source), exported_at)
     write_csv(rows, path)
     return read_csv(spark, path, rows.schema)
 
 
-def local_day_buckets(spark: SparkSession, data_dir: str, zone: str = LOCAL_OFFSET) -> DataFrame:
+def local_day_buckets(
+    spark: SparkSession, data_dir: str, zone: str = LOCAL_OFFSET, source: str | None = None
+) -> DataFrame:
     """How much was first loaded on each local day, with the day's bounds."""
-    return periods.loads_per_day(read_input(spark, data_dir, "campaign_metrics"), zone)
+    return periods.loads_per_day(read_metrics(spark, data_dir, source), zone)
 
 
 def hourly_response_archive(
@@ -64,16 +68,19 @@ def lookback_slice(
     data_dir: str,
     as_of: datetime = datetime.fromisoformat("2024-04-27T10:30:00+07:00"),
     zone: str = LOCAL_OFFSET,
+    source: str | None = None,
 ) -> DataFrame:
     """The fact rows first loaded in the last 25 clock hours, for downstream refreshes."""
-    metrics = read_input(spark, data_dir, "campaign_metrics")
+    metrics = read_metrics(spark, data_dir, source)
     rows = metrics.select(*FACT_KEY, FIRST_LOADED, "account_id", "spend")
     return periods.look_back(rows, FIRST_LOADED, as_of, zone)
 
 
-def assign_monthly_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_monthly_periods(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """The bounds of each fact row's reporting month and load month."""
-    return periods.monthly_periods(read_input(spark, data_dir, "campaign_metrics"))
+    return periods.monthly_periods(read_metrics(spark, data_dir, source))
 
 
 def shift_periods(
@@ -83,9 +90,10 @@ def shift_periods(
     days: int = 1,
     hours: int = 2,
     minutes: int = 30,
+    source: str | None = None,
 ) -> DataFrame:
     """Each fact row's times an interval earlier and later, to line up comparison periods."""
-    metrics = read_input(spark, data_dir, "campaign_metrics")
+    metrics = read_metrics(spark, data_dir, source)
     return periods.comparison_periods(metrics, months, days, hours, minutes)
 
 

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.analytics import fact_checks
+from adloom.plans.facts import read_metrics
 from adloom.sources.inputs import read_input
 
 
-def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_gaps(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The stretches of days that each campaign's history lacks, to plan refetches."""
-    return fact_checks.missing_stretches(read_input(spark, data_dir, "campaign_metrics"))
+    return fact_checks.missing_stretches(read_metrics(spark, data_dir, source))
 
 
-def reported_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_ratio_check(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """Fact rows whose reported ratios do not follow from their own totals."""
-    return fact_checks.wrong_ratios(read_input(spark, data_dir, "campaign_metrics"))
+    return fact_checks.wrong_ratios(read_metrics(spark, data_dir, source))
 
 
-def account_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_spend_reconciliation(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """Whether the loaded campaigns add up to what each account says it has spent."""
     return fact_checks.reconcile_spend(
-        read_input(spark, data_dir, "campaign_metrics"),
+        read_metrics(spark, data_dir, source),
         read_input(spark, data_dir, "account_payloads"),
     )

@@ -1,12 +1,11 @@
 """Jobs that feed dashboards from the fact table."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adloom.analytics import accounts, actions, campaigns
-from adloom.functions.times import day_of
+from adloom.plans.facts import read_metrics
 from adloom.sources.inputs import read_input
 from adloom.sources.roster import roster_sources
 from adloom.sources.warehouse import Warehouse, run_sql
@@ -15,10 +14,10 @@ TOTALS_AT_CUT_OFF = r"""
 WITH latest AS (
     SELECT max_by(
         struct(account_currency, objective, spend, impressions, clicks),
-        struct(stop_day, extraction_timestamp, date_stop, date_start)
+        struct(floor(unix_seconds(date_stop) / 86400), extraction_timestamp, date_stop, date_start)
     ) AS it
     FROM campaign_metrics
-    WHERE campaign_id IS NOT NULL AND date_start IS NOT NULL AND stop_day <= :cut_off
+    WHERE campaign_id IS NOT NULL AND date_start IS NOT NULL AND date_stop < :cut_off_end
     GROUP BY campaign_id
 )
 SELECT
@@ -36,91 +35,105 @@ GROUP BY ALL
 """
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "campaign_metrics")
-
-
 def warehouse_sql_report(
     spark: SparkSession,
     data_dir: str,
     statement: str = TOTALS_AT_CUT_OFF,
     cut_off: date = date(2024, 3, 31),
+    source: str | None = None,
     **parameters: object,
 ) -> DataFrame:
     """Run a caller's SQL over `campaign_metrics`: by default, lifetime totals at a cut-off day.
 
-    Besides the table's own columns the statement can use `stop_day`, the UTC date of `date_stop`.
+    With a `source` database the statement sees all its tables. Besides `:cut_off` it can use
+    `:cut_off_end`, the instant at which that UTC day ends, which a scan can skip files by.
     """
-    fact = _metrics(spark, data_dir).withColumn("stop_day", day_of(F.col("date_stop")))
-    return run_sql(spark, statement, {"cut_off": cut_off, **parameters}, {"campaign_metrics": fact})
+    day_after = datetime.combine(cut_off + timedelta(days=1), time(), UTC)
+    parameters = {"cut_off": cut_off, "cut_off_end": day_after, **parameters}
+    if source:
+        return Warehouse(spark, source).sql(statement, parameters)
+    views = {"campaign_metrics": read_metrics(spark, data_dir, source)}
+    return run_sql(spark, statement, parameters, views)
 
 
 def campaign_scorecard(
-    spark: SparkSession, data_dir: str, database: str | None = None
+    spark: SparkSession, data_dir: str, database: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Store the main dashboard feed: each campaign's current totals, ratios and status."""
     payloads = read_input(spark, data_dir, "campaign_payloads")
-    rows = campaigns.scorecard(_metrics(spark, data_dir), payloads)
+    rows = campaigns.scorecard(read_metrics(spark, data_dir, source), payloads)
     return Warehouse.open(spark, database).table("campaign_scorecard").replace(rows)
 
 
-def daily_increments(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def daily_increments(
+    spark: SparkSession, data_dir: str, database: str | None = None, source: str | None = None
+) -> DataFrame:
     """Store daily figures that, unlike lifetime totals, a dashboard can add up."""
-    rows = campaigns.daily_figures(_metrics(spark, data_dir))
+    rows = campaigns.daily_figures(read_metrics(spark, data_dir, source))
     return Warehouse.open(spark, database).table("campaign_days").replace(rows)
 
 
-def top_campaigns_per_account(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_campaigns_per_account(
+    spark: SparkSession, data_dir: str, count: int = 5, source: str | None = None
+) -> DataFrame:
     """Each account's highest-spending campaigns and their share of its spend."""
-    return campaigns.top_spenders(_metrics(spark, data_dir), count)
+    return campaigns.top_spenders(read_metrics(spark, data_dir, source), count)
 
 
-def daily_budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_budget_pacing(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Each campaign's daily spend against the budget that applied on that day."""
     payloads = read_input(spark, data_dir, "campaign_payloads")
-    return campaigns.budget_pacing(_metrics(spark, data_dir), payloads)
+    return campaigns.budget_pacing(read_metrics(spark, data_dir, source), payloads)
 
 
-def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_anomalies(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The days on which a campaign spent far more or less than it usually does."""
-    return campaigns.unusual_days(_metrics(spark, data_dir))
+    return campaigns.unusual_days(read_metrics(spark, data_dir, source))
 
 
-def account_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_rolling_week(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """Each account's daily spend, with trailing seven-day totals."""
-    return accounts.rolling_week(_metrics(spark, data_dir))
+    return accounts.rolling_week(read_metrics(spark, data_dir, source))
 
 
-def monthly_account_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_account_spend(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """A monthly statement per account, with the growth of its spend."""
-    return accounts.monthly_statement(_metrics(spark, data_dir))
+    return accounts.monthly_statement(read_metrics(spark, data_dir, source))
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Lifetime totals to drill through by currency, account and objective."""
-    return accounts.drill_down(_metrics(spark, data_dir))
+    return accounts.drill_down(read_metrics(spark, data_dir, source))
 
 
-def manager_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_totals(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Lifetime totals per manager, and how much of the spend other managers report too."""
     return accounts.totals_per_manager(
-        _metrics(spark, data_dir),
+        read_metrics(spark, data_dir, source),
         read_input(spark, data_dir, "account_payloads"),
         roster_sources(read_input(spark, data_dir, "roster_rows")),
     )
 
 
-def action_fact_table(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def action_fact_table(
+    spark: SparkSession, data_dir: str, database: str | None = None, source: str | None = None
+) -> DataFrame:
     """Store the JSON action lists as rows: one per snapshot and action type."""
-    rows = actions.action_totals(_metrics(spark, data_dir))
+    rows = actions.action_totals(read_metrics(spark, data_dir, source))
     return Warehouse.open(spark, database).table("campaign_actions").replace(rows)
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_funnel(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Each account's funnel from link click to purchase, with its return on ad spend."""
-    return actions.funnel(_metrics(spark, data_dir))
+    return actions.funnel(read_metrics(spark, data_dir, source))
 
 
-def video_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_retention_curve(
+    spark: SparkSession, data_dir: str, source: str | None = None
+) -> DataFrame:
     """One video retention curve per account, its campaigns weighted by their plays."""
-    return actions.retention_curves(_metrics(spark, data_dir))
+    return actions.retention_curves(read_metrics(spark, data_dir, source))

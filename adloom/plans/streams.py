@@ -1,26 +1,30 @@
 """Backfills of the streaming jobs: the stored tables arrive in slices, with restarts between."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adloom.fields import INSIGHT_FIELDS, MEASURES
-from adloom.ingest.fact_table import open_fact_table
+from adloom.fields import MEASURES
+from adloom.ingest.fact_table import read_facts
 from adloom.ingest.records import with_files
 from adloom.scratch import materialise, scratch_path
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.landing import read_insights
-from adloom.sources.warehouse import Warehouse, by_hash
+from adloom.sources.versioned import VERSION
+from adloom.sources.warehouse import Warehouse
 from adloom.streaming import deliveries, traffic
-from adloom.streaming.running import chronological, replay, scattered
+from adloom.streaming.running import REPLAY_SLICES, replay, scattered
 
 
 def stream_pages_to_landing(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Land campaign pages as their responses arrive; a repeated page lands once."""
-    path = path or scratch_path(spark, "landing")
+    warehouse, path = Warehouse.open(spark, database), path or scratch_path(spark, "landing")
     requests = read_input(spark, data_dir, "api_requests")
     replay(
-        lambda responses: traffic.land_campaign_pages(responses, requests, path),
+        lambda responses: traffic.land_campaign_pages(responses, requests, path, warehouse),
         scattered(read_input(spark, data_dir, "api_responses"), "response_id"),
     )
     return read_insights(spark, path, "run_id bigint, request_id bigint").select(
@@ -52,51 +56,62 @@ def stream_request_timeouts(
 ) -> DataFrame:
     """Match the stream of requests with that of responses, to find those not answered in time."""
     warehouse = Warehouse.open(spark, database)
-    outcomes = warehouse.table("request_outcomes", traffic.BY_REQUEST_RANGE)
-    early = warehouse.table("early_replies", traffic.BY_REQUEST_RANGE)
+    outcomes = warehouse.table("request_outcomes", traffic.BY_REQUEST_DAY)
+    early = warehouse.table("early_replies")
     requests = read_input(spark, data_dir, "api_requests")
     replay(
         lambda *streams: traffic.keep_request_outcomes(*streams, outcomes, early, timeout_seconds),
         scattered(requests.select("request_id", "token_ref", "requested_at"), "request_id"),
         scattered(read_input(spark, data_dir, "api_responses").drop("url", "body"), "response_id"),
     )
-    return outcomes.read().drop(traffic.BY_REQUEST_RANGE.column)
+    return outcomes.read().drop(traffic.BY_REQUEST_DAY.column)
 
 
 def stream_account_totals(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Keep lifetime totals per account while newer records replace older ones."""
-    totals = Warehouse.open(spark, database).table("account_totals")
+    warehouse = Warehouse.open(spark, database)
     files = read_input(spark, data_dir, "landing_files")
     replay(
-        lambda lines: deliveries.keep_account_totals(lines, files, totals),
+        lambda lines: deliveries.keep_account_totals(lines, files, warehouse),
         scattered(read_for_parsing(spark, data_dir, "landing_lines"), "file_id", "line_no"),
     )
-    return totals.read()
+    return deliveries.account_totals(warehouse).read().where("campaigns > 0").drop(VERSION)
 
 
 def stream_budget_alerts(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Raise one alert when a campaign has spent 80% of its lifetime budget, and one at 100%."""
-    alerts = Warehouse.open(spark, database).table("budget_alerts", by_hash("campaign_id"))
+    warehouse = Warehouse.open(spark, database)
     files = read_input(spark, data_dir, "landing_files")
     payloads = read_input(spark, data_dir, "campaign_payloads")
     budgets = materialise(deliveries.lifetime_budgets(payloads))
     replay(
-        lambda lines: deliveries.keep_budget_alerts(lines, files, budgets, alerts),
+        lambda lines: deliveries.keep_budget_alerts(lines, files, budgets, warehouse),
         scattered(read_for_parsing(spark, data_dir, "landing_lines"), "file_id", "line_no"),
     )
-    return alerts.read().drop(alerts.partitioning.column)
+    return deliveries.budget_alerts(warehouse).read().drop(VERSION)
 
 
 def stream_fact_refresh(
-    spark: SparkSession, data_dir: str, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    first_batch_at: datetime = datetime(2024, 5, 2, tzinfo=UTC),
 ) -> DataFrame:
-    """Build a fact table and keep it current by merging the files as they land."""
-    fact = open_fact_table(Warehouse.open(spark, database))
+    """Build a fact table and keep it current by merging lines that arrive in any order.
+
+    Each file's lines are dealt over all batches, which are stamped half an hour apart.
+    """
+    warehouse = Warehouse.open(spark, database)
     files = read_input(spark, data_dir, "landing_files")
     lines = with_files(read_for_parsing(spark, data_dir, "landing_lines"), files)
-    replay(lambda stream: deliveries.refresh_fact(stream, fact), chronological(lines, "updated_at"))
-    return fact.read().select(*INSIGHT_FIELDS)
+
+    def clock(batch_no: int) -> datetime:
+        return first_batch_at + batch_no * timedelta(minutes=30)
+
+    dealt = F.pmod(F.col("file_id").bitwiseXOR(F.col("line_no")), F.lit(REPLAY_SLICES))
+    replay(lambda stream: deliveries.refresh_fact(stream, warehouse, clock), (lines, dealt))
+    return read_facts(warehouse)

@@ -84,7 +84,15 @@ QUALIFY row_number() OVER (
 """
 
 NEWEST_RECORDS = f"""
-WITH {records(*INSIGHT_FIELDS)}
-SELECT {ALL_FIELDS} FROM records
+WITH {records(*INSIGHT_FIELDS)},
+    batches AS (
+        SELECT file_id, line_no,
+            dense_rank() OVER (ORDER BY (xor(file_id, line_no) % 3 + 3) % 3) - 1 AS batch_no
+        FROM listed_lines
+    )
+SELECT {ALL_FIELDS},
+    TIMESTAMPTZ '2024-05-02 00:00:00Z' + to_minutes(30 * min(batch_no) OVER (PARTITION BY {KEY}))
+        AS extraction_timestamp
+FROM records JOIN batches USING (file_id, line_no)
 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1
 """

@@ -49,11 +49,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON texts so that all cores take part in parsing it.
+    """Read a table of JSON texts `for_parsing`."""
+    return for_parsing(read_input(spark, data_dir, name))
+
+
+def for_parsing(rows: DataFrame) -> DataFrame:
+    """A table of JSON texts, so that all cores take part in parsing it.
 
     JSON compresses so well that a table of a few file splits holds a lot of work. Only such a
     table is shuffled; one with a split for every core is read as it lies.
     """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

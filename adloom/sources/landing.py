@@ -7,20 +7,20 @@ single file `<prefix>/<run>/<manager>.jsonl` per manager are read as well.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.fields import INSIGHT_SCHEMA
+from adloom.scratch import hadoop_path
 
 JSON_LINES_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 _DELIVERY_FOLDER = r"^(.*/(?:run_id=[^/]*|bm_id=([^/]*)))/[^/]*\z"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_LISTING_SCHEMA = "prefix string, bm_id string, delivery string, path string, updated_at timestamp"
+_LISTING_SCHEMA = "bm_id string, delivery string, path string, updated_at timestamp"
 
 
 def land_insights(insights: DataFrame, prefix: str, per_manager: bool = False) -> None:
@@ -40,41 +40,50 @@ def read_insights(spark: SparkSession, prefix: str, other_columns: str) -> DataF
     return spark.read.json(prefix, schema, mode="FAILFAST").to(schema)
 
 
-def list_files(spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
-    """List the non-empty files under `prefixes` without opening them; a prefix may be absent.
+def list_runs(spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
+    """`(prefix, folder, modified_ms)` for what lies directly under `prefixes`: one entry per run.
 
-    `bm_id` is empty for a delivery that holds all managers.
+    No folder is opened, and a prefix may be absent.
     """
-    listings = [spark.range(0).to(StructType.fromDDL(_LISTING_SCHEMA)).limit(0)]
+    entries = []
+    for prefix in prefixes:
+        file_system, root = hadoop_path(spark, prefix)
+        for status in file_system.listStatus(root) if file_system.exists(root) else []:
+            folder = status.getPath().toString()
+            if not folder.rpartition("/")[2].startswith(("_", ".")):
+                entries.append((prefix, folder, status.getModificationTime()))
+    table = pa.table(list(zip(*entries)) or [[], [], []], ["prefix", "folder", "modified_ms"])
+    return spark.createDataFrame(table, "prefix string, folder string, modified_ms bigint")
+
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """List the non-empty files under `folders` without opening them.
+
+    `bm_id` is null for the files of a delivery that holds all managers.
+    """
+    if not folders:
+        return spark.range(0).to(StructType.fromDDL(_LISTING_SCHEMA))
     in_folder = F.col("path").rlike(_DELIVERY_FOLDER)
     folder_name = F.regexp_extract("path", _DELIVERY_FOLDER, 2)
-    manager = F.when(in_folder, F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))))
+    manager = F.url_decode(F.replace(F.nullif(folder_name, F.lit("")), F.lit("+"), F.lit("%2B")))
     delivery = F.when(in_folder, F.regexp_extract("path", _DELIVERY_FOLDER, 1))
     file_stem = F.regexp_extract("path", r"([^/]*?)(?:\.jsonl?)?(?:\.gz)?\z", 1)
-    for prefix in prefixes:
-        try:
-            found = spark.read.load(prefix, "binaryFile", recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue
-        listings.append(
-            found.select(
-                F.lit(prefix).alias("prefix"),
-                manager.otherwise(file_stem).alias("bm_id"),
-                delivery.otherwise(F.col("path")).alias("delivery"),
-                "path",
-                F.col("modificationTime").alias("updated_at"),
-            )
-        )
-    return reduce(DataFrame.unionByName, listings)
-
-
-def read_lines(listing: DataFrame) -> DataFrame:
-    """The lines of the listed files. No other file is opened."""
-    # Spark plans a scan from a list of paths, so this list is no larger than the scan's own index.
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in listing.select("path").collect()]
-    return number_lines(_with_file_columns(listing.sparkSession.read.text(paths)))
+    return spark.read.load(_literal(folders), "binaryFile", recursiveFileLookup=True).select(
+        F.when(in_folder, manager).otherwise(file_stem).alias("bm_id"),
+        delivery.otherwise(F.col("path")).alias("delivery"),
+        "path",
+        F.col("modificationTime").alias("updated_at"),
+    )
+
+
+def read_lines(spark: SparkSession, places: Sequence[str]) -> DataFrame:
+    """The lines of the given files, and of all files under the given folders."""
+    text = spark.read.text(_literal(places), recursiveFileLookup=True)
+    return number_lines(_with_file_columns(text))
+
+
+def _literal(paths: Sequence[str]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
 
 
 def stream_lines(spark: SparkSession, prefix: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -99,7 +108,7 @@ def run_of_file() -> Column:
 def _with_file_columns(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_path AS file_path",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_modification_time AS updated_at",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",

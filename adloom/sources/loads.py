@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from adloom.operators.conform import coerce, conform, normalise
+from adloom.operators.joins import lookup
 from adloom.operators.merge import merge_rows, require_unique_keys
 from adloom.scratch import staged
 from adloom.sources.warehouse import Table
@@ -41,6 +42,14 @@ def append_batch(table: Table, batch: DataFrame, if_exists: str = "append") -> b
     return True
 
 
+def append_new(table: Table, rows: DataFrame) -> None:
+    """Append the staged `rows` that the table does not hold yet, so that a repeat adds nothing."""
+    if table.exists():
+        stored = table.read_partitions(table.partitions_of(rows))
+        rows = lookup(rows, stored, rows.columns, "left_anti")
+    table.append(rows)
+
+
 def truncate_and_load(table: Table, batch: DataFrame) -> None:
     """Replace all rows of an existing table by `batch`, conformed to the table's schema."""
     table.overwrite(conform(batch, table.schema()))

@@ -1,13 +1,13 @@
-"""Warehouse tables: Parquet tables in the session's catalog, with one writer at a time."""
+"""Warehouse tables: file-based tables in the session's catalog, with one writer at a time."""
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +15,12 @@ from adloom.scratch import scratch_path, staged
 
 # The table property that names the staged rows of a rewrite while they are being swapped in.
 _UNFINISHED = "adloom.unfinished_rewrite"
+# A replacement is written under its table's name, this infix and the time, and then renamed.
+_SUCCESSOR = "__next_"
+_MOVED = "adloom.unfinished_move"
 # Up to this many partitions, a file per task and partition is large enough to spare a shuffle.
 _FEW_PARTITIONS = 4
+_TIME_ZONE = "spark.sql.session.timeZone"
 
 # SQL, because `DataFrameWriter.insertInto` takes its overwrite mode only from the session.
 _APPEND, _REPLACE_ALL, _REPLACE_PARTITIONS = "append", "all", "partitions"
@@ -50,11 +54,6 @@ def by_value(column: str) -> Partitioning:
     return Partitioning(column, column, lambda value: value)
 
 
-def by_hash(source: str, buckets: int = 8) -> Partitioning:
-    """Partitions for keys without a time in them: a small batch rewrites only its buckets."""
-    return Partitioning("bucket", source, lambda key: F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table, which need not exist yet. Writes compute the partition column."""
@@ -62,10 +61,11 @@ class Table:
     spark: SparkSession
     name: str
     partitioning: Partitioning | None = None
+    format: str = "parquet"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table. A failed lookup raises."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table is there, after finishing an interrupted `replace`. Errors raise."""
+        return self.spark.catalog.tableExists(self.name) or self._promote_successor()
 
     def description(self) -> str | None:
         """The table's comment."""
@@ -105,23 +105,26 @@ class Table:
         shape = self._partitioned(self.spark.range(0).select().to(schema.toNullable()))
         layout = f"PARTITIONED BY (`{self.partitioning.column}`)" if self.partitioning else ""
         columns = shape.schema.toNullable().toDDL()
-        self._run(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout}")
+        self._run(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {self.format} {layout}")
 
     def attach(self, path: str, description: str | None = None) -> None:
-        """Create the table over existing Parquet files, which it neither copies nor owns."""
-        self.spark.catalog.createTable(self.name, path, "parquet", description=description)
+        """Create the table over existing files, which it neither copies nor owns."""
+        self.spark.catalog.createTable(self.name, path, self.format, description=description)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table, schema included, and return them as read back.
 
-        An existing table stays until all of `rows` are computed, so they may derive from it.
+        An existing table stays until its successor is written in full, so `rows` may derive from
+        it, and a failure at any point leaves either the old rows or the new.
         """
-        with ExitStack() as stack:
-            if self.exists():
-                rows = stack.enter_context(staged(rows)).rows
-            self._clustered(self._partitioned(rows)).write.saveAsTable(
-                self.name, "parquet", "overwrite", self._partition_columns or None
-            )
+        replacing = self.exists()
+        name = f"{self.name}{_SUCCESSOR}{time.time_ns()}" if replacing else self.name
+        self._clustered(self._partitioned(rows)).write.saveAsTable(
+            name, self.format, "overwrite", self._partition_columns or None
+        )
+        if replacing:
+            self._run("DROP TABLE IDENTIFIER(:name)")
+            self._promote_successor()
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -144,7 +147,7 @@ class Table:
     def rewrite(self, partitions: Sequence[Any], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace `partitions` by `combine(their rows)`. No other partition is read or written.
 
-        `combine` must keep its rows within those partitions, and empty none of them.
+        `combine` must keep its rows within those partitions. One that it empties is dropped.
         """
         self.recover()
         if not partitions:
@@ -153,30 +156,69 @@ class Table:
         if stored.isEmpty():
             self._insert(combine(stored.limit(0)), _APPEND, cluster)
         else:
-            self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, cluster)
+            self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, partitions, cluster)
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it replaced files, if there is one."""
         details = self._details()
         if details.get("partition_columns", []) != self._partition_columns:
             raise ValueError(f"{self.name} is not partitioned by {self._partition_columns}.")
-        unfinished = details.get("table_properties", {}).get(_UNFINISHED)
-        if unfinished:
-            mode, path = unfinished.split(":", 1)
-            self._swap(self.spark.read.parquet(path), mode)
-
-    def _stage_and_swap(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
-        # Replacing Parquet files is not atomic. The new rows are staged and noted in the catalog
-        # first, so that no moment exists at which a crash leaves them nowhere.
+        properties = details.get("table_properties", {})
+        if _MOVED in properties:
+            self._finish_move(details)
+        if unfinished := properties.get(_UNFINISHED):
+            note = json.loads(unfinished)
+            self._swap(self.spark.read.parquet(note["path"]), note["mode"], note["emptied"])
+
+    def _promote_successor(self) -> bool:
+        """Give the table's name to its newest complete successor, if it has one."""
+        database, _, name = self.name.rpartition(".")
+        database = database or self.spark.catalog.currentDatabase()
+        listed = self._run(
+            "SHOW TABLES IN IDENTIFIER(:database) LIKE :pattern",
+            database=database,
+            pattern=f"{name}{_SUCCESSOR}*",
+        )
+        newest = max((row.tableName for row in listed.collect()), default=None)
+        if newest:
+            note = f"SET TBLPROPERTIES ('{_MOVED}' = 'true')"
+            for change in (note, "RENAME TO IDENTIFIER(:name)"):
+                self._run(f"ALTER TABLE IDENTIFIER(:next) {change}", next=f"{database}.{newest}")
+            self._finish_move(self._details())
+        return newest is not None
+
+    def _finish_move(self, details: dict[str, Any]) -> None:
+        # Renaming moves a table's folder, but not every catalog follows its partitions there.
+        if details.get("partition_columns"):
+            self._run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+        self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_MOVED}')")
+
+    def _stage_and_swap(
+        self, rows: DataFrame, mode: str, partitions: Sequence[Any] = (), cluster: bool = True
+    ) -> None:
+        # Replacing files is not atomic. The new rows are staged and noted in the catalog first, so
+        # that no moment exists at which a crash leaves them nowhere.
+        filled = Observation() if self.partitioning and partitions else None
+        if filled:
+            value = self.partitioning.derive(F.col(self.partitioning.source))
+            rows = rows.observe(filled, F.collect_set(F.array(value)).alias("partitions"))
         with staged(rows, keep_on_error=True) as staging:
+            kept = [value for (value,) in filled.get["partitions"]] if filled else partitions
+            emptied = [it if it is None else str(it) for it in partitions if it not in kept]
             self._run(
                 f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_UNFINISHED}' = :note)",
-                note=f"{mode}:{staging.path}",
+                note=json.dumps({"mode": mode, "path": staging.path, "emptied": emptied}),
             )
-            self._swap(staging.rows, mode, cluster)
+            self._swap(staging.rows, mode, emptied, cluster)
 
-    def _swap(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
+    def _swap(
+        self, rows: DataFrame, mode: str, emptied: Sequence[str | None], cluster: bool = True
+    ) -> None:
         self._insert(rows, mode, cluster)
+        for value in emptied:
+            spec = f"`{self.partitioning.column}` = {'NULL' if value is None else ':value'}"
+            statement = f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})"
+            self._run(statement, value=value)
         self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_UNFINISHED}')")
 
     def _insert(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
@@ -208,14 +250,19 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database in the session's catalog."""
+    """A database in the session's catalog, and the `format` in which it creates tables."""
 
     spark: SparkSession
     database: str
+    format: str = "parquet"
 
     @classmethod
     def open(
-        cls, spark: SparkSession, database: str | None = None, location: str | None = None
+        cls,
+        spark: SparkSession,
+        database: str | None = None,
+        location: str | None = None,
+        format: str = "parquet",
     ) -> "Warehouse":
         """Open a database, creating it if needed. Without a name, a new one in scratch space."""
         if database is None:
@@ -225,11 +272,19 @@ class Warehouse:
         if location:
             statement += " LOCATION :location"
         spark.sql(statement, {"name": database, "location": location})
-        return cls(spark, database)
+        return cls(spark, database, format)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """A table of this database."""
-        return Table(self.spark, f"{self.database}.{name}", partitioning)
+        return Table(self.spark, f"{self.database}.{name}", partitioning, self.format)
+
+    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Like `run_sql`, with this database's tables known by their plain names."""
+        # A session of its own keeps the caller's current database and temporary views out of it.
+        session = self.spark.newSession()
+        session.conf.set(_TIME_ZONE, self.spark.conf.get(_TIME_ZONE))
+        session.catalog.setCurrentDatabase(self.database)
+        return run_sql(session, statement, parameters)
 
 
 def run_sql(

@@ -1,6 +1,7 @@
-"""Streaming jobs over landed lines."""
+"""Streaming jobs over landed lines. Their state is the tables that they keep."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,56 +11,86 @@ from adloom.analytics.accounts import ACCOUNT
 from adloom.fields import MEASURES
 from adloom.functions.numbers import if_positive, measure_totals, read_amount, read_measure
 from adloom.ingest.entities import current_versions
-from adloom.ingest.fact_table import load_batch
-from adloom.ingest.records import newest_records, read_records, record_age, stamp
-from adloom.operators.joins import lookup_in_stream
-from adloom.operators.picking import first_per_key, last_per_key
+from adloom.ingest.fact_table import open_fact_table
+from adloom.ingest.line_loads import merge_lines
+from adloom.ingest.records import read_records, source_age, with_files
+from adloom.operators.joins import lookup
+from adloom.scratch import staged
 from adloom.sources.landing import number_lines
-from adloom.sources.warehouse import Table
-from adloom.streaming.sinks import merging_sink
+from adloom.sources.versioned import VERSION, VersionedTable
+from adloom.sources.warehouse import Warehouse
 
-_LINE = ("file_id", "line_no")
 
+def refresh_fact(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    clock: Callable[[int], datetime] = lambda batch_no: datetime.now(UTC),
+) -> DataStreamWriter:
+    """Merge every micro-batch into the fact table, and keep its bad lines in `rejected_lines`.
 
-def refresh_fact(lines: DataFrame, fact: Table) -> DataStreamWriter:
-    """Merge every micro-batch into the fact table. Files must arrive oldest first.
-
-    `lines` may come straight from `landing.stream_lines`.
+    Files may arrive in any order: each key ends with its newest record. A key's first load time is
+    what `clock` gives for the first batch that held it. `lines` may come straight from
+    `landing.stream_lines`.
     """
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, batch_no: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        load_batch(fact, stamp(newest_records(numbered), F.current_timestamp()))
+        merge_lines(warehouse, numbered, clock(batch_no))
 
+    open_fact_table(warehouse)
     return lines.writeStream.foreachBatch(load)
 
 
-def keep_account_totals(lines: DataFrame, files: DataFrame, totals: Table) -> DataStreamWriter:
+def account_totals(warehouse: Warehouse) -> VersionedTable:
+    """The table of `keep_account_totals`. An account that all its campaigns left has 0 of them."""
+    return VersionedTable(warehouse, "account_totals", ACCOUNT)
+
+
+def keep_account_totals(
+    lines: DataFrame, files: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep lifetime totals per account, counting each campaign's current record once.
 
-    The state holds one narrow row per campaign. Every run delivers all campaigns again, so adding
-    the state up costs no more than reading a batch, and a campaign that moves to another account
-    leaves the old one without any retraction.
+    Those records are kept in the narrow table `campaign_totals`. A batch adds up again only the
+    accounts that its changed campaigns are in or have left.
     """
-    records = _with_files(read_records(lines, [*ACCOUNT, *MEASURES]), files)
-    current = first_per_key(
-        records.withColumns({name: read_measure(name) for name in MEASURES}),
-        ["campaign_id"],
-        [-F.unix_micros("date_stop"), *record_age()],
-        [*ACCOUNT, *MEASURES, "date_stop"],
-    )
+    totals = account_totals(warehouse)
+    campaigns = VersionedTable(warehouse, "campaign_totals", ["campaign_id"], least_wins=True)
+
+    def contributions(batch: DataFrame) -> DataFrame:
+        age = F.struct((-F.unix_micros("date_stop")).alias("stop"), source_age())
+        return with_files(read_records(batch, [*ACCOUNT, *MEASURES]), files).select(
+            "campaign_id",
+            *ACCOUNT,
+            *(read_measure(name).alias(name) for name in MEASURES),
+            "date_stop",
+            age.alias(VERSION),
+        )
 
-    def add_up(campaigns: DataFrame) -> DataFrame:
-        return campaigns.groupBy(*ACCOUNT).agg(
-            F.count("*").alias("campaigns"),
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ACCOUNT).agg(
+            F.count("campaign_id").alias("campaigns"),
             *measure_totals(),
             F.max("date_stop").alias("latest_stop"),
+            F.current_timestamp().alias(VERSION),
         )
 
-    totals.create(add_up(current).schema)
-    return current.writeStream.outputMode("complete").foreachBatch(
-        lambda campaigns, _: totals.overwrite(add_up(campaigns))
-    )
+    def update(batch: DataFrame, _: int) -> None:
+        with staged(campaigns.changes(contributions(batch), *ACCOUNT)) as staging:
+            changed = staging.rows.drop("stored")
+            left = staging.rows.where("stored IS NOT NULL").select("stored.*").select(*ACCOUNT)
+            affected = changed.select(*ACCOUNT).union(left).distinct()
+            others = lookup(campaigns.read(), affected, ACCOUNT, "left_semi").join(
+                changed, "campaign_id", "left_anti"
+            )
+            # Totals go first: until the campaigns follow, a repeated batch finds the same work.
+            totals.append(add_up(changed.unionByName(others).unionByName(left, True)))
+            campaigns.append(changed)
+
+    shape = contributions(lines)
+    campaigns.create(shape.schema)
+    totals.create(add_up(shape).schema)
+    return lines.writeStream.foreachBatch(update)
 
 
 def lifetime_budgets(campaign_payloads: DataFrame) -> DataFrame:
@@ -72,27 +103,35 @@ def lifetime_budgets(campaign_payloads: DataFrame) -> DataFrame:
     )
 
 
+def budget_alerts(warehouse: Warehouse) -> VersionedTable:
+    """The table of `keep_budget_alerts`."""
+    return VersionedTable(warehouse, "budget_alerts", ["campaign_id", "threshold_pct"])
+
+
 def keep_budget_alerts(
     lines: DataFrame,
     files: DataFrame,
     budgets: DataFrame,
-    alerts: Table,
+    warehouse: Warehouse,
     thresholds_pct: Sequence[int] = (80, 100),
 ) -> DataStreamWriter:
     """Keep one alert per campaign and threshold, from the oldest record that reached it."""
-    key = ["campaign_id", "threshold_pct"]
-    reaching = (
-        lookup_in_stream(read_records(lines, ["spend"]), budgets, ["campaign_id"], _LINE)
-        .withColumn("spend", read_measure("spend"))
-        .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
-        .where("spend * 100 >= lifetime_budget * threshold_pct")
-    )
-    oldest = last_per_key(
-        _with_files(reaching, files), key, record_age(), ["lifetime_budget", "spend", "updated_at"]
-    )
-    return merging_sink(oldest.withColumnRenamed("updated_at", "reached_at"), alerts, key)
-
+    alerts = budget_alerts(warehouse)
+
+    def reaching(batch: DataFrame) -> DataFrame:
+        records = (
+            lookup(read_records(batch, ["spend"]), budgets, ["campaign_id"])
+            .withColumn("spend", read_measure("spend"))
+            .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
+            .where("spend * 100 >= lifetime_budget * threshold_pct")
+        )
+        return with_files(records, files).select(
+            *alerts.keys,
+            "lifetime_budget",
+            "spend",
+            F.col("updated_at").alias("reached_at"),
+            source_age().alias(VERSION),
+        )
 
-def _with_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    listed = files.select("file_id", "file_path", "updated_at")
-    return lookup_in_stream(records, listed, ["file_id"], _LINE)
+    alerts.create(reaching(lines).schema)
+    return lines.writeStream.foreachBatch(lambda batch, _: alerts.put(reaching(batch)))

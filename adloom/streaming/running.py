@@ -34,14 +34,6 @@ def scattered(rows: DataFrame, *identity: str) -> tuple[DataFrame, Column]:
     return rows, F.pmod(F.xxhash64(*identity), F.lit(REPLAY_SLICES))
 
 
-def chronological(rows: DataFrame, time: str) -> tuple[DataFrame, Column]:
-    """Input for `replay` that delivers all of `rows` oldest first, in slices of similar size."""
-    shares = [slice_no / REPLAY_SLICES for slice_no in range(1, REPLAY_SLICES)]
-    micros = F.unix_micros(time)
-    cuts = rows.agg(F.percentile_approx(micros, shares, accuracy=100)).first()[0] or []
-    return rows, sum(((micros > cut).cast("int") for cut in cuts), F.lit(0))
-
-
 def replay(job: Callable[..., DataStreamWriter], *inputs: tuple[DataFrame, Column]) -> None:
     """Backfill a streaming job from stored tables.
 

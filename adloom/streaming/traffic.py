@@ -1,27 +1,23 @@
 """Streaming jobs over API requests and responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from adloom.functions.times import month_of
+from adloom.functions.times import day_of, month_of
 from adloom.ingest.extraction import CAMPAIGNS_SUFFIX, flatten_insights
 from adloom.ingest.traffic import succeeded
-from adloom.operators.joins import lookup, lookup_in_stream
-from adloom.scratch import staged
+from adloom.operators.joins import lookup
+from adloom.scratch import hadoop_path, staged
 from adloom.sources.landing import JSON_LINES_OPTIONS
-from adloom.sources.warehouse import Partitioning, Table
+from adloom.sources.warehouse import Partitioning, Table, Warehouse, by_value
 from adloom.streaming.sinks import merging_sink
 
 BY_WINDOW_MONTH = Partitioning("month", "window_start", month_of)
-# Requests that are numbered in sequence fill one partition after another, so a micro-batch touches
-# few. Scattered numbers still make no more than 256.
-BY_REQUEST_RANGE = Partitioning(
-    "request_range", "request_id", lambda it: F.shiftright(it, 22).bitwiseAND(255)
-)
+BY_REQUEST_DAY = Partitioning("request_day", "requested_at", day_of)
 
-_COPY_SALTS = 1024
+_PAGE_SCHEMA = "digest binary, batch string, run_id bigint"
 _REQUEST = ("request_id", "token_ref", "requested_at")
 _REPLY = ("request_id", "fetched_at")
 _OUTCOME_SCHEMA = (
@@ -30,31 +26,48 @@ _OUTCOME_SCHEMA = (
 )
 
 
-def land_campaign_pages(responses: DataFrame, requests: DataFrame, prefix: str) -> DataStreamWriter:
+def land_campaign_pages(
+    responses: DataFrame, requests: DataFrame, prefix: str, warehouse: Warehouse
+) -> DataStreamWriter:
     """Land the insights of each distinct campaign page once, as JSON Lines in folders by run.
 
-    The state remembers a page by a 32-byte digest, not by its body. The file sink logs what each
-    micro-batch wrote, so a restart neither loses nor doubles lines.
+    The table `landed_pages` remembers a page by its digest, and a batch reads only its own runs
+    there. Survivors are chosen among digests, so a body crosses one shuffle. A batch's folder is
+    named after its content, so a repeat replaces what it wrote before.
     """
     for_campaigns = F.col("path_id").endswith(CAMPAIGNS_SUFFIX)
     asked = requests.where(for_campaigns).select("request_id", "run_id")
-    good = responses.where(succeeded() & F.col("body").isNotNull())
     digest = F.unhex(F.sha2(F.concat_ws(" ", "request_id", F.sha2("url", 256), "body"), 256))
-    salt = F.pmod(F.hash("response_id"), F.lit(_COPY_SALTS))
-    pages = (
-        lookup_in_stream(good, asked, ["request_id"], ["response_id"])
-        .select("run_id", "request_id", "body", digest.alias("digest"), salt.alias("salt"))
-        # A stream does not drop duplicates before its shuffle. The salted step thins out a page
-        # that repeats endlessly, which would otherwise arrive whole in one task.
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
-    return (
-        flatten_insights(pages, ["run_id", "request_id"])
-        .writeStream.format("json")
-        .options(path=prefix, **JSON_LINES_OPTIONS)
-        .partitionBy("run_id")
-    )
+    landed = warehouse.table("landed_pages", by_value("run_id"))
+    landed.create(StructType.fromDDL(_PAGE_SCHEMA))
+
+    def write(pages: DataFrame) -> None:
+        writer = flatten_insights(pages, ["run_id", "batch", "request_id"]).write
+        writer.options(partitionOverwriteMode="dynamic", **JSON_LINES_OPTIONS)
+        writer.partitionBy("run_id", "batch").json(prefix, mode="overwrite")
+
+    def land(batch: DataFrame, _: int) -> None:
+        good = batch.where(succeeded() & F.col("body").isNotNull())
+        digests = good.groupBy("request_id", digest.alias("digest")).agg(
+            F.min("response_id").alias("response_id")
+        )
+        with staged(lookup(digests, asked, ["request_id"])) as offered:
+            name, runs = offered.rows.agg(
+                F.hex(F.bit_xor(F.xxhash64("digest", "response_id"))),
+                F.collect_set(F.array("run_id")),
+            ).first()
+            earlier = landed.read_partitions([run_id for (run_id,) in runs])
+            new = offered.rows.join(earlier.where(F.col("batch") != name), "digest", "left_anti")
+            new = new.withColumn("batch", F.lit(name).cast("string"))
+            # Bodies compress so well that Spark would take them for small enough to broadcast.
+            bodies = good.select("response_id", "body").hint("merge")
+            copy_no = F.row_number().over(Window.partitionBy("response_id").orderBy("response_id"))
+            write(new.join(bodies, "response_id").withColumn("copy", copy_no).where("copy = 1"))
+            landed.append(new)
+
+    file_system, folder = hadoop_path(warehouse.spark, prefix)
+    file_system.mkdirs(folder)
+    return responses.writeStream.foreachBatch(land)
 
 
 def keep_api_health(
@@ -87,28 +100,38 @@ def keep_request_outcomes(
 
     An outer stream-stream join needs a watermark, which would drop late responses and hold back
     the last requests for good. Here a request is stored at once, as timed out until a response
-    shows otherwise. Responses that come before their request wait in `early_replies`. Both tables
-    must be partitioned alike, by request.
+    shows otherwise. `outcomes` is partitioned `BY_REQUEST_DAY`. A response can only answer a
+    request made just before it, so its own time tells which days a batch touches. Responses that
+    come before their request wait in `early_replies`, and leave it when the request has arrived.
     """
     replies = responses.where(succeeded()).select(*_REPLY)
     outcomes.create(StructType.fromDDL(_OUTCOME_SCHEMA))
     early_replies.create(replies.schema)
+    earliest = F.timestamp_micros(F.unix_micros("fetched_at") - timeout_seconds * 1_000_000)
+    could_be_asked = F.array_append(
+        F.sequence(earliest, "fetched_at", F.expr("INTERVAL 12 HOURS")), F.col("fetched_at")
+    )
+    request_times = F.explode(F.coalesce(could_be_asked, F.array("requested_at")))
 
     def settle(events: DataFrame, _: int) -> None:
         with staged(events) as staging:
             asked = staging.rows.where("requested_at IS NOT NULL").select(*_REQUEST)
             replied = staging.rows.where("requested_at IS NULL").select(*_REPLY)
-            partitions = outcomes.partitions_of(staging.rows)
+            early_replies.create(replies.schema)
+            waiting = replied.union(early_replies.read())
+            days = outcomes.partitions_of(staging.rows.select(request_times.alias("requested_at")))
 
             def combine(stored: DataFrame) -> DataFrame:
                 known = stored.select(*_REQUEST).union(asked).distinct()
-                candidates = replied.union(stored.select("request_id", "answered_at"))
-                candidates = candidates.union(early_replies.read_partitions(partitions))
+                candidates = waiting.union(stored.select("request_id", "answered_at"))
                 return _first_answers(known, candidates, timeout_seconds)
 
-            outcomes.rewrite(partitions, combine)
-            settled = outcomes.read_partitions(partitions)
-            early_replies.append(replied.distinct().join(settled, "request_id", "left_anti"))
+            outcomes.rewrite(days, combine)
+            unmatched = waiting.join(outcomes.read_partitions(days), "request_id", "left_anti")
+            with staged(unmatched.distinct()) as left_over:
+                # These few ids are sought among all days: a reply may be late rather than early.
+                late = outcomes.read().join(left_over.rows, "request_id", "left_semi")
+                early_replies.replace(left_over.rows.join(late, "request_id", "left_anti"))
 
     events = requests.select(*_REQUEST).unionByName(replies, allowMissingColumns=True)
     return events.writeStream.foreachBatch(settle)

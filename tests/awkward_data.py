@@ -195,6 +195,14 @@ def _payloads(chance, entity):
         yield payload_id, chance.choice([None, *MANAGERS]), fetched_at, payload
 
 
+def _series(page_no):
+    times = ["2024-01-02T07:00:00+0700", "2024-01-02", f"2024-02-0{page_no + 1}", "2024-02-30"]
+    values = [1, f"{page_no}.5", [{"a": '{"b":1}'}, None, "x", 7][page_no], 9]
+    points = [{"end_time": time, "value": value} for time, value in zip(times, values)]
+    entry = {"name": "reach", "period": "day", "values": [*points, compact(points[0]), None, 4]}
+    return [entry, compact(entry), entry | {"period": None}, entry | {"name": 5, "values": {}}]
+
+
 def _page(chance, path, page_no, next_url):
     if path == "me":
         return {"id": chance.choice(["u1", "u1", "u1", 7, ""])}
@@ -206,6 +214,8 @@ def _page(chance, path, page_no, next_url):
     campaigns += [{"id": "2"}, {"insights": []}, None, 'a "quoted" text', [1], 3]
     campaigns += [compact(campaigns[0]), {"insights": {"data": [compact(_insight(chance))]}}]
     data = chance.choice([campaigns] * 5 + [[], None, {"id": "lone"}, "[1]"])
+    if path.endswith("/insights") and data is campaigns:
+        data = [*campaigns, *_series(page_no)]
     return {"data": data, "paging": {"next": next_url}}
 
 

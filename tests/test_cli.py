@@ -37,3 +37,16 @@ def test_landed_files_are_loaded_and_then_followed(warehouse, tmp_path):
         ("a", "3"),
         ("b", None),
     ]
+
+
+def test_reports_and_sql_read_what_was_loaded(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / "m.jsonl").write_text(line("a", 0, account_currency="EUR", spend="12.5"))
+    cli.main(["load", "--landing", str(tmp_path), "--database", warehouse.database])
+    for job in ("spend_rollup", "warehouse_sql_report"):
+        cli.main(["run", job, "unused", "--source", warehouse.database])
+        assert "12.500000" in capsys.readouterr().out
+    statement = "SELECT account_currency FROM campaign_metrics"
+    cli.main(["sql", statement, "--database", warehouse.database])
+    assert "EUR" in capsys.readouterr().out
+    assert cli.jobs()["fact_table_profile"](spark, "unused", warehouse.database).count() == 97

@@ -7,7 +7,7 @@ from adloom.ingest import entities
 from adloom.plans import entities_sql, landing_sql
 from adloom.plans.entities import campaign_setting_history
 from adloom.plans.landing import restatement_history
-from tests.support import assert_matches_sql, at, compact, frame, rows, settings
+from tests.support import assert_matches_sql, at, compact, files_of, frame, rows, settings
 
 NOON = at("2024-05-01T12:00:00")
 
@@ -17,7 +17,7 @@ def payloads(spark, *values):
 
 
 def test_a_dimension_keeps_the_newest_version_whatever_the_order_of_batches(spark, warehouse):
-    dimension, rejects = warehouse.table("campaigns"), warehouse.table("rejects")
+    dimension, rejects = entities.dimension_of(warehouse, "campaign"), warehouse.table("rejects")
     # The cut-off payload is made up for this test.
     newer = [(1, None, NOON, '{"id":7,"owner":"x","note":[1]}'), (2, "m", NOON, '{"name":"n"}')]
     older = [(3, "m", NOON - timedelta(1), '{"id":"7","name":"old"}'), (4, "m", NOON, '{"id":')]
@@ -36,6 +36,23 @@ def test_a_dimension_keeps_the_newest_version_whatever_the_order_of_batches(spar
     ]
 
 
+def test_a_small_batch_leaves_a_dimensions_files_alone_until_it_is_compacted(spark, warehouse):
+    def load(ids, day):
+        fetched = [(n, "m", NOON + timedelta(day), compact({"id": n, "name": day})) for n in ids]
+        entities.load_entities(warehouse, "account", payloads(spark, *fetched))
+        return rows(dimension.log.read().groupBy("layer").count())
+
+    dimension = entities.dimension_of(warehouse, "account")
+    assert load(range(100), 1) == load(range(100), 0) == [("base", 100)]
+    at_first = files_of(dimension.log.read())
+    assert load(range(70, 110), 2) == [("base", 100), ("recent", 40)]
+    assert at_first < files_of(dimension.log.read())
+    by_name = "SELECT name, count(*) FROM account_dimension GROUP BY name"
+    assert rows(warehouse.sql(by_name)) == [("1", 70), ("2", 40)]
+    assert load(range(80), 3) == [("base", 110)]
+    assert rows(warehouse.sql(by_name)) == [("2", 30), ("3", 80)]
+
+
 def test_an_account_named_like_a_manager_links_nobody(spark):
     links = [("a", "b"), ("b", "x"), ("c", "x"), ("c", "y"), ("d", "y"), ("d", "y")]
     fetched = [(n, manager, NOON, compact({"id": it})) for n, (manager, it) in enumerate(links)]

@@ -55,6 +55,23 @@ def test_restating_a_whole_shelf_doubles_nothing(spark, warehouse):
     assert rows(fact.read(), "spend") == [(None,), ("9",)]
 
 
+def test_repeating_a_batch_that_emptied_a_week_touches_only_the_open_shelf(spark, warehouse):
+    stored = [fact_row("c", day) for day in (0, 8, 9, 30)]
+    fact = open_fact_table(warehouse, frame(spark, "campaign_metrics", stored))
+    batch = frame(spark, "campaign_metrics", stored[:2])
+    assert fact_table.merge_batch(fact, batch).shelves == ["2024-01-01", "2024-01-08", "open"]
+    assert fact_table.merge_batch(fact, batch).shelves == ["open"]
+    assert rows(fact.read().groupBy("shelf").count()) == [("2024-01-08", 1), ("open", 3)]
+
+
+def test_the_repeats_of_one_key_are_rewritten_by_many_tasks(spark, warehouse):
+    one = frame(spark, "campaign_metrics", [fact_row("c", 0)])
+    repeats = one.selectExpr("*", "explode(sequence(1, 20000)) AS n").drop("n")
+    fact = open_fact_table(warehouse, repeats)
+    assert load(fact, fact_row("c", 0, spend="1")) == LoadAudit(20_000, 1, 0, 1, 20_000)
+    assert len(files_of(fact.read().where("spend = '1'"))) >= 2
+
+
 def test_aged_rows_leave_the_open_shelf(spark, warehouse):
     fact = open_fact_table(warehouse)
     load_batch(fact, history(spark))

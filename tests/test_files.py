@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -10,11 +11,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from adloom.ingest import records
+from adloom.ingest.deliveries import load_newest
+from adloom.ingest.fact_table import read_facts
 from adloom.scratch import CHECKPOINT_SETTING, scratch_path
 from adloom.sources import landing
 from adloom.sources.csv_files import read_csv, write_csv
 from adloom.sources.roster import read_roster_sheet, roster_sources
-from tests.support import frame, in_any_order, line, rows, settings
+from tests.support import at, frame, in_any_order, line, rows, settings
+
+MAY_FIRST = at("2024-05-01")
 
 
 def deliver(path, updated_at, *lines):
@@ -30,22 +35,54 @@ def deliver(path, updated_at, *lines):
         (("prefix",), ["late", "part 1", "part 2"]),
     ],
 )
-def test_only_the_newest_deliveries_are_read(spark, tmp_path, per, expected):
+def test_only_the_newest_deliveries_are_read(warehouse, tmp_path, per, expected):
     deliver(tmp_path / "old/2024-01-02 07:00:00+07:00/m1.jsonl", 200, line("superseded", 0))
     deliver(tmp_path / "old/2024-01-01 07:00:00+07:00/m1.jsonl", 300, line("late", 0))
     deliver(tmp_path / "old/[1] 50%/m2.jsonl", 100, line("other", 0))
     deliver(tmp_path / "new/run_id=1/part-0.json", 100, line("superseded", 0))
     deliver(tmp_path / "new/run_id=2/part-0.json", 90, line("part 1", 0))
     deliver(tmp_path / "new/run_id=2/part-1.json", 110, line("part 2", 0))
-    listing = landing.list_files(spark, [str(tmp_path / it) for it in ("old", "new", "absent")])
-    lines = landing.read_lines(records.newest_deliveries(listing, per))
-    assert [name for (name,) in rows(records.newest_records(lines), "campaign_id")] == expected
+    load_newest(warehouse, [str(tmp_path / it) for it in ("old", "new", "absent")], MAY_FIRST, per)
+    assert [name for (name,) in rows(read_facts(warehouse), "campaign_id")] == expected
+
+
+def test_a_manager_whom_the_newest_run_lacks_is_still_loaded(spark, warehouse, tmp_path):
+    schema = "run_id bigint, bm_id string, campaign_id string, date_start string, date_stop string"
+    for run in ([(1, "m1", "superseded"), (1, "m2", "only")], [(2, "m1", "newest")]):
+        insights = frame(spark, schema, [(*it, "2024-01-01", "2024-01-02") for it in run])
+        landing.land_insights(insights, str(tmp_path))
+    assert load_newest(warehouse, [str(tmp_path)], MAY_FIRST).inserted_rows == 2
+    assert rows(read_facts(warehouse), "campaign_id") == [("newest",), ("only",)]
+
+
+def test_loads_skip_what_is_loaded_and_stop_listing_settled_runs(warehouse, tmp_path, monkeypatch):
+    listed, list_files = [], landing.list_files
+
+    def recording(spark, folders):
+        listed[:] = sorted(folder.rpartition("/")[2] for folder in folders)
+        return list_files(spark, folders)
+
+    def load(day):
+        return load_newest(warehouse, [str(tmp_path)], MAY_FIRST + timedelta(day)).staged_rows
+
+    monkeypatch.setattr(landing, "list_files", recording)
+    # The cut-off lines are made up for this test.
+    deliver(tmp_path / "1/m1.jsonl", 100, line("a", 0, spend="1"), "{first")
+    assert load(0) == 1
+    deliver(tmp_path / "2/m1.jsonl", 300, line("a", 0, spend="2"), "{second")
+    assert (load(5), listed) == (1, ["2"])
+    deliver(tmp_path / "1/m2.jsonl", 200, line("a", 0, spend="stale"), line("b", 0))
+    assert (load(6), listed) == (2, ["1", "2"])
+    assert (load(20), listed) == (0, [])
+    assert rows(read_facts(warehouse), "campaign_id", "spend") == [("a", "2"), ("b", None)]
+    rejects = warehouse.table("rejected_lines").read()
+    assert rows(rejects, "line_text") == [("{first",), ("{second",)]
 
 
 def test_the_last_line_of_a_split_file_wins(spark, tmp_path):
     deliver(tmp_path / "1/m.jsonl", 100, *(line("c", 0, spend=str(n)) for n in range(300)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = landing.read_lines(landing.list_files(spark, [str(tmp_path)]))
+        lines = landing.read_lines(spark, [str(tmp_path)])
         assert lines.rdd.getNumPartitions() > 3
         assert rows(records.newest_records(lines), "spend") == [("299",)]
 

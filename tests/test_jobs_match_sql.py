@@ -29,6 +29,7 @@ from tests.support import assert_matches_sql, run_duckdb
 EXPECTED = {
     extraction.follow_page_cursors: extraction_sql.CHAIN_OUTCOMES,
     extraction.time_bounded_paging: extraction_sql.PAGES_UNTIL_BOUND,
+    extraction.daily_series_load: extraction_sql.DAILY_SERIES,
     extraction.unwrap_pages_with_lineage: extraction_sql.UNWRAPPED_ITEMS,
     extraction.api_error_summary: extraction_sql.ERROR_SUMMARY,
     extraction.redact_stored_tokens: extraction_sql.REDACTED_RESPONSES,
@@ -45,6 +46,7 @@ EXPECTED = {
     landing.restatement_history: landing_sql.RESTATEMENTS,
     landing.source_freshness: landing_sql.FRESHNESS,
     loading.refresh_fact_table: loading_sql.REFRESHED_FACT,
+    loading.report_on_loaded_warehouse: loading_sql.ACCOUNTS_AROUND_LOAD,
     loading.resume_stopped_load: loading_sql.LOAD_LEDGER,
     loading.repair_and_repartition_fact: loading_sql.REPAIR_REPORT,
     corrections.append_load: corrections_sql.PATCH_LOG,
@@ -94,7 +96,10 @@ EXPECTED = {
 # The jobs that loop over their data or read back a folder, which empty input could trip up.
 LOOPING = [
     extraction.follow_page_cursors,
+    extraction.daily_series_load,
+    loading.report_on_loaded_warehouse,
     loading.resume_stopped_load,
+    corrections.corrected_metrics,
     corrections.append_load,
     corrections.upsert_into_new_monthly_table,
     entities.campaign_copy_lineage,
@@ -103,6 +108,8 @@ LOOPING = [
     periods.hourly_response_archive,
     streams.stream_pages_to_landing,
     streams.stream_request_timeouts,
+    streams.stream_account_totals,
+    streams.stream_fact_refresh,
 ]
 
 

@@ -1,12 +1,14 @@
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 
 from adloom.operators.merge import DuplicateKeyError
 from adloom.sources.loads import TableExistsError, append_batch, truncate_and_load, upsert
-from adloom.sources.warehouse import Table, by_value, run_sql
+from adloom.sources.warehouse import Table, Warehouse, by_value, run_sql
 from tests.support import at, files_of, frame, rows, schema_of, settings
 
 PAIRS = "k bigint, v string"
@@ -39,6 +41,31 @@ def test_replace_leaves_only_the_new_batch_and_fail_leaves_the_old(spark, wareho
     assert rows(table.read()) == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "survivor"),
+    [(DataFrameWriter, "saveAsTable", "old"), (Table, "_promote_successor", "new")],
+)
+def test_a_failed_replace_leaves_the_old_rows_or_the_new(
+    spark, warehouse, monkeypatch, owner, step, survivor
+):
+    table = warehouse.table("pairs", by_value("k"))
+    table.replace(frame(spark, PAIRS, [(1, "old")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(owner, step, Mock(side_effect=OSError("lost the file system")))
+        table.replace(frame(spark, PAIRS, [(1, "new")]))
+    table.append(frame(spark, PAIRS, [(2, "later")]))
+    assert rows(table.read(), "k", "v") == [(1, survivor), (2, "later")]
+
+
+def test_a_rewrite_drops_the_partitions_that_it_empties_in_any_format(spark):
+    table = Warehouse.open(spark, format="orc").table("pairs", by_value("k"))
+    table.append(frame(spark, PAIRS, [(None, "a"), (1, "a"), (2, "b"), (3, "a")]))
+    table.rewrite([None, 1, 2], lambda stored: stored.where("v = 'b'"))
+    table.rewrite([2], lambda stored: stored.limit(0))
+    assert rows(table.read(), "k") == [(3,)]
+    assert all(path.endswith(".orc") for path in files_of(table.read()))
+
+
 def test_truncate_keeps_the_schema_and_clears_every_partition(spark, warehouse):
     table = warehouse.table("typed", by_value("k"))
     table.append(frame(spark, "v string, k bigint", [("a", 1), ("b", 2)]))

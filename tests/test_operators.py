@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from adloom.operators.chains import walk_chains
 from adloom.operators.graphs import connected_components, trace_roots
-from adloom.operators.joins import lookup, lookup_in_stream
+from adloom.operators.joins import lookup
 from adloom.operators.merge import merge_rows
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
+from adloom.scratch import materialise
 from tests.support import SPLIT_SMALL_SKEW, executed_plan, frame, in_any_order, rows, settings
 
 
@@ -35,13 +36,15 @@ def test_lookup_splits_a_hot_key_between_two_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(joined.groupBy("k", "count").agg(F.max("v")))
 
 
-def test_a_table_too_large_to_broadcast_gets_a_hot_key_spread_over_tasks(spark):
-    hot = spark.range(600).selectExpr("id", "IF(id < 590, 0, id) AS k")
-    table = spark.range(595).selectExpr("id AS k", "-id AS v")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_in_stream(hot, table, ["k"], ["id"], max_broadcast_rows=10)
-        assert rows(joined) == rows(hot.join(table, "k"))
-        assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 200
+def test_a_merge_reads_the_targets_values_once_and_splits_its_hot_key(spark):
+    target = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k", "sha1(string(id)) AS kept", "id AS v"
+    )
+    batch = spark.range(0, 70_000, 2).selectExpr("id AS k", "-id AS v")
+    with settings(spark, SPLIT_SMALL_SKEW):
+        plan = executed_plan(merge_rows(materialise(target), batch, ["k"]))
+    assert "skew=true" in plan
+    assert plan.count("kept:string") == 1
 
 
 CELLS = st.none() | st.integers(0, 3)
@@ -107,15 +110,16 @@ def test_chains_are_walked_alike_in_rows_and_by_doubling(spark, max_links_in_row
     assert rows(walked, "chain", "step", "node", "outcome") == in_any_order(expected)
 
 
-def test_roots_are_found_at_any_depth_and_not_behind_cycles(spark):
+def test_roots_are_found_at_any_depth_and_not_behind_cycles(spark, leftovers):
     line = [(0, None)] + [(n, n - 1) for n in range(1, 130)]
     rootless = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 201), (205, 204)]
     found = trace_roots(frame(spark, "node int, parent int", line + rootless))
     expected = [(n, 0, n) for n, _ in line] + [(n, None, None) for n, _ in rootless]
     assert rows(found) == in_any_order(expected)
+    assert len(leftovers()) == 1
 
 
-def test_components_match_label_spreading(spark):
+def test_components_match_label_spreading(spark, leftovers):
     chance = random.Random(2)
     path = chance.sample(range(100), 60)
     edges = [*zip(path, path[1:]), (500, 500), *((n, 450) for n in range(400, 440))]
@@ -126,3 +130,4 @@ def test_components_match_label_spreading(spark):
             labels[a] = labels[b] = min(labels[a], labels[b])
     found = connected_components(frame(spark, "a int, b int", edges))
     assert rows(found) == in_any_order(labels.items())
+    assert len(leftovers()) == 2

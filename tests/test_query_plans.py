@@ -20,6 +20,10 @@ def test_the_look_back_period_is_pushed_into_the_scan(spark, sample_dir):
     assert "LessThan(extraction_timestamp," in plan
 
 
+def test_the_cut_off_is_pushed_into_the_scan(spark, sample_dir):
+    assert "LessThan(date_stop," in executed_plan(reporting.warehouse_sql_report(spark, sample_dir))
+
+
 def test_top_campaigns_are_cut_before_the_shuffle_and_scanned_once(spark, sample_dir):
     plan = executed_plan(reporting.top_campaigns_per_account(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

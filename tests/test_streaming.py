@@ -2,17 +2,17 @@
 
 from datetime import timedelta
 from decimal import Decimal
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from adloom.fields import INSIGHT_FIELDS
-from adloom.operators.joins import lookup_in_stream
+from adloom.ingest.fact_table import read_facts
+from adloom.ingest.records import with_files
 from adloom.streaming import deliveries, running, traffic
 from adloom.streaming.running import replay
-from tests.support import at, compact, frame, line, rows
+from tests.support import at, compact, files_of, frame, line, rows
 
 NOON = at("2024-05-01T12:00:00")
 FILES = [(n, "p/", 1, "m", f"p/{n}", NOON - timedelta(hours=n)) for n in range(3)]
@@ -41,25 +41,56 @@ def test_a_campaign_counts_once_under_its_newest_account(spark, warehouse):
         (1, 1, line("c", 2, account_id="joined", spend="7")),
         (2, 1, line("c", 2, account_id="stale", spend="9")),
     ]
-    totals, files = warehouse.table("totals"), frame(spark, "landing_files", FILES)
+    totals, files = deliveries.account_totals(warehouse), frame(spark, "landing_files", FILES)
     replay(
-        lambda stream: deliveries.keep_account_totals(stream, files, totals),
+        lambda stream: deliveries.keep_account_totals(stream, files, warehouse),
         (frame(spark, "landing_lines", lines), F.col("file_id")),
     )
-    assert rows(totals.read(), "account_id", "campaigns", "spend") == [("joined", 1, 7)]
+    assert rows(totals.read(), "account_id", "campaigns", "spend") == [
+        ("joined", 1, 7),
+        ("left", 0, 0),
+    ]
+
+
+def test_a_small_batch_writes_only_the_totals_and_alerts_that_it_changes(spark, warehouse):
+    lines = [(1, n, line(f"c{n}", 0, account_id=f"a{n}", spend="80")) for n in range(50)]
+    lines += [(0, 0, line("c0", 1, account_id="a0", spend="100"))]
+    arrivals = frame(spark, "landing_lines", lines), 1 - F.col("file_id")
+    files = frame(spark, "landing_files", FILES)
+    budgets = spark.range(50).selectExpr("'c' || id AS campaign_id", "100.0 AS lifetime_budget")
+    replay(lambda it: deliveries.keep_account_totals(it, files, warehouse), arrivals)
+    replay(lambda it: deliveries.keep_budget_alerts(it, files, budgets, warehouse), arrivals)
+    for table in (deliveries.account_totals(warehouse), deliveries.budget_alerts(warehouse)):
+        assert rows(table.log.read().groupBy("layer").count()) == [("base", 50), ("recent", 1)]
+
+
+def test_a_late_older_file_reverts_nothing_and_its_bad_lines_are_kept(spark, warehouse):
+    # The cut-off lines are made up for this test.
+    lines = [(0, 1, line("a", 0, spend="new")), (0, 2, "{"), (1, 1, line("a", 0, spend="old"))]
+    lines += [(1, 2, line("b", 0, spend="only")), (1, 3, "{")]
+    listed = with_files(frame(spark, "landing_lines", lines), frame(spark, "landing_files", FILES))
+    replay(
+        lambda stream: deliveries.refresh_fact(stream, warehouse, lambda n: NOON + timedelta(n)),
+        (listed, F.col("file_id")),
+    )
+    assert rows(read_facts(warehouse), "spend", "extraction_timestamp") == [
+        ("new", NOON),
+        ("only", NOON + timedelta(1)),
+    ]
+    assert rows(warehouse.table("rejected_lines").read(), "file_path", "reason") == [
+        ("p/0", "malformed"),
+        ("p/1", "malformed"),
+    ]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_a_late_older_record_corrects_its_alert(spark, warehouse, monkeypatch, max_broadcast_rows):
-    join = partial(lookup_in_stream, max_broadcast_rows=max_broadcast_rows)
-    monkeypatch.setattr(deliveries, "lookup_in_stream", join)
+def test_a_late_older_record_corrects_its_alert(spark, warehouse):
     lines = [(n, 1, line("c", 0, spend=spend)) for n, spend in enumerate(["100", "80", "79.99"])]
     budgets = frame(
         spark, "campaign_id string, lifetime_budget decimal(18,6)", [("c", Decimal(100))]
     )
-    alerts, files = warehouse.table("alerts"), frame(spark, "landing_files", FILES)
+    alerts, files = deliveries.budget_alerts(warehouse), frame(spark, "landing_files", FILES)
     replay(
-        lambda stream: deliveries.keep_budget_alerts(stream, files, budgets, alerts),
+        lambda stream: deliveries.keep_budget_alerts(stream, files, budgets, warehouse),
         (frame(spark, "landing_lines", lines), F.col("file_id")),
     )
     assert rows(alerts.read(), "threshold_pct", "spend", "reached_at") == [
@@ -76,7 +107,7 @@ def test_responses_may_come_before_or_after_their_request(spark, warehouse):
         (slice_no, request_id, "u", NOON + timedelta(seconds=wait), 200, 1, None)
         for slice_no, request_id, wait in arrivals
     ]
-    tables = [warehouse.table(name, traffic.BY_REQUEST_RANGE) for name in ("outcomes", "early")]
+    tables = warehouse.table("outcomes", traffic.BY_REQUEST_DAY), warehouse.table("early")
     replay(
         lambda *streams: traffic.keep_request_outcomes(*streams, *tables),
         (frame(spark, "api_requests", requests), F.lit(1)),
@@ -87,18 +118,44 @@ def test_responses_may_come_before_or_after_their_request(spark, warehouse):
         (2, 4000, False),
         (3, None, True),
     ]
+    assert rows(tables[1].read(), "request_id") == [(4,)]
+
+
+def test_a_response_touches_only_the_days_on_which_it_could_be_asked(spark, warehouse, monkeypatch):
+    midnight = at("2024-05-01")
+    requests = [
+        {"request_id": n, "token_ref": "t", "requested_at": midnight - timedelta(n, 1)}
+        for n in range(9)
+    ]
+    responses = [(n, n, "u", midnight, 200, 1, None) for n in (0, 8)]
+    tables = warehouse.table("outcomes", traffic.BY_REQUEST_DAY), warehouse.table("early")
+    stored, run_available = [], running.run_available
+
+    def run(*arguments):
+        run_available(*arguments)
+        stored.append(files_of(tables[0].read()))
+
+    monkeypatch.setattr(running, "run_available", run)
+    replay(
+        lambda *streams: traffic.keep_request_outcomes(*streams, *tables),
+        (frame(spark, "api_requests", requests), F.lit(0)),
+        (frame(spark, "api_responses", responses), F.lit(2)),
+    )
+    assert len(stored[1] - stored[2]) == 1
+    assert rows(tables[0].read().where("NOT timed_out"), "request_id", "wait_ms") == [(0, 1000)]
+    assert tables[1].read().isEmpty()
 
 
-def test_a_page_lands_once_with_all_fields(spark, tmp_path):
+def test_a_page_lands_once_with_all_fields(spark, warehouse, tmp_path):
     body = compact({"data": [{"insights": {"data": [{"spend": "1"}, {"spend": "1"}]}}]})
     requests = frame(
         spark, "api_requests", [{"request_id": 1, "run_id": 5, "path_id": "a/campaigns"}]
     )
     responses = [(slice_no, 1, "u", NOON, 200, 1, body) for slice_no in (0, 0, 2)]
     replay(
-        lambda stream: traffic.land_campaign_pages(stream, requests, str(tmp_path)),
+        lambda stream: traffic.land_campaign_pages(stream, requests, str(tmp_path), warehouse),
         (frame(spark, "api_responses", responses), F.col("response_id")),
     )
     landed = spark.read.json(str(tmp_path))
-    assert set(landed.columns) == {"run_id", "request_id", *INSIGHT_FIELDS}
+    assert set(landed.columns) == {"run_id", "batch", "request_id", *INSIGHT_FIELDS}
     assert rows(landed, "run_id", "spend") == [(5, "1"), (5, "1")]
