@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adloom.scratch import scratch_scope
+from adloom.scratch import hadoop_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALL_BYTES_PER_CORE = 8 << 20
@@ -40,7 +40,8 @@ def spread(rows: DataFrame) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
-    size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    places = (hadoop_path(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in places)
     return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
