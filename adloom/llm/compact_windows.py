@@ -33,18 +33,20 @@ class Windows(NamedTuple):
 def compact_windows(texts: list[np.ndarray], width: int, hashes: int) -> Windows:
     """The windows of all subsequences of `width` shingles, under each of `hashes` functions.
 
-    The trees of all texts grow together, level by level. Keys of different functions differ.
+    The trees of all texts grow together, level by level. Keys of different functions differ, and
+    neighbouring windows with one key, as in a text that repeats itself, are joined.
     """
     sizes = np.array([len(text) for text in texts])
     bases = np.cumsum(sizes) - sizes
     shingles = np.concatenate(texts).view(np.uint64)
     positions = (np.arange(len(shingles)) - np.repeat(bases, sizes)).astype(np.uint64)
     tie_breaks = positions * _SCATTER & _LOW_HALF
-    levels = [np.empty((4, 0), np.int64)]
+    forests = []
     for multiplier in scramble(np.arange(1, hashes + 1, dtype=np.uint64)) | 1:
         keys = shingles * multiplier
         ranks = np.append(keys & (_LOW_HALF << 32) | tie_breaks, np.uint64(0))
         owner, left, right = np.arange(len(texts)), bases, bases + sizes
+        levels = [np.empty((4, 0), np.int64)]
         while (wide := right - left >= width).any():
             owner, left, right = owner[wide], left[wide], right[wide]
             least = np.minimum.reduceat(ranks, _interleave(left, right))[::2]
@@ -54,7 +56,11 @@ def compact_windows(texts: list[np.ndarray], width: int, hashes: int) -> Windows
             levels.append([owner, keys[root].view(np.int64), first - base, last + 1 - base])
             owner = np.repeat(owner, 2)
             left, right = _interleave(left, root + 1), _interleave(root, right)
-    return Windows(*np.concatenate(levels, axis=1))
+        nodes = np.concatenate(levels, axis=1)
+        owner, key, first, stop = nodes[:, np.argsort(bases[nodes[0]] + nodes[2], kind="stable")]
+        opens = (first == 0) | (key != np.roll(key, 1))
+        forests.append([owner[opens], key[opens], first[opens], stop[np.roll(opens, -1)]])
+    return Windows(*np.concatenate(forests, axis=1))
 
 
 def _interleave(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,9 +101,12 @@ def similar_ranges(
     if min(len(own), len(other)) < width:
         return
     place = _first_index(own, other)
+    possible = _sliding_sums(place >= 0, width) >= needed
+    if not possible.any():
+        return
     aligned = _first_index(_sliding_sums(own, width), _sliding_sums(other, width))
     shared = np.where(aligned >= 0, width, 0)
-    hopeful = np.flatnonzero((aligned < 0) & (_sliding_sums(place >= 0, width) >= needed))
+    hopeful = np.flatnonzero((aligned < 0) & possible)
     shifts = np.where(place >= 0, place - np.arange(len(own)), len(other))
     for at in range(0, len(hopeful), _STARTS_AT_ONCE):
         starts = hopeful[at : at + _STARTS_AT_ONCE]
@@ -122,6 +131,43 @@ def similar_ranges(
         )
 
 
+def bursts(shingles: np.ndarray, width: int) -> list[np.ndarray]:
+    """Each shingle with its first, stop and count, once per burst of occurrences close together."""
+    order, heads, tails = _group_nearby(shingles, np.arange(len(shingles)), width)
+    return [shingles[order[heads]], order[heads], order[tails] + 1, tails - heads + 1]
+
+
+def rarest(
+    shingles: np.ndarray, holders: np.ndarray, width: int, needed: int
+) -> Iterator[list[np.ndarray]]:
+    """The prefix filter: of every subsequence, one more of its rarest shingles than may differ.
+
+    Yields such shingles, the first and stop of the subsequences that chose them, and how many times
+    a similar one must hold them. A shingle without `holders` is rarest of all and leads nowhere, so
+    common text that is too short to be a passage yields nothing, however many documents hold it.
+    """
+    slack = width - needed
+    hopeful = np.flatnonzero(_sliding_sums(holders == 0, width) <= slack)
+    for at in range(0, len(hopeful), _STARTS_AT_ONCE):
+        starts = hopeful[at : at + _STARTS_AT_ONCE]
+        least = np.argsort(sliding_window_view(holders, width)[starts], kind="stable")
+        chosen = starts[:, None] + least[:, : slack + 1]
+        runs = sliding_window_view(shingles, width)[starts]
+        times = (runs[:, None, :] == shingles[chosen][:, :, None]).sum(axis=2) - slack
+        run, column = np.nonzero(holders[chosen])
+        probes, first = shingles[chosen[run, column]], starts[run]
+        order, heads, tails = _group_nearby(probes, first, width)
+        fewest = np.minimum.reduceat(times[run, column][order], heads)
+        yield [probes[order[heads]], first[order[heads]], first[order[tails]] + width, fewest]
+
+
+def _group_nearby(values: np.ndarray, places: np.ndarray, width: int) -> list[np.ndarray]:
+    """An order by value and ascending place, and where each burst begins and ends in it."""
+    order = np.argsort(values, kind="stable")
+    breaks = np.flatnonzero((np.diff(values[order]) != 0) | (np.diff(places[order]) >= width))
+    return [order, np.append(0, breaks + 1), np.append(breaks, len(order) - 1)]
+
+
 def _first_index(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each value first occurs in `among`, or -1."""
     order = np.argsort(among, kind="stable")

@@ -18,12 +18,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.binding import let
-from adloom.llm.compact_windows import colliding, compact_windows, runs_of, similar_ranges
+from adloom.llm.compact_windows import (
+    bursts,
+    colliding,
+    compact_windows,
+    rarest,
+    runs_of,
+    similar_ranges,
+)
 from adloom.llm.runtime import map_batches, stored_steps
 from adloom.llm.texts import (
     WORD,
@@ -38,7 +44,8 @@ from adloom.operators.joins import lookup
 from adloom.scratch import materialise, materialise_counting
 
 # A stretch is named by its document and the position of its first shingle. All positions count
-# shingles from the start of the document, and a range is [first, stop).
+# shingles from the start of the document, and a range is [first, stop). The hashes of a stretch's
+# `shingles` are stored side by side as bytes.
 _STRETCH = ["doc_id", "stretch"]
 _SOURCE = ["source_doc_id", "source_stretch"]
 _RANGE = "doc_id bigint, stretch int, first int, stop int"
@@ -162,7 +169,7 @@ def _stretches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return map_batches(
         _one_text_per_id(texts).join(materialise(by_document), "doc_id"),
         partial(_cut_stretches, likeness=likeness),
-        "doc_id bigint, stretch int, shingles array<bigint>",
+        "doc_id bigint, stretch int, shingles binary",
     )
 
 
@@ -193,7 +200,7 @@ def _cut_stretches(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[zip]:
         for doc_id, text, ranges in zip(part["doc_id"].to_pylist(), utf8(part["text"]), windows):
             if len(stretches := colliding(*ranges, likeness.min_collisions, likeness.width)):
                 shingles = shingle_hashes(text.split(), likeness.shingle_words).view(np.int64)
-                rows += [(doc_id, first, shingles[first:stop]) for first, stop in stretches]
+                rows += [(doc_id, low, shingles[low:high].tobytes()) for low, high in stretches]
         yield zip(*rows)
 
 
@@ -201,10 +208,11 @@ def _collisions(stretches: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of ranges that collide, and with a null source all ranges that collide with any."""
 
     def windows_of(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        shingles = lists_of(batch["shingles"])
-        owner, key, first, stop = compact_windows(shingles, likeness.width, likeness.hashes)
-        doc_id, stretch = (batch[name].to_numpy()[owner] for name in _STRETCH)
-        yield [key, doc_id, stretch, stretch + first, stretch + stop]
+        for run in slices_by_bytes(batch["shingles"]):
+            shingles = _unpack(batch["shingles"][run])
+            owner, key, first, stop = compact_windows(shingles, likeness.width, likeness.hashes)
+            doc_id, stretch = (batch[name][run].to_numpy()[owner] for name in _STRETCH)
+            yield [key, doc_id, stretch, stretch + first, stretch + stop]
 
     windows = materialise(map_batches(stretches, windows_of, f"key bigint, {_RANGE}"))
     earliest = windows.groupBy("key").agg(
@@ -230,7 +238,7 @@ def _join_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[zip]:
             rows.append((*name, *own, None, None, None, None))
         links = links[np.lexsort((links[:, 1], links[:, 0]))]
         changes = np.flatnonzero((links[1:, :2] != links[:-1, :2]).any(axis=1)) + 1
-        for of_partner in np.split(links, changes):
+        for of_partner in (part for part in np.split(links, changes) if len(part) >= times):
             _, _, source_first, source_stop, first, stop = of_partner.T
             for low, high in colliding(first, stop, times, width):
                 inside = (first < high) & (stop > low)
@@ -243,6 +251,14 @@ def _stretch_names(batch: pa.RecordBatch) -> zip:
     return zip(*(batch[name].to_pylist() for name in _STRETCH))
 
 
+def _unpack(shingles: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(packed.as_buffer(), np.int64) for packed in shingles]
+
+
+def _part(shingles: str, skip: Column, count: Column) -> Column:
+    return F.substring(shingles, 8 * skip + 1, 8 * count)
+
+
 def _verify(pairs: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
     """The similar parts of pairs of ranges, looking one subsequence beyond their ends."""
     for side in ("source_", ""):
@@ -253,13 +269,13 @@ def _verify(pairs: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataF
         pairs = lookup(pairs, table, [side + name for name in _STRETCH]).withColumns(
             {
                 f"{side}first": first,
-                f"{side}shingles": F.slice(f"{side}shingles", first - base + 1, length),
+                f"{side}shingles": _part(f"{side}shingles", first - base, length),
             }
         )
 
     def compare(batch: pa.RecordBatch) -> Iterator[zip]:
         names = zip(*(batch[c].to_pylist() for c in (*_STRETCH, "first", *_SOURCE, "source_first")))
-        sides = zip(lists_of(batch["shingles"]), lists_of(batch["source_shingles"]))
+        sides = zip(_unpack(batch["shingles"]), _unpack(batch["source_shingles"]))
         rows = [
             (*own, at + first, at + stop, source, stretch, to + low, to + high, similarity)
             for (*own, at, source, stretch, to), shingles in zip(names, sides)
@@ -276,45 +292,65 @@ def _search_behind_first_holders(
     suspects: DataFrame, found: DataFrame, stretches: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Add to `found` the passages of suspects that the earliest windows did not account for."""
-    unsettled, count = materialise_counting(_subtract(suspects, found, likeness), F.lit(True))
+
+    def still_open(ranges: DataFrame, passages: DataFrame) -> tuple[DataFrame, int]:
+        part = _part("shingles", F.expr("first - stretch"), F.expr("stop - first"))
+        left = lookup(_subtract(ranges, passages, likeness), stretches, _STRETCH)
+        return materialise_counting(left.withColumn("shingles", part), F.lit(True))
+
+    unsettled, count = still_open(suspects, found)
     if not count:
         return found
-    wanted = materialise(
-        _each_shingle(
-            lookup(unsettled, stretches, _STRETCH).withColumn(
-                "shingles", F.expr("slice(shingles, first - stretch + 1, stop - first)")
-            ),
-            "first",
+    holders = materialise(_holders(unsettled, found, stretches, likeness))
+    # A shingle that fills a whole subsequence is compared with the first that it fills elsewhere.
+    earliest = materialise(
+        holders.groupBy("shingle", (F.col("times") >= likeness.width).alias("fills")).agg(
+            F.min("source").alias("source"),
+            F.min_by("times", "source").alias("times"),
+            F.count("*").alias("holders"),
         )
     )
-    sought = materialise(wanted.select("shingle").distinct())
-    holders = materialise(
-        lookup(_each_shingle(stretches, "stretch"), sought, ["shingle"], "left_semi").select(
-            "shingle", F.struct(*_STRETCH, "position").alias("source")
-        )
-    )
-    earliest = holders.groupBy("shingle").agg(
-        F.min("source").alias("source"), F.count("*").alias("holders")
-    )
-    probes, count = materialise_counting(
-        _rarest(lookup(wanted, earliest, ["shingle"]), likeness), F.lit(True)
-    )
-    for sources in (earliest.drop("holders"), holders):
+    for sources in (earliest, holders):
+        probes, count = materialise_counting(_probes(unsettled, earliest, likeness), F.lit(True))
         if not count:
             break
-        added = materialise(_verify(_probe(probes, sources), stretches, likeness))
+        added = materialise(_verify(_pair_up(probes, sources), stretches, likeness))
         found = found.unionByName(added)
-        unsettled = materialise(_subtract(unsettled, added, likeness))
-        still_open = probes.drop("first").join(unsettled, _STRETCH)
-        probes, count = materialise_counting(
-            still_open.where("position >= first AND position < stop").drop("stop"), F.lit(True)
-        )
+        if sources is earliest:
+            unsettled, _ = still_open(probes, added)
     return found
 
 
-def _each_shingle(ranges: DataFrame, origin: str) -> DataFrame:
-    exploded = ranges.select("*", F.posexplode("shingles").alias("position", "shingle"))
-    return exploded.withColumn("position", F.col("position") + F.col(origin)).drop("shingles")
+def _bursts(ranges: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `bursts` in the `shingles` of ranges, each of which starts at its `origin`."""
+
+    def explode(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        for run in slices_by_bytes(batch["shingles"]):
+            found = [bursts(one, likeness.width) for one in _unpack(batch["shingles"][run])]
+            shingle, first, stop, times = np.concatenate(found, axis=1)
+            doc_id, stretch, origin = (
+                np.repeat(batch[name][run].to_numpy(), [len(one[0]) for one in found])
+                for name in (*_STRETCH, "origin")
+            )
+            yield [doc_id, stretch, origin + first, origin + stop, origin, shingle, times]
+
+    return map_batches(ranges, explode, f"{_RANGE}, origin int, shingle bigint, times int")
+
+
+def _holders(
+    unsettled: DataFrame, found: DataFrame, stretches: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Where the unsettled shingles occur. An earlier stretch stands for its exact copies."""
+    wanted = _bursts(unsettled.withColumnRenamed("first", "origin"), likeness)
+    copies = found.where("similarity = 1 AND first = stretch").select(*_STRETCH, "stop")
+    originals = stretches.withColumns(
+        {"origin": F.col("stretch"), "stop": F.expr("stretch + length(shingles) DIV 8")}
+    ).join(copies, [*_STRETCH, "stop"], "left_anti")
+    return (
+        _bursts(originals, likeness)
+        .join(materialise(wanted.select("shingle").distinct()), "shingle", "left_semi")
+        .select("shingle", "times", F.struct(*_STRETCH, "first", "stop").alias("source"))
+    )
 
 
 def _subtract(ranges: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
@@ -338,51 +374,40 @@ def _subtract(ranges: DataFrame, found: DataFrame, likeness: Likeness) -> DataFr
     return map_batches(opening.union(settling).groupBy(*_STRETCH).agg(marks), remainders, _RANGE)
 
 
-def _rarest(counted: DataFrame, likeness: Likeness) -> DataFrame:
-    """The prefix filter: of every subsequence, one more of its rarest shingles than may differ.
-
-    A shingle that no earlier document holds is rarest of all and leads nowhere. So common text
-    that is too short to be a passage yields no probes, however many documents hold it.
-    """
-    width, prefix = likeness.width, likeness.width - likeness.needed + 1
+def _probes(unsettled: DataFrame, earliest: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `rarest` shingles of the unsettled ranges, each with the range that it stands for."""
+    name, width, needed = [*_STRETCH, "origin"], likeness.width, likeness.needed
+    ranges = unsettled.withColumnRenamed("first", "origin")
+    counts = (
+        lookup(_bursts(ranges, likeness), earliest.drop("times"), ["shingle"])
+        .where("source.doc_id < doc_id")
+        .groupBy(*name)
+        .agg(F.sort_array(F.collect_set(F.struct("shingle", "holders"))).alias("held"))
+    )
 
     def choose(batch: pa.RecordBatch) -> Iterator[zip]:
-        rows = []
-        lists = zip(lists_of(batch["shingles"], "cost"), lists_of(batch["shingles"], "shingle"))
-        for name, first, (cost, shingles) in zip(
-            _stretch_names(batch), batch["first"].to_pylist(), lists
-        ):
-            order = np.argsort(cost, kind="stable")
-            ranks = sliding_window_view(np.argsort(order).astype(np.int32), width)
-            chosen = order[np.unique(np.partition(ranks, prefix - 1)[:, :prefix])]
-            rows += [(*name, first, first + n, shingles[n]) for n in chosen[cost[chosen] > 0]]
+        rows, names = [], zip(*(batch[column].to_pylist() for column in name))
+        tables = zip(lists_of(batch["held"], "shingle"), lists_of(batch["held"], "holders"))
+        for (*own, at), shingles, (held, count) in zip(names, _unpack(batch["shingles"]), tables):
+            entry = np.searchsorted(held, shingles, side="right") - 1
+            holders = np.where(held[entry] == shingles, count[entry], 0)
+            for shingle, low, high, times in rarest(shingles, holders, width, needed):
+                rows += [(*own, *probe) for probe in zip(at + low, at + high, shingle, times)]
         yield zip(*rows)
 
-    cost = F.when(F.expr("source.doc_id < doc_id"), F.col("holders")).otherwise(0).alias("cost")
-    by_range = counted.groupBy(*_STRETCH, "first").agg(
-        F.sort_array(F.collect_list(F.struct("position", "shingle", cost))).alias("shingles")
-    )
-    return map_batches(
-        by_range, choose, "doc_id bigint, stretch int, first int, position int, shingle bigint"
-    )
+    return map_batches(ranges.join(counts, name), choose, f"{_RANGE}, shingle bigint, fewest int")
 
 
-def _probe(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pair each unsettled range with the earlier stretches that hold one of its probes."""
+def _pair_up(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Pair each probe's range with the earlier places that hold its shingle often enough."""
     return (
         lookup(probes, holders, ["shingle"])
-        .where("source.doc_id < doc_id")
-        .groupBy(
-            *_STRETCH,
-            F.col("first").alias("range"),
-            F.col("source.doc_id").alias("source_doc_id"),
-            F.col("source.stretch").alias("source_stretch"),
-        )
+        .where("source.doc_id < doc_id AND times >= fewest")
+        .groupBy(*_STRETCH, *(F.col("source")[it].alias(f"source_{it}") for it in _STRETCH))
         .agg(
-            F.min("position").alias("first"),
-            (F.max("position") + 1).alias("stop"),
-            F.min("source.position").alias("source_first"),
-            (F.max("source.position") + 1).alias("source_stop"),
+            F.min("first").alias("first"),
+            F.max("stop").alias("stop"),
+            F.min("source.first").alias("source_first"),
+            F.max("source.stop").alias("source_stop"),
         )
-        .drop("range")
     )

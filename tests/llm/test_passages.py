@@ -28,7 +28,9 @@ def alike(a, b):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(1, 30), max_size=40), min_size=1, max_size=4), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(1, 30), max_size=40), min_size=1, max_size=4), st.integers(1, 9)
+)
 def test_windows_give_every_subsequence_its_min_hash_once(values, width):
     texts = [scramble(np.array(one, np.uint64)) for one in values]
     multiplier = scramble(np.ones(1, np.uint64)) | 1
@@ -45,8 +47,8 @@ def test_windows_give_every_subsequence_its_min_hash_once(values, width):
     ]
 
 
-def test_a_monotonous_text_has_few_windows():
-    assert len(compact_windows([np.ones(100_000, np.uint64)], 46, 1).key) < 6000
+def test_a_monotonous_text_has_one_window():
+    assert len(compact_windows([np.ones(100_000, np.uint64)], 46, 1).key) == 1
 
 
 def test_exact_and_edited_passages_are_located_and_short_ones_ignored(spark):
@@ -119,6 +121,21 @@ def test_common_text_costs_one_comparison_per_copy(spark, monkeypatch):
     assert sum(compared) < 2 * len(corpus)
 
 
+def test_stuttering_texts_are_matched_without_pairing_their_positions(spark, monkeypatch):
+    joined, pair_up = [], passages._pair_up
+
+    def counting(probes, holders):
+        joined.append(probes.join(holders, "shingle").count())
+        return pair_up(probes, holders)
+
+    monkeypatch.setattr(passages, "_pair_up", counting)
+    decoy = ["a"] * 30 + ["b"] * 30
+    corpus = [decoy, decoy, *(prose(n, 3) + ["a"] * 2000 for n in range(2, 30))]
+    found = spans_found(spark, corpus)
+    assert {row[:4] for row in found} == {(1, 0, 60, 0), *((n, 3, 2003, 2) for n in range(3, 30))}
+    assert 0 < sum(joined) < 10 * len(corpus)
+
+
 def test_odd_rows(spark):
     long, other = text("long", 60_000), text("other", 70)
     rows = [(n, one, None) for n, one in enumerate(ODD_TEXTS)]
@@ -137,7 +154,8 @@ def test_removal_cuts_only_the_passages(spark):
     rows = [(1, " a b\n c d e  f g", ""), (2, None, ""), (None, "x", ""), (3, "p q", "")]
     corpus = table(spark, rows + rows[:1])
     cuts = [(1, 1, 3), (1, 2, 4), (1, 6, 7), (3, 0, 2)]
-    left = remove_passages(corpus, spark.createDataFrame(cuts, "doc_id long, start_word int, end_word int"))
+    schema = "doc_id long, start_word int, end_word int"
+    left = remove_passages(corpus, spark.createDataFrame(cuts, schema))
     assert left.columns == corpus.columns
     assert Counter(row[:2] for row in left.collect()) == Counter(
         [(1, " a e  f "), (2, None), (None, "x"), (3, "")]
