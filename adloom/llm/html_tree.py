@@ -30,11 +30,14 @@ _IMPLIED_ENDS = {
 # Elements, and words in a class, id or role, by which a page says that something is no article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies copyright footer header login"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " recommended related replies reply share sidebar signup social sponsor sponsored subscribe"
+    " toolbar topbar trending widget".split()
 )
+# Words that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that say what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -51,7 +54,7 @@ class Node:
         self.tag, self.label, self.is_furniture = tag, label, is_furniture
         self.children: list[Node] = []
         self.text = ""
-        self.chars = self.link_chars = self.checksum = 0
+        self.chars = self.links = self.link_chars = self.checksum = 0
         self.has_title, self.is_page_form = tag == "h1", False
 
     def finish(self) -> None:
@@ -63,6 +66,7 @@ class Node:
             self.chars, self.checksum = len(self.text), zlib.crc32(self.text.encode())
         for child in self.children:
             self.chars += child.chars
+            self.links += child.links
             self.link_chars += child.link_chars
             self.checksum = zlib.crc32(child.checksum.to_bytes(4), self.checksum)
             self.has_title |= child.has_title
@@ -93,7 +97,7 @@ class _TreeBuilder(HTMLParser):
         self._open: list[tuple[str, Node | None]] = [("", self.root)]
         self._open_tags = Counter()
         self._words: list[str] = []
-        self._link_chars = 0
+        self._links: list[int] = []
         self._in_link = False
 
     def handle_starttag(self, tag, attrs):
@@ -104,12 +108,10 @@ class _TreeBuilder(HTMLParser):
                 self.end_block()
             return
         names, hidden = _describe(dict(attrs)) if attrs else ([], False)
-        marks = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-        if self._open_tags["article"] or self._open_tags["main"]:
-            marks -= {"header"}
+        marked = bool(names or tag in _FURNITURE_TAGS) and self._is_marked(tag, names)
         if tag in _BLOCKS:
-            self._open_block(Node(tag, " ".join([tag, *names[:2]]), bool(marks)), hidden)
-        elif tag in _UNSEEN or ((hidden or marks) and tag not in ("html", "body")):
+            self._open_block(Node(tag, " ".join([tag, *names[:2]]), marked), hidden)
+        elif tag in _UNSEEN or ((hidden or marked) and tag not in ("html", "body")):
             self._push(tag, None)
         elif self._open_tags[tag]:
             self._push(tag, self._open[-1][1])
@@ -126,15 +128,24 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self._open[-1][1]:
             self._words.append(data)
-            self._link_chars += len(data.strip()) * self._in_link
+            if self._in_link:
+                self._links.append(len(data.strip()))
 
     def end_block(self) -> None:
         """Turn the text gathered so far into a leaf of the innermost visible block."""
         if self._words and (text := " ".join("".join(self._words).split())):
             leaf = Node("#text", "#text")
-            leaf.text, leaf.link_chars = text, self._link_chars
+            leaf.text, leaf.links, leaf.link_chars = text, len(self._links), sum(self._links)
             next(node for _, node in reversed(self._open) if node).children.append(leaf)
-        self._words, self._link_chars = [], 0
+        self._words, self._links = [], []
+
+    def _is_marked(self, tag: str, names: list[str]) -> bool:
+        # A heading's id repeats its words, and classes in a listing colour its code.
+        if tag in HEADINGS or self._open_tags["pre"]:
+            return False
+        marks = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
+        in_article = self._open_tags["article"] or self._open_tags["main"]
+        return bool(marks - {"header"} if in_article or _ARTICLE_WORDS & {*names} else marks)
 
     def _open_block(self, node: Node, hidden: bool) -> None:
         closes = _IMPLIED_ENDS.get(node.tag, ())

@@ -31,10 +31,14 @@ from adloom.scratch import materialise
 Model = list
 """A model's node, as stored in JSON: its number, label, text checksum and children."""
 
+# A menu is mostly links. A paragraph or cell must also have several of them to be one.
 _MENU_LINK_SHARE = 0.7
+_MENU_LINKS = 3
 # The share of its parent's prose from which a node holds the article, with a title and without.
 _TITLED_SHARE = 0.25
 _DOMINANT_SHARE = 0.6
+# Siblings of one label are parts of one article, unless the label is only one of these.
+_LAYOUT_TAGS = ("article", "div", "table", "td", "tr")
 _FRAME_TAGS = ("article", "div", "form", "main")
 _CACHED_HOSTS = 256
 
@@ -63,18 +67,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def induce_wrappers(
     pages: DataFrame, models_per_host: int = 2, min_pages: int = 3, constant_share: float = 0.8
 ) -> DataFrame:
-    """One row `(host, wrapper)` for each host with `min_pages` pages; the wrapper is JSON.
+    """One row `(host, wrapper)` for each host with several articles; the wrapper is JSON.
 
     The models are the host's pages with the least hash under each of `models_per_host` seeds. A
-    node is constant if `min_pages` pages, and `constant_share` of those that have it, agree on its
-    text. A page that copies the model's article is no evidence of what is constant.
+    node is constant if `constant_share` of the other pages that have it agree on its text. Articles
+    share paragraphs by chance, so a plain paragraph or heading needs `min_pages` pages in all, as
+    does the content slot. A page that copies the model's article is no evidence.
     """
     hosted = _with_hosts(pages).select("host", "html").where("host IS NOT NULL AND html != ''")
     picks = (F.min_by("html", F.xxhash64("html", F.lit(n))) for n in range(models_per_host))
     chosen = (
         hosted.groupBy("host")
         .agg(F.array_distinct(F.array(*picks)).alias("htmls"), F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where("pages > 1")
         .select("host", F.posexplode("htmls").alias("model_no", "html"))
     )
 
@@ -91,12 +96,13 @@ def induce_wrappers(
         votes = map_batches(
             lookup(hosted, models, ["host"]),
             _vote,
-            "host string, model_no int, node int, aligned bigint, same bigint, main bigint",
+            "host string, model_no int, node int, is_plain boolean,"
+            " aligned bigint, same bigint, main bigint",
         )
-        totals = votes.groupBy("host", "model_no", "node").agg(
+        totals = votes.groupBy("host", "model_no", "node", "is_plain").agg(
             *(F.sum(name).alias(name) for name in ("aligned", "same", "main"))
         )
-        constant = (F.col("same") + 1 >= min_pages) & (
+        constant = (~F.col("is_plain") | (F.col("same") + 1 >= min_pages)) & (
             F.col("same") >= constant_share * F.col("aligned")
         )
         carries = (F.col("main") + 1 >= min_pages) & (2 * F.col("main") > F.col("aligned"))
@@ -183,7 +189,7 @@ def _vote(batch: pa.RecordBatch) -> Iterator[zip]:
                 if _copies_model(blocks, pairs):
                     continue
                 for slot, node in pairs:
-                    key = page["host"], model_no, slot[0]
+                    key = page["host"], model_no, slot[0], slot[1] in PROSE
                     aligned[key] += 1
                     same[key] += slot[2] == node.checksum
                     main[key] += node is article
@@ -220,8 +226,9 @@ def _is_furniture(node: Node) -> bool:
     if node.is_furniture:
         may_be_frame = node.is_page_form or (node.has_title and node.tag in _FRAME_TAGS)
         return not (may_be_frame and _has_body(node))
-    is_menu = node.link_chars > _MENU_LINK_SHARE * node.chars
-    return is_menu and node.tag not in PROSE and node.tag != "body" and not _has_body(node)
+    if node.link_chars <= _MENU_LINK_SHARE * node.chars or node.tag == "body":
+        return False
+    return node.links >= _MENU_LINKS if node.tag in PROSE else not _has_body(node)
 
 
 def _has_body(node: Node) -> bool:
@@ -258,7 +265,10 @@ def _find_article(node: Node, template: set[Node]) -> Node:
             holds_article = share > _TITLED_SHARE or (share > 0 and _has_body(best))
         else:
             holds_article = share > _DOMINANT_SHARE and not any(n.tag in PROSE for n in parts)
-        if not holds_article:
+        is_one_part = best.label not in _LAYOUT_TAGS and any(
+            n.label == best.label and n is not best and prose[n] for n in parts
+        )
+        if is_one_part or not holds_article:
             break
         node = best
     return node

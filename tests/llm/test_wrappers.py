@@ -65,7 +65,7 @@ def test_each_layout_gives_its_articles(spark, titled):
 
 
 def test_only_the_wrapper_removes_unmarked_template_also_from_new_pages(spark):
-    seen = table(spark, [(n, "http://A.example:80/", page("opaque", n)) for n in range(5)], SCHEMA)
+    seen = table(spark, [(n, "http://A.example:80/", page("opaque", n)) for n in range(2)], SCHEMA)
     new = [(f"http://{host}.example/", page("opaque", 9)) for host in "ab"]
     article = "\n\n".join(article_blocks(9))
     found = texts_of(spark, new, induce_wrappers(seen))
@@ -89,6 +89,8 @@ def test_markup_is_read_as_a_browser_would(spark):
         "<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c --><p>x</i></div>": "x",
         "<p>a<span hidden><span>b</span>c</span> <button>d</button>e": "a e",
         "<article><header><h1>T</h1></header><ul><li>a<li>b</ul>c": "T\n\na\n\nb\n\nc",
+        "<div class=post-header><h1 id=menu>T</h1></div><pre><i class=comment>a</i>": "T\n\na",
+        "<section><h1>T</h1><p>a<p>b</section><section><p>c</section>": "T\n\na\n\nb\n\nc",
         "<p>some text<p><a href=x>a link</a>": "some text\n\na link",
         "<p>a<![odd]]>b < c &#" + "9" * 5000 + ";": "ab < c �",
         "<div>" * 5000 + "<p>deep<p>down": "deep\n\ndown",
