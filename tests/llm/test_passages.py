@@ -129,10 +129,12 @@ def test_stuttering_texts_are_matched_without_pairing_their_positions(spark, mon
         return pair_up(probes, holders)
 
     monkeypatch.setattr(passages, "_pair_up", counting)
-    decoy = ["a"] * 30 + ["b"] * 30
-    corpus = [decoy, decoy, *(prose(n, 3) + ["a"] * 2000 for n in range(2, 30))]
-    found = spans_found(spark, corpus)
-    assert {row[:4] for row in found} == {(1, 0, 60, 0), *((n, 3, 2003, 2) for n in range(3, 30))}
+    decoys = [["a"] * 44 + prose(n, 6) for n in range(25)] * 2
+    corpus = [*decoys, *(prose(n, 3) + ["a"] * 2000 for n in range(50, 80))]
+    # With all hashes required, one decoy that holds a key first is enough to hide the source.
+    strict = Likeness(min_collisions=8)
+    found = {row[:4] for row in spans_found(spark, corpus, strict) if row[0] >= 50}
+    assert found == {(n, 3, 2003, 50) for n in range(51, 80)}
     assert 0 < sum(joined) < 10 * len(corpus)
 
 
