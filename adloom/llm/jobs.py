@@ -33,10 +33,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     counts = [name for name in quality.MEASURES if name not in quality.MAX_SHARES]
-    return quality.judge_documents(read_table(spark, data_dir).select("doc_id", "text")).select(
+    return quality.rate_documents(read_table(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id", *counts, "base_failed", "kept", *quality.MAX_SHARES
     )
 

@@ -51,7 +51,7 @@ def repetition(text: Column) -> Column:
     return over_texts(text, _measure, ", ".join(f"{name} bigint" for name in MEASURES))
 
 
-def judge_documents(
+def rate_documents(
     documents: DataFrame,
     min_words: int = 20,
     max_repeat_percent: int = 30,
@@ -61,7 +61,7 @@ def judge_documents(
 
     `base_failed` holds for under `min_words` words or over `max_repeat_percent` of them repeated.
     Otherwise a document is kept unless a measure exceeds its share; one just at a limit stays.
-    Null and empty texts measure 0 and fail. Every row is judged alone and whole, repeated or not,
+    Null and empty texts measure 0 and fail. Every row is rated alone and whole, repeated or not,
     and no rows give none. Only `text` is read, so no other column can clash.
     """
     measured = documents.select(
@@ -77,8 +77,8 @@ def judge_documents(
 
 
 def drop_low_quality(documents: DataFrame, **limits) -> DataFrame:
-    """The documents that `judge_documents` keeps under `limits`, unchanged."""
-    return judge_documents(documents, **limits).where("kept").select("row.*")
+    """The documents that `rate_documents` keeps under `limits`, unchanged."""
+    return rate_documents(documents, **limits).where("kept").select("row.*")
 
 
 def _measure(batch: pa.Array) -> pa.Array:

@@ -24,8 +24,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
         assert docs.dtypes == given.dtypes
         docs = scratch.materialise(stage(spark, docs, "unused"))
         results.append(docs.collect())
-    judged, distinct, redacted, mixed, packed = results
-    assert Counter(row.doc_id for row in judged) == {1: 1, 2: 1, 3: 1, None: 1, 5: 2}
+    rated, distinct, redacted, mixed, packed = results
+    assert Counter(row.doc_id for row in rated) == {1: 1, 2: 1, 3: 1, None: 1, 5: 2}
     assert Counter(row.doc_id for row in distinct) == {1: 1, 3: 1, None: 1, 5: 1}
     assert [row.text for row in set(redacted) - set(distinct)] == [f"{text(3, 40)} [SECRET]"]
     assert Counter(row.doc_id for row in mixed) == {1: 3, 3: 3, None: 3, 5: 1}

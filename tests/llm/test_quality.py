@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from adloom.llm import jobs
-from adloom.llm.quality import MEASURES, drop_low_quality, judge_documents
+from adloom.llm.quality import MEASURES, drop_low_quality, rate_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, text, words_of
 
 
@@ -40,7 +40,7 @@ def test_measures_agree_with_counting_by_hand(spark):
     parts = ["a ", "bé ", "😀 ", "#| ", "\n", "a\n", " \n", "\r\n", "a bé 😀 "]
     monotonous = ["".join(rng.choices(parts, k=rng.randint(0, 120))) for _ in range(150)]
     texts = [*ODD_TEXTS, *monotonous, text(1, 30), text(1, 30), f"{text(2, 30_000)}\n" * 2]
-    found = judge_documents(documents(spark, texts)).collect()
+    found = rate_documents(documents(spark, texts)).collect()
     assert [{name: row[name] for name in MEASURES} for row in found] == list(
         map(plain_measures, texts)
     )
@@ -57,7 +57,7 @@ def test_each_kind_of_repetition_is_rejected(spark):
         " ".join(word for word in prose(2, 12) for _ in range(5)): (False, False),
         "\n".join(f"{text(n, 4)}\nsubscribe-to-the-newsletter" for n in range(9)): (False, False),
     }
-    found = judge_documents(documents(spark, cases)).collect()
+    found = rate_documents(documents(spark, cases)).collect()
     assert [(row.base_failed, row.kept) for row in found] == list(cases.values())
 
 
@@ -72,9 +72,9 @@ def test_empty_table(spark):
 
 
 def test_sample_keeps_what_is_labelled_good(spark, sample_dir, sample_texts):
-    found = by_id(jobs.repetition_verdicts(spark, sample_dir))
+    found = by_id(jobs.repetition_report(spark, sample_dir))
     for doc_id, one in sample_texts.items():
         assert {name: found[doc_id][name] for name in MEASURES} == plain_measures(one)
     good = spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1").collect()
-    verdicts = [found[row.doc_id].kept for row in good if not found[row.doc_id].base_failed]
-    assert sum(verdicts) > 0.98 * len(verdicts)
+    outcomes = [found[row.doc_id].kept for row in good if not found[row.doc_id].base_failed]
+    assert sum(outcomes) > 0.98 * len(outcomes)
