@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
 from adloom.functions.times import day_of
@@ -67,9 +68,11 @@ class LoadPlan(NamedTuple):
 def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> Table:
     """The warehouse's fact table. A missing one is created, empty or as a copy of `history`."""
     fact = warehouse.table(FACT_TABLE, by_value(SHELF))
-    if history is None:
+    if fact.exists():
+        fact.add_missing_columns(StructType().add(SOURCE_AGE, "string"))
+    elif history is None:
         fact.create(FACT_SCHEMA.toNullable().add(SOURCE_AGE, "string").add(SHELF, "string"))
-    elif not fact.exists():
+    else:
         fact.replace(_shelved(history.withColumn(SOURCE_AGE, F.lit(None).cast("string")), history))
     return fact
 

@@ -107,6 +107,12 @@ class Table:
         columns = shape.schema.toNullable().toDDL()
         self._run(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {self.format} {layout}")
 
+    def add_missing_columns(self, schema: StructType) -> None:
+        """Add those columns of `schema` that the table lacks. Its rows are null in them."""
+        stored = self.schema().names
+        if missing := StructType([field for field in schema if field.name not in stored]):
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({missing.toDDL()})")
+
     def attach(self, path: str, description: str | None = None) -> None:
         """Create the table over existing files, which it neither copies nor owns."""
         self.spark.catalog.createTable(self.name, path, self.format, description=description)

@@ -6,7 +6,7 @@ import pytest
 from adloom.ingest import fact_table, ledger
 from adloom.ingest.fact_table import AuditError, LoadAudit, load_batch, open_fact_table
 from adloom.ingest.repair import BY_START_MONTH, repair
-from adloom.sources.warehouse import Table, Warehouse
+from adloom.sources.warehouse import Table, Warehouse, by_value
 from tests.support import at, fact_row, files_of, frame, in_any_order, line, rows
 
 LATER = at("2024-06-01")
@@ -72,6 +72,12 @@ def test_the_repeats_of_one_key_are_rewritten_by_many_tasks(spark, warehouse):
     assert len(files_of(fact.read().where("spend = '1'"))) >= 2
 
 
+def test_a_table_from_before_source_ages_takes_loads(spark, warehouse):
+    shelved = history(spark).selectExpr("*", "'open' AS shelf")
+    warehouse.table("campaign_metrics", by_value("shelf")).replace(shelved)
+    assert load(open_fact_table(warehouse), fact_row("c", 39)) == LoadAudit(40, 1, 0, 1, 40)
+
+
 def test_aged_rows_leave_the_open_shelf(spark, warehouse):
     fact = open_fact_table(warehouse)
     load_batch(fact, history(spark))
