@@ -100,9 +100,11 @@ def _deliveries(files: DataFrame) -> DataFrame:
         .unionByName(files.select("delivery", "bm_id").dropna())
         .distinct()
     )
-    times = files.groupBy("prefix", "delivery").agg(F.max("updated_at").alias("updated_at"))
-    age = F.struct((-F.unix_micros("updated_at")).alias("age"), "delivery")
-    return lookup(managers, times, ["delivery"]).withColumn(VERSION, age)
+    # A delivery that gains a file is newer than it was, whatever time that file carries.
+    latest = F.max("updated_at")
+    age = F.struct((-F.unix_micros(latest)).alias("age"), "delivery", (-F.count("*")).alias("size"))
+    times = files.groupBy("prefix", "delivery").agg(latest.alias("updated_at"), age.alias(VERSION))
+    return lookup(managers, times, ["delivery"])
 
 
 def _lines_of(chosen: DataFrame, files: DataFrame, by_manager: bool) -> DataFrame:

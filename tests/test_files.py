@@ -55,6 +55,12 @@ def test_a_manager_whom_the_newest_run_lacks_is_still_loaded(spark, warehouse, t
     assert rows(read_facts(warehouse), "campaign_id") == [("newest",), ("only",)]
 
 
+def test_a_delivery_that_was_loaded_half_written_is_loaded_again(warehouse, tmp_path):
+    for part, updated_at in enumerate([200, 100]):
+        deliver(tmp_path / f"run_id=1/part-{part}.json", updated_at, line(f"c{part}", 0, bm_id="m"))
+        assert load_newest(warehouse, [str(tmp_path)], MAY_FIRST).inserted_rows == 1
+
+
 def test_loads_skip_what_is_loaded_and_stop_listing_settled_runs(warehouse, tmp_path, monkeypatch):
     listed, list_files = [], landing.list_files
 
