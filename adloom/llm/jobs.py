@@ -44,7 +44,7 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, or terms that disclose it."""
     found = personal_data.find_personal_data(read_table(spark, data_dir))
-    return found.select("row.doc_id", *_span_summary(list(personal_data.PATTERNS)))
+    return found.select("doc_id", *_span_summary(list(personal_data.PATTERNS)))
 
 
 def token_counts(

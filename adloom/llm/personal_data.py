@@ -48,7 +48,7 @@ def find_personal_data(
     context_chars: int = 120,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
-    """One row per document: all its columns in `row`, and `spans` (kind, start, end, replacement).
+    """Add `spans` (kind, start, end, replacement), in place of any column of that name.
 
     Spans are ordered by kind (`PATTERNS`, then `also_protected`, which maps further kinds to Java
     patterns, then terms) and by start. Probabilities are shares of all documents. A term co-occurs
@@ -85,15 +85,16 @@ def find_personal_data(
                 F.sort_array(F.collect_list(F.struct(rank, span)))["span"].alias("spans")
             )
         )
-    keyed = documents.select(F.struct("*").alias("row"), digest(text_of()).alias("text_id"))
-    return lookup(keyed, by_text, ["text_id"], "left").select(
-        "row", F.coalesce("spans", F.array()).alias("spans")
-    )
+    # The digest is a column before the join, or every text would be shuffled to compute it there.
+    key = "_" * max(map(len, documents.columns)) + "id"
+    keyed = documents.drop("spans").withColumn(key, digest(text_of()))
+    marked = lookup(keyed, by_text.withColumnRenamed("text_id", key), [key], "left")
+    return marked.drop(key).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def sanitise(documents: DataFrame, **settings) -> DataFrame:
     """The documents with every span of `find_personal_data` replaced. A null text stays null."""
-    found = find_personal_data(documents, **settings)
+    found = find_personal_data(documents.select("text", F.struct("*").alias("row")), **settings)
     text = replace_spans(F.col("row.text"), F.col("spans"), lambda span: span["replacement"])
     return with_text(found, text)
 

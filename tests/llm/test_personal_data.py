@@ -9,6 +9,7 @@ import pytest
 from adloom.llm import jobs
 from adloom.llm.personal_data import find_personal_data, sanitise
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, text
+from tests.support import executed_plan, settings
 
 CARD = "4111 1111-1111 1111"
 
@@ -58,6 +59,13 @@ def test_sample_agrees_with_plain_searches(spark, sample_dir, sample_texts):
     assert_report_matches(jobs.personal_data_report(spark, sample_dir), sample_texts)
 
 
+def test_the_report_shuffles_no_texts_to_meet_their_spans(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(jobs.personal_data_report(spark, sample_dir))
+    joined = re.search(r"Exchange hashpartitioning.*\n.*Project \[(.*)", plan)[1]
+    assert re.match(r"doc_id#\d+L, substring\(unhex\(sha2", joined)
+
+
 def test_very_long_runs_take_linear_time_and_no_stack(spark):
     texts = ["1" * 500_000, "a" * 500_000 + "@", "a@b" + ".c" * 200_000, "é a@b.c " * 30_000]
     found = sanitise(documents(spark, texts)).collect()
