@@ -32,6 +32,7 @@ from adloom.llm.compact_windows import (
 )
 from adloom.llm.runtime import map_batches, stored_steps
 from adloom.llm.texts import (
+    BATCH_BYTES,
     WORD,
     lists_of,
     shingle_hashes,
@@ -41,7 +42,7 @@ from adloom.llm.texts import (
     with_text,
 )
 from adloom.operators.joins import lookup
-from adloom.scratch import materialise, materialise_counting
+from adloom.scratch import materialise
 
 # A stretch is named by its document and the position of its first shingle. All positions count
 # shingles from the start of the document, and a range is [first, stop). The hashes of a stretch's
@@ -96,7 +97,7 @@ def find_repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()
     and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).dropna()
-    with stored_steps(documents.sparkSession) as keep:
+    with stored_steps(documents.sparkSession, 4 * BATCH_BYTES) as keep:
         stretches = materialise(_stretches(texts, likeness))
         collisions = materialise(_collisions(stretches, likeness))
         suspects = collisions.where("source_doc_id IS NULL")
@@ -292,14 +293,8 @@ def _search_behind_first_holders(
     suspects: DataFrame, found: DataFrame, stretches: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Add to `found` the passages of suspects that the earliest windows did not account for."""
-
-    def still_open(ranges: DataFrame, passages: DataFrame) -> tuple[DataFrame, int]:
-        part = _part("shingles", F.expr("first - stretch"), F.expr("stop - first"))
-        left = lookup(_subtract(ranges, passages, likeness), stretches, _STRETCH)
-        return materialise_counting(left.withColumn("shingles", part), F.lit(True))
-
-    unsettled, count = still_open(suspects, found)
-    if not count:
+    unsettled = materialise(_unsettled(suspects, found, stretches, likeness))
+    if unsettled.isEmpty():
         return found
     holders = materialise(_holders(unsettled, found, stretches, likeness))
     # A shingle that fills a whole subsequence is compared with the first that it fills elsewhere.
@@ -310,15 +305,25 @@ def _search_behind_first_holders(
             F.count("*").alias("holders"),
         )
     )
-    for sources in (earliest, holders):
-        probes, count = materialise_counting(_probes(unsettled, earliest, likeness), F.lit(True))
-        if not count:
-            break
-        added = materialise(_verify(_pair_up(probes, sources), stretches, likeness))
-        found = found.unionByName(added)
-        if sources is earliest:
-            unsettled, _ = still_open(probes, added)
-    return found
+    probes = materialise(_probes(unsettled, earliest, likeness))
+    if probes.isEmpty():
+        return found
+    probed = lookup(holders, probes.select("shingle").distinct(), ["shingle"], "left_semi")
+    involved = probed.select("source.*").select(*_STRETCH).union(probes.select(*_STRETCH))
+    stretches = materialise(stretches.join(involved.distinct(), _STRETCH, "left_semi"))
+    with_earliest = materialise(_verify(_pair_up(probes, earliest), stretches, likeness))
+    unsettled = materialise(_unsettled(probes, with_earliest, stretches, likeness))
+    with_others = _pair_up(_probes(unsettled, earliest, likeness), holders)
+    return found.union(with_earliest).union(_verify(with_others, stretches, likeness))
+
+
+def _unsettled(
+    ranges: DataFrame, found: DataFrame, stretches: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """What `found` leaves of `ranges`, with its `shingles`."""
+    part = _part("shingles", F.expr("first - stretch"), F.expr("stop - first"))
+    left = _subtract(ranges, found, likeness)
+    return lookup(left, stretches, _STRETCH).withColumn("shingles", part)
 
 
 def _bursts(ranges: DataFrame, likeness: Likeness) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
@@ -15,22 +15,27 @@ from pyspark.sql.types import StructType
 from adloom.scratch import hadoop_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BYTES_PER_CORE = 8 << 20
 
 
 @contextmanager
-def stored_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def stored_steps(
+    spark: SparkSession, arrow_batch_bytes: int | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which a step's shuffle files go as soon as its result is stored.
 
     A job of several steps then needs the disk of its largest step, not that of all together.
+    `arrow_batch_bytes` bounds what Spark hands to Python at once during the block.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope() as keep:
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    settings = {_SHUFFLE_CLEANUP: "true"}
+    if arrow_batch_bytes:
+        settings[_ARROW_BATCH_BYTES] = str(arrow_batch_bytes)
+    with ExitStack() as restore, scratch_scope() as keep:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield keep
 
 
 def spread(rows: DataFrame) -> DataFrame:
