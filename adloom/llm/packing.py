@@ -111,7 +111,8 @@ def place_pieces(pieces: DataFrame, fit: BestFit = BestFit(), shard_size: int =
         placed = shard.drop_columns(["rank", "shard"]).append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [offsets])
 
-    with stored_steps(pieces.sparkSession) as keep:
+    # Batches a little smaller than a run are each encoded in one go.
+    with stored_steps(pieces.sparkSession, RUN_BYTES * 7 // 8) as keep:
         numbered = pieces.drop("ids").withColumn("row_no", F.monotonically_increasing_id())
         stored, count = materialise_counting(numbered, F.lit(True))
         shards = max(1, -(-count // shard_size))

@@ -68,7 +68,7 @@ class Encoder:
         self,
         encode: Callable[[list[str]], list[list[int]]],
         split: Splitter,
-        batch_bytes: int = 16 << 10,
+        batch_bytes: int = 2 << 10,
         memory_bytes: int = 64 << 20,
     ):
         self._encode, self._split = encode, split
@@ -93,15 +93,21 @@ class Encoder:
             # The pieces met first are mostly the frequent ones.
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = numbered.dictionary[known:]
+        numbered = pieces.dictionary_encode()
+        # Known pieces are sought among this run's, so the hash table does not grow with the memory.
+        places = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(numbered.dictionary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = numbered.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        pa.default_memory_pool().release_unused()
         encoded = [
             pa.array(self._encode(new[batch].to_pylist()), self._ids.type)
             for batch in slices_by_bytes(new, self.batch_bytes)
         ]
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(numbered.indices[known:])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        return self._ids.take(slots).take(numbered.indices)
 
 
 def shared_encoder(path: str) -> FromFile:
