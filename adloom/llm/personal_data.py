@@ -44,7 +44,7 @@ def find_personal_data(
     documents: DataFrame,
     also_protected: Mapping[str, str] | None = None,
     strictness: float = 1.25,
-    min_texts: int = 3,
+    min_texts: int = 2,
     context_chars: int = 120,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
