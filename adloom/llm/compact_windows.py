@@ -41,10 +41,13 @@ def compact_windows(texts: list[np.ndarray], width: int, hashes: int) -> Windows
     shingles = np.concatenate(texts).view(np.uint64)
     positions = (np.arange(len(shingles)) - np.repeat(bases, sizes)).astype(np.uint64)
     tie_breaks = positions * _SCATTER & _LOW_HALF
+    # One place more than there are shingles, so that a subtree may end at the last of them.
+    ranks = np.zeros(len(shingles) + 1, np.uint64)
     forests = []
     for multiplier in scramble(np.arange(1, hashes + 1, dtype=np.uint64)) | 1:
-        keys = shingles * multiplier
-        ranks = np.append(keys & (_LOW_HALF << 32) | tie_breaks, np.uint64(0))
+        own_ranks = np.multiply(shingles, multiplier, out=ranks[:-1])
+        own_ranks &= _LOW_HALF << 32
+        own_ranks |= tie_breaks
         owner, left, right = np.arange(len(texts)), bases, bases + sizes
         levels = [np.empty((4, 0), np.int64)]
         while (wide := right - left >= width).any():
@@ -53,7 +56,8 @@ def compact_windows(texts: list[np.ndarray], width: int, hashes: int) -> Windows
             base = bases[owner]
             root = base + (least * _UNSCATTER & _LOW_HALF).astype(np.int64)
             first, last = np.maximum(left, root - width + 1), np.minimum(root, right - width)
-            levels.append([owner, keys[root].view(np.int64), first - base, last + 1 - base])
+            key = (shingles[root] * multiplier).view(np.int64)
+            levels.append([owner, key, first - base, last + 1 - base])
             owner = np.repeat(owner, 2)
             left, right = _interleave(left, root + 1), _interleave(root, right)
         nodes = np.concatenate(levels, axis=1)

@@ -34,14 +34,19 @@ def fingerprint(text: Column, term_words: int = 2) -> Column:
     """
 
     def compute(texts: pa.Array) -> pa.Array:
-        halves = np.array([_vote(text.lower().split(), term_words) for text in utf8(texts)])
+        halves = np.array(list(map(_vote, _terms(texts, term_words))))
         return pa.StructArray.from_arrays(list(halves.T), _HALVES)
 
     return over_texts(F.coalesce(text, F.lit("")), compute, "high bigint, low bigint")
 
 
-def _vote(words: list[bytes], term_words: int) -> np.ndarray:
-    shingles = shingle_hashes(words, max(1, min(term_words, len(words))))
+def _terms(texts: pa.Array, term_words: int) -> Iterator[np.ndarray]:
+    lowered = [text.lower() for text in utf8(texts)]
+    for text, shingles in zip(lowered, shingle_hashes(lowered, term_words)):
+        yield shingles if len(shingles) else shingle_hashes([text], len(text.split()) or 1)[0]
+
+
+def _vote(shingles: np.ndarray) -> np.ndarray:
     terms, counts = np.unique(shingles, return_counts=True)
     hashes = np.column_stack([terms, scramble(~terms)])
     weights = np.frexp(counts)[1]

@@ -30,7 +30,7 @@ from adloom.llm.compact_windows import (
     runs_of,
     similar_ranges,
 )
-from adloom.llm.runtime import map_batches, stored_steps
+from adloom.llm.runtime import map_batches, map_groups, stored_steps
 from adloom.llm.texts import (
     BATCH_BYTES,
     WORD,
@@ -159,14 +159,18 @@ def _stretches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
     holders = Window.partitionBy("key")
     several = F.min("doc_id").over(holders) < F.max("doc_id").over(holders)
-    by_document = (
+    shared = (
         windows.withColumn("shared", F.col("shared") | several)
         .where("shared")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("key", "first", "stop")).alias("windows"))
-        .where(F.size("windows") >= likeness.min_collisions)
-        .select("doc_id", "windows.first", "windows.stop")
+        .distinct()
+        .select("doc_id", "first", "stop")
     )
+
+    def bounds_of(ranges: np.ndarray) -> Iterator[tuple]:
+        if len(bounds := colliding(*ranges.T, likeness.min_collisions, likeness.width)):
+            yield (bounds.ravel().tolist(),)
+
+    by_document = map_groups(shared, ["doc_id"], bounds_of, "doc_id bigint, bounds array<int>")
     return map_batches(
         _one_text_per_id(texts).join(materialise(by_document), "doc_id"),
         partial(_cut_stretches, likeness=likeness),
@@ -181,8 +185,7 @@ def _corpus_windows(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[list[
     so that a very common passage does not crowd one task.
     """
     for run in slices_by_bytes(batch["text"]):
-        texts = utf8(batch["text"][run])
-        shingles = [shingle_hashes(text.split(), likeness.shingle_words) for text in texts]
+        shingles = shingle_hashes(utf8(batch["text"][run]), likeness.shingle_words)
         owner, key, first, stop = compact_windows(shingles, likeness.width, likeness.hashes)
         doc_id = batch["doc_id"][run].to_numpy()[owner]
         _, leaders, group = np.unique(key, return_index=True, return_inverse=True)
@@ -196,12 +199,14 @@ def _corpus_windows(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[list[
 
 def _cut_stretches(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[zip]:
     for run in slices_by_bytes(batch["text"]):
-        part, rows = batch[run], []
-        windows = zip(lists_of(part["first"]), lists_of(part["stop"]))
-        for doc_id, text, ranges in zip(part["doc_id"].to_pylist(), utf8(part["text"]), windows):
-            if len(stretches := colliding(*ranges, likeness.min_collisions, likeness.width)):
-                shingles = shingle_hashes(text.split(), likeness.shingle_words).view(np.int64)
-                rows += [(doc_id, low, shingles[low:high].tobytes()) for low, high in stretches]
+        part = batch[run]
+        shingles = shingle_hashes(utf8(part["text"]), likeness.shingle_words)
+        texts = zip(part["doc_id"].to_pylist(), shingles, lists_of(part["bounds"]))
+        rows = [
+            (doc_id, low, of_text[low:high].tobytes())
+            for doc_id, of_text, bounds in texts
+            for low, high in bounds.reshape(-1, 2)
+        ]
         yield zip(*rows)
 
 
@@ -216,36 +221,36 @@ def _collisions(stretches: DataFrame, likeness: Likeness) -> DataFrame:
             yield [key, doc_id, stretch, stretch + first, stretch + stop]
 
     windows = materialise(map_batches(stretches, windows_of, f"key bigint, {_RANGE}"))
-    earliest = windows.groupBy("key").agg(
-        F.min(F.struct(*_STRETCH, "first", "stop")).alias("source")
-    )
-    link = F.array(
-        "source.doc_id", "source.stretch", "source.first", "source.stop", "first", "stop"
+    earliest = (
+        windows.groupBy("key")
+        .agg(
+            F.min(F.struct(*_STRETCH, "first", "stop")).alias("source"),
+            F.max("doc_id").alias("last_doc_id"),
+        )
+        .where("source.doc_id < last_doc_id")
     )
-    linked = (
+    source = (F.col("source")[it].alias(f"source_{it}") for it in (*_STRETCH, "first", "stop"))
+    links = (
         lookup(windows, earliest, ["key"])
         .where("source.doc_id < doc_id")
-        .groupBy(*_STRETCH)
-        .agg(F.flatten(F.collect_list(link)).alias("links"))
+        .select(*_STRETCH, *source, "first", "stop")
     )
-    return map_batches(linked, partial(_join_intervals, likeness=likeness), _PAIR)
-
-
-def _join_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[zip]:
-    times, width, rows = likeness.min_collisions, likeness.width, []
-    for name, flat in zip(_stretch_names(batch), lists_of(batch["links"])):
-        links = flat.reshape(-1, 6)
-        for own in colliding(links[:, 4], links[:, 5], times, width):
-            rows.append((*name, *own, None, None, None, None))
-        links = links[np.lexsort((links[:, 1], links[:, 0]))]
-        changes = np.flatnonzero((links[1:, :2] != links[:-1, :2]).any(axis=1)) + 1
-        for of_partner in (part for part in np.split(links, changes) if len(part) >= times):
-            _, _, source_first, source_stop, first, stop = of_partner.T
-            for low, high in colliding(first, stop, times, width):
-                inside = (first < high) & (stop > low)
-                source = source_first[inside].min(), source_stop[inside].max() + width - 1
-                rows.append((*name, low, high, *of_partner[0, :2], *source))
-    yield zip(*rows)
+    return map_groups(links, _STRETCH, partial(_join_intervals, likeness=likeness), _PAIR)
+
+
+def _join_intervals(links: np.ndarray, likeness: Likeness) -> Iterator[tuple]:
+    """The colliding ranges of one stretch, from the links of its windows to earlier ones."""
+    times, width = likeness.min_collisions, likeness.width
+    for own in colliding(links[:, 4], links[:, 5], times, width):
+        yield *own, None, None, None, None
+    links = links[np.lexsort((links[:, 1], links[:, 0]))]
+    changes = np.flatnonzero((links[1:, :2] != links[:-1, :2]).any(axis=1)) + 1
+    for of_partner in (part for part in np.split(links, changes) if len(part) >= times):
+        _, _, source_first, source_stop, first, stop = of_partner.T
+        for low, high in colliding(first, stop, times, width):
+            inside = (first < high) & (stop > low)
+            source = source_first[inside].min(), source_stop[inside].max() + width - 1
+            yield low, high, *of_partner[0, :2], *source
 
 
 def _stretch_names(batch: pa.RecordBatch) -> zip:

@@ -6,7 +6,6 @@ if its first n - 1 words do, so each length extends just the survivors of the on
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import chain
 from operator import or_
 
 import numpy as np
@@ -15,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.binding import once
-from adloom.llm.texts import ROLLING_BASE, hash_all, over_texts, scramble, text_of, utf8
+from adloom.llm.texts import (
+    ROLLING_BASE,
+    over_texts,
+    scramble,
+    text_of,
+    utf8,
+    word_bounds,
+    word_hashes,
+)
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -83,8 +90,7 @@ def drop_low_quality(documents: DataFrame, **limits) -> DataFrame:
 
 def _measure(batch: pa.Array) -> pa.Array:
     texts = utf8(batch)
-    words = [text.split() for text in texts]
-    n_words = np.array([len(of_text) for of_text in words])
+    hashes, n_words = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), n_words)
     lengths = _word_lengths(b" ".join(texts))
     chars_before = np.concatenate([[0], np.cumsum(lengths)])
@@ -98,7 +104,7 @@ def _measure(batch: pa.Array) -> pa.Array:
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
     }
     found["n_dup_lines"], found["dup_line_chars"] = zip(*map(_repeated_lines, texts))
-    for n, starts, is_first in _repeated_grams(hash_all(chain.from_iterable(words)), n_words):
+    for n, starts, is_first in _repeated_grams(hashes, n_words):
         later = np.sort(starts[~is_first])
         chars = chars_before[later + _uncovered(later, n)] - chars_before[later]
         found[f"dup_{n}gram_chars"] = per_text(later, chars)
@@ -151,8 +157,7 @@ def _top_grams(
 def _word_lengths(text: bytes) -> np.ndarray:
     """The code points of each word: its bytes, less those that continue a character."""
     raw = np.frombuffer(text, np.uint8)
-    in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    starts, ends = word_bounds(text)
     continued = np.searchsorted(ends, np.flatnonzero(raw & 0xC0 == 0x80))
     return ends - starts - np.bincount(continued, minlength=len(ends))
 

@@ -1,12 +1,14 @@
 """What the corpus operators need from the cluster: scratch space, parallelism and vocabularies."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import batched, groupby
 from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from adloom.scratch import hadoop_path, scratch_scope
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BYTES_PER_CORE = 8 << 20
+_ROWS_AT_ONCE = 4096
 
 
 @contextmanager
@@ -64,6 +67,39 @@ def map_batches(
     return rows.mapInArrow(over_partition, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[np.ndarray], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Run `compute` on each group's other columns, as a matrix. Its rows follow the group's keys.
+
+    This is for very many groups of bounded size, with integers and no nulls in all columns. They
+    are sorted and streamed, which costs far less than an array or an Arrow batch for each.
+    """
+    arrow_schema, n_keys = to_arrow_schema(StructType.fromDDL(schema)), len(keys)
+
+    def parts_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+        changes = (matrix[1:, :n_keys] != matrix[:-1, :n_keys]).any(axis=1)
+        return filter(len, np.split(matrix, np.flatnonzero(changes) + 1))
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in parts_of(batch))
+        results = (
+            (*key, *result)
+            for key, group in groupby(parts, lambda part: part[0, :n_keys].tolist())
+            for result in compute(np.concatenate(list(group))[:, n_keys:])
+        )
+        for some in batched(results, _ROWS_AT_ONCE):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    keys_first = rows.select(*keys, *rows.drop(*keys).columns)
+    ordered = keys_first.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(over_partition, schema)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

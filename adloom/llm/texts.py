@@ -87,19 +87,50 @@ def hash_all(values: Iterable[bytes], seed: int = 0) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit values, one to one, with the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A hash for each run of `length` words; none if there are fewer words."""
-    hashes = hash_all(words)
-    count = max(len(hashes) - length + 1, 0)
-    rolled = hashes[:count]
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def word_bounds(text: bytes) -> np.ndarray:
+    """Where the words start and end, as two rows of byte offsets."""
+    raw = np.frombuffer(text, np.uint8)
+    in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and the number of words in each text.
+
+    No word becomes a Python object. Each is read eight bytes at a time, every such chunk is mixed
+    with its distance from the word's end, and the chunks are added up.
+    """
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = word_bounds(joined)
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    chunks = (ends - starts + 7) >> 3
+    heads = np.cumsum(chunks) - chunks
+    offsets = np.repeat(starts - 8 * heads, chunks) + np.arange(0, 8 * chunks.sum(), 8)
+    bytes_left = (np.repeat(ends, chunks) - offsets).view(np.uint64)
+    values = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)[offsets]
+    values <<= 64 - 8 * np.minimum(bytes_left, 8)
+    values += bytes_left * ROLLING_BASE
+    return np.add.reduceat(scramble(values), heads), np.diff(np.searchsorted(starts, text_starts))
+
+
+def shingle_hashes(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """For each text, a hash of each run of `length` words; none if it has fewer words."""
+    hashes, n_words = word_hashes(texts)
+    rolled = hashes[: max(len(hashes) - length + 1, 0)].copy()
     for step in range(1, length):
-        rolled = rolled * ROLLING_BASE + hashes[step : step + count]
-    return scramble(rolled)
+        rolled *= ROLLING_BASE
+        rolled += hashes[step : step + len(rolled)]
+    rolled = scramble(rolled)
+    firsts, counts = np.cumsum(n_words) - n_words, np.maximum(n_words - length + 1, 0)
+    return [rolled[first : first + count] for first, count in zip(firsts, counts)]
 
 
 def lists_of(column: pa.ListArray, field: str | None = None) -> list[np.ndarray]:

@@ -14,7 +14,7 @@ SCHEMA = "fingerprint struct<high bigint, low bigint>"
 
 def plain_fingerprint(one):
     words = [word.encode().lower() for word in words_of(one)]
-    terms = Counter(shingle_hashes(words, min(2, len(words)) or 1).tolist())
+    terms = Counter(shingle_hashes([b" ".join(words)], min(2, len(words)) or 1)[0].tolist())
     lows = scramble(~np.array(list(terms), np.uint64)).tolist()
     hashes = [(term << 64 | low, terms[term].bit_length()) for term, low in zip(terms, lows)]
     votes = [sum(w if h >> bit & 1 else -w for h, w in hashes) for bit in range(128)]
