@@ -63,11 +63,14 @@ def rate_documents(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_shares: Mapping[str, float] = MAX_SHARES,
+    tolerated_chars: int = 60,
 ) -> DataFrame:
     """One row per document: all its columns in `row`, its `MEASURES`, `base_failed` and `kept`.
 
     `base_failed` holds for under `min_words` words or over `max_repeat_percent` of them repeated.
-    Otherwise a document is kept unless a measure exceeds its share; one just at a limit stays.
+    Otherwise a document is kept unless a measure exceeds both its share and `tolerated_chars`,
+    which lets a short text say one sentence twice. A measure just at a limit passes.
+
     Null and empty texts measure 0 and fail. Every row is rated alone and whole, repeated or not,
     and no rows give none. Only `text` is read, so no other column can clash.
     """
@@ -77,7 +80,10 @@ def rate_documents(
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    excesses = (F.col(name) > share * F.col("word_chars") for name, share in max_shares.items())
+    excesses = (
+        F.col(name) > F.greatest(share * F.col("word_chars"), F.lit(tolerated_chars))
+        for name, share in max_shares.items()
+    )
     return measured.withColumns(
         {"base_failed": base_failed, "kept": ~reduce(or_, excesses, base_failed)}
     )

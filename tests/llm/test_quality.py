@@ -61,6 +61,15 @@ def test_each_kind_of_repetition_is_rejected(spark):
     assert [(row.base_failed, row.kept) for row in found] == list(cases.values())
 
 
+def test_a_short_text_may_say_one_sentence_twice(spark):
+    sixty_chars = " ".join(f"words{n}" for n in range(10))
+    corpus = documents(
+        spark, [f"{line}\n{text(1, 50)}\n{line}" for line in (sixty_chars, sixty_chars + ".")]
+    )
+    assert [row.kept for row in rate_documents(corpus).collect()] == [True, False]
+    assert drop_low_quality(corpus, tolerated_chars=0).count() == 0
+
+
 def test_kept_rows_are_unchanged_also_if_repeated_or_null(spark):
     clean = (None, text(0, 40), None)
     corpus = table(spark, [clean, clean, (1, None, "x"), (2, "", "x")])
