@@ -84,7 +84,7 @@ def extract_live(
     inner_pages = Extraction(run, sources, *overflow).pages.withColumnRenamed("path_id", "inner")
     continued = lookup(cursors, inner_pages, [*_RUN_AND_TOKEN, "inner"], "left")
     extraction = extraction.with_pages(materialise(_with_overflow(pages, continued)))
-    usable = lookup(continued, extraction.pages, _CALL, "left_semi")
+    usable = lookup(continued, extraction.pages.select(*_CALL).distinct(), _CALL, "left_semi")
     more = _overflow_insights(lookup(usable, sources, ["token_ref"]), overflow.responses)
     return LiveRun(traffic.plus(overflow), extraction, extraction.insights().unionByName(more))
 

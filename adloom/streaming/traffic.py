@@ -127,16 +127,21 @@ def keep_request_outcomes(
                 return _first_answers(known, candidates, timeout_seconds)
 
             outcomes.rewrite(days, combine)
-            unmatched = waiting.join(outcomes.read_partitions(days), "request_id", "left_anti")
-            with staged(unmatched.distinct()) as left_over:
+            with staged(without_request(waiting, outcomes.read_partitions(days))) as left_over:
                 # These few ids are sought among all days: a reply may be late rather than early.
-                late = outcomes.read().join(left_over.rows, "request_id", "left_semi")
-                early_replies.replace(left_over.rows.join(late, "request_id", "left_anti"))
+                ids = left_over.rows.select("request_id").distinct()
+                late = outcomes.read().join(ids, "request_id", "left_semi")
+                early_replies.replace(lookup(left_over.rows, late, ["request_id"], "left_anti"))
 
     events = requests.select(*_REQUEST).unionByName(replies, allowMissingColumns=True)
     return events.writeStream.foreachBatch(settle)
 
 
+def without_request(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct replies to none of `requests`. Those to one id may spread over many tasks."""
+    return lookup(replies, requests, ["request_id"], "left_anti").distinct()
+
+
 def _first_answers(requests: DataFrame, replies: DataFrame, timeout_seconds: int) -> DataFrame:
     waited = F.unix_micros("fetched_at") - F.unix_micros("requested_at")
     answers = (

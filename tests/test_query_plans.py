@@ -5,7 +5,8 @@ import re
 import pytest
 
 from adloom.plans import extraction, landing, periods, reporting
-from tests.support import executed_plan
+from adloom.streaming.traffic import without_request
+from tests.support import SPLIT_SMALL_SKEW, executed_plan, settings
 
 
 def test_a_report_reads_only_its_columns_and_skips_null_keys(spark, sample_dir):
@@ -30,6 +31,17 @@ def test_top_campaigns_are_cut_before_the_shuffle_and_scanned_once(spark, sample
     assert plan.count("FileScan") == 1
 
 
+def test_the_replies_to_one_hot_request_are_split_over_tasks(spark):
+    replies = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS request_id", "timestamp_micros(xxhash64(id) >> 16) AS fetched_at"
+    )
+    requests = spark.range(59_000).toDF("request_id")
+    with settings(spark, SPLIT_SMALL_SKEW):
+        plain = replies.join(requests, "request_id", "left_anti").distinct()
+        assert "skew=true" not in executed_plan(plain)
+        assert "skew=true" in executed_plan(without_request(replies, requests))
+
+
 @pytest.mark.parametrize("job", [landing.clean_newest_batch, landing.source_freshness])
 def test_lines_are_parsed_by_one_operator(spark, sample_dir, job):
     operators = executed_plan(job(spark, sample_dir)).splitlines()
