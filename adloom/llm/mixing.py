@@ -3,6 +3,9 @@
 A source first gives as many complete epochs as fit its target. For the rest, each document draws an
 exponential key divided by its quality weight (Efraimidis and Spirakis, 2006), and documents are
 taken in the order of their keys until the running size reaches what is left.
+
+Documents stay whole, so a long one at the cut would leave a wide gap. The queue therefore goes on
+past it with the documents that still fit, and the one nearest in size closes what remains.
 """
 
 from collections.abc import Callable, Mapping
@@ -20,6 +23,7 @@ from adloom.scratch import materialise
 Weighting = Callable[[DataFrame], DataFrame]
 """Adds the column `weight` to a table of `source` and `source_size`."""
 
+_QUEUE_ORDER = ("key", "row_key", "row_no")
 _LEAST_QUALITY = 0.01
 _NOT_PROSE = r"[^a-zA-Z\s.,\p{L}\p{M}\p{N};:'\"()?-]"
 
@@ -73,9 +77,9 @@ def plan_mix(
     times its source's size, and the excess is shared among the others. Documents stay whole, so a
     source misses its target by at most half a document. Keys are hashes, so reruns agree.
 
-    Null is a source of its own. Null and empty texts have size 0, and a null quality is the least.
-    Repeated rows tie, and are taken one after another. Other columns are ignored unless `size` or
-    `quality` reads them, and no rows give none.
+    Null is a source of its own. Null and empty texts have size 0 and come only in complete epochs.
+    A null quality is the least. Repeated rows tie, and are taken one after another. Other columns
+    are ignored unless `size` or `quality` reads them, and no rows give none.
     """
     size = word_count() if size is None else size
     quality = prose_quality() if quality is None else quality
@@ -92,13 +96,18 @@ def plan_mix(
         sources = materialise(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = materialise(_targets(materialise(weighting(sources)), budget_share, max_epochs))
         uniform = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
-        order = [-F.log(uniform) / F.col("quality"), "row_key", "row_no"]
-        queued = with_totals_before(measured, ["source"], order, size_before=F.col("size"))
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-        rest = F.col("target") - epochs * F.col("source_size")
-        copies = epochs + (F.col("size_before") + F.col("size") / 2 < rest).cast("int")
+        queue = lookup(measured, targets, ["source"]).withColumns(
+            {
+                "key": -F.log(uniform) / F.col("quality"),
+                "room": F.col("target") - epochs * F.col("source_size"),
+                "chosen": F.lit(False),
+            }
+        )
+        past_the_cut = _take_prefix(_take_prefix(queue))
+        copies = epochs + F.col("chosen").cast("int")
         return keep(
-            lookup(queued, targets, ["source"]).select(
+            _close_gaps(past_the_cut).select(
                 "doc_id",
                 "size",
                 "source_size",
@@ -131,6 +140,33 @@ def mix_documents(documents: DataFrame, weighting: Weighting, **settings) -> Dat
     return repeated.select("row.*")
 
 
+def _take_prefix(queue: DataFrame) -> DataFrame:
+    """Choose waiting documents in key order while they fit their source's `room`, and lower it."""
+    size, room = F.col("size"), F.col("room")
+    waiting = ~F.col("chosen") & size.between(1, room)
+    summed = with_totals_before(queue, ["source"], _QUEUE_ORDER, before=F.when(waiting, size))
+    marked = materialise(summed.withColumn("fits", waiting & (F.col("before") + size <= room)))
+    used = materialise(marked.where("fits").groupBy("source").agg(F.sum(size).alias("used")))
+    return (
+        lookup(marked, used, ["source"], "left")
+        .withColumns({"chosen": F.expr("chosen OR fits"), "room": room - F.zeroifnull("used")})
+        .drop("before", "fits", "used")
+    )
+
+
+def _close_gaps(queue: DataFrame) -> DataFrame:
+    """Choose in each source the document that comes nearest its `room`, if that lowers the miss."""
+    miss = F.abs(F.col("size") - F.col("room"))
+    closers = (
+        queue.where(~F.col("chosen") & (miss < F.col("room")))
+        .groupBy("source")
+        .agg(F.min_by("row_no", F.struct(miss, *_QUEUE_ORDER)).alias("closer"))
+    )
+    return lookup(queue, closers, ["source"], "left").withColumn(
+        "chosen", F.expr("chosen OR row_no <=> closer")
+    )
+
+
 def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Each source's `target`: its weight times one common level, up to its cap.
 

@@ -48,6 +48,23 @@ def test_sources_reach_targets_that_agree_with_resharing_by_hand(spark, run_job)
     assert sum(targets[name] == 3 * sizes[name] for name in sizes) > 2
 
 
+def test_a_long_document_at_the_cut_leaves_no_gap(spark):
+    rng = random.Random(0)
+    sizes = [*[4000] * 5, *(rng.randint(1, 99) for _ in range(200))]
+    rows = [(n, f"{n} {size}", f"s{source}") for source in range(6) for n, size in enumerate(sizes)]
+    size = F.split("text", " ")[1]
+    plan = plan_mix(table(spark, rows), cyclic_weights(1), 0.3, size=size, quality=F.lit(1.0))
+    totals = plan.groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(totals) == 6
+    assert all(abs(row.taken - row.target) < 5 for row in totals)
+
+
+@pytest.mark.parametrize("budget_share, copies", [(0.4, 0), (0.5, 0), (0.6, 1), (2.9, 3)])
+def test_a_lone_document_comes_as_often_as_is_nearest(spark, budget_share, copies):
+    plan = plan_mix(documents(spark, [text(0, 10)]), cyclic_weights(1), budget_share)
+    assert plan.first().copies == copies
+
+
 def test_inclusion_follows_the_quality_weights(spark):
     corpus = documents(spark, ["word"] * 4000)
     quality = F.when(F.col("doc_id") % 2 == 0, 0.9).otherwise(0.3)
