@@ -6,10 +6,11 @@ texts are read whole however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adloom.llm import jobs, mixing, packing, quality, secret_scan, simhash_dedup
 from adloom.llm.runtime import spread, stored_steps, vocabulary_path
-from adloom.scratch import materialise
+from adloom.scratch import Passes, scratch_scope
 from adloom.sources.inputs import input_path
 
 
@@ -49,9 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet and read again."""
+    """Apply the stages to the table `documents`. Each is written as Parquet and read again.
+
+    A stage's files go once the next is written, so at most two copies of the corpus exist at once.
+    """
     docs = spark.read.parquet(input_path(sf_dir, "documents"))
     with stored_steps(spark) as keep:
+        stored = Passes()
         for _, stage in STAGES[:-1]:
-            docs = materialise(stage(spark, docs, sf_dir))
+            with scratch_scope():
+                docs, _ = stored.store(stage(spark, docs, sf_dir), F.lit(True))
         return keep(STAGES[-1][1](spark, docs, sf_dir))

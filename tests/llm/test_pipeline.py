@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -43,8 +44,19 @@ def test_empty_table(spark, run_job):
     assert run_job(corpus_pipeline.run, documents(spark, [])).count() == 0
 
 
-def test_a_run_leaves_only_its_result(spark, sample_dir, leftovers):
+def test_a_run_holds_one_stage_at_a_time_and_leaves_only_its_result(
+    spark, sample_dir, leftovers, monkeypatch
+):
+    held = []
+
+    def watching(stage, *arguments):
+        held.append(len(leftovers()))
+        return stage(*arguments)
+
+    watched = [(name, partial(watching, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", watched)
     assert corpus_pipeline.run(spark, sample_dir).count() > 500
+    assert held == [0, 1, 1, 1, 1]
     assert len(leftovers()) == 1
 
 
