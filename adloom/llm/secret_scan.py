@@ -44,6 +44,8 @@ _KNOWN_DIGEST_OR_ID = re.compile(
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _UNPRONOUNCEABLE = re.compile("[^aeiouy]{6}|^[^aeiouy]{4,}$", re.IGNORECASE)
 _NAME_WORD_SHARE = 0.75
+# Unbroken letters of one case are a word, however odd, unless they use over half the alphabet.
+_WORD_LETTERS = 13
 
 
 def secret_spans(
@@ -52,10 +54,12 @@ def secret_spans(
     """The text's spans, by start and then kind: `SHAPED_KINDS` first, `RANDOM_KIND` last.
 
     A random string is a run of `min_length` or more base64 characters, not covered by other spans,
-    with fewer than `max_chars_per_token` under the `.tiktoken` vocabulary at `ranks_path`.
+    with fewer than `max_chars_per_token` under the `.tiktoken` vocabulary at `ranks_path`. Words
+    around a key would hide it, as in a URL path, so a run that passes is tested part by part too.
     """
     encoding = FromFile(ranks_path, rank_encoding)
     candidate = re.compile(f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}")
+    part = re.compile(f"[A-Za-z0-9+]{{{min_length},}}")
 
     def scan(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         encode = encoding.get().encode_ordinary
@@ -65,7 +69,7 @@ def secret_spans(
                 return False
             return len(value) < max_chars_per_token * _count_tokens(value, encode)
 
-        return [_spans(text, candidate, is_random) for text in texts.to_pylist()]
+        return [_spans(text, candidate, part, is_random) for text in texts.to_pylist()]
 
     return over_texts(text, scan, "array<struct<kind string, start int, end int>>")
 
@@ -86,14 +90,21 @@ def redact_secrets(documents: DataFrame, ranks_path: str, **limits) -> DataFrame
 
 
 def _spans(
-    text: str, candidate: re.Pattern, is_random: Callable[[str], bool]
+    text: str, candidate: re.Pattern, part: re.Pattern, is_random: Callable[[str], bool]
 ) -> list[tuple[str, int, int]]:
     spans = list(_shaped_spans(text))
     taken = bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\x01" * (end - start)
-    for match in candidate.finditer(text):
-        if 0 in taken[match.start() : match.end()] and is_random(match[0]):
+
+    def is_new_key(match: re.Match) -> bool:
+        return 0 in taken[match.start() : match.end()] and is_random(match[0])
+
+    for run in candidate.finditer(text):
+        if _KNOWN_DIGEST_OR_ID.fullmatch(run[0]):
+            continue
+        keys = [run] if is_new_key(run) else filter(is_new_key, part.finditer(text, *run.span()))
+        for match in keys:
             padding = text[match.end() : match.end() + 2]
             end = match.end() + len(padding) - len(padding.lstrip("="))
             spans.append((RANDOM_KIND, match.start(), end))
@@ -110,8 +121,10 @@ def _shaped_spans(text: str) -> Iterator[tuple[str, int, int]]:
 def _is_name(value: str) -> bool:
     """Whether the string is one plain word, or several of which most can be pronounced."""
     parts = _NAME_PART.findall(value)
+    if len(parts) < 2 and len(set(value)) <= _WORD_LETTERS:
+        return True
     words = [p for p in parts if len(p) > 2 and p.isalpha() and not _UNPRONOUNCEABLE.search(p)]
-    return len(parts) < 2 or len("".join(words)) >= _NAME_WORD_SHARE * len("".join(parts))
+    return len("".join(words)) >= _NAME_WORD_SHARE * len("".join(parts))
 
 
 def _count_tokens(value: str, encode: Callable[[str], list[int]], step: int = 1024) -> int:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 from adloom.llm import jobs
@@ -52,6 +53,20 @@ def test_random_keys_are_found_by_their_tokens(spark):
     assert hits[-1] and sum(hits) > 0.95 * len(keys)
 
 
+def test_words_before_a_key_and_a_single_letter_case_do_not_hide_it(spark):
+    rng, mixed = random.Random(0), string.ascii_letters + string.digits
+    shapes = [
+        ("https://hooks.example.com/services/incoming/webhook/", mixed, 0.95),
+        ("production_signing_credential_", mixed, 0.95),
+        ("key ", string.ascii_uppercase, 0.75),
+    ]
+    for prefix, alphabet, recall in shapes:
+        texts = [prefix + "".join(rng.choices(alphabet, k=32)) for _ in range(200)]
+        found = find_secrets(documents(spark, texts), RANKS)
+        covered = f"exists(spans, s -> s.start <= {len(prefix)} AND s.end = length(text))"
+        assert found.where(covered).count() > recall * len(texts)
+
+
 def test_digests_and_identifiers_are_not_taken_for_random_keys(spark):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),
@@ -62,6 +77,8 @@ def test_digests_and_identifiers_are_not_taken_for_random_keys(spark):
         "MAX_CONCURRENT_HTTP2_STREAMS",
         "usr/local/lib/python3/site-packages",
         "Donaudampfschifffahrtsgesellschaft",
+        "Ahhhhhjjjjjjjjjjjjjjjjqqqqqqqqqq",
+        f"releases/download/latest/{hashlib.sha1(b'x').hexdigest().upper()}/{'documentation/' * 4}",
         "2024-05-01T10-15-30-123456Z",
     ]
     assert [row.spans for row in find_secrets(documents(spark, harmless), RANKS).collect()] == [
