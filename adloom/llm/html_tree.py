@@ -30,14 +30,14 @@ _IMPLIED_ENDS = {
 # Elements, and words in a class, id or role, by which a page says that something is no article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright footer header login"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " recommended related replies reply share sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar trending widget".split()
+    "ad ads adsbygoogle adsense adslot advert advertisement advertising adverts alert banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo recommended related replies reply share sidebar"
+    " signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
-# Words that make a header the article's own.
-_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Words that name an article, and make a header the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that say what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -48,10 +48,10 @@ _MAX_DEPTH = 100
 
 
 class Node:
-    """A block: a leaf with `text`, or a parent of `children`."""
+    """A block: a leaf with `text`, or a parent of `children`. `marks` call it furniture."""
 
-    def __init__(self, tag: str, label: str, is_furniture: bool = False):
-        self.tag, self.label, self.is_furniture = tag, label, is_furniture
+    def __init__(self, tag: str, label: str, marks: frozenset[str] = frozenset()):
+        self.tag, self.label, self.marks = tag, label, marks
         self.children: list[Node] = []
         self.text = ""
         self.chars = self.links = self.link_chars = self.checksum = 0
@@ -108,10 +108,10 @@ class _TreeBuilder(HTMLParser):
                 self.end_block()
             return
         names, hidden = _describe(dict(attrs)) if attrs else ([], False)
-        marked = bool(names or tag in _FURNITURE_TAGS) and self._is_marked(tag, names)
+        marks = self._marks(tag, names) if names or tag in _FURNITURE_TAGS else frozenset()
         if tag in _BLOCKS:
-            self._open_block(Node(tag, " ".join([tag, *names[:2]]), marked), hidden)
-        elif tag in _UNSEEN or ((hidden or marked) and tag not in ("html", "body")):
+            self._open_block(Node(tag, " ".join([tag, *names[:2]]), marks), hidden)
+        elif tag in _UNSEEN or ((hidden or marks) and tag not in ("html", "body")):
             self._push(tag, None)
         elif self._open_tags[tag]:
             self._push(tag, self._open[-1][1])
@@ -139,13 +139,13 @@ class _TreeBuilder(HTMLParser):
             next(node for _, node in reversed(self._open) if node).children.append(leaf)
         self._words, self._links = [], []
 
-    def _is_marked(self, tag: str, names: list[str]) -> bool:
+    def _marks(self, tag: str, names: list[str]) -> frozenset[str]:
         # A heading's id repeats its words, and classes in a listing colour its code.
         if tag in HEADINGS or self._open_tags["pre"]:
-            return False
+            return frozenset()
         marks = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
         in_article = self._open_tags["article"] or self._open_tags["main"]
-        return bool(marks - {"header"} if in_article or _ARTICLE_WORDS & {*names} else marks)
+        return marks - {"header"} if in_article or ARTICLE_WORDS & {*names} else marks
 
     def _open_block(self, node: Node, hidden: bool) -> None:
         closes = _IMPLIED_ENDS.get(node.tag, ())
@@ -156,7 +156,7 @@ class _TreeBuilder(HTMLParser):
             return
         self.end_block()
         if len(self._open) > _MAX_DEPTH:
-            self._push(node.tag, None if node.is_furniture else self._open[-1][1])
+            self._push(node.tag, None if node.marks else self._open[-1][1])
         else:
             self._open[-1][1].children.append(node)
             self._push(node.tag, node)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.html_tree import HEADINGS, PROSE, Node, parse_page
+from adloom.llm.html_tree import ARTICLE_WORDS, HEADINGS, PROSE, Node, parse_page
 from adloom.llm.runtime import map_batches, stored_steps
 from adloom.llm.texts import over_texts, slices_by_bytes, text_of
 from adloom.operators.joins import lookup
@@ -221,16 +221,27 @@ def _main_text(tree: Node, wrapper: list[dict]) -> str:
 def _is_furniture(node: Node) -> bool:
     """Whether the markup or the links show that a node is no part of an article.
 
-    A marked node with a body is only a frame if it holds the title too, or is a page-wide form.
+    A marked node with a body is only a frame if it holds the title or the page's columns too, or
+    is a page-wide form.
     """
-    if node.is_furniture:
-        may_be_frame = node.is_page_form or (node.has_title and node.tag in _FRAME_TAGS)
-        return not (may_be_frame and _has_body(node))
+    if node.marks:
+        if node.tag not in _FRAME_TAGS or not _has_body(node):
+            return True
+        return not (node.is_page_form or node.has_title or _holds_columns(node, node.marks))
     if node.link_chars <= _MENU_LINK_SHARE * node.chars or node.tag == "body":
         return False
     return node.links >= _MENU_LINKS if node.tag in PROSE else not _has_body(node)
 
 
+def _holds_columns(node: Node, marks: frozenset[str]) -> bool:
+    """Whether the main element lies below, or an article beside the sidebar that `marks` name."""
+    if any(n.tag == "main" or _holds_columns(n, marks) for n in node.children):
+        return True
+    has_sidebar = any(n.marks & {"aside", "sidebar"} for n in node.children)
+    unmarked = (n.label.split() for n in node.children if not n.marks)
+    return marks == {"sidebar"} and has_sidebar and any(map(ARTICLE_WORDS.intersection, unmarked))
+
+
 def _has_body(node: Node) -> bool:
     paragraphs = sum(n.tag == "p" and n.chars > 2 * n.link_chars for n in node.children)
     is_article = node.tag in ("article", "main") and node.chars > 2 * node.link_chars

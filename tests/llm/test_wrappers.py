@@ -100,6 +100,19 @@ def test_markup_is_read_as_a_browser_would(spark):
     assert texts_of(spark, [(urls[n % 3], one) for n, one in enumerate(cases)]) == [*cases.values()]
 
 
+def test_a_frame_that_is_named_after_its_sidebar_keeps_its_article(spark):
+    story, other = "<h2>T</h2><p>a</p><p>b</p>", "<p>x</p><p>y</p>"
+    pages = [
+        f"<div class=content-sidebar-wrap><main>{story}</main><aside>{other}</aside></div>",
+        f"<div class='layout sidebar-left'><div class=post>{story}</div><div id=sidebar>{other}",
+        f"<div class=menu-open><div><main>{story}</main></div><nav>{other}</nav></div>",
+        f"<div>{story}</div><div class=sidebar><div class=sidebar-title>x</div><div>{other}",
+        f"<div>{story}</div><div class=comment><aside>x</aside><div class=content>{other}",
+        f"<article>{story}<ins class=adsbygoogle>x</ins><div id=disqus_thread>{other}</div>",
+    ]
+    assert texts_of(spark, [(None, one) for one in pages]) == ["T\n\na\n\nb"] * len(pages)
+
+
 def test_very_long_pages_of_one_host_align_quickly(spark):
     blocks = [[f"{seed} {n}" for n in range(8000)] for seed in range(3)]
     pages = ["".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(it[::2], it[1::2])) for it in blocks]
