@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from adloom.llm.html_tree import ARTICLE_WORDS, HEADINGS, PROSE, Node, parse_page
 from adloom.llm.runtime import map_batches, stored_steps
 from adloom.llm.texts import over_texts, slices_by_bytes, text_of
+from adloom.llm.tree_shapes import Shapes
 from adloom.operators.joins import lookup
 from adloom.scratch import materialise
 
@@ -118,34 +119,34 @@ def induce_wrappers(
         )
 
 
-def match_trees(model: Model, node: Node) -> tuple[int, list[tuple[Model, Node]]]:
+def match_trees(
+    model: Model, node: Node, anchored: bool = False
+) -> tuple[int, list[tuple[Model, Node]]]:
     """Simple tree matching: the best top-down mapping of equal labels that keeps siblings' order.
 
-    Returns its score and its pairs. A pair scores 2, and 3 if its texts are equal as well.
+    Returns its score and its pairs. A pair scores 2, and 3 if its texts are equal as well. All
+    children but furniture take part. If `anchored`, siblings of equal label and text are paired
+    first: a notice then meets its twin however many paragraphs stand before and after either.
     """
-    _, label, checksum, slots = model
-    if label != node.label:
+    if model[1] != node.label:
         return 0, []
-    score, pairs = 2 + (checksum == node.checksum), [(model, node)]
-    if not slots or not (children := _landmarks(node)):
-        return score, pairs
-    # Each cell holds the best score so far and the matches behind it, as a linked list.
-    above = [(0, None)] * (len(children) + 1)
+    slots, nodes, below = [model], [node], {}
     for slot in slots:
-        row = [above[0]]
-        for column, child in enumerate(children):
-            best = row[-1] if row[-1][0] >= above[column + 1][0] else above[column + 1]
-            if slot[1] == child.label:
-                gain, matched = match_trees(slot, child)
-                if above[column][0] + gain > best[0]:
-                    best = (above[column][0] + gain, (matched, above[column][1]))
-            row.append(best)
-        above = row
-    gain, trail = above[-1]
-    while trail:
-        matched, trail = trail
-        pairs += matched
-    return score + gain, pairs
+        slots += slot[3]
+    for one in nodes:
+        below[one] = _content_children(one, set())
+        nodes += below[one]
+    shapes = Shapes({slot[2] for slot in slots} & {one.checksum for one in nodes}, anchored)
+    shape_of = {}
+    for slot in reversed(slots):
+        shape_of[slot[0]] = shapes.number(slot[1], slot[2], [shape_of[s[0]] for s in slot[3]])
+    for one in reversed(nodes):
+        shape_of[one] = shapes.number(one.label, one.checksum, map(shape_of.get, below[one]))
+    pairs = [(model, node)]
+    for slot, one in pairs:
+        places = shapes.pair_children(shape_of[slot[0]], shape_of[one])
+        pairs += [(slot[3][row], below[one][column]) for row, column in places]
+    return sum(2 + (slot[2] == one.checksum) for slot, one in pairs), pairs
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -158,21 +159,8 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _landmarks(node: Node) -> list[Node]:
-    """The children to align. Many siblings of one label are one repeated slot: its ends suffice."""
-    if _is_furniture(node):
-        return []
-    total, seen, kept = Counter(child.label for child in node.children), Counter(), []
-    for child in node.children:
-        ends = 2 if child.tag in PROSE else 8
-        seen[child.label] += 1
-        if not ends < seen[child.label] <= total[child.label] - ends:
-            kept.append(child)
-    return kept
-
-
 def _model_of(node: Node, numbers: Iterator[int]) -> Model:
-    children = map(partial(_model_of, numbers=numbers), _landmarks(node))
+    children = map(partial(_model_of, numbers=numbers), _content_children(node, set()))
     return [next(numbers), node.label, node.checksum, list(children)]
 
 
@@ -185,17 +173,30 @@ def _vote(batch: pa.RecordBatch) -> Iterator[zip]:
             article = _find_article(tree, set())
             blocks = _blocks(article, set())
             for model_no, model in enumerate(map(load, page["models"])):
-                _, pairs = match_trees(model, tree)
+                _, pairs = match_trees(model, tree, anchored=True)
                 if _copies_model(blocks, pairs):
                     continue
-                for slot, node in pairs:
+                for slot, node in _offered(pairs):
                     key = page["host"], model_no, slot[0], slot[1] in PROSE
                     aligned[key] += 1
-                    same[key] += slot[2] == node.checksum
+                    same[key] += node is not None and slot[2] == node.checksum
                     main[key] += node is article
     yield zip(*((*key, aligned[key], same[key], main[key]) for key in aligned))
 
 
+def _offered(pairs: list[tuple[Model, Node]]) -> Iterator[tuple[Model, Node | None]]:
+    """The slots that a page votes on, each with its partner if it has one.
+
+    These are all whose label it has under the same parent. Otherwise the surplus paragraphs of a
+    long model would hear only from the pages that happen to share them.
+    """
+    partners = {slot[0]: node for slot, node in pairs}
+    yield pairs[0]
+    for parent, node in pairs:
+        labels = {child.label for child in node.children}
+        yield from ((slot, partners.get(slot[0])) for slot in parent[3] if slot[1] in labels)
+
+
 def _copies_model(blocks: list[Node], pairs: list[tuple[Model, Node]]) -> bool:
     """Whether the model has the article's title and most of its aligned text, or nearly all."""
     is_equal = {node: slot[2] == node.checksum for slot, node in pairs}
@@ -208,9 +209,8 @@ def _copies_model(blocks: list[Node], pairs: list[tuple[Model, Node]]) -> bool:
 def _main_text(tree: Node, wrapper: list[dict]) -> str:
     template, slots = set(), []
     for rule in wrapper:
-        score, pairs = match_trees(json.loads(rule["model"]), tree)
-        constant = set(rule["template"])
-        template.update(n for slot, n in pairs if slot[0] in constant and slot[2] == n.checksum)
+        score, pairs = match_trees(json.loads(rule["model"]), tree, anchored=True)
+        template.update(_constant_nodes(pairs, set(rule["template"])))
         slots += [(score, n) for slot, n in pairs if slot[0] == rule.get("slot")]
     article = _find_article(tree, template)
     if slots and not article.has_title:
@@ -218,6 +218,13 @@ def _main_text(tree: Node, wrapper: list[dict]) -> str:
     return "\n\n".join(block.text for block in _blocks(article, template))
 
 
+def _constant_nodes(pairs: list[tuple[Model, Node]], constant: set[int]) -> Iterator[Node]:
+    """The nodes that equal a constant slot of their parent, however often the page has them."""
+    for parent, node in pairs:
+        if texts := {(slot[1], slot[2]) for slot in parent[3] if slot[0] in constant}:
+            yield from (n for n in node.children if (n.label, n.checksum) in texts)
+
+
 def _is_furniture(node: Node) -> bool:
     """Whether the markup or the links show that a node is no part of an article.
 

@@ -1,6 +1,7 @@
 """All pages, hosts and reader comments here are made up for the tests."""
 
 import html
+import random
 import re
 from itertools import combinations, count
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adloom.llm import jobs
+from adloom.llm import jobs, tree_shapes
 from adloom.llm.html_tree import parse_page
 from adloom.llm.wrappers import _model_of, extract_main_text, induce_wrappers, match_trees
 from tests.llm.corpus import by_id, table, text
@@ -78,6 +79,24 @@ def test_a_much_copied_article_is_not_taken_for_template(spark):
     assert texts_of(spark, pages) == ["\n\n".join(article_blocks(seed)) for seed in seeds]
 
 
+def long_article(seed, length):
+    return [text(f"{seed}.{n}", 20 if n else 5) for n in range(length + 1)]
+
+
+def elements(blocks, tag="p"):
+    return "".join(f"<{tag}>{one}</{tag}>" for one in blocks)
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_constant_blocks_are_removed_anywhere_in_a_long_article(spark, tag):
+    stories, pages = [long_article(seed, 40 + seed % 3) for seed in range(8)], []
+    for seed, (title, *body) in enumerate(stories):
+        body.insert(10 + 2 * seed, "Read on below")
+        blocks = ["One", "Two", "Three", *body, "No advice", "Join us", "All ours"]
+        pages.append(("http://a.example/", f"<article><h1>{title}</h1>{elements(blocks, tag)}"))
+    assert texts_of(spark, pages) == ["\n\n".join(one) for one in stories]
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
         None: "",
@@ -146,6 +165,21 @@ def test_tree_matching_finds_the_best_of_all_mappings(first, second):
     assert score == best(a, b) == sum(2 + (slot[2] == node.checksum) for slot, node in pairs)
 
 
+def test_halving_long_lists_scores_as_the_whole_table(monkeypatch):
+    rng = random.Random(0)
+    parts = ["<p>{}</p>", "<h2>{}</h2>", "<div><p>{}</p><p>a</p></div>", "<div><p>{}</p></div>"]
+    for _ in range(10):
+        a, b = (
+            parse_page("".join(rng.choice(parts).format(rng.randrange(30)) for _ in range(size)))
+            for size in (90, 70)
+        )
+        scores = set()
+        for cells in (1, 90 * 70):
+            monkeypatch.setattr(tree_shapes, "_SMALL_TABLE", cells)
+            scores.add(match_trees(_model_of(a, count()), b)[0])
+        assert len(scores) == 1
+
+
 def test_repeated_rows_and_empty_table(spark):
     row = (None, "http://a.example/", "<p>same</p>")
     found = extract_main_text(table(spark, [row] * 4, SCHEMA)).collect()
