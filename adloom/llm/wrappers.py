@@ -1,9 +1,10 @@
 """The main text of web pages, by wrappers induced from the pages of each host.
 
-A few pages of a host serve as models. Every page of the host is aligned with them by simple tree
-matching (Yang, 1991) and votes on their nodes. A node whose text stays the same is template, and
-the slot in which most pages carry their article is the content. Pages are then aligned again, and
-give the blocks of that slot which are not template.
+Every recurring layout of a host has models: pages that between them hold all texts which most of
+its pages have. Every page is aligned with them by simple tree matching (Yang, 1991) and votes on
+their nodes. A node whose text stays the same is template, and the slot in which most pages carry
+their article is the content. Pages are then aligned again, and give the blocks of that slot which
+are not template.
 
 Menus, adverts and comments vary from page to page too. They are told by their markup and links,
 which is also all there is to go by on a host with too few pages.
@@ -19,18 +20,19 @@ from functools import lru_cache, partial
 from itertools import count
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.html_tree import ARTICLE_WORDS, HEADINGS, PROSE, Node, parse_page
 from adloom.llm.runtime import map_batches, stored_steps
-from adloom.llm.texts import over_texts, slices_by_bytes, text_of
+from adloom.llm.texts import slices_by_bytes, text_of
 from adloom.llm.tree_shapes import Shapes
 from adloom.operators.joins import lookup
 from adloom.scratch import materialise
 
 Model = list
-"""A model's node, as stored in JSON: its number, label, text checksum and children."""
+"""A model's node, as stored in JSON: number, label, checksum, children, length and first words."""
 
 # A menu is mostly links. A paragraph or cell must also have several of them to be one.
 _MENU_LINK_SHARE = 0.7
@@ -42,6 +44,12 @@ _DOMINANT_SHARE = 0.6
 _LAYOUT_TAGS = ("article", "div", "table", "td", "tr")
 _FRAME_TAGS = ("article", "div", "form", "main")
 _CACHED_HOSTS = 256
+# A layout is the set of the label paths that lead to these elements.
+_BOX_TAGS = (*_FRAME_TAGS, "section", "table")
+# The layout that all pages of a host have besides their own, for what several layouts share.
+_WHOLE_HOST = 0
+_OPENING_WORDS = 2
+_LAYOUT = ["host", "layout"]
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -54,7 +62,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
 
     def extract(batch: pa.RecordBatch) -> Iterator[list]:
-        load = lru_cache(_CACHED_HOSTS)(json.loads)
+        load = lru_cache(_CACHED_HOSTS)(_rules_of)
         for run in slices_by_bytes(batch["html"]):
             part = batch[run]
             inputs = zip(part["html"].to_pylist(), part["wrapper"].to_pylist())
@@ -65,55 +73,49 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_batches(wrapped, extract, "page_id bigint, url string, text string")
 
 
-def induce_wrappers(
-    pages: DataFrame, models_per_host: int = 2, min_pages: int = 3, constant_share: float = 0.8
-) -> DataFrame:
+def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
     """One row `(host, wrapper)` for each host with several articles; the wrapper is JSON.
 
-    The models are the host's pages with the least hash under each of `models_per_host` seeds. A
-    node is constant if `constant_share` of the other pages that have it agree on its text. Articles
-    share paragraphs by chance, so a plain paragraph or heading needs `min_pages` pages in all, as
-    does the content slot. A page that copies the model's article is no evidence.
+    It has rules for every layout that two pages share, and for the whole host if it has several.
+    A node is constant if `constant_share` of the other pages that have it agree on its text.
+    Articles share paragraphs by chance, so a plain paragraph or heading needs `min_pages` pages in
+    all, as does the content slot. Pages that differ only in furniture count once, and a page that
+    copies the model's article is no evidence.
     """
     hosted = _with_hosts(pages).select("host", "html").where("host IS NOT NULL AND html != ''")
-    picks = (F.min_by("html", F.xxhash64("html", F.lit(n))) for n in range(models_per_host))
-    chosen = (
-        hosted.groupBy("host")
-        .agg(F.array_distinct(F.array(*picks)).alias("htmls"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .select("host", F.posexplode("htmls").alias("model_no", "html"))
-    )
-
-    def outline(htmls: pa.Array) -> list[str]:
-        return [json.dumps(_model_of(parse_page(html), count())) for html in htmls.to_pylist()]
-
     with stored_steps(pages.sparkSession) as keep:
-        models = materialise(
-            chosen.withColumn("model", over_texts(F.col("html"), outline, "string"))
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_list(F.struct("model_no", "model"))).alias("models"))
-            .select("host", F.col("models.model").alias("models"))
+        outlines = materialise(
+            map_batches(
+                hosted,
+                _outline,
+                "host string, page bigint, own_layout bigint, outline string,"
+                " texts array<struct<path: bigint, checksum: bigint>>",
+            ).dropDuplicates(["host", "page"])
         )
+        members = outlines.withColumn(
+            "layout", F.explode(F.array("own_layout", F.lit(_WHOLE_HOST)))
+        )
+        models = materialise(_models(members, constant_share))
         votes = map_batches(
-            lookup(hosted, models, ["host"]),
+            lookup(members.select(*_LAYOUT, "outline"), models, _LAYOUT),
             _vote,
-            "host string, model_no int, node int, is_plain boolean,"
+            "host string, layout bigint, model_no int, node int, is_plain boolean,"
             " aligned bigint, same bigint, main bigint",
         )
-        totals = votes.groupBy("host", "model_no", "node", "is_plain").agg(
+        totals = votes.groupBy(*_LAYOUT, "model_no", "node", "is_plain").agg(
             *(F.sum(name).alias(name) for name in ("aligned", "same", "main"))
         )
         constant = (~F.col("is_plain") | (F.col("same") + 1 >= min_pages)) & (
             F.col("same") >= constant_share * F.col("aligned")
         )
         carries = (F.col("main") + 1 >= min_pages) & (2 * F.col("main") > F.col("aligned"))
-        by_model = totals.groupBy("host", "model_no").agg(
+        by_model = totals.groupBy(*_LAYOUT, "model_no").agg(
             F.sort_array(F.collect_list(F.when(constant, F.col("node")))).alias("template"),
             F.max_by("node", F.when(carries & ~constant, F.struct("main", "node"))).alias("slot"),
         )
-        rule = F.struct("model_no", F.get("models", "model_no").alias("model"), "template", "slot")
+        rule = F.struct("layout", F.get("models", "model_no").alias("model"), "template", "slot")
         return keep(
-            by_model.join(models, "host")
+            by_model.join(models, _LAYOUT)
             .groupBy("host")
             .agg(F.to_json(F.sort_array(F.collect_list(rule))).alias("wrapper"))
         )
@@ -161,15 +163,81 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 def _model_of(node: Node, numbers: Iterator[int]) -> Model:
     children = map(partial(_model_of, numbers=numbers), _content_children(node, set()))
-    return [next(numbers), node.label, node.checksum, list(children)]
+    opening = " ".join(node.text.split(" ", _OPENING_WORDS)[:_OPENING_WORDS])
+    return [next(numbers), node.label, node.checksum, list(children), node.chars, opening]
+
+
+def _tree_of(model: Model) -> Node:
+    """A page without its furniture, and with only the first words of each text."""
+    node = Node(model[1].partition(" ")[0], model[1])
+    _, _, node.checksum, children, node.chars, node.text = model
+    node.children = list(map(_tree_of, children))
+    node.has_title |= any(child.has_title for child in node.children)
+    return node
+
+
+def _hash(value: object) -> int:
+    return xxhash.xxh64_intdigest(repr(value).encode()) >> 1
+
+
+def _with_paths(tree: Node) -> list[tuple[int, Node]]:
+    """All nodes but furniture, each with a hash of the labels that lead to it."""
+    found = [(0, tree)]
+    for path, node in found:
+        found += [(_hash((path, n.label)), n) for n in _content_children(node, set())]
+    return found
+
+
+def _layout_of(nodes: list[tuple[int, Node]]) -> int:
+    return _hash(sorted({path for path, node in nodes if node.tag in _BOX_TAGS}))
+
+
+def _outline(batch: pa.RecordBatch) -> Iterator[zip]:
+    def describe(host: str, html: str) -> tuple:
+        tree = parse_page(html)
+        nodes = _with_paths(tree)
+        # All pages share the first entry, so that a layout without constant text has a model too.
+        texts = [(-1, 0), *((path, node.checksum) for path, node in nodes if node.text)]
+        outline = json.dumps(_model_of(tree, count()), separators=(",", ":"))
+        return host, _hash(texts), _layout_of(nodes), outline, sorted(set(texts))
+
+    for run in slices_by_bytes(batch["html"]):
+        yield zip(*(describe(**page) for page in batch[run].to_pylist()))
+
+
+def _models(members: DataFrame, constant_share: float) -> DataFrame:
+    """Each layout's `models`: for every text that may be constant, its holder of least hash."""
+    place = [*_LAYOUT, "path"]
+    recurring = (
+        members.select(*_LAYOUT, "own_layout", "page", F.inline("texts"))
+        .groupBy(*place, "checksum")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("page").alias("page"),
+            (F.min("own_layout") != F.max("own_layout")).alias("in_several"),
+        )
+        .where((F.col("holders") > 1) & ((F.col("layout") != _WHOLE_HOST) | F.col("in_several")))
+    )
+    paths = members.select(*_LAYOUT, F.explode(F.array_distinct("texts.path")).alias("path"))
+    picks = (
+        lookup(recurring, paths.groupBy(*place).count(), place)
+        .where(F.col("holders") >= constant_share * F.col("count"))
+        .select(*_LAYOUT, "page")
+        .distinct()
+    )
+    return (
+        lookup(members, picks, picks.columns)
+        .groupBy(*_LAYOUT)
+        .agg(F.sort_array(F.collect_list("outline")).alias("models"))
+    )
 
 
 def _vote(batch: pa.RecordBatch) -> Iterator[zip]:
     load = lru_cache(_CACHED_HOSTS)(json.loads)
     aligned, same, main = Counter(), Counter(), Counter()
-    for run in slices_by_bytes(batch["html"]):
+    for run in slices_by_bytes(batch["outline"]):
         for page in batch[run].to_pylist():
-            tree = parse_page(page["html"])
+            tree = _tree_of(json.loads(page["outline"]))
             article = _find_article(tree, set())
             blocks = _blocks(article, set())
             for model_no, model in enumerate(map(load, page["models"])):
@@ -177,7 +245,7 @@ def _vote(batch: pa.RecordBatch) -> Iterator[zip]:
                 if _copies_model(blocks, pairs):
                     continue
                 for slot, node in _offered(pairs):
-                    key = page["host"], model_no, slot[0], slot[1] in PROSE
+                    key = page["host"], page["layout"], model_no, slot[0], slot[1] in PROSE
                     aligned[key] += 1
                     same[key] += node is not None and slot[2] == node.checksum
                     main[key] += node is article
@@ -206,10 +274,24 @@ def _copies_model(blocks: list[Node], pairs: list[tuple[Model, Node]]) -> bool:
     return equal >= (0.5 if same_title else 0.9) * compared > 0
 
 
-def _main_text(tree: Node, wrapper: list[dict]) -> str:
+def _rules_of(wrapper: str) -> dict[int, list[dict]]:
+    rules = {}
+    for rule in json.loads(wrapper):
+        rules.setdefault(rule["layout"], []).append(rule | {"model": json.loads(rule["model"])})
+    return rules
+
+
+def _rules_for(tree: Node, wrapper: dict[int, list[dict]]) -> list[dict]:
+    """The rules of the page's layout and of the whole host, or all if the layout is unknown."""
+    if len(wrapper) > 1 and (own := wrapper.get(_layout_of(_with_paths(tree)))):
+        return own + wrapper.get(_WHOLE_HOST, [])
+    return [rule for rules in wrapper.values() for rule in rules]
+
+
+def _main_text(tree: Node, wrapper: dict[int, list[dict]]) -> str:
     template, slots = set(), []
-    for rule in wrapper:
-        score, pairs = match_trees(json.loads(rule["model"]), tree, anchored=True)
+    for rule in _rules_for(tree, wrapper):
+        score, pairs = match_trees(rule["model"], tree, anchored=True)
         template.update(_constant_nodes(pairs, set(rule["template"])))
         slots += [(score, n) for slot, n in pairs if slot[0] == rule.get("slot")]
     article = _find_article(tree, template)

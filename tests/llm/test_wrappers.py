@@ -97,6 +97,26 @@ def test_constant_blocks_are_removed_anywhere_in_a_long_article(spark, tag):
     assert texts_of(spark, pages) == ["\n\n".join(one) for one in stories]
 
 
+def test_every_layout_of_one_host_loses_its_own_notice(spark):
+    kinds = ["news"] * 30 + ["blog"] * 6 + ["forum"] * 3 + ["shop"] * 3
+    stories = [long_article(seed, 3) for seed in range(len(kinds))]
+    pages = [
+        f"<div class={kind}><h1>{title}</h1>{elements([*body, f'From our {kind}'])}</div>"
+        for kind, (title, *body) in zip(kinds, stories)
+    ]
+    errors = [f"No page {n}" for n in range(60)]
+    found = texts_of(spark, [("http://a.example/", one) for one in pages + errors])
+    assert found == ["\n\n".join(one) for one in stories] + errors
+
+
+def test_constant_texts_are_found_though_no_page_has_them_all(spark):
+    stories, pages = [long_article(seed, 6) for seed in range(10)], []
+    for seed, (title, *body) in enumerate(stories):
+        notices = [f"Notice {n}" for n in range(10) if n != seed]
+        pages.append(("http://a.example/", f"<h1>{title}</h1>{elements(body + notices)}"))
+    assert texts_of(spark, pages) == ["\n\n".join(one) for one in stories]
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
         None: "",
