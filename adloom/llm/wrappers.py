@@ -2,12 +2,12 @@
 
 Every recurring layout of a host has models: pages that between them hold all texts which most of
 its pages have. Every page is aligned with them by simple tree matching (Yang, 1991) and votes on
-their nodes. A node whose text stays the same is template, and the slot in which most pages carry
-their article is the content. Pages are then aligned again, and give the blocks of that slot which
-are not template.
+their nodes. A node whose text stays the same is template, and the slots whose text varies are the
+content. Pages are then aligned again, and give the blocks of all these slots.
 
 Menus, adverts and comments vary from page to page too. They are told by their markup and links,
-which is also all there is to go by on a host with too few pages.
+which is also all there is to go by on a host with too few pages. Unmarked ones are told by vote:
+they trail the page as a list of like boxes, or as a line that always opens with the same words.
 
 Pages are never grouped by host: models and wrappers are joined to them, and votes are added up
 inside each task, so a host may hold any share of the pages.
@@ -79,8 +79,8 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
     It has rules for every layout that two pages share, and for the whole host if it has several.
     A node is constant if `constant_share` of the other pages that have it agree on its text.
     Articles share paragraphs by chance, so a plain paragraph or heading needs `min_pages` pages in
-    all, as does the content slot. Pages that differ only in furniture count once, and a page that
-    copies the model's article is no evidence.
+    all, as does taking the varying slots for content. Pages that differ only in furniture count
+    once, and a page that copies the model's article is no evidence.
     """
     hosted = _with_hosts(pages).select("host", "html").where("host IS NOT NULL AND html != ''")
     with stored_steps(pages.sparkSession) as keep:
@@ -100,20 +100,22 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
             lookup(members.select(*_LAYOUT, "outline"), models, _LAYOUT),
             _vote,
             "host string, layout bigint, model_no int, node int, is_plain boolean,"
-            " aligned bigint, same bigint, main bigint",
+            " aligned bigint, same bigint, trails bigint, surplus bigint",
         )
         totals = votes.groupBy(*_LAYOUT, "model_no", "node", "is_plain").agg(
-            *(F.sum(name).alias(name) for name in ("aligned", "same", "main"))
+            *(F.sum(name).alias(name) for name in ("aligned", "same", "trails", "surplus"))
         )
         constant = (~F.col("is_plain") | (F.col("same") + 1 >= min_pages)) & (
             F.col("same") >= constant_share * F.col("aligned")
         )
-        carries = (F.col("main") + 1 >= min_pages) & (2 * F.col("main") > F.col("aligned"))
+        trails = (2 * F.col("trails") > F.col("aligned")) & (F.col("surplus") < 0)
         by_model = totals.groupBy(*_LAYOUT, "model_no").agg(
             F.sort_array(F.collect_list(F.when(constant, F.col("node")))).alias("template"),
-            F.max_by("node", F.when(carries & ~constant, F.struct("main", "node"))).alias("slot"),
+            F.sort_array(F.collect_list(F.when(trails, F.col("node")))).alias("trailers"),
+            (F.max("aligned") + 1 >= min_pages).alias("knows_content"),
         )
-        rule = F.struct("layout", F.get("models", "model_no").alias("model"), "template", "slot")
+        model = F.get("models", "model_no").alias("model")
+        rule = F.struct("layout", model, "template", "trailers", "knows_content")
         return keep(
             by_model.join(models, _LAYOUT)
             .groupBy("host")
@@ -234,22 +236,53 @@ def _models(members: DataFrame, constant_share: float) -> DataFrame:
 
 def _vote(batch: pa.RecordBatch) -> Iterator[zip]:
     load = lru_cache(_CACHED_HOSTS)(json.loads)
-    aligned, same, main = Counter(), Counter(), Counter()
+    tallies = aligned, same, trails, surplus = Counter(), Counter(), Counter(), Counter()
     for run in slices_by_bytes(batch["outline"]):
         for page in batch[run].to_pylist():
             tree = _tree_of(json.loads(page["outline"]))
-            article = _find_article(tree, set())
-            blocks = _blocks(article, set())
             for model_no, model in enumerate(map(load, page["models"])):
                 _, pairs = match_trees(model, tree, anchored=True)
-                if _copies_model(blocks, pairs):
+                equal = {node for slot, node in pairs if slot[2] == node.checksum}
+                trailers = _trailers(tree, pairs, equal)
+                if _copies_model(_blocks(tree, trailers), pairs) and _copies_model(
+                    _blocks(_find_article(tree, set()), set()), pairs
+                ):
                     continue
+                content_chars = _length(tree, equal | trailers)
                 for slot, node in _offered(pairs):
                     key = page["host"], page["layout"], model_no, slot[0], slot[1] in PROSE
                     aligned[key] += 1
-                    same[key] += node is not None and slot[2] == node.checksum
-                    main[key] += node is article
-    yield zip(*((*key, aligned[key], same[key], main[key]) for key in aligned))
+                    same[key] += node in equal
+                    if node in trailers:
+                        trails[key] += 1
+                        surplus[key] += _length(node, equal) - content_chars
+    yield zip(*((*key, *(tally[key] for tally in tallies)) for key in aligned))
+
+
+def _trailers(node: Node, pairs: list[tuple[Model, Node]], equal: set[Node]) -> set[Node]:
+    """What looks like unmarked comments or a footer line, after the last of a page's prose."""
+    openings = {one: slot[5] for slot, one in pairs}
+
+    def trails(part: Node) -> bool:
+        if part.text:
+            return part.text == openings.get(part)
+        first, *others = part.children
+        is_list = others and first.tag == "div" and all(n.label == first.label for n in others)
+        return bool(is_list) and not _is_article_part(part)
+
+    found = set()
+    while node.tag != "article":
+        varying = [n for n in node.children if n not in equal and (n.text or n.children)]
+        if not varying or any(n.tag in PROSE for n in varying):
+            break
+        while len(varying) > 1 and trails(varying[-1]):
+            found.add(varying.pop())
+        node = varying[-1]
+    return found
+
+
+def _is_article_part(node: Node) -> bool:
+    return node.has_title or _has_body(node) or not ARTICLE_WORDS.isdisjoint(node.label.split())
 
 
 def _offered(pairs: list[tuple[Model, Node]]) -> Iterator[tuple[Model, Node | None]]:
@@ -289,15 +322,15 @@ def _rules_for(tree: Node, wrapper: dict[int, list[dict]]) -> list[dict]:
 
 
 def _main_text(tree: Node, wrapper: dict[int, list[dict]]) -> str:
-    template, slots = set(), []
-    for rule in _rules_for(tree, wrapper):
-        score, pairs = match_trees(rule["model"], tree, anchored=True)
+    rules, template = _rules_for(tree, wrapper), set()
+    for rule in rules:
+        _, pairs = match_trees(rule["model"], tree, anchored=True)
         template.update(_constant_nodes(pairs, set(rule["template"])))
-        slots += [(score, n) for slot, n in pairs if slot[0] == rule.get("slot")]
-    article = _find_article(tree, template)
-    if slots and not article.has_title:
-        article = max(slots, key=lambda scored: scored[0])[1]
-    return "\n\n".join(block.text for block in _blocks(article, template))
+        trailers = (node for slot, node in pairs if slot[0] in rule["trailers"])
+        template.update(node for node in trailers if not _is_article_part(node))
+    if not any(rule["knows_content"] for rule in rules):
+        tree = _find_article(tree, template)
+    return "\n\n".join(block.text for block in _blocks(tree, template))
 
 
 def _constant_nodes(pairs: list[tuple[Model, Node]], constant: set[int]) -> Iterator[Node]:
@@ -348,6 +381,10 @@ def _blocks(node: Node, template: set[Node]) -> list[Node]:
     return [leaf for n in _content_children(node, template) for leaf in _blocks(n, template)]
 
 
+def _length(node: Node, template: set[Node]) -> int:
+    return sum(block.chars for block in _blocks(node, template))
+
+
 def _find_article(node: Node, template: set[Node]) -> Node:
     """Descend to the smallest node that holds the page's article."""
     while node.tag != "article":
@@ -368,7 +405,10 @@ def _find_article(node: Node, template: set[Node]) -> Node:
         is_one_part = best.label not in _LAYOUT_TAGS and any(
             n.label == best.label and n is not best and prose[n] for n in parts
         )
-        if is_one_part or not holds_article:
+        is_intro = best not in marked and any(
+            prose[n] > prose[best] and _has_body(n) for n in parts
+        )
+        if is_one_part or is_intro or not holds_article:
             break
         node = best
     return node

@@ -117,6 +117,31 @@ def test_constant_texts_are_found_though_no_page_has_them_all(spark):
     assert texts_of(spark, pages) == ["\n\n".join(one) for one in stories]
 
 
+def test_an_article_in_several_boxes_is_kept_whole(spark):
+    hosts = [("titled", "h1", 6), ("untitled", "p", 6), ("pair", "h1", 2), ("single", "h1", 1)]
+    stories, pages = [], []
+    for host, heading, size in hosts:
+        for seed in range(size):
+            stories.append(long_article(seed, 23))
+            title, lead, byline, *body, last = stories[-1]
+            markup = (
+                f"<div class=intro>{elements([title], heading)}{elements([lead, byline])}</div>"
+                f"<div class=text>{elements(body)}</div><div class=end>{last}</div>"
+            )
+            pages.append((f"http://{host}.example/", markup))
+    assert texts_of(spark, pages) == ["\n\n".join(one) for one in stories]
+
+
+def test_a_body_of_like_boxes_is_not_taken_for_comments(spark):
+    stories = [long_article(seed, 12) for seed in range(5)]
+    pages = [
+        f"<div class=q><h1>{one[0]}</h1>{elements(one[1:3])}</div><div>{elements(one[3:], 'div')}"
+        for one in stories
+    ]
+    found = texts_of(spark, [("http://a.example/", one) for one in pages])
+    assert found == ["\n\n".join(one) for one in stories]
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
         None: "",
