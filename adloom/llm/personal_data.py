@@ -33,6 +33,8 @@ REMOVED = "[REMOVED]"
 _IN_EVERY_ENTITY = "[0-9@]"
 _FOUR_OCTETS = r"^(?:(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|$)){4}$"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+# Terms meet the entities that overlap them by blocks of text. The size changes no result.
+_BLOCK_CHARS = 120
 
 
 def first_letters(term: Column) -> Column:
@@ -45,14 +47,13 @@ def find_personal_data(
     also_protected: Mapping[str, str] | None = None,
     strictness: float = 1.25,
     min_texts: int = 2,
-    context_chars: int = 120,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Add `spans` (kind, start, end, replacement), in place of any column of that name.
 
     Spans are ordered by kind (`PATTERNS`, then `also_protected`, which maps further kinds to Java
     patterns, then terms) and by start. Probabilities are shares of all documents. A term co-occurs
-    with an entity within `context_chars` of it, and must do so in `min_texts` different texts, or
+    with an entity anywhere in the same text, and must do so in `min_texts` different texts, or
     every rare word would seem to identify its neighbour. A term just at the threshold is sanitised.
 
     Null and empty texts, and all that hold no entity, have no spans. Repeated rows count as
@@ -74,9 +75,8 @@ def find_personal_data(
         recurring = materialise(_recurring(mentions, min_texts))
         if not recurring.isEmpty():
             holders = lookup(texts, recurring.select("text_id").distinct(), ["text_id"])
-            terms = materialise(_free_terms(holders, mentions, context_chars))
-            together = materialise(_co_occurrences(terms, recurring, context_chars, min_texts))
-            risky = _disclosing(together, corpus, strictness, generalise)
+            terms = materialise(_free_terms(holders, mentions, _BLOCK_CHARS))
+            risky = _disclosing(terms, recurring, corpus, strictness, min_texts, generalise)
             found = found.unionByName(_term_spans(terms, recurring, risky), True)
         rank = F.array_position(F.lit([*patterns, TERM_KIND]), F.col("kind"))
         span = F.struct("kind", "start", "end", "replacement").alias("span")
@@ -144,7 +144,7 @@ def _is_valid() -> Column:
 
 
 def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """The mentions of entities that `min_texts` texts hold, with each entity's `entity_docs`."""
+    """Each text's entities that `min_texts` texts hold, with each entity's `entity_docs`."""
     spelling = F.when(F.col("kind").isin("card", "phone"), _digits()).otherwise(F.lower("value"))
     named = mentions.withColumn("entity", digest(F.concat_ws(":", "kind", spelling)))
     counts = (
@@ -154,9 +154,7 @@ def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("entity_docs"))
         .where(F.col("texts") >= min_texts)
     )
-    return lookup(named, counts, ["entity"]).select(
-        "text_id", "entity", "entity_docs", "start", "end"
-    )
+    return lookup(named, counts, ["entity"]).select("text_id", "entity", "entity_docs").distinct()
 
 
 def _surroundings(mentions: DataFrame, margin: int, block_chars: int) -> DataFrame:
@@ -183,25 +181,36 @@ def _free_terms(texts: DataFrame, mentions: DataFrame, block_chars: int) -> Data
 
 
 def _co_occurrences(
-    terms: DataFrame, recurring: DataFrame, context_chars: int, min_texts: int
+    terms: DataFrame,
+    recurring: DataFrame,
+    frequencies: DataFrame,
+    may_disclose: Column,
+    min_texts: int,
 ) -> DataFrame:
-    """For each entity and term, `shared_docs`: the documents in which they stand together."""
+    """For each entity and term, `shared_docs`: the documents that hold both.
+
+    Only pairs whose `entity_docs` and `term_docs` meet `may_disclose` leave the join.
+    """
+    held = lookup(
+        terms.select("text_id", "copies", "term").distinct(),
+        frequencies.where(F.col("term_docs") >= min_texts),
+        ["term"],
+    )
     return (
-        _in_blocks(terms, "start", "end", context_chars)
-        .join(_surroundings(recurring, context_chars, context_chars), ["text_id", "block"])
-        .where(_overlaps())
-        .select("entity", "entity_docs", "term", "text_id", "copies")
-        .distinct()
-        .groupBy("entity", "entity_docs", "term")
+        lookup(held, recurring, ["text_id"])
+        .where(may_disclose)
+        .groupBy("entity", "entity_docs", "term", "term_docs")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("shared_docs"))
         .where(F.col("texts") >= min_texts)
     )
 
 
 def _disclosing(
-    together: DataFrame,
+    terms: DataFrame,
+    recurring: DataFrame,
     corpus: DataFrame,
     strictness: float,
+    min_texts: int,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
     """The `(entity, term)` that reach the threshold, with the term's `general` form if safe."""
@@ -210,20 +219,26 @@ def _disclosing(
         corpus.select(F.explode(distinct_terms).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_docs"))
-    ).withColumn("general", generalise(F.col("term")))
+    )
+    general = generalise(F.col("term")).alias("general")
     # A general form is in at least as many documents as its most frequent term, so this errs
     # towards removal.
-    generals = frequencies.groupBy("general").agg(F.max("term_docs").alias("general_docs"))
+    generals = frequencies.groupBy(general).agg(F.max("term_docs").alias("general_docs"))
     n_docs = corpus.count()
 
     def information(docs: str) -> Column:
         return F.log2(n_docs / F.col(docs))
 
-    disclosure = information("entity_docs") + F.log2(F.col("shared_docs") / F.col("term_docs"))
     threshold = information("entity_docs") / strictness
-    risky = lookup(together, frequencies, ["term"]).where(
-        (disclosure >= threshold) & (disclosure > 0)
-    )
+
+    def discloses(shared_docs: Column) -> Column:
+        disclosure = information("entity_docs") + F.log2(shared_docs / F.col("term_docs"))
+        return (disclosure >= threshold) & (disclosure > 0)
+
+    # A pair shares at most the documents of its rarer member, so this bound loses no term.
+    at_best = discloses(F.least("entity_docs", "term_docs"))
+    together = materialise(_co_occurrences(terms, recurring, frequencies, at_best, min_texts))
+    risky = together.where(discloses(F.col("shared_docs"))).select("*", general)
     safe_form = F.when(information("general_docs") < threshold, F.col("general"))
     return lookup(risky, generals, ["general"]).select("entity", "term", safe_form.alias("general"))
 

@@ -94,6 +94,16 @@ def test_threshold_follows_the_corpus(spark, letters, strictness, sanitised):
     assert found[len(letters)].text == "Quill a"
 
 
+@pytest.mark.parametrize("near", [0, 2])
+def test_a_name_far_from_the_address_discloses_it(spark, near):
+    filler = "and so on " * 50
+    signed = [f"Quill {n} {filler}{'Quill ' * (n < near)}q@example.org" for n in range(20)]
+    others = [f"{filler}quay {n}" for n in range(200)]
+    found = [row.text for row in sorted(sanitise(documents(spark, signed + others)).collect())]
+    hidden = [one.replace("Quill", "qu*").replace("q@example.org", "[EMAIL]") for one in signed]
+    assert found == hidden + others
+
+
 def test_copies_of_one_text_are_no_evidence(spark, letters):
     rows = [(None, letters[0], None)] * 5 + [(1, one, "x") for one in letters[3:]]
     found = find_personal_data(table(spark, rows)).where("size(spans) > 0").collect()
