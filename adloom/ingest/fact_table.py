@@ -14,14 +14,14 @@ replaces it. So files may be loaded in any order, or twice.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.fields import FACT_KEY, FACT_SCHEMA, FIRST_LOADED
 from adloom.functions.times import day_of
 from adloom.ingest.records import SOURCE_AGE, has_key
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, split_by_keys
 from adloom.operators.merge import merge_rows
 from adloom.scratch import staged
 from adloom.sources.warehouse import Table, Warehouse, by_value
@@ -32,6 +32,9 @@ OPEN = "open"
 OPEN_DAYS = 3
 # The repeats of one key compress so well that a single file split can hold millions.
 _HOT_KEY_ROWS = 10_000
+# Figures and action lists rarely repeat, so dictionaries of them double the time of a write for
+# little gain. Zstandard finds the repeats that there are.
+FACT_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
 
 
 class AuditError(RuntimeError):
@@ -67,13 +70,14 @@ class LoadPlan(NamedTuple):
 
 def open_fact_table(warehouse: Warehouse, history: DataFrame | None = None) -> Table:
     """The warehouse's fact table. A missing one is created, empty or as a copy of `history`."""
-    fact = warehouse.table(FACT_TABLE, by_value(SHELF))
+    options = FACT_FILE_OPTIONS if warehouse.format == "parquet" else {}
+    fact = warehouse.table(FACT_TABLE, by_value(SHELF), **options)
     if fact.exists():
         fact.add_missing_columns(StructType().add(SOURCE_AGE, "string"))
     elif history is None:
         fact.create(FACT_SCHEMA.toNullable().add(SOURCE_AGE, "string").add(SHELF, "string"))
     else:
-        fact.replace(_shelved(history.withColumn(SOURCE_AGE, F.lit(None).cast("string")), history))
+        fact.replace(_shelved_history(history.withColumn(SOURCE_AGE, F.lit(None).cast("string"))))
     return fact
 
 
@@ -117,12 +121,16 @@ def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
         return
     rows = batch.withColumn(SHELF, F.lit(OPEN)).to(fact.schema())
 
+    def is_older(new: Column) -> Column:
+        return new[SOURCE_AGE] > F.col(SOURCE_AGE)
+
     def merge(stored: DataFrame) -> DataFrame:
         if plan.has_hot_key:
             stored = stored.repartition(int(fact.spark.conf.get("spark.sql.shuffle.partitions")))
-        return merge_rows(
-            stored, rows, FACT_KEY, [FIRST_LOADED], lambda new: new[SOURCE_AGE] > F.col(SOURCE_AGE)
-        )
+        candidates, others = split_by_keys(stored, rows, FACT_KEY)
+        # The files of a batch are far smaller than its rows, and would pass for a cheap broadcast.
+        merged = merge_rows(candidates, rows.hint("merge"), FACT_KEY, [FIRST_LOADED], is_older)
+        return merged.union(others)
 
     fact.rewrite(plan.shelves, merge)
     found = fact.read_partitions(plan.shelves).count()
@@ -170,12 +178,26 @@ def _open_rows(fact: Table) -> DataFrame:
 
 def _shelved(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Give `rows` their shelf, by the last day that their campaign has among the `known` rows."""
-    stop = F.col("date_stop")
-    last_days = known.where(has_key()).groupBy("campaign_id").agg(day_of(F.max(stop)).alias("last"))
-    monday = F.trunc(day_of(stop), "week").cast("string")
-    shelf = (
-        F.when(~has_key(), "keyless")
-        .when(F.datediff("last", day_of(stop)) >= OPEN_DAYS, monday)
-        .otherwise(OPEN)
-    )
-    return lookup(rows, last_days, ["campaign_id"], "left").withColumn(SHELF, shelf).drop("last")
+    aged = F.datediff("last", day_of(F.col("date_stop"))) >= OPEN_DAYS
+    dated = lookup(rows, _last_days(known), ["campaign_id"], "left")
+    return dated.withColumn(SHELF, _shelf(aged)).drop("last")
+
+
+def _shelved_history(history: DataFrame) -> DataFrame:
+    """`_shelved(history, history)`, in which only the rows that may be open are joined."""
+    days = F.explode(F.sequence(F.date_sub("last", OPEN_DAYS - 1), "last"))
+    open_days = _last_days(history).select("campaign_id", days.alias("_day"))
+    dated = history.withColumn("_day", day_of(F.col("date_stop")))
+    recent, aged = split_by_keys(dated, open_days, open_days.columns)
+    settled = aged.withColumn(SHELF, _shelf(F.lit(True)))
+    return _shelved(recent, history).unionByName(settled).drop("_day")
+
+
+def _last_days(rows: DataFrame) -> DataFrame:
+    last = day_of(F.max("date_stop")).alias("last")
+    return rows.where(has_key()).groupBy("campaign_id").agg(last)
+
+
+def _shelf(aged: Column) -> Column:
+    monday = F.trunc(day_of(F.col("date_stop")), "week").cast("string")
+    return F.when(~has_key(), "keyless").when(aged, monday).otherwise(OPEN)

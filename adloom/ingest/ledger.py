@@ -5,18 +5,26 @@ changes, because they cannot be told afterwards. The `finished` row follows once
 and checked. A restart skips finished loads, and merges a started one again under its old counts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adloom.fields import FACT_KEY, INSIGHT_FIELDS
-from adloom.ingest.fact_table import LoadAudit, apply_load, count_rows, plan_load, settle
+from adloom.ingest.fact_table import (
+    FACT_FILE_OPTIONS,
+    LoadAudit,
+    apply_load,
+    count_rows,
+    plan_load,
+    settle,
+)
 from adloom.ingest.records import has_key, parse_lines, record_age, stamp
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, split_by_keys
 from adloom.operators.picking import first_per_key
 from adloom.scratch import staged
+from adloom.sources.inputs import evenly_spread
 from adloom.sources.warehouse import Table
 
 _FIGURES = ("run_id", "file_count", "rejected_lines", *LoadAudit._fields)
@@ -47,28 +55,40 @@ def load_pending_runs(
     pending = _pending_loads(ledger, runs, files)
     if not pending:
         return
-    backlog = files.where(F.col("run_id").isin([load.run_id for load in pending]))
-    with staged(_newest_per_run(backlog, lines), "run_id") as staging:
-        rejects = staging.rows.where(~has_key()).groupBy("run_id").sum("line_count")
-        rejected = dict(rejects.collect())
-        size = count_rows(fact)
-        for load in pending:
-            records = staging.rows.where((F.col("run_id") == load.run_id) & has_key())
-            batch = stamp(records, F.timestamp_micros(F.lit(load.started_micros)))
-            plan = plan_load(fact, batch)
-            run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
-            audit = plan.audit(size)
-            if load.audit:
-                audit = _resumed(LoadAudit(*load.audit), audit)
-            else:
-                _enter(ledger, *run, *audit, "started")
-            apply_load(fact, batch, plan)
-            after_merge(load.run_id)
-            _enter(ledger, *run, *audit, "finished")
-            size = audit.rows_after
+    size = count_rows(fact)
+    for loads in _doubling_groups(pending):
+        backlog = files.where(F.col("run_id").isin([load.run_id for load in loads]))
+        newest = _newest_per_run(backlog, lines)
+        with staged(newest, "run_id", options=FACT_FILE_OPTIONS) as staging:
+            rejects = staging.rows.where(~has_key()).groupBy("run_id").sum("line_count")
+            rejected = dict(rejects.collect())
+            for load in loads:
+                records = staging.rows.where((F.col("run_id") == load.run_id) & has_key())
+                batch = stamp(records, F.timestamp_micros(F.lit(load.started_micros)))
+                plan = plan_load(fact, batch)
+                run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
+                audit = plan.audit(size)
+                if load.audit:
+                    audit = _resumed(LoadAudit(*load.audit), audit)
+                else:
+                    _enter(ledger, *run, *audit, "started")
+                apply_load(fact, batch, plan)
+                after_merge(load.run_id)
+                _enter(ledger, *run, *audit, "finished")
+                size = audit.rows_after
     settle(fact, plan.matched_rows)
 
 
+def _doubling_groups(loads: list[Row]) -> Iterator[list[Row]]:
+    """The loads in groups of 1, 2, 4 and so on, each of which is staged in one pass.
+
+    A long backlog then takes few passes over the lines, and a stop discards no more parsed runs
+    than were loaded before it, besides the one that it falls in.
+    """
+    for group_no in range(len(loads).bit_length()):
+        yield loads[2**group_no - 1 : 2 ** (group_no + 1) - 1]
+
+
 def _resumed(started: LoadAudit, now: LoadAudit) -> LoadAudit:
     """The counts of a load that was started before. Late files may have added keys since."""
     if now.staged_rows == started.staged_rows:
@@ -97,7 +117,8 @@ def _pending_loads(ledger: Table, runs: DataFrame, files: DataFrame) -> list[Row
 def _newest_per_run(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The newest line per run and key, and how many lines have that key: one pass for all runs."""
     owners = files.select("file_id", "run_id", "file_path", "updated_at")
-    parsed = parse_lines(lookup(lines, owners, ["file_id"]), INSIGHT_FIELDS)
+    wanted, _ = split_by_keys(lines, owners, ["file_id"])
+    parsed = parse_lines(lookup(evenly_spread(wanted), owners, ["file_id"]), INSIGHT_FIELDS)
     return first_per_key(
         parsed, ["run_id", *FACT_KEY], record_age(), INSIGHT_FIELDS, line_count=F.count("*")
     )

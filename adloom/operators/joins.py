@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most 2**19 words of 64 bits, whatever the number of keys.
+_WORD_NO_BITS = 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` that has few rows per key.
@@ -20,3 +23,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def split_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those that may match `table` and those that cannot.
+
+    Only the first part needs to be joined. It is chosen by a broadcast Bloom filter of bounded
+    size, so it holds every match, nulls included, and the more other rows the more keys there are.
+    """
+    # Texts that are equal under a collation need not hash alike.
+    fields = [it for it in rows.select(*keys).schema if "collate" not in it.dataType.simpleString()]
+    typed = [f"try_cast(`{it.name}` AS {it.dataType.simpleString()})" for it in fields]
+    digest = f"xxhash64({', '.join(typed) or 0})"
+    word_no = F.expr(f"shiftrightunsigned({digest}, {64 - _WORD_NO_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
+    words = table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    probed = rows.join(F.broadcast(words), word_no == F.col("_word_no"), "left")
+    passes = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)

@@ -33,14 +33,17 @@ def merge_rows(
     the batch's row as a struct, sees the target's columns, and is true where these are to stay.
 
     A full outer join could neither be broadcast nor split at a hot key. A left join can, and the
-    inserts need only the target's keys, so its other columns are read once.
+    inserts need only the target's keys, so its other columns are read once. Both joins take the
+    batch in the same form, so that they can share its shuffle.
     """
     if not keys:
         raise ValueError("A merge needs at least one key column.")
     keys = list(keys)
-    updates = [name for name in batch.columns if name not in {*keys, *protected}]
-    packed = F.expr(f"struct({', '.join(f'`{name}`' for name in updates or keys)}) AS _update")
-    matched = target.join(batch.select(*keys, packed), keys, "left")
+    values = [name for name in batch.columns if name not in keys]
+    updates = [name for name in values if name not in protected]
+    row = F.expr(f"struct({', '.join(f'`{name}`' for name in values or keys)}) AS _update")
+    packed = batch.select(*keys, row)
+    matched = target.join(packed, keys, "left")
     applies = F.isnotnull("_update")
     if unless:
         applies &= ~unless(F.col("_update")).eqNullSafe(True)
@@ -48,5 +51,7 @@ def merge_rows(
     kept = matched.withColumn("_applies", applies).selectExpr(
         *(choices.get(name, f"`{name}`") for name in target.columns)
     )
-    inserted = batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    inserted = packed.join(target.select(*keys).distinct(), keys, "left_anti").selectExpr(
+        *(f"`{name}`" for name in keys), *(f"_update.`{name}`" for name in values)
+    )
     return kept.unionByName(inserted, allowMissingColumns=True).to(target.schema.toNullable())

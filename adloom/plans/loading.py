@@ -93,7 +93,7 @@ def resume_stopped_load(
     ledger = warehouse.table("load_ledger")
     runs = read_input(spark, data_dir, "sync_runs")
     files = read_input(spark, data_dir, "landing_files")
-    lines = read_for_parsing(spark, data_dir, "landing_lines")
+    lines = read_input(spark, data_dir, "landing_lines")
     loads = runs.join(files.select("run_id").distinct(), "run_id").orderBy("started_at", "run_id")
     stopped_runs = [load.run_id for load in loads.head(stop_in_load)[-1:]]
 

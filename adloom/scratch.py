@@ -6,12 +6,14 @@ sizes. Every folder gets a fresh random name, and only the code that made a fold
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_reopen(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by))
+def _write_and_reopen(
+    rows: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -98,13 +105,18 @@ class Staging(NamedTuple):
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str, keep_on_error: bool = False) -> Iterator[Staging]:
+def staged(
+    rows: DataFrame,
+    *partition_by: str,
+    keep_on_error: bool = False,
+    options: Mapping[str, str] | None = None,
+) -> Iterator[Staging]:
     """Hold `rows` in a staging table for the length of a `with` block, then drop it."""
     spark = rows.sparkSession
     path = scratch_path(spark, "staging")
     keep = False
     try:
-        staging = Staging(path, _write_and_reopen(rows, path, partition_by))
+        staging = Staging(path, _write_and_reopen(rows, path, partition_by, options))
         keep = keep_on_error
         yield staging
         keep = False
@@ -113,6 +125,42 @@ def staged(rows: DataFrame, *partition_by: str, keep_on_error: bool = False) ->
             _remove(spark, path)
 
 
+def can_move_into(spark: SparkSession, folder: str) -> bool:
+    """Whether a rename leads from scratch space into `folder`, tried with a new, empty folder."""
+    origin, goal = scratch_path(spark, "probe"), f"{folder}/_probe-{uuid.uuid4().hex}"
+    file_system, probe = hadoop_path(spark, origin)
+    try:
+        return file_system.mkdirs(probe) and file_system.rename(probe, hadoop_path(spark, goal)[1])
+    except (Py4JJavaError, PySparkException):
+        return False
+    finally:
+        _remove(spark, origin)
+        _remove(spark, goal)
+
+
+def staged_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a staging table with one partition column, as `partition/file`."""
+    file_system, root = hadoop_path(spark, path)
+    folders = [it.getPath() for it in file_system.listStatus(root) if it.isDirectory()]
+    return [
+        f"{name}/{file.getPath().getName()}"
+        for folder in folders
+        if "=" in (name := folder.getName())
+        for file in file_system.listStatus(folder)
+    ]
+
+
+def move_files(spark: SparkSession, path: str, files: Sequence[str], folder: str) -> None:
+    """Move these `staged_files` of `path` to the same places in `folder`."""
+    file_system, origin = hadoop_path(spark, path)
+    _, goal = hadoop_path(spark, folder)
+    for partition in {name.partition("/")[0] for name in files}:
+        file_system.mkdirs(goal.suffix(f"/{partition}"))
+    for name in files:
+        if not file_system.rename(origin.suffix(f"/{name}"), goal.suffix(f"/{name}")):
+            raise OSError(f"Could not move {name} from {path} to {folder}.")
+
+
 class Inbox:
     """A scratch folder that receives prepared slices of a table one at a time."""
 

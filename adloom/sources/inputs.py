@@ -1,6 +1,7 @@
 """The input tables of the jobs: one Parquet file or folder per table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.fields import FACT_SCHEMA
@@ -61,3 +62,14 @@ def for_parsing(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def evenly_spread(rows: DataFrame) -> DataFrame:
+    """Like `for_parsing`, for a selection from a table, which may lie in few of its splits.
+
+    It is shuffled only if one split has over twice a core's share. Counting reads no text.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    (uneven,) = sizes.agg(F.max("count") * cores > 2 * F.sum("count")).first()
+    return rows.hint("rebalance") if uneven else rows

@@ -4,14 +4,15 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.scratch import scratch_path, staged
+from adloom.scratch import can_move_into, move_files, scratch_path, staged, staged_files
 
 # The table property that names the staged rows of a rewrite while they are being swapped in.
 _UNFINISHED = "adloom.unfinished_rewrite"
@@ -30,6 +31,8 @@ _INSERTS = {
     _REPLACE_ALL: _OVERWRITE.format("static"),
     _REPLACE_PARTITIONS: _OVERWRITE.format("dynamic"),
 }
+# The swap that needs no insert, as the staged files are laid out like the table's.
+_ADOPT_FILES = "files"
 
 
 @dataclass(frozen=True)
@@ -56,12 +59,16 @@ def by_value(column: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, which need not exist yet. Writes compute the partition column."""
+    """A catalog table, which need not exist yet. Writes compute the partition column.
+
+    The format's `options` are stored with the table when it is created, and hold for all writes.
+    """
 
     spark: SparkSession
     name: str
     partitioning: Partitioning | None = None
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def exists(self) -> bool:
         """Whether the table is there, after finishing an interrupted `replace`. Errors raise."""
@@ -104,6 +111,9 @@ class Table:
             return
         shape = self._partitioned(self.spark.range(0).select().to(schema.toNullable()))
         layout = f"PARTITIONED BY (`{self.partitioning.column}`)" if self.partitioning else ""
+        if self.options:
+            options = ", ".join(f"{name!r} = {value!r}" for name, value in self.options.items())
+            layout += f" OPTIONS ({options})"
         columns = shape.schema.toNullable().toDDL()
         self._run(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {self.format} {layout}")
 
@@ -126,7 +136,7 @@ class Table:
         replacing = self.exists()
         name = f"{self.name}{_SUCCESSOR}{time.time_ns()}" if replacing else self.name
         self._clustered(self._partitioned(rows)).write.saveAsTable(
-            name, self.format, "overwrite", self._partition_columns or None
+            name, self.format, "overwrite", self._partition_columns or None, **self.options
         )
         if replacing:
             self._run("DROP TABLE IDENTIFIER(:name)")
@@ -161,6 +171,8 @@ class Table:
         stored, cluster = self.read_partitions(partitions), len(partitions) > _FEW_PARTITIONS
         if stored.isEmpty():
             self._insert(combine(stored.limit(0)), _APPEND, cluster)
+        elif self._can_adopt_files(partitions):
+            self._stage_and_adopt(combine(stored), partitions, cluster)
         else:
             self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, partitions, cluster)
 
@@ -173,8 +185,7 @@ class Table:
         if _MOVED in properties:
             self._finish_move(details)
         if unfinished := properties.get(_UNFINISHED):
-            note = json.loads(unfinished)
-            self._swap(self.spark.read.parquet(note["path"]), note["mode"], note["emptied"])
+            self._swap(json.loads(unfinished))
 
     def _promote_successor(self) -> bool:
         """Give the table's name to its newest complete successor, if it has one."""
@@ -211,31 +222,74 @@ class Table:
         with staged(rows, keep_on_error=True) as staging:
             kept = [value for (value,) in filled.get["partitions"]] if filled else partitions
             emptied = [it if it is None else str(it) for it in partitions if it not in kept]
-            self._run(
-                f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_UNFINISHED}' = :note)",
-                note=json.dumps({"mode": mode, "path": staging.path, "emptied": emptied}),
-            )
-            self._swap(staging.rows, mode, emptied, cluster)
-
-    def _swap(
-        self, rows: DataFrame, mode: str, emptied: Sequence[str | None], cluster: bool = True
-    ) -> None:
-        self._insert(rows, mode, cluster)
-        for value in emptied:
+            self._swap(self._note(mode=mode, path=staging.path, emptied=emptied), cluster)
+
+    def _can_adopt_files(self, partitions: Sequence[Any]) -> bool:
+        """Whether these partitions can be dropped by name and refilled by renaming staged files."""
+        named = all(it is None or type(it) in (str, int, date) for it in partitions)
+        if not (self.partitioning and named) or "" in partitions:
+            return False
+        details = self._details()
+        return (
+            (details["type"], details.get("provider")) == ("MANAGED", "parquet")
+            and not details.get("bucket_columns")
+            and can_move_into(self.spark, details["location"])
+        )
+
+    def _stage_and_adopt(self, rows: DataFrame, partitions: Sequence[Any], cluster: bool) -> None:
+        """Like `_stage_and_swap`, but the staged files become the table's: one write, not two."""
+        stored = self._details().get("storage_properties", {})
+        options = {name: value for name, value in stored.items() if name != "path"}
+        rows, column = self._laid_out(rows, cluster), self.partitioning.column
+        emptied = [it if it is None else str(it) for it in partitions]
+        with staged(rows, column, keep_on_error=True, options=options) as (path, _):
+            files = len(staged_files(self.spark, path))
+            self._swap(self._note(mode=_ADOPT_FILES, path=path, emptied=emptied, files=files))
+
+    def _note(self, **note: Any) -> dict[str, Any]:
+        """Store and return what is left to do of a swap."""
+        self._run(
+            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_UNFINISHED}' = :note)",
+            note=json.dumps(note),
+        )
+        return note
+
+    def _swap(self, note: Mapping[str, Any], cluster: bool = True) -> None:
+        if note["mode"] == _ADOPT_FILES:
+            self._adopt(note["path"], note["emptied"], note["files"])
+        else:
+            self._insert(self.spark.read.parquet(note["path"]), note["mode"], cluster)
+            self._drop_partitions(note["emptied"])
+        self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_UNFINISHED}')")
+
+    def _adopt(self, path: str, emptied: Sequence[str | None], least_files: int) -> None:
+        files = staged_files(self.spark, path)
+        if len(files) < least_files:
+            raise OSError(f"Files that were staged for {self.name} are missing from {path}.")
+        self._drop_partitions(emptied)
+        # From the first move on, these partitions hold new rows that a restart must not drop.
+        self._note(mode=_ADOPT_FILES, path=path, emptied=[], files=0)
+        move_files(self.spark, path, files, self._details()["location"])
+        self._run("REPAIR TABLE IDENTIFIER(:name) ADD PARTITIONS")
+
+    def _drop_partitions(self, partitions: Sequence[str | None]) -> None:
+        for value in partitions:
             spec = f"`{self.partitioning.column}` = {'NULL' if value is None else ':value'}"
             statement = f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})"
             self._run(statement, value=value)
-        self._run(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES ('{_UNFINISHED}')")
 
     def _insert(self, rows: DataFrame, mode: str, cluster: bool = True) -> None:
-        aligned = self._partitioned(rows.to(self.schema()))
         # The rows' own session runs the statement: in a stream, that is not the table's.
         rows.sparkSession.sql(
             _INSERTS[mode] + " TABLE {rows}",
             {"name": self.name},
-            rows=self._clustered(aligned) if cluster else aligned,
+            rows=self._laid_out(rows, cluster),
         )
 
+    def _laid_out(self, rows: DataFrame, cluster: bool) -> DataFrame:
+        aligned = self._partitioned(rows.to(self.schema()))
+        return self._clustered(aligned) if cluster else aligned
+
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partitioning.column] if self.partitioning else []
@@ -280,9 +334,9 @@ class Warehouse:
         spark.sql(statement, {"name": database, "location": location})
         return cls(spark, database, format)
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+    def table(self, name: str, partitioning: Partitioning | None = None, **options: str) -> Table:
         """A table of this database."""
-        return Table(self.spark, f"{self.database}.{name}", partitioning, self.format)
+        return Table(self.spark, f"{self.database}.{name}", partitioning, self.format, options)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Like `run_sql`, with this database's tables known by their plain names."""

@@ -5,6 +5,7 @@ import pytest
 
 from adloom.ingest import fact_table, ledger
 from adloom.ingest.fact_table import AuditError, LoadAudit, load_batch, open_fact_table
+from adloom.ingest.records import parse_lines
 from adloom.ingest.repair import BY_START_MONTH, repair
 from adloom.sources.warehouse import Table, Warehouse, by_value
 from tests.support import at, fact_row, files_of, frame, in_any_order, line, rows
@@ -155,10 +156,26 @@ def test_a_stopped_load_resumes_with_the_same_table_and_ledger(
         ("a", "2", stored["extraction_timestamp"]),
         ("b", "4", LATER),
     ]
-    # The rows that a broken swap was recovered from belong to the earlier attempt, and are kept.
+    # The folder that a broken swap was recovered from belongs to the earlier attempt, and is kept.
     assert len(leftovers()) == (moment == "inside the merge")
 
 
+def test_a_stop_in_the_first_load_has_parsed_no_later_run(spark, warehouse, monkeypatch):
+    def counting(lines, fields):
+        parsed.extend(rows(lines, "run_id"))
+        return parse_lines(lines, fields)
+
+    parsed, ids = [], range(4)
+    monkeypatch.setattr(ledger, "parse_lines", counting)
+    fact, entries = open_fact_table(warehouse), warehouse.table("ledger")
+    runs = frame(spark, "sync_runs", [(n, LATER, None) for n in ids])
+    files = frame(spark, "landing_files", [(n, "p/", n, "m", f"p/{n}", LATER) for n in ids])
+    lines = frame(spark, "landing_lines", [(n, 1, line("a", n)) for n in ids])
+    with pytest.raises(Crash):
+        ledger.load_pending_runs(fact, entries, runs, files, lines, crash)
+    assert parsed == [(0,)]
+
+
 def test_a_file_that_lands_during_a_stop_joins_the_resumed_load(spark, warehouse):
     fact, entries = open_fact_table(warehouse), warehouse.table("ledger")
     runs = frame(spark, "sync_runs", [(1, LATER, None)])

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 
 from adloom.operators.merge import DuplicateKeyError
+from adloom.scratch import move_files
 from adloom.sources.loads import TableExistsError, append_batch, truncate_and_load, upsert
 from adloom.sources.warehouse import Table, Warehouse, by_value, run_sql
 from tests.support import at, files_of, frame, rows, schema_of, settings
@@ -141,6 +142,40 @@ def test_a_rewrite_that_dies_among_the_files_is_finished_later(spark, warehouse,
     assert rows(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_rewrite_of_partitions_writes_its_rows_once(spark, warehouse, monkeypatch, leftovers):
+    table = warehouse.table("pairs", by_value("v"))
+    table.append(frame(spark, PAIRS, [(1, None), (2, "007"), (3, "a/b c%"), (4, "x"), (5, "y")]))
+    monkeypatch.setattr(Table, "_insert", Mock(side_effect=AssertionError("a second write")))
+    table.rewrite(
+        [None, "007", "a/b c%", "x"], lambda it: it.where("k < 4").selectExpr("k + 5 AS k", "v")
+    )
+    assert rows(table.read()) == [(5, "y"), (6, None), (7, "007"), (8, "a/b c%")]
+    assert not leftovers()
+
+
+def test_a_rewrite_that_dies_between_two_moves_is_finished_later(spark, warehouse, monkeypatch):
+    def move_one(session, path, files, folder):
+        move_files(session, path, files[:1], folder)
+        raise OSError("lost the file system")
+
+    table = warehouse.table("pairs", by_value("k"))
+    table.append(frame(spark, PAIRS, [(1, "a"), (2, "b")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("adloom.sources.warehouse.move_files", move_one)
+        upsert(table, frame(spark, PAIRS, [(1, "c"), (2, "d"), (3, "e")]), ["k"])
+    table.recover()
+    assert rows(table.read(), "k", "v") == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_a_rewrite_whose_staged_files_are_lost_keeps_the_old_rows(spark, warehouse, monkeypatch):
+    table = warehouse.table("pairs", by_value("k"))
+    table.append(frame(spark, PAIRS, [(1, "a")]))
+    monkeypatch.setattr("adloom.sources.warehouse.staged_files", Mock(side_effect=[["k=1/f"], []]))
+    with pytest.raises(OSError, match="missing"):
+        upsert(table, frame(spark, PAIRS, [(1, "b")]), ["k"])
+    assert rows(table.read(), "k", "v") == [(1, "a")]
+
+
 def test_sql_binds_parameters_and_raises_on_failure(spark, warehouse):
     table = warehouse.table("pairs")
     table.append(frame(spark, PAIRS, [(1, "a"), (2, "' OR '' = '")]))

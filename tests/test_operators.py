@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators.chains import walk_chains
 from adloom.operators.graphs import connected_components, trace_roots
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, split_by_keys
 from adloom.operators.merge import merge_rows
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
@@ -47,6 +47,23 @@ def test_a_merge_reads_the_targets_values_once_and_splits_its_hot_key(spark):
     assert plan.count("kept:string") == 1
 
 
+def test_a_merge_shuffles_its_batch_once(spark):
+    data = spark.range(100).selectExpr("id AS k", "id AS v", "id AS first")
+    target, batch = materialise(data.where("k < 60")), materialise(data).where("k > 40")
+    with settings(spark, SPLIT_SMALL_SKEW):
+        plan = executed_plan(merge_rows(target, batch, ["k"], ["first"]))
+    assert any("ReusedExchange" in step and "_update" in step for step in plan.splitlines())
+
+
+def test_splitting_by_keys_loses_no_row_and_no_match(spark):
+    data = frame(spark, "k bigint", [(None,), (3,), *((n,) for n in range(500))])
+    candidates, others = split_by_keys(data, frame(spark, "k int", [(None,), (3,), (-1,)]), ["k"])
+    assert rows(candidates) == [(None,), (3,), (3,)]
+    assert rows(candidates.union(others)) == rows(data)
+    lower, upper = (spark.sql(f"SELECT '{it}' COLLATE UTF8_LCASE AS k") for it in "aA")
+    assert rows(split_by_keys(lower, upper, ["k"])[0]) == [("a",)]
+
+
 CELLS = st.none() | st.integers(0, 3)
 
 
