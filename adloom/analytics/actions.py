@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adloom.analytics.accounts import ACCOUNT
 from adloom.analytics.snapshots import latest_snapshots, snapshots
-from adloom.functions.actions import action_entries, action_total, values_of_type
+from adloom.functions.actions import action_entries, action_total, totals_by_type, values_of_type
 from adloom.functions.binding import once
 from adloom.functions.numbers import TOTAL, amount_total, if_positive, ratio, read_amount
 
@@ -20,27 +20,19 @@ FUNNEL_STAGES = {
 
 
 def action_totals(metrics: DataFrame) -> DataFrame:
-    """Per snapshot and action type: the lifetime number of events, their value and their cost."""
-
-    def entries(column: str) -> Column:
-        tagged = F.transform(
-            action_entries(F.col(column)), lambda entry: entry.withField("list", F.lit(column))
-        )
-        return F.coalesce(tagged, F.array())
-
-    def total(column: str) -> Column:
-        return F.sum(F.when(F.col("list") == column, F.col("value"))).cast(TOTAL)
+    """Per snapshot and action type: the lifetime number of events, their value and their cost.
 
+    A snapshot's entries are summed inside its row, so no task holds the totals of many snapshots.
+    """
+    totals = totals_by_type(
+        action_total=action_entries(F.col("actions")),
+        action_value=action_entries(F.col("action_values")),
+    )
     per_type = ["campaign_id", "snapshot_day", "action_type", "account_currency", "spend"]
     return (
         snapshots(metrics, "account_currency", "spend", "actions", "action_values")
-        .withColumn("entries", once(F.concat(entries("actions"), entries("action_values"))))
-        .select("*", F.inline("entries"))
-        .where("action_type IS NOT NULL")
-        .withColumn("value", read_amount(F.col("value")))
-        .groupBy(*per_type)
-        .agg(total("actions").alias("action_total"), total("action_values").alias("action_value"))
-        .dropna("all", subset=["action_total", "action_value"])
+        .select("*", F.inline(totals))
+        .select(*per_type, "action_total", "action_value")
         .withColumn("cost_per_action", _per("spend", "action_total"))
         .drop("spend")
     )

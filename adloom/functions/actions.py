@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adloom.functions.binding import let
 from adloom.functions.json_text import object_elements
-from adloom.functions.numbers import read_amount
+from adloom.functions.numbers import TOTAL, read_amount
 
 # Wide enough for any list, and narrow enough for later sums to keep all six decimals.
 _LIST_TOTAL = "decimal(27,6)"
@@ -27,3 +28,55 @@ def action_total(entries: Column, action_type: str) -> Column:
         F.lit(0).cast(_LIST_TOTAL),
         lambda total, value: F.coalesce(total + read_amount(value), total).cast(_LIST_TOTAL),
     )
+
+
+def totals_by_type(**lists: Column) -> Column:
+    """A struct for each `action_type` with a readable value, with its sum in each named list.
+
+    A sum is null if that list has no such value. The entries are sorted by type and each run is
+    added up, so a long list costs no more than sorting it.
+    """
+
+    def readable(list_no: int, entries: Column) -> Column:
+        def read(entry: Column) -> Column:
+            return F.struct(
+                entry["action_type"].alias("action_type"),
+                F.lit(list_no).alias("list_no"),
+                read_amount(entry["value"]).alias("amount"),
+            )
+
+        return F.filter(
+            F.coalesce(F.transform(entries, read), F.array()),
+            lambda it: it["action_type"].isNotNull() & it["amount"].isNotNull(),
+        )
+
+    def total(run: Column, list_no: int) -> Column:
+        def add(so_far: Column, entry: Column) -> Column:
+            amount = F.when(entry["list_no"] == list_no, entry["amount"])
+            return F.coalesce(so_far + amount, so_far, amount).cast(_LIST_TOTAL)
+
+        return F.aggregate(run, F.lit(None).cast(_LIST_TOTAL), add).cast(TOTAL)
+
+    def summed(run: Column) -> Column:
+        sums = (total(run, list_no).alias(name) for list_no, name in enumerate(lists))
+        return F.struct(run[0]["action_type"].alias("action_type"), *sums)
+
+    entries = F.concat(*(readable(*it) for it in enumerate(lists.values())))
+    return F.transform(let(F.sort_array(entries), _runs_of_one_type), summed)
+
+
+def _runs_of_one_type(ordered: Column) -> Column:
+    """Cut an array of entries wherever the type changes."""
+
+    def end_at(entry: Column, place: Column) -> Column:
+        goes_on = entry["action_type"].eqNullSafe(F.get(ordered, place + 1)["action_type"])
+        return F.when(~goes_on, place + 1)
+
+    def cut(ends: Column) -> Column:
+        def run(end: Column, run_no: Column) -> Column:
+            start = F.coalesce(F.get(ends, run_no - 1), F.lit(0))
+            return F.slice(ordered, start + 1, end - start)
+
+        return F.transform(ends, run)
+
+    return let(F.filter(F.transform(ordered, end_at), lambda end: end.isNotNull()), cut)

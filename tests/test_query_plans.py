@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from adloom.analytics.actions import action_totals
 from adloom.plans import extraction, landing, periods, reporting
 from adloom.streaming.traffic import without_request
-from tests.support import SPLIT_SMALL_SKEW, executed_plan, settings
+from tests.support import SPLIT_SMALL_SKEW, compact, executed_plan, fact_row, frame, rows, settings
 
 
 def test_a_report_reads_only_its_columns_and_skips_null_keys(spark, sample_dir):
@@ -31,6 +32,28 @@ def test_top_campaigns_are_cut_before_the_shuffle_and_scanned_once(spark, sample
     assert plan.count("FileScan") == 1
 
 
+def test_action_totals_need_no_hash_table_of_all_snapshots(spark):
+    def listed(*entries):
+        return compact([{"action_type": kind, "value": value} for kind, value in entries])
+
+    # The unreadable values and the cut-off list are made up for this test.
+    events = listed(("b", "1"), ("a", "2"), ("b", "3"), (None, "4"), ("c", "nan"), ("B", "0"))
+    stored = [
+        fact_row("c", 0, spend="8", actions=events, action_values=listed(("d", "5"), ("b", "6"))),
+        fact_row("c", 1, actions=events[:-1], action_values=listed(*[("e", "1")] * 5000)),
+        fact_row("c", 2, actions="[]"),
+    ]
+    totals = action_totals(frame(spark, "campaign_metrics", stored))
+    assert rows(totals, "action_type", "action_total", "action_value", "cost_per_action") == [
+        ("B", 0, None, None),
+        ("a", 2, None, 4.0),
+        ("b", 4, 6, 2.0),
+        ("d", None, 5, None),
+        ("e", None, 5000, None),
+    ]
+    assert "HashAggregate" not in executed_plan(totals)
+
+
 def test_the_replies_to_one_hot_request_are_split_over_tasks(spark):
     replies = spark.range(0, 60_000, 1, 8).selectExpr(
         "IF(id % 3 = 0, 0, id) AS request_id", "timestamp_micros(xxhash64(id) >> 16) AS fetched_at"
