@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from adloom.operators.conform import coerce, conform, normalise
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, split_by_keys
 from adloom.operators.merge import merge_rows, require_unique_keys
 from adloom.scratch import staged
 from adloom.sources.warehouse import Table
@@ -78,10 +78,17 @@ def upsert(
 def merge_into(
     table: Table, rows: DataFrame, keys: Sequence[str], protected: Sequence[str] = ()
 ) -> None:
-    """Merge staged `rows` that have the table's types and unique keys already."""
+    """Merge staged `rows` that have the table's types and unique keys already.
+
+    A batch mostly matches few of the rows in its partitions. The others stay out of the join.
+    """
     if table.partitioning and table.partitioning.source not in keys:
         raise ValueError(
             f"{table.partitioning.source} partitions {table.name}, so it must be one of the keys."
         )
-    partitions = table.partitions_of(rows)
-    table.rewrite(partitions, lambda stored: merge_rows(stored, rows, keys, protected))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        candidates, others = split_by_keys(stored, rows, keys)
+        return merge_rows(candidates, rows, keys, protected).union(others)
+
+    table.rewrite(table.partitions_of(rows), merge, spread_by=keys)

@@ -21,6 +21,8 @@ _SUCCESSOR = "__next_"
 _MOVED = "adloom.unfinished_move"
 # Up to this many partitions, a file per task and partition is large enough to spare a shuffle.
 _FEW_PARTITIONS = 4
+# A rebalance cannot split what one task sends to one key, which may be a whole file split.
+_LANES = 4
 _TIME_ZONE = "spark.sql.session.timeZone"
 
 # SQL, because `DataFrameWriter.insertInto` takes its overwrite mode only from the session.
@@ -160,10 +162,16 @@ class Table:
         self.recover()
         self._stage_and_swap(rows, _REPLACE_ALL)
 
-    def rewrite(self, partitions: Sequence[Any], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        partitions: Sequence[Any],
+        combine: Callable[[DataFrame], DataFrame],
+        spread_by: Sequence[str] = (),
+    ) -> None:
         """Replace `partitions` by `combine(their rows)`. No other partition is read or written.
 
-        `combine` must keep its rows within those partitions. One that it empties is dropped.
+        `combine` must keep its rows within those partitions. One that it empties is dropped. If it
+        passes rows on as they were read, `spread_by` names columns that deal them to the writers.
         """
         self.recover()
         if not partitions:
@@ -172,7 +180,7 @@ class Table:
         if stored.isEmpty():
             self._insert(combine(stored.limit(0)), _APPEND, cluster)
         elif self._can_adopt_files(partitions):
-            self._stage_and_adopt(combine(stored), partitions, cluster)
+            self._stage_and_adopt(self._laid_out(combine(stored), cluster, spread_by), partitions)
         else:
             self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, partitions, cluster)
 
@@ -236,11 +244,11 @@ class Table:
             and can_move_into(self.spark, details["location"])
         )
 
-    def _stage_and_adopt(self, rows: DataFrame, partitions: Sequence[Any], cluster: bool) -> None:
+    def _stage_and_adopt(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
         """Like `_stage_and_swap`, but the staged files become the table's: one write, not two."""
         stored = self._details().get("storage_properties", {})
         options = {name: value for name, value in stored.items() if name != "path"}
-        rows, column = self._laid_out(rows, cluster), self.partitioning.column
+        column = self.partitioning.column
         emptied = [it if it is None else str(it) for it in partitions]
         with staged(rows, column, keep_on_error=True, options=options) as (path, _):
             files = len(staged_files(self.spark, path))
@@ -286,9 +294,9 @@ class Table:
             rows=self._laid_out(rows, cluster),
         )
 
-    def _laid_out(self, rows: DataFrame, cluster: bool) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, cluster: bool, spread_by: Sequence[str] = ()) -> DataFrame:
         aligned = self._partitioned(rows.to(self.schema()))
-        return self._clustered(aligned) if cluster else aligned
+        return self._clustered(aligned, spread_by) if cluster else aligned
 
     @property
     def _partition_columns(self) -> list[str]:
@@ -297,8 +305,11 @@ class Table:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return self.partitioning.add_to(rows) if self.partitioning else rows
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        if self.partitioning and spread_by:
+            dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(_LANES)))
+            return dealt.hint("rebalance", self.partitioning.column, "_lane").drop("_lane")
         return rows.hint("rebalance", self.partitioning.column) if self.partitioning else rows
 
     def _details(self) -> dict[str, Any]:

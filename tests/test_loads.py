@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 
-from adloom.operators.merge import DuplicateKeyError
+from adloom.operators.merge import DuplicateKeyError, merge_rows
 from adloom.scratch import move_files
 from adloom.sources.loads import TableExistsError, append_batch, truncate_and_load, upsert
 from adloom.sources.warehouse import Table, Warehouse, by_value, run_sql
@@ -120,6 +120,19 @@ def test_upsert_rewrites_only_the_batchs_partitions(spark, warehouse):
     assert rows(table.read(), "k", "v") == [(None, "c"), (None, "e"), (1, "a"), (2, None), (3, "d")]
 
 
+def test_upsert_joins_only_the_rows_that_it_may_match(spark, warehouse, monkeypatch):
+    def counting(target, *arguments):
+        joined.append(target.count())
+        return merge_rows(target, *arguments)
+
+    table, joined = warehouse.table("pairs"), []
+    table.append(spark.range(1000).selectExpr("id AS k", "'old' AS v"))
+    monkeypatch.setattr("adloom.sources.loads.merge_rows", counting)
+    upsert(table, frame(spark, PAIRS, [(7, "new"), (1000, "new")]), ["k"])
+    assert joined == [1]
+    assert rows(table.read().groupBy("v").count()) == [("new", 2), ("old", 999)]
+
+
 def test_upsert_refuses_what_could_strand_rows_in_another_partition(spark, warehouse):
     batch = frame(spark, PAIRS, [(1, "a")])
     with pytest.raises(ValueError, match="one of the keys"):
