@@ -8,6 +8,12 @@ from tests.llm.corpus import RANKS, WORD_BPE, documents, text
 LONG, SHORT = text(1, 60), "password=hunter22 q@example.org"
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    """Building a session would change the settings of the one that all tests share."""
+    monkeypatch.setattr("adloom.llm.cli.build_session", lambda: spark)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     documents(spark, [LONG, LONG, SHORT]).write.parquet(str(tmp_path / "in"))
