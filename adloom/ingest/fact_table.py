@@ -129,8 +129,9 @@ def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
             stored = stored.repartition(int(fact.spark.conf.get("spark.sql.shuffle.partitions")))
         candidates, others = split_by_keys(stored, rows, FACT_KEY)
         # The files of a batch are far smaller than its rows, and would pass for a cheap broadcast.
-        merged = merge_rows(candidates, rows.hint("merge"), FACT_KEY, [FIRST_LOADED], is_older)
-        return merged.union(others)
+        # A hot key is worth one, as a shuffle would bring its rows together again.
+        new = rows if plan.has_hot_key else rows.hint("merge")
+        return merge_rows(candidates, new, FACT_KEY, [FIRST_LOADED], is_older).union(others)
 
     fact.rewrite(plan.shelves, merge)
     found = fact.read_partitions(plan.shelves).count()
