@@ -14,7 +14,7 @@ replaces it. So files may be loaded in any order, or twice.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,10 +88,54 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
 
 def plan_load(fact: Table, batch: DataFrame) -> LoadPlan:
     """Work out from the keys alone what merging the staged `batch` will do."""
-    batch_sizes = dict(_shelved(batch, _open_rows(fact)).groupBy(SHELF).count().collect())
-    touched = (
-        fact.read_partitions([OPEN, *batch_sizes])
-        .groupBy(SHELF, *FACT_KEY)
+    on_open = _match_open(_open_rows(fact), batch)
+    reached = on_open.reached_shelves
+    settled = _match_settled(fact.read_partitions(reached), batch) if reached else []
+    touched = [on_open, *settled]
+    return LoadPlan(
+        sorted([OPEN, *(it.shelf for it in settled)]),
+        sum(it.rows for it in touched),
+        on_open.staged,
+        sum(it.matched for it in touched),
+        any(it.hottest > _HOT_KEY_ROWS for it in touched),
+    )
+
+
+def _match_open(open_rows: DataFrame, batch: DataFrame) -> Row:
+    """In one pass: what `batch` finds on the open shelf, and the other shelves it could match."""
+    stored, in_batch, stop = F.col("stored"), F.col("staged"), F.col("date_stop")
+    matched = F.when(has_key() & (stored > 0), in_batch).otherwise(0)
+    weeks = (
+        open_rows.selectExpr(*FACT_KEY, "1 AS stored", "0 AS staged")
+        .union(batch.selectExpr(*FACT_KEY, "0 AS stored", "1 AS staged"))
+        .groupBy(*FACT_KEY)
+        .agg(F.sum(stored).alias("stored"), F.sum(in_batch).alias("staged"))
+        .groupBy("campaign_id", _shelf(F.lit(True)).alias(SHELF))
+        .agg(
+            # As in the merge's join, a stored row counts once for each row that it matches.
+            F.sum(stored * F.greatest(matched, F.lit(1))).alias("rows"),
+            F.sum(in_batch).alias("staged"),
+            F.sum(matched).alias("matched"),
+            F.max(stored).alias("hottest"),
+            day_of(F.max(F.when(has_key() & (stored > 0), stop))).alias("last_stored"),
+            day_of(F.min(F.when(has_key() & (in_batch > 0), stop))).alias("first_staged"),
+        )
+    )
+    # A campaign has one row per week by now, so the calendar bounds this window.
+    last = F.max("last_stored").over(Window.partitionBy("campaign_id"))
+    aged = weeks.withColumn("aged", F.datediff(last, "first_staged") >= OPEN_DAYS)
+    totals = aged.agg(
+        *(F.sum(name).alias(name) for name in ("rows", "staged", "matched")),
+        F.max("hottest").alias("hottest"),
+        F.collect_set(F.when(F.col("aged"), F.col(SHELF))).alias("reached_shelves"),
+    )
+    return totals.fillna(0).first()
+
+
+def _match_settled(settled_rows: DataFrame, batch: DataFrame) -> list[Row]:
+    """The counts of each settled shelf on which `batch` finds one of its keys."""
+    return (
+        settled_rows.groupBy(SHELF, *FACT_KEY)
         .count()
         .join(batch.select(*FACT_KEY, F.lit(True).alias("hit")), list(FACT_KEY), "left")
         .groupBy(SHELF)
@@ -100,16 +144,9 @@ def plan_load(fact: Table, batch: DataFrame) -> LoadPlan:
             F.max("count").alias("hottest"),
             F.count("hit").alias("matched"),
         )
-        .where((F.col("matched") > 0) | (F.col(SHELF) == OPEN))
+        .where(F.col("matched") > 0)
         .collect()
     )
-    return LoadPlan(
-        sorted({OPEN, *(it.shelf for it in touched)}),
-        sum(it.rows for it in touched),
-        sum(batch_sizes.values()),
-        sum(it.matched for it in touched),
-        any(it.hottest > _HOT_KEY_ROWS for it in touched),
-    )
 
 
 def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
@@ -131,9 +168,10 @@ def apply_load(fact: Table, batch: DataFrame, plan: LoadPlan) -> None:
         # The files of a batch are far smaller than its rows, and would pass for a cheap broadcast.
         # A hot key is worth one, as a shuffle would bring its rows together again.
         new = rows if plan.has_hot_key else rows.hint("merge")
-        return merge_rows(candidates, new, FACT_KEY, [FIRST_LOADED], is_older).union(others)
+        merged = merge_rows(candidates, new, FACT_KEY, [FIRST_LOADED], is_older, plan.has_hot_key)
+        return merged.union(others)
 
-    fact.rewrite(plan.shelves, merge)
+    fact.rewrite(plan.shelves, merge, occupied=plan.shelved_rows > 0)
     found = fact.read_partitions(plan.shelves).count()
     if found != plan.audit(plan.shelved_rows).rows_after:
         raise AuditError(f"{fact.name} holds {found} rows on the shelves of {plan}.")

@@ -7,7 +7,7 @@ and checked. A restart skips finished loads, and merges a started one again unde
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -15,6 +15,7 @@ from adloom.fields import FACT_KEY, INSIGHT_FIELDS
 from adloom.ingest.fact_table import (
     FACT_FILE_OPTIONS,
     LoadAudit,
+    LoadPlan,
     apply_load,
     count_rows,
     plan_load,
@@ -55,19 +56,20 @@ def load_pending_runs(
     pending = _pending_loads(ledger, runs, files)
     if not pending:
         return
-    size = count_rows(fact)
+    size = None
     for loads in _doubling_groups(pending):
         backlog = files.where(F.col("run_id").isin([load.run_id for load in loads]))
-        newest = _newest_per_run(backlog, lines)
+        seen = Observation()
+        rejects = F.collect_list(F.when(~has_key(), F.struct("run_id", "line_count")))
+        newest = _newest_per_run(backlog, lines).observe(seen, rejects.alias("rejects"))
         with staged(newest, "run_id", options=FACT_FILE_OPTIONS) as staging:
-            rejects = staging.rows.where(~has_key()).groupBy("run_id").sum("line_count")
-            rejected = dict(rejects.collect())
+            rejected = dict(seen.get["rejects"])
             for load in loads:
                 records = staging.rows.where((F.col("run_id") == load.run_id) & has_key())
                 batch = stamp(records, F.timestamp_micros(F.lit(load.started_micros)))
                 plan = plan_load(fact, batch)
                 run = (load.run_id, load.file_count, rejected.get(load.run_id, 0))
-                audit = plan.audit(size)
+                audit = plan.audit(_first_size(fact, load, plan) if size is None else size)
                 if load.audit:
                     audit = _resumed(LoadAudit(*load.audit), audit)
                 else:
@@ -89,6 +91,13 @@ def _doubling_groups(loads: list[Row]) -> Iterator[list[Row]]:
         yield loads[2**group_no - 1 : 2 ** (group_no + 1) - 1]
 
 
+def _first_size(fact: Table, load: Row, plan: LoadPlan) -> int:
+    """The table's size before the first pending load. One that resumes unchanged has noted it."""
+    if load.audit and load.audit.staged_rows == plan.staged_rows:
+        return load.audit.rows_before
+    return count_rows(fact)
+
+
 def _resumed(started: LoadAudit, now: LoadAudit) -> LoadAudit:
     """The counts of a load that was started before. Late files may have added keys since."""
     if now.staged_rows == started.staged_rows:
@@ -115,12 +124,16 @@ def _pending_loads(ledger: Table, runs: DataFrame, files: DataFrame) -> list[Row
 
 
 def _newest_per_run(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The newest line per run and key, and how many lines have that key: one pass for all runs."""
+    """The newest line per run and key, and how many lines have that key: one pass for all runs.
+
+    A run's lines that are no records share one row, whose key is null.
+    """
     owners = files.select("file_id", "run_id", "file_path", "updated_at")
     wanted, _ = split_by_keys(lines, owners, ["file_id"])
     parsed = parse_lines(lookup(evenly_spread(wanted), owners, ["file_id"]), INSIGHT_FIELDS)
+    keyed = parsed.withColumns({name: F.when(has_key(), F.col(name)) for name in FACT_KEY})
     return first_per_key(
-        parsed, ["run_id", *FACT_KEY], record_age(), INSIGHT_FIELDS, line_count=F.count("*")
+        keyed, ["run_id", *FACT_KEY], record_age(), INSIGHT_FIELDS, line_count=F.count("*")
     )
 
 

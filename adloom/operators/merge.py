@@ -24,6 +24,7 @@ def merge_rows(
     keys: Sequence[str],
     protected: Sequence[str] = (),
     unless: Callable[[Column], Column] | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Update the rows of `target` that `batch` matches, and insert the rest of `batch`.
 
@@ -34,24 +35,31 @@ def merge_rows(
 
     A full outer join could neither be broadcast nor split at a hot key. A left join can, and the
     inserts need only the target's keys, so its other columns are read once. Both joins take the
-    batch in the same form, so that they can share its shuffle.
+    batch in the same form, so that they can share its shuffle. Where the caller knows that the
+    target has no `hot_keys`, one full outer join does both and reads each side once.
     """
     if not keys:
         raise ValueError("A merge needs at least one key column.")
     keys = list(keys)
     values = [name for name in batch.columns if name not in keys]
-    updates = [name for name in values if name not in protected]
     row = F.expr(f"struct({', '.join(f'`{name}`' for name in values or keys)}) AS _update")
     packed = batch.select(*keys, row)
-    matched = target.join(packed, keys, "left")
-    applies = F.isnotnull("_update")
+    marked = target.withColumn("_stored", F.lit(True))
+    matched = marked.join(packed, keys, "left" if hot_keys else "full")
+    is_new, applies = F.isnull("_stored"), F.isnotnull("_update")
     if unless:
         applies &= ~unless(F.col("_update")).eqNullSafe(True)
-    choices = {name: f"if(_applies, _update.`{name}`, `{name}`) AS `{name}`" for name in updates}
-    kept = matched.withColumn("_applies", applies).selectExpr(
-        *(choices.get(name, f"`{name}`") for name in target.columns)
-    )
-    inserted = packed.join(target.select(*keys).distinct(), keys, "left_anti").selectExpr(
-        *(f"`{name}`" for name in keys), *(f"_update.`{name}`" for name in values)
+
+    def choice(name: str) -> str:
+        condition = "_is_new" if name in protected else "_applies"
+        return f"if({condition}, _update.`{name}`, `{name}`) AS `{name}`"
+
+    merged = matched.withColumns({"_is_new": is_new, "_applies": is_new | applies}).selectExpr(
+        *(choice(name) if name in values else f"`{name}`" for name in target.columns)
     )
-    return kept.unionByName(inserted, allowMissingColumns=True).to(target.schema.toNullable())
+    if hot_keys:
+        inserted = packed.join(target.select(*keys).distinct(), keys, "left_anti").selectExpr(
+            *(f"`{name}`" for name in keys), *(f"_update.`{name}`" for name in values)
+        )
+        merged = merged.unionByName(inserted, allowMissingColumns=True)
+    return merged.to(target.schema.toNullable())

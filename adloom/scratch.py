@@ -150,6 +150,16 @@ def staged_files(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
+def move_to_partition(spark: SparkSession, path: str, partition: str) -> None:
+    """Move the data files of a staging table without partitions into its folder `partition`."""
+    file_system, root = hadoop_path(spark, path)
+    names = [it.getPath().getName() for it in file_system.listStatus(root)]
+    file_system.mkdirs(root.suffix(f"/{partition}"))
+    for name in (it for it in names if not it.startswith(("_", "."))):
+        if not file_system.rename(root.suffix(f"/{name}"), root.suffix(f"/{partition}/{name}")):
+            raise OSError(f"Could not move {name} into {partition} of {path}.")
+
+
 def move_files(spark: SparkSession, path: str, files: Sequence[str], folder: str) -> None:
     """Move these `staged_files` of `path` to the same places in `folder`."""
     file_system, origin = hadoop_path(spark, path)

@@ -1,6 +1,7 @@
 """Warehouse tables: file-based tables in the session's catalog, with one writer at a time."""
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.scratch import can_move_into, move_files, scratch_path, staged, staged_files
+from adloom.scratch import (
+    can_move_into,
+    move_files,
+    move_to_partition,
+    scratch_path,
+    staged,
+    staged_files,
+)
 
 # The table property that names the staged rows of a rewrite while they are being swapped in.
 _UNFINISHED = "adloom.unfinished_rewrite"
@@ -35,6 +43,8 @@ _INSERTS = {
 }
 # The swap that needs no insert, as the staged files are laid out like the table's.
 _ADOPT_FILES = "files"
+# A partition folder in whose name Spark escapes nothing.
+_PLAIN_FOLDER = re.compile(r"\w+=[\w-]+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -167,20 +177,23 @@ class Table:
         partitions: Sequence[Any],
         combine: Callable[[DataFrame], DataFrame],
         spread_by: Sequence[str] = (),
+        occupied: bool = False,
     ) -> None:
         """Replace `partitions` by `combine(their rows)`. No other partition is read or written.
 
         `combine` must keep its rows within those partitions. One that it empties is dropped. If it
         passes rows on as they were read, `spread_by` names columns that deal them to the writers.
+        Partitions that are `occupied`, before and after, need not be probed for a first row.
         """
         self.recover()
         if not partitions:
             return
         stored, cluster = self.read_partitions(partitions), len(partitions) > _FEW_PARTITIONS
-        if stored.isEmpty():
+        if not occupied and stored.isEmpty():
             self._insert(combine(stored.limit(0)), _APPEND, cluster)
         elif self._can_adopt_files(partitions):
-            self._stage_and_adopt(self._laid_out(combine(stored), cluster, spread_by), partitions)
+            rows = self._laid_out(combine(stored), cluster, spread_by)
+            self._stage_and_adopt(rows, partitions, occupied)
         else:
             self._stage_and_swap(combine(stored), _REPLACE_PARTITIONS, partitions, cluster)
 
@@ -244,13 +257,19 @@ class Table:
             and can_move_into(self.spark, details["location"])
         )
 
-    def _stage_and_adopt(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
+    def _stage_and_adopt(self, rows: DataFrame, partitions: Sequence[Any], occupied: bool) -> None:
         """Like `_stage_and_swap`, but the staged files become the table's: one write, not two."""
         stored = self._details().get("storage_properties", {})
         options = {name: value for name, value in stored.items() if name != "path"}
         column = self.partitioning.column
         emptied = [it if it is None else str(it) for it in partitions]
-        with staged(rows, column, keep_on_error=True, options=options) as (path, _):
+        # A partitioned write sorts each task's rows, even if they all go to the same folder.
+        folder = f"{column}={emptied[0] or ''}"
+        one_folder = occupied and len(emptied) == 1 and _PLAIN_FOLDER.fullmatch(folder)
+        rows, partition_by = (rows.drop(column), []) if one_folder else (rows, [column])
+        with staged(rows, *partition_by, keep_on_error=True, options=options) as (path, _):
+            if one_folder:
+                move_to_partition(self.spark, path, folder)
             files = len(staged_files(self.spark, path))
             self._swap(self._note(mode=_ADOPT_FILES, path=path, emptied=emptied, files=files))
 

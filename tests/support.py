@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adloom.sources.inputs import SCHEMAS
+from adloom.sources.warehouse import Table
 
 # Thresholds at which a few thousand rows are treated as large data would be.
 SPLIT_SMALL_SKEW = {
@@ -120,6 +121,25 @@ def executed_plan(result):
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+class ReadCounter:
+    """Counts the rows of the DataFrames that it watches, every time that a job reads them."""
+
+    def __init__(self, spark):
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self):
+        return self._total.value
+
+    def watch(self, source):
+        total = self._total
+        return source.where(F.udf(lambda: total.add(1) or True, "boolean")())
+
+    def watch_tables(self, monkeypatch):
+        read = Table.read_partitions
+        monkeypatch.setattr(Table, "read_partitions", lambda *it: self.watch(read(*it)))
+
+
 def run_duckdb(sql, data_dir):
     """Run SQL over the input tables in `data_dir` and return an Arrow table."""
     with duckdb.connect() as connection:

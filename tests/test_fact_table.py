@@ -7,8 +7,9 @@ from adloom.ingest import fact_table, ledger
 from adloom.ingest.fact_table import AuditError, LoadAudit, load_batch, open_fact_table
 from adloom.ingest.records import parse_lines
 from adloom.ingest.repair import BY_START_MONTH, repair
+from adloom.scratch import materialise
 from adloom.sources.warehouse import Table, Warehouse, by_value
-from tests.support import at, fact_row, files_of, frame, in_any_order, line, rows
+from tests.support import ReadCounter, at, fact_row, files_of, frame, in_any_order, line, rows
 
 LATER = at("2024-06-01")
 
@@ -99,6 +100,34 @@ def test_any_series_of_loads_ends_like_updates_of_a_dict(spark, warehouse):
     )
 
 
+def test_a_load_reads_the_open_shelf_once_to_plan_twice_to_merge_and_once_to_check(
+    spark, warehouse, monkeypatch
+):
+    stored = [fact_row(f"c{n}", 0) for n in range(100)]
+    fact = open_fact_table(warehouse, frame(spark, "campaign_metrics", stored))
+    batch = materialise(frame(spark, "campaign_metrics", [fact_row("c0", 0), fact_row("c0", 1)]))
+    counter = ReadCounter(spark)
+    counter.watch_tables(monkeypatch)
+    plan = fact_table.plan_load(fact, batch)
+    assert counter.rows == 100
+    fact_table.apply_load(fact, batch, plan)
+    assert counter.rows == 100 + 2 * 100 + 101
+
+
+def test_a_plan_counts_null_and_repeated_keys_as_a_join_would(spark, warehouse):
+    def plan(*batch):
+        return fact_table.plan_load(fact, frame(spark, "campaign_metrics", batch))
+
+    keyless = [fact_row(None, 30), fact_row("c", 90, date_start=None)]
+    stored = [fact_row("c", day) for day in (0, 0, 1, 8, 27, 30, 30)]
+    fact = open_fact_table(warehouse, frame(spark, "campaign_metrics", stored + keyless))
+    assert plan() == (["open"], 2, 0, 0, False)
+    assert plan(*keyless, *keyless, fact_row("new", 0)) == (["open"], 2, 5, 0, False)
+    assert plan(fact_row("c", 30), fact_row("c", 30)) == (["open"], 4, 2, 2, False)
+    assert plan(fact_row("c", 0), fact_row("c", 9)) == (["2024-01-01", "open"], 5, 2, 1, False)
+    assert plan(fact_row("c", 27), fact_row("c", 30)) == (["2024-01-22", "open"], 3, 2, 2, False)
+
+
 def test_a_load_that_loses_rows_is_reported(spark, warehouse, monkeypatch):
     monkeypatch.setattr(fact_table, "merge_rows", lambda stored, *_: stored)
     with pytest.raises(AuditError):
@@ -187,6 +216,25 @@ def test_a_file_that_lands_during_a_stop_joins_the_resumed_load(spark, warehouse
     assert rows(ledger.finished_loads(entries)) == [(1, 2, 0, 0, 2, 2, 0, 2)]
 
 
+def test_a_restart_takes_the_size_from_the_ledger_and_counts_every_bad_line(
+    spark, warehouse, monkeypatch
+):
+    fact, entries = open_fact_table(warehouse, history(spark)), warehouse.table("ledger")
+    runs = frame(spark, "sync_runs", [(n, LATER, None) for n in (1, 2)])
+    files = frame(spark, "landing_files", [(n, "p/", n, "m", f"p/{n}", LATER) for n in (1, 2)])
+    # The broken lines are made up for this test. The second run's file is empty.
+    texts = [line("a", 0), line(None, 0), line("a", 1, date_start="soon"), "{", " ", None]
+    lines = frame(spark, "landing_lines", [(1, *it) for it in enumerate(texts)] * 2)
+    with pytest.raises(Crash):
+        ledger.load_pending_runs(fact, entries, runs, files, lines, crash)
+    monkeypatch.setattr(ledger, "count_rows", crash)
+    ledger.load_pending_runs(fact, entries, runs, files, lines)
+    assert rows(ledger.finished_loads(entries)) == [
+        (1, 1, 6, 40, 1, 1, 0, 41),
+        (2, 1, 0, 41, 0, 0, 0, 41),
+    ]
+
+
 def test_repair_keeps_the_last_row_under_the_first_time_and_is_final(spark, warehouse):
     first = fact_row("a", 0, spend="1")
     broken = [first, fact_row("a", 0, spend="2", extraction_timestamp=LATER), fact_row(None, 0)]

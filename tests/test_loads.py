@@ -180,6 +180,14 @@ def test_a_rewrite_that_dies_between_two_moves_is_finished_later(spark, warehous
     assert rows(table.read(), "k", "v") == [(1, "c"), (2, "d"), (3, "e")]
 
 
+@pytest.mark.parametrize("value", ["open", "a/b=c", None])
+def test_a_rewrite_of_one_occupied_partition_keeps_its_value(spark, warehouse, value):
+    table = warehouse.table("t", by_value("k"))
+    table.append(frame(spark, "v int, k string", [(1, value), (5, "other")]))
+    table.rewrite([value], lambda stored: stored.selectExpr("v + 1 AS v", "k"), occupied=True)
+    assert rows(table.read()) == [(2, value), (5, "other")]
+
+
 def test_a_rewrite_whose_staged_files_are_lost_keeps_the_old_rows(spark, warehouse, monkeypatch):
     table = warehouse.table("pairs", by_value("k"))
     table.append(frame(spark, PAIRS, [(1, "a")]))

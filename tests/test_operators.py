@@ -67,12 +67,13 @@ def test_splitting_by_keys_loses_no_row_and_no_match(spark):
 CELLS = st.none() | st.integers(0, 3)
 
 
+@pytest.mark.parametrize("hot_keys", [True, False])
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.tuples(CELLS, CELLS, CELLS, CELLS)),
     st.lists(st.tuples(st.none() | st.integers(2, 5), CELLS, CELLS), unique_by=lambda row: row[0]),
 )
-def test_merge_follows_sql_rules(spark, target, batch):
+def test_merge_follows_sql_rules(spark, hot_keys, target, batch):
     updates = {key: value for key, value, _ in batch if key is not None}
     stored_keys = {row[0] for row in target} - {None}
     expected = [(key, updates.get(key, value), *rest) for key, value, *rest in target]
@@ -82,6 +83,7 @@ def test_merge_follows_sql_rules(spark, target, batch):
         frame(spark, "k int, value int, protected int", batch),
         ["k"],
         ["protected"],
+        hot_keys=hot_keys,
     )
     assert rows(merged) == in_any_order(expected)
 
