merge_change_feed: filter by key before shuffling

Symptom: Nearly all fact rows and all landed lines were shuffled, although a preview needs only the newest files and the rows with their keys.
Evidence: On ten times sf0.1 (0.09 GB) the job shuffled 408 MB: 257 MB of fact rows and 105 MB of lines.
Fix: Pass both through the Bloom filter that merges already use, before their first shuffle. Its broadcast has at most 2^19 words at any data size, and the exact joins still follow. clean_newest_batch shares the filter on lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 467 s, shuffle 3.02 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 239 -> 107 MB; at 6 GB of input CPU 1567 -> 1237 s, shuffle 24.16 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.61 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 475 -> 579 MB; with hot keys, at 1 GB of input CPU 492 -> 397 s, shuffle 3.01 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 239 -> 107 MB.

@@ -10,7 +10,7 @@ from adloom.functions.binding import once
 from adloom.functions.json_text import kind_of, member_map, tag_strings, untag_string
 from adloom.functions.numbers import TOTAL, read_measure
 from adloom.ingest import records
-from adloom.operators.joins import lookup
+from adloom.operators.joins import lookup, may_match
 from adloom.operators.picking import first_per_key, last_per_key
 from adloom.operators.sequences import in_blocks, with_neighbours
 from adloom.scratch import materialise
@@ -131,7 +131,9 @@ def preview_merge(metrics: DataFrame, batch: DataFrame) -> DataFrame:
     stop = F.unix_micros("date_stop")
     bounds = incoming.agg(F.min(stop), F.max(stop)).first()
     in_range = F.col("date_stop").between(*(F.timestamp_micros(F.lit(it)) for it in bounds))
-    matched = lookup(metrics.where(in_range), incoming, FACT_KEY, "left_semi").selectExpr(
+    # A batch's days span nearly all history, so its keys must keep the wide rows from the shuffle.
+    candidates = may_match(metrics.where(in_range), incoming, FACT_KEY)
+    matched = lookup(candidates, incoming, FACT_KEY, "left_semi").selectExpr(
         *FACT_KEY, FIRST_LOADED, f"{texts} AS old"
     )
     stored = last_per_key(matched, FACT_KEY, [FIRST_LOADED], ["old"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key filter has at most 2**19 words of 64 bits, whatever the number of keys.
@@ -33,6 +33,21 @@ def split_by_keys(
     Only the first part needs to be joined. It is chosen by a broadcast Bloom filter of bounded
     size, so it holds every match, nulls included, and the more other rows the more keys there are.
     """
+    words, same_word, passes = _key_filter(rows, table, keys)
+    probed = rows.join(words, same_word, "left")
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
+def may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first part of `split_by_keys`, as a semi join, which Spark runs before a repartition."""
+    words, same_word, passes = _key_filter(rows, table, keys)
+    return rows.join(words, same_word & passes, "left_semi")
+
+
+def _key_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Column, Column]:
+    """The words of the Bloom filter of `table`, the join to a row's word, and the test on it."""
     # Texts that are equal under a collation need not hash alike.
     fields = [it for it in rows.select(*keys).schema if "collate" not in it.dataType.simpleString()]
     typed = [f"try_cast(`{it.name}` AS {it.dataType.simpleString()})" for it in fields]
@@ -40,6 +55,5 @@ def split_by_keys(
     word_no = F.expr(f"shiftrightunsigned({digest}, {64 - _WORD_NO_BITS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
     words = table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-    probed = rows.join(F.broadcast(words), word_no == F.col("_word_no"), "left")
     passes = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+    return F.broadcast(words), word_no == F.col("_word_no"), passes

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.analytics import landing_checks
 from adloom.ingest import records
+from adloom.operators.joins import may_match
 from adloom.sources.inputs import read_for_parsing, read_input
 from adloom.sources.roster import roster_sources
 from adloom.sources.warehouse import Warehouse
@@ -28,7 +29,8 @@ def newest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that a load would merge: the newest files' records, typed, one per key."""
     files, lines = _landed(spark, data_dir)
-    return records.newest_records(records.with_files(lines, records.newest_files(files)))
+    newest = records.newest_files(files)
+    return records.newest_records(records.with_files(may_match(lines, newest, ["file_id"]), newest))
 
 
 def quarantine_bad_lines(

@@ -7,7 +7,18 @@ import pytest
 from adloom.analytics.actions import action_totals
 from adloom.plans import extraction, landing, periods, reporting
 from adloom.streaming.traffic import without_request
-from tests.support import SPLIT_SMALL_SKEW, compact, executed_plan, fact_row, frame, rows, settings
+from tests.support import (
+    SPLIT_SMALL_SKEW,
+    at,
+    compact,
+    executed_plan,
+    fact_row,
+    frame,
+    line,
+    rows,
+    settings,
+    write_inputs,
+)
 
 
 def test_a_report_reads_only_its_columns_and_skips_null_keys(spark, sample_dir):
@@ -65,6 +76,41 @@ def test_the_replies_to_one_hot_request_are_split_over_tasks(spark):
         assert "skew=true" in executed_plan(without_request(replies, requests))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (landing.merge_change_feed, "campaign_metrics"),
+        (landing.clean_newest_batch, "landing_lines"),
+    ],
+)
+def test_rows_outside_the_batch_are_dropped_before_any_shuffle(spark, sample_dir, job, table):
+    with settings(spark, SPLIT_SMALL_SKEW):
+        plan = executed_plan(job(spark, sample_dir))
+    scanning_stage = plan.partition(f"{table}.parquet")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", scanning_stage)
+
+
+@pytest.mark.parametrize("word_no_bits", [19, 1])
+def test_the_change_feed_is_exact_however_full_its_key_filter(
+    spark, tmp_path, monkeypatch, word_no_bits
+):
+    monkeypatch.setattr("adloom.operators.joins._WORD_NO_BITS", word_no_bits)
+    later = at("2024-06-01")
+    stored = [fact_row(f"c{n}", 0, spend="1") for n in range(400)] * 2
+    stored += [fact_row("c0", 0, spend="2", extraction_timestamp=later), fact_row(None, 0)]
+    texts = [*(line(f"c{n}", 0, spend="1") for n in range(200)), line("c1", 0), line("new", 0)]
+    lines = [(1, *it) for it in enumerate([*texts, line(None, 0), None])] * 2
+    lines += [(2, 1, line("superseded", 0)), (None, 1, line("unlisted", 0))]
+    files = [(1, "p/", 1, "m", "p/1", later), (2, "p/", 1, "m", "p/2", at("2024-05-01"))]
+    tables = {"campaign_metrics": stored, "landing_lines": lines, "landing_files": files}
+    changes = landing.merge_change_feed(spark, write_inputs(tmp_path, tables))
+    assert rows(changes, "campaign_id", "field_name", "old_value", "new_value") == [
+        ("c0", "spend", "2", "1"),
+        ("c1", "spend", "1", None),
+        ("new", "*", None, None),
+    ]
+
+
 @pytest.mark.parametrize("job", [landing.clean_newest_batch, landing.source_freshness])
 def test_lines_are_parsed_by_one_operator(spark, sample_dir, job):
     operators = executed_plan(job(spark, sample_dir)).splitlines()
