@@ -1,6 +1,6 @@
 """Streaming jobs over API requests and responses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -51,19 +51,22 @@ def land_campaign_pages(
         digests = good.groupBy("request_id", digest.alias("digest")).agg(
             F.min("response_id").alias("response_id")
         )
-        with staged(lookup(digests, asked, ["request_id"])) as offered:
-            name, runs = offered.rows.agg(
-                F.hex(F.bit_xor(F.xxhash64("digest", "response_id"))),
-                F.collect_set(F.array("run_id")),
-            ).first()
+        seen = Observation()
+        pages = lookup(digests, asked, ["request_id"]).observe(
+            seen,
+            F.hex(F.bit_xor(F.xxhash64("digest", "response_id"))).alias("name"),
+            F.collect_set(F.array("run_id")).alias("runs"),
+        )
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        bodies = good.select("response_id", "body").hint("merge")
+        copy_no = F.row_number().over(Window.partitionBy("response_id").orderBy("response_id"))
+        with staged(pages) as offered:
+            name, runs = seen.get["name"], seen.get["runs"]
             earlier = landed.read_partitions([run_id for (run_id,) in runs])
-            new = offered.rows.join(earlier.where(F.col("batch") != name), "digest", "left_anti")
-            new = new.withColumn("batch", F.lit(name).cast("string"))
-            # Bodies compress so well that Spark would take them for small enough to broadcast.
-            bodies = good.select("response_id", "body").hint("merge")
-            copy_no = F.row_number().over(Window.partitionBy("response_id").orderBy("response_id"))
-            write(new.join(bodies, "response_id").withColumn("copy", copy_no).where("copy = 1"))
-            landed.append(new)
+            unseen = offered.rows.join(earlier.where(F.col("batch") != name), "digest", "left_anti")
+            with staged(unseen.withColumn("batch", F.lit(name).cast("string"))) as (_, new):
+                write(new.join(bodies, "response_id").withColumn("copy", copy_no).where("copy = 1"))
+                landed.append(new)
 
     file_system, folder = hadoop_path(warehouse.spark, prefix)
     file_system.mkdirs(folder)

@@ -12,7 +12,7 @@ from adloom.ingest.fact_table import read_facts
 from adloom.ingest.records import with_files
 from adloom.streaming import deliveries, running, traffic
 from adloom.streaming.running import replay
-from tests.support import at, compact, files_of, frame, line, rows
+from tests.support import ReadCounter, at, compact, files_of, frame, line, rows
 
 NOON = at("2024-05-01T12:00:00")
 FILES = [(n, "p/", 1, "m", f"p/{n}", NOON - timedelta(hours=n)) for n in range(3)]
@@ -159,3 +159,38 @@ def test_a_page_lands_once_with_all_fields(spark, warehouse, tmp_path):
     landed = spark.read.json(str(tmp_path))
     assert set(landed.columns) == {"run_id", "batch", "request_id", *INSIGHT_FIELDS}
     assert rows(landed, "run_id", "spend") == [(5, "1"), (5, "1")]
+
+
+def page(spend):
+    return compact({"data": [{"insights": {"data": [{"spend": spend}]}}]})
+
+
+def land(warehouse, folder, runs, arrivals):
+    """Land `(slice, response_id, request_id, url, body)`; request n belongs to `runs[n]`."""
+    spark = warehouse.spark
+    asked = [{"request_id": n, "run_id": it, "path_id": "a/campaigns"} for n, it in enumerate(runs)]
+    requests = frame(spark, "api_requests", asked)
+    responses = [(*ids, NOON, 200, slice_no, body) for slice_no, *ids, body in arrivals]
+    replay(
+        lambda stream: traffic.land_campaign_pages(stream, requests, str(folder), warehouse),
+        (frame(spark, "api_responses", responses), F.col("latency_ms")),
+    )
+    return rows(spark.read.json(str(folder)), "run_id", "spend")
+
+
+def test_a_batch_reads_the_pages_that_landed_earlier_once(spark, warehouse, tmp_path, monkeypatch):
+    counter = ReadCounter(spark)
+    counter.watch_tables(monkeypatch)
+    arrivals = [(1, n, 0, "u", page(str(n))) for n in range(5)] + [(2, 5, 0, "u", page("5"))]
+    assert land(warehouse, tmp_path, [7], [(0, 9, 0, "u", None), *arrivals]) == [
+        (7, str(n)) for n in range(6)
+    ]
+    assert counter.rows == 5
+
+
+def test_pages_without_a_run_or_url_and_doubled_responses_land_once(warehouse, tmp_path):
+    # The cut-off body is made up for this test.
+    pages = [(0, "u", page("1")), (1, None, page("2")), (1, "u", "{"), (9, "u", page("unasked"))]
+    first = [(0, n, *it) for n, it in enumerate(pages)]
+    again = [(2, 10 + n, *it) for n, it in enumerate(pages)]
+    assert land(warehouse, tmp_path, [None, 5], first * 2 + again) == [(None, "1"), (5, "2")]
